@@ -7,6 +7,11 @@ else, so that a load can set the line aside instead.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +48,14 @@ def minute_of_day(hhmm: Column) -> Column:
 def stable_id(*parts: Column) -> Column:
     """32 hexadecimal digits that depend only on the given texts: the MD5 of them joined by `|`."""
     return F.md5(F.concat_ws("|", *parts))
+
+
+def text_id(text: str) -> str:
+    """The `stable_id` of one Python string."""
+    return hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()
+
+
+def list_faults(faults: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, joined by commas; null if none does."""
+    names = (F.when(holds, name) for name, holds in faults.items())
+    return F.when(reduce(or_, faults.values(), F.lit(False)), F.concat_ws(", ", *names))

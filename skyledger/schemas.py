@@ -26,7 +26,7 @@ class TableSpec:
     fields: tuple[StructField, ...]
     primary_key: str | None = None
     cluster_by: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     @property
     def schema(self) -> StructType:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +46,12 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the length of a block. They keep their lineage, so lost parts are redone."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

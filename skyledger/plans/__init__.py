@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import climate, contents, loads, network, quality, streams
+from skyledger.plans import climate, contents, learning, loads, network, quality, questions, streams
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -21,7 +21,7 @@ def all_plans() -> dict[str, Plan]:
     """Every plan by name: the public functions of this package's modules."""
     return {
         name: function
-        for module in (climate, contents, loads, network, quality, streams)
+        for module in (climate, contents, learning, loads, network, quality, questions, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -22,6 +22,10 @@ from skyledger.workspace import new_folder
 DEFAULT_CATALOG = "spark_catalog"
 
 
+class UnsafeName(ValueError):
+    """A catalog, schema, table or tag name holds characters that don't belong in one."""
+
+
 class SchemaMismatch(ValueError):
     """Rows don't fit the declaration of the table that they were meant for."""
 
@@ -30,7 +34,7 @@ def safe_name(text: str, role: str) -> str:
     """`text` without outer whitespace, if what remains is safe to put into SQL as a name."""
     name = text.strip()
     if re.fullmatch(r"[A-Za-z0-9_-]+", name) is None:
-        raise ValueError(f"The {role} may hold only ASCII letters, digits, _ and -, not {text!r}")
+        raise UnsafeName(f"The {role} may hold only ASCII letters, digits, _ and -, not {text!r}")
     return name
 
 

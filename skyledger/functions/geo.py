@@ -21,6 +21,11 @@ def on_the_globe(latitude: Column, longitude: Column) -> Column:
     return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 
+def is_known_elevation(elevation: Column) -> Column:
+    """Whether an elevation is real: the station list writes -999.9 where it has none."""
+    return elevation > -999
+
+
 def point(latitude: Column, longitude: Column) -> Column:
     """The position of coordinates in degrees."""
     north, east = F.radians(latitude), F.radians(longitude)

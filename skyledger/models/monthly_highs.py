@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import MONTHS
-from skyledger.functions.geo import on_the_globe
+from skyledger.functions.geo import is_known_elevation, on_the_globe
 from skyledger.functions.units import PLAUSIBLE_TEMPERATURES
 from skyledger.models.linear import Evaluated, fit_least_squares, root_mean_square
 from skyledger.operators.daily import MIN_DAYS_PER_MONTH, daily_highs
 from skyledger.workspace import materialized
 
-_UNKNOWN_ELEVATION = -999
 _HIGHEST_KM = 9.0
 
 
@@ -38,7 +37,7 @@ def monthly_high_model(
     features = _features()
     cases = materialized(
         stations.where(on_the_globe(F.col("latitude"), F.col("longitude")))
-        .where(F.col("elevation") > _UNKNOWN_ELEVATION)
+        .where(is_known_elevation(F.col("elevation")))
         .withColumn("month", F.explode(F.lit(list(MONTHS))))
         .join(observed, ["station_id", "month"], "left")
         .withColumn("held_out", F.substring("station_id", -1, 1).isin(*held_out_endings))

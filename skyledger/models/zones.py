@@ -61,8 +61,10 @@ def _cluster(profiles: DataFrame, k: int, seed: int) -> tuple[DataFrame, dict[in
     """The profiles with their `cluster`, and the mean profile of each cluster."""
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0)), {}
-    fitted = KMeans(featuresCol="profile", k=k, seed=seed, maxIter=60, tol=0.05).fit(profiles)
-    members, means = _assign(profiles, [centre.tolist() for centre in fitted.clusterCenters()])
+    # The block solver fails when there are fewer than k different profiles.
+    k_means = KMeans(featuresCol="profile", k=k, seed=seed, maxIter=60, tol=0.01, solver="row")
+    centres = [centre.tolist() for centre in k_means.fit(profiles).clusterCenters()]
+    members, means = _assign(profiles, centres)
 
     # MLlib may leave a cluster empty. The profile that is worst off then starts one of its own.
     while len(means) < k:

@@ -31,10 +31,11 @@ def join_dimension(
     if measured_bytes(dimension) <= broadcast_limit_bytes:
         return facts.join(F.broadcast(dimension), list(keys), how)
 
-    # The partition number parts exact copies of a row, and is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(SALTS))
+    # The partition number deals out exact copies too, and is the same when a task is retried.
+    salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), F.lit(SALTS))
+    salted = facts.withColumn("salt", salt.cast("int"))
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return facts.withColumn("salt", salt).join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def measured_bytes(rows: DataFrame) -> int:

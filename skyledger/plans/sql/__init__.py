@@ -18,7 +18,13 @@ def stated_plans() -> list[str]:
 
 def statement(plan: str) -> str:
     """A self-contained query for one plan, over views named after the input tables."""
-    terms, body = (
-        (files(__name__) / f"{name}.sql").read_text("utf-8") for name in (_SHARED_TERMS, plan)
-    )
-    return f"{terms}SELECT * FROM (\n{body})"
+    return with_shared_terms(_text(plan))
+
+
+def with_shared_terms(query: str) -> str:
+    """`query` with the definitions of `usable`, `highs` and the other shared terms before it."""
+    return f"{_text(_SHARED_TERMS)}SELECT * FROM (\n{query})"
+
+
+def _text(name: str) -> str:
+    return (files(__name__) / f"{name}.sql").read_text("utf-8")

@@ -30,7 +30,8 @@ us_states AS (
         'VT', 'WA', 'WI', 'WV', 'WY')
 ),
 located AS (
-    SELECT * FROM stations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    SELECT * FROM stations
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT isnan(latitude + longitude)
 ),
 -- Haversine distances. Stations over half a degree of latitude apart are beyond 50 km.
 distances AS (

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime
 import re
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.frames import union_all
+from skyledger.functions.codes import is_us_state
 from skyledger.functions.dates import MONTHS, days_in_month_over
+from skyledger.functions.geo import is_known_elevation
 from skyledger.functions.text import text_id
 from skyledger.functions.units import fahrenheit, in_real_units, unit_of
 from skyledger.operators import travel
 from skyledger.operators.daily import daily_values, towards_extreme, usable
-from skyledger.operators.stations import us_states_only
 from skyledger.questions.reading import MONTH_NAMES, Question, UnsupportedQuestion, read_question
 from skyledger.questions.space import AnsweringRules
 from skyledger.sources.tables import StoredTables
@@ -25,8 +28,8 @@ ANSWER_COLUMNS = (
     "year int, rank int, station_id string, station_name string, date date, "
     "measure string, value double, unit string, n_stations bigint, n_days bigint"
 )
-_UNKNOWN_ELEVATION = -999
-_UNITED_STATES = r"\bU\.?S\.?A?\b|United States"
+_WORLD = ""
+_UNITED_STATES = r"\bU\.?S(\.?A)?\b(?!\.? state)|United States"
 _NOT_PLACES = {*MONTH_NAMES, "celsius", "fahrenheit", "earth", "world"}
 
 
@@ -59,52 +62,57 @@ def answer(text: str, tables: StoredTables, rules: AnsweringRules = AnsweringRul
 def _stations_asked_about(
     question: Question, tables: StoredTables, rules: AnsweringRules
 ) -> tuple[DataFrame, DataFrame]:
-    """The regions that the answer is given for, and the qualifying stations with their region."""
+    """The regions that the answer is given for, and the qualifying stations of each region."""
     stations = tables.stations.join(tables.countries, "country_code", "left")
+    elevation = F.col("elevation")
     if question.above_m is not None:
-        stations = stations.where(F.col("elevation") > question.above_m)
+        stations = stations.where(elevation > question.above_m)
     if question.below_m is not None:
-        elevation = F.col("elevation")
-        stations = stations.where((elevation > _UNKNOWN_ELEVATION) & (elevation < question.below_m))
-
-    named = _named_places(question.text, tables)
-    for level, codes in named.items():
-        stations = stations.where(F.col(f"{level}_code").isin(codes))
-    level = question.breakdown or next(iter(named), None)
-    if level is None:
-        world = {"region_code": F.lit(""), "region": F.lit("World")}
+        stations = stations.where(is_known_elevation(elevation) & (elevation < question.below_m))
+
+    places = union_all(
+        rows.toDF("region_code", "region").withColumn("level", F.lit(level))
+        for level, rows in {"state": tables.states, "country": tables.countries}.items()
+    )
+    named = _named_places(question.text, places)
+    if named:
+        stations = stations.where(
+            F.col("state_code").isin(named["state"]) | F.col("country_code").isin(named["country"])
+        )
+
+    level, code = F.col("level"), F.col("region_code")
+    if question.breakdown:
+        regions = places.where(level == question.breakdown)
+        if question.breakdown == "state" and rules.fifty_states_only:
+            regions = regions.where(is_us_state(code))
+    elif named:
+        is_named = F.when(level == "state", code.isin(named["state"]))
+        regions = places.where(is_named.otherwise(code.isin(named["country"])))
+    else:
+        world = {"region_code": F.lit(_WORLD), "region": F.lit("World")}
         return tables.spark.range(1).withColumns(world), stations.withColumns(world)
 
-    regions = tables.states if level == "state" else tables.countries
-    if level in named:
-        regions = regions.where(F.col(f"{level}_code").isin(named[level]))
-    elif level == "state" and rules.fifty_states_only:
-        regions = us_states_only(regions)
-    regions = regions.toDF("region_code", "region")
-    stations = stations.withColumn("region_code", F.col(f"{level}_code"))
-    return regions, stations.join(regions, "region_code")
+    memberships = "stack(2, 'state', state_code, 'country', country_code) AS (level, region_code)"
+    return regions, stations.selectExpr("*", memberships).join(regions, ["level", "region_code"])
 
 
-def _named_places(text: str, tables: StoredTables) -> dict[str, list[str]]:
-    """The codes of the states and countries that the question names, states first.
+def _named_places(text: str, places: DataFrame) -> defaultdict[str, list[str]]:
+    """The codes of the places that the question names, by level.
 
     A name inside a longer one doesn't count, and a state beats a country of the same name.
     """
-    places = tables.states.selectExpr("'state' AS level", "state_code AS code", "state AS name").union(
-        tables.countries.selectExpr("'country'", "country_code", "country")
-    )
-    name = F.lower(F.trim("name"))
-    candidates = places.select("level", "code", name.alias("name")).where(
-        (name != "") & F.contains(F.lit(text.lower()), name)
+    mentioned = (
+        places.withColumn("name", F.lower(F.trim("region")))
+        .where((F.col("name") != "") & F.contains(F.lit(text.lower()), F.col("name")))
+        .groupBy("name", "level")
+        .agg(F.collect_list("region_code").alias("codes"))
+        .collect()
     )
-
-    named, rest = {"state": [], "country": []}, text
-    found = set()
-    for place in sorted(candidates.collect(), key=lambda p: (len(p.name), p.level), reverse=True):
+    named, rest = defaultdict(list), text
+    for place in sorted(mentioned, key=lambda place: (len(place.name), place.level), reverse=True):
         rest, hits = re.subn(rf"(?<!\w){re.escape(place.name)}(?!\w)", "", rest, flags=re.I)
-        if hits or (place.level, place.name) in found:
-            found.add((place.level, place.name))
-            named[place.level].append(place.code)
+        if hits:
+            named[place.level] += place.codes
     rest, hits = re.subn(_UNITED_STATES, "", rest)
     if hits:
         named["country"].append("US")
@@ -112,7 +120,7 @@ def _named_places(text: str, tables: StoredTables) -> dict[str, list[str]]:
     for word in re.findall(r"\b(?:in|at|near) (?:the )?([A-Z][a-z]+)", rest):
         if word.lower() not in _NOT_PLACES:
             raise UnsupportedQuestion(f"No state or country is called {word!r}")
-    return {level: codes for level, codes in named.items() if codes}
+    return named
 
 
 def _days_asked_about(question: Question, weather: DataFrame) -> DataFrame:
@@ -185,7 +193,7 @@ def _recommendations(
         .where(F.col("rank") <= n_places)
         .withColumns(_measured("mean daily TMAX", mean_high, F.lit("degF")))
     )
-    worldwide = F.col("region_code") == ""
+    worldwide = F.col("region_code") == _WORLD
     return places.withColumns(
         {
             "region_code": F.when(worldwide, F.col("country_code")).otherwise(F.col("region_code")),

@@ -31,10 +31,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
-            same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
+            same = np.isclose(got.to_numpy(), wanted.to_numpy(), 1e-9, 1e-9, equal_nan=True)
         else:
-            same = pc.equal(got, wanted).fill_null(False).to_numpy()
-        wrong = np.flatnonzero(~(same | pc.and_(got.is_null(), wanted.is_null()).to_numpy()))[:3]
+            same = pc.equal(got, wanted).fill_null(True).to_numpy()
+        wrong = np.flatnonzero(~same | pc.xor(got.is_null(), wanted.is_null()).to_numpy())[:3]
         assert not wrong.size, (
             f"{field.name}: {actual.take(wrong).to_pylist()}\n"
             f"instead of {expected.take(wrong).to_pylist()}"

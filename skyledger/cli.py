@@ -70,16 +70,17 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load_years(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load or reload the yearly files of a range of years into weather_by_year."""
     warehouse = _warehouse(spark, args)
-    reload.load_year_range(Landing(spark, args.source).csv_files(), warehouse, *args.years)
+    csv = Landing(spark, args.source).csv_files(args.years)
+    reload.load_year_range(csv, warehouse, *args.years)
     return warehouse.read(reload.WEATHER_BY_YEAR).groupBy("file_year").count()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Fold the loads of a range of years of the fact table into a few clustered files."""
+    """Rewrite loads of the fact table in place, as a few files clustered by station and date."""
     table = WeatherTable(_warehouse(spark, args))
-    years = range(args.years[0], args.years[1] + 1)
-    table.compact(years)
-    return table.read_years(years).groupBy("_metadata.file_path").count()
+    for load in args.loads or table.loads():
+        table.compact(load)
+    return table.read_with_load().groupBy("load").count()
 
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -157,7 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     add("gate", _gate, source, location, catalog)
     add("merge", _merge, source, location, catalog)
     add("load-years", _load_years, source, location, catalog, years)
-    add("compact", _compact, location, catalog, years)
+    add("compact", _compact, location, catalog).add_argument(
+        "loads", nargs="*", metavar="LOAD", help="names of load folders (default: all)"
+    )
     add("cluster", _cluster, location, catalog)
     add("deduplicate", _deduplicate, location, catalog)
     add("setup", _setup, location, catalog, title)

@@ -6,7 +6,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,3 +22,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a one-row generator.
+
+    Catalyst would copy the expressions of a plain projection into every later filter, and so
+    evaluate them several times per row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.observation_csv import BAD_DATE, BAD_VALUE, HEADINGS, CsvFiles, headings
+from skyledger.sources.observation_csv import BAD_DATE, BAD_VALUE, CsvFiles, has_all_headings
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.quarantine import set_aside, trimmed_for_load
-from skyledger.workspace import materialized
+from skyledger.warehouse.quarantine import rejected_by, set_aside
 
 GATE_LOAD = "gate"
 
@@ -16,26 +15,26 @@ GATE_LOAD = "gate"
 def gate_files(csv: CsvFiles, warehouse: Warehouse) -> DataFrame:
     """Judge every file version; one bad line or a missing heading refuses it.
 
-    All files are checked in one pass, and their bad lines go to the warehouse's quarantine.
+    All files are parsed in one pass that sends their bad lines to the warehouse's quarantine. The
+    faults are then counted from there.
     """
-    verdicts = trimmed_for_load(csv.parsed()).select(
-        "file_id", "source_file_path", "source_file_modification_time", "line", "reason"
+    set_aside(warehouse, csv.parsed(), GATE_LOAD)
+    reason = F.col("reason")
+    faults = (
+        rejected_by(warehouse, GATE_LOAD)
+        .groupBy("file_id")
+        .agg(
+            F.count_if(reason.contains(BAD_DATE)).alias("n_bad_date"),
+            F.count_if(reason.contains(BAD_VALUE)).alias("n_bad_value"),
+            F.count("*").alias("n_bad_lines"),
+        )
     )
-    verdicts = materialized(verdicts, "verdicts")
-    set_aside(warehouse, verdicts, GATE_LOAD)
-
-    counts = verdicts.groupBy("file_id").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("reason").contains(BAD_DATE)).alias("n_bad_date"),
-        F.count_if(F.col("reason").contains(BAD_VALUE)).alias("n_bad_value"),
-        F.count("reason").alias("n_bad_lines"),
-    )
-    n_missing_headings = F.array_size(F.array_except(F.lit(list(HEADINGS)), headings()))
+    sizes = csv.filled_lines().groupBy("file_id").agg(F.count("*").alias("n_lines"))
     return (
         csv.files.select("file_id", "file_path", "header_line")
-        .join(counts, "file_id", "left")
+        .join(sizes.join(faults, "file_id", "left"), "file_id", "left")
         .fillna(0)
-        .withColumn("header_ok", n_missing_headings.eqNullSafe(0))
-        .withColumn("accepted", F.col("header_ok") & (F.col("n_bad_lines") == 0))
+        .withColumn("header_ok", has_all_headings(F.col("header_line")))
+        .withColumn("accepted", F.expr("header_ok AND n_bad_lines = 0"))
         .drop("header_line")
     )

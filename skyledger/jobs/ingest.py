@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.frames import union_all
 from skyledger.schemas import DIMENSIONS, TABLES, WEATHER, TableSpec
+from skyledger.session import concurrently
 from skyledger.sources.fixed_width import LAYOUTS, parse_fixed_width
 from skyledger.sources.landing import Landing
 from skyledger.streaming.ingest import ingest_weather
 from skyledger.warehouse.catalog import DEFAULT_CATALOG, Tags, Warehouse
 from skyledger.warehouse.documentation import builtin_notes, document_tables, table_descriptions
-from skyledger.warehouse.quarantine import set_aside
+from skyledger.warehouse.quarantine import REJECTED_LINES, set_aside
 from skyledger.warehouse.weather_table import WeatherTable
 
 
@@ -27,8 +30,8 @@ def run_ingest(
 ) -> Warehouse:
     """Bring a schema up to date with the landing folder `source`. Safe to run at any time.
 
-    The dimensions are rebuilt, new CSV files are appended, and only then are the tables commented
-    and tagged: from `notes` if given, else from the built-in data dictionary.
+    The dimensions are rebuilt while new CSV files are appended. Only if all four succeed are the
+    tables commented and tagged: from `notes` if given, else from the built-in data dictionary.
     """
     warehouse = Warehouse.open(spark, schema, location, catalog, tags)
     landing = Landing(spark, source)
@@ -36,9 +39,12 @@ def run_ingest(
     def declared(spec: TableSpec) -> TableSpec:
         return spec if notes is None else spec.without_comments()
 
-    for spec in DIMENSIONS:
-        refresh_dimension(landing, warehouse, declared(spec))
-    ingest_weather(landing, WeatherTable(warehouse, declared(WEATHER)))
+    warehouse.declare(REJECTED_LINES)
+    concurrently(
+        spark,
+        partial(ingest_weather, landing, WeatherTable(warehouse, declared(WEATHER))),
+        *(partial(refresh_dimension, landing, warehouse, declared(spec)) for spec in DIMENSIONS),
+    )
     document_tables(warehouse, builtin_notes(spark) if notes is None else notes)
     return warehouse
 

@@ -1,46 +1,105 @@
-"""Upserting a delivery into the fact table, so that corrections replace stored readings."""
+"""Upserting a delivery into the fact table, so that corrections replace stored readings.
+
+Each delivered station, date and element becomes one row, the one with its largest value, and
+replaces all stored rows of that key. Only stored rows dated in the delivered years take part in a
+join. Both jobs can be repeated, and return `n_updated` and `n_inserted` keys per `year`.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.observations import best_row_per_key, has_key
 from skyledger.schemas import GRAIN, WEATHER
+from skyledger.session import concurrently
 from skyledger.sources.observation_csv import CsvFiles
-from skyledger.warehouse.quarantine import set_aside, trimmed_for_load
+from skyledger.warehouse.catalog import Warehouse
+from skyledger.warehouse.quarantine import good_rows
 from skyledger.warehouse.weather_table import WeatherTable
-from skyledger.workspace import cached, checkpointed, materialized
+from skyledger.workspace import materialized
 
 MERGE_LOAD = "merge"
 
 
 def merge_delivery(csv: CsvFiles, table: WeatherTable) -> DataFrame:
-    """Upsert the newest file versions by station, date and element.
+    """Upsert the newest file versions in place, rewriting only the loads that hold their keys.
 
-    Each delivered key becomes one row, the one with its largest value, and replaces all stored
-    rows of that key. Only the years that the delivery touches are read and rewritten. Returns
-    `n_updated` and `n_inserted` keys per `year`.
+    The new rows are added before any old one goes. A stop may leave a key with both until the
+    merge is run again, but never with neither.
     """
-    reason = F.coalesce("reason", F.when(~has_key(), "no key"))
-    with cached(trimmed_for_load(csv.newest().parsed().withColumn("reason", reason))) as parsed:
-        delivered = set_aside(table.warehouse, parsed, MERGE_LOAD).select(WEATHER.columns)
-        best = best_row_per_key(delivered, "data_value", "source_file_modification_time")
-        upserts = materialized(best.select(WEATHER.columns), "upserts")
-
-    year = F.year("date").alias("year")
-    keys = upserts.select(*GRAIN)
-    per_year = checkpointed(keys.groupBy(year).agg(F.count("*").alias("n_keys")))
-    stored = table.read_years(row.year for row in per_year.collect())
-    updated = checkpointed(
-        stored.join(keys, list(GRAIN), "left_semi")
-        .groupBy(year)
-        .agg(F.count_distinct(*GRAIN).alias("n_updated"))
-    )
+    upserts = _Upserts.of(csv, table.warehouse)
+    replaced = upserts.replaced_in(table.read_with_load()).select(*GRAIN, "load")
+    replaced = materialized(replaced.distinct(), "replaced-keys")
+
+    table.append(upserts.rows, f"{MERGE_LOAD}-{uuid.uuid4().hex}")
+    for (load,) in replaced.select("load").distinct().collect():
+        table.rewrite(load, upserts.left_of(table.read_load(load)))
+    return upserts.count_changes(replaced)
+
 
-    table.replace_years(stored.join(keys, list(GRAIN), "left_anti").unionByName(upserts))
-    return (
-        per_year.join(updated, "year", "left")
-        .fillna(0)
-        .selectExpr("year", "n_updated", "n_keys - n_updated AS n_inserted")
+def merge_into_copy(csv: CsvFiles, weather: DataFrame, copy: WeatherTable) -> DataFrame:
+    """Fill the new table `copy` with `weather` as it is after upserting the newest file versions.
+
+    Every row is written once and `weather` is only read, so a stop can't lose any of it.
+    """
+    upserts = _Upserts.of(csv, copy.warehouse)
+    concurrently(
+        weather.sparkSession,
+        lambda: copy.adopt(upserts.left_of(weather)),
+        lambda: copy.append(upserts.rows, MERGE_LOAD),
     )
+    return upserts.count_changes(upserts.replaced_in(weather))
+
+
+@dataclass(frozen=True)
+class _Upserts:
+    """One row per delivered key, and whether a stored row is dated `in_their_years`."""
+
+    rows: DataFrame
+    in_their_years: Column
+
+    @classmethod
+    def of(cls, csv: CsvFiles, warehouse: Warehouse) -> _Upserts:
+        reason = F.coalesce("reason", F.when(~has_key(), "no key"))
+        parsed = csv.newest().parsed().withColumn("reason", reason)
+        with good_rows(warehouse, parsed, MERGE_LOAD) as delivered:
+            best = best_row_per_key(
+                delivered.select(WEATHER.columns), "data_value", "source_file_modification_time"
+            )
+            rows = materialized(best, "upserts")
+        years = [year for (year,) in rows.select(F.year("date")).distinct().collect()]
+        return cls(rows, _is_dated_in(years))
+
+    def replaced_in(self, stored: DataFrame) -> DataFrame:
+        return self._join(stored, "left_semi")
+
+    def left_of(self, stored: DataFrame) -> DataFrame:
+        other_years = stored.where(~self.in_their_years | F.isnull("date"))
+        return other_years.unionByName(self._join(stored, "left_anti"))
+
+    def count_changes(self, replaced: DataFrame) -> DataFrame:
+        year = F.year("date").alias("year")
+        updated = replaced.groupBy(year).agg(F.count_distinct(*GRAIN).alias("n_updated"))
+        return (
+            self.rows.groupBy(year)
+            .count()
+            .join(updated, "year", "left")
+            .fillna(0)
+            .selectExpr("year", "n_updated", "count - n_updated AS n_inserted")
+        )
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        return stored.where(self.in_their_years).join(self.rows, list(GRAIN), how)
+
+
+def _is_dated_in(years: list[int]) -> Column:
+    """The outer bounds are redundant, but they reach the scan and let it skip files."""
+    if not years:
+        return F.lit(False)
+    bounds = datetime.date(min(years), 1, 1), datetime.date(max(years), 12, 31)
+    return F.col("date").between(*bounds) & F.year("date").isin(years)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from skyledger.schemas import WEATHER, TableSpec, column
-from skyledger.sources.observation_csv import CsvFiles
+from skyledger.sources.observation_csv import CsvFiles, file_year
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.layout import clustered
-from skyledger.warehouse.quarantine import set_aside, trimmed_for_load
-from skyledger.workspace import cached
+from skyledger.warehouse.quarantine import good_rows
 
 WEATHER_BY_YEAR = TableSpec(
     "weather_by_year",
@@ -23,14 +22,13 @@ WEATHER_BY_YEAR = TableSpec(
 
 def load_year_range(csv: CsvFiles, warehouse: Warehouse, first_year: int, last_year: int) -> None:
     """Load the newest version of each `<year>.csv` in the range. Other years stay as they are."""
-    file_year = F.regexp_extract("file_path", r"(?:\A|/)([0-9]{4})\.csv\z", 1).try_cast("int")
     files = (
         csv.newest()
-        .files.withColumn("file_year", file_year)
+        .files.withColumn("file_year", file_year(F.col("file_path")))
         .where(F.col("file_year").between(first_year, last_year))
     )
-    with cached(trimmed_for_load(csv.with_files(files).parsed())) as parsed:
-        rows = set_aside(warehouse, parsed, f"years-{first_year}-{last_year}")
+    load = f"years-{first_year}-{last_year}"
+    with good_rows(warehouse, csv.with_files(files).parsed(), load) as rows:
         sizes = _rows_per_year(rows)
         order = ["file_year", *WEATHER.cluster_by]
         warehouse.replace(WEATHER_BY_YEAR, clustered(rows, order, sum(sizes.values())))

@@ -7,6 +7,7 @@ full before it is let near the real warehouse.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from skyledger.schemas import (
     WEATHER,
     TableSpec,
 )
+from skyledger.session import concurrently
 from skyledger.sources.delivery import PackedDelivery
 from skyledger.sources.landing import Landing
 from skyledger.sources.tables import StoredTables
@@ -71,8 +73,11 @@ def backfill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per source file after the files not loaded before were appended to the facts."""
     stored = StoredTables(spark, data_dir).weather
-    table = _writable_copy(stored)
-    ingest_weather(_unpack(spark, data_dir, WEATHER), table)
+    table = WeatherTable(Warehouse.scratch(spark))
+    landing, _ = concurrently(
+        spark, partial(_unpack, spark, data_dir, WEATHER), partial(table.adopt, stored)
+    )
+    ingest_weather(landing, table)
     known = stored.select("source_file_path", F.lit(False).alias("is_new")).distinct()
     totals = control_totals(table.read(), "source_file_path")
     return known.join(totals, "source_file_path", "right").fillna({"is_new": True})
@@ -105,8 +110,8 @@ def load_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_delivered_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per year, with updated and inserted keys, after upserting the newest files."""
-    table = _writable_copy(StoredTables(spark, data_dir).weather)
-    changes = merge.merge_delivery(PackedDelivery(spark, data_dir).csv_files(), table)
+    csv, table = PackedDelivery(spark, data_dir).csv_files(), WeatherTable(Warehouse.scratch(spark))
+    changes = merge.merge_into_copy(csv, StoredTables(spark, data_dir).weather, table)
     return (
         control_totals(table.read(), F.year("date").alias("year"))
         .drop("first_date", "last_date")
@@ -185,9 +190,3 @@ def _refresh(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     ingest.refresh_dimension(_unpack(spark, data_dir, spec), warehouse, spec)
     return warehouse.read(spec)
-
-
-def _writable_copy(weather: DataFrame) -> WeatherTable:
-    table = WeatherTable(Warehouse.scratch(weather.sparkSession))
-    table.append(weather, load="stored")
-    return table

@@ -6,22 +6,22 @@ ingest reads it once it has been unpacked into a landing folder.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_dimension
 from skyledger.schemas import TABLES, WEATHER, TableSpec
+from skyledger.session import concurrently
 from skyledger.sources.landing import Landing
 from skyledger.sources.observation_csv import CsvFiles
 from skyledger.sources.tables import table_path
 
 _LINE_TABLES = {"countries": "country_lines", "states": "state_lines", "stations": "station_lines"}
-_MIN_LINES_PER_PART = 20_000
-_MAX_LINES_PER_PART = 3_000_000
+_LINES_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -53,41 +53,38 @@ class PackedDelivery:
         Each CSV path is landed in its earliest version, as it would have been found on arrival.
         """
         landing = Landing(self.spark, root)
-        for spec in tables:
-            if spec.name == WEATHER.name:
-                _unpack_csv(self.csv_files().earliest(), landing)
-            else:
-                self.dimension_lines(spec).write.text(landing.dimension_file(spec))
+        concurrently(self.spark, *(partial(self._land, spec, landing) for spec in tables))
         return landing
 
+    def _land(self, spec: TableSpec, landing: Landing) -> None:
+        if spec.name == WEATHER.name:
+            _unpack_csv(self.csv_files().earliest(), landing)
+        else:
+            self.dimension_lines(spec).write.text(landing.dimension_file(spec))
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(table_path(self.folder, name))
 
 
 def _unpack_csv(csv: CsvFiles, landing: Landing) -> None:
     """Land each file in parts that all start with its header, so no task writes a whole year."""
-    spark = landing.spark
-    even_share = math.ceil(csv.lines.count() / spark.sparkContext.defaultParallelism)
-    lines_per_part = min(max(even_share, _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
-    n_parts = F.greatest(F.ceil(F.col("count") / lines_per_part), F.lit(1))
-    manifest = (
-        csv.files.join(csv.lines.groupBy("file_id").count(), "file_id", "left")
-        .withColumn("n_parts", n_parts)
-        .drop("count")
+    n_lines = csv.lines.groupBy("file_id").count()
+    manifest = csv.files.join(n_lines, "file_id", "left").selectExpr(
+        *csv.files.columns, f"ceil(coalesce(count, 1) / {_LINES_PER_PART}) AS n_parts"
     )
     manifest.write.parquet(landing.manifest)
-    manifest = spark.read.schema(manifest.schema).parquet(landing.manifest)
+    manifest = landing.spark.read.schema(manifest.schema).parquet(landing.manifest)
 
-    headers = manifest.select(
+    headers = manifest.selectExpr(
         "file_id",
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
-        F.lit(True).alias("is_header"),
-        F.coalesce("header_line", F.lit("")).alias("line"),
+        "explode(sequence(0, n_parts - 1)) AS part",
+        "true AS is_header",
+        "coalesce(header_line, '') AS line",
     )
-    body = join_dimension(csv.lines, manifest.select("file_id", "n_parts"), ["file_id"]).select(
+    body = join_dimension(csv.lines, manifest.select("file_id", "n_parts"), ["file_id"]).selectExpr(
         "file_id",
-        F.pmod(F.hash("line", F.spark_partition_id()), "n_parts").alias("part"),
-        F.lit(False).alias("is_header"),
+        "pmod(hash(line, spark_partition_id()), n_parts) AS part",
+        "false AS is_header",
         "line",
     )
     (

@@ -47,6 +47,11 @@ def write_complete(rows: DataFrame, folder: str, label: str) -> str:
     return name
 
 
+def label_of(name: str) -> str:
+    """The label that `write_complete` was given for the subfolder `name`."""
+    return name.rpartition("-")[0]
+
+
 def is_complete(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether `write_complete` finished the subfolder `name`."""
     return exists(spark, f"{folder}/{name}/{_COMPLETE}")

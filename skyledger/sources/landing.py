@@ -1,4 +1,4 @@
-"""A landing folder: raw source files in the layout of the public GHCN-Daily archive."""
+"""A landing folder: raw source files in the layout of the public daily climate archive."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_dimension
 from skyledger.schemas import TableSpec
 from skyledger.sources import filesystem
-from skyledger.sources.observation_csv import CsvFiles
-from skyledger.workspace import checkpointed
+from skyledger.sources.observation_csv import CsvFiles, file_year
+from skyledger.workspace import checkpointed, materialized
 
 CSV_FOLDER = "csv/by_year"
 MANIFEST_SCHEMA = "file_id bigint, file_path string, modified_at timestamp"
@@ -30,6 +29,7 @@ class Landing:
     root: str
 
     def path(self, relative: str) -> str:
+        """The full path of something in the folder."""
         return f"{self.root.rstrip('/')}/{relative}"
 
     @property
@@ -41,14 +41,16 @@ class Landing:
         return self.path("manifest.parquet")
 
     def dimension_file(self, spec: TableSpec) -> str:
+        """Where the text file of a dimension table lies."""
         return self.path(_dimension_name(spec))
 
     def dimension_lines(self, spec: TableSpec) -> DataFrame:
         """Each `line` of a dimension's text file, with its lineage."""
-        return self.spark.read.text(self.dimension_file(spec)).select(
-            F.col("value").alias("line"),
-            F.lit(_dimension_name(spec)).alias("source_file_path"),
-            F.col("_metadata.file_modification_time").alias("source_file_modification_time"),
+        return self.spark.read.text(self.dimension_file(spec)).selectExpr(
+            "value AS line",
+            "xxhash64(_metadata.file_path) AS file_id",
+            f"'{_dimension_name(spec)}' AS source_file_path",
+            "_metadata.file_modification_time AS source_file_modification_time",
         )
 
     def csv_stream(self, **options: str | int) -> DataFrame:
@@ -57,40 +59,44 @@ class Landing:
         # No file is too old: years long past can be delivered with their original times.
         return _raw_lines(reader.option("maxFileAge", "36500d").text(self.csv_folder))
 
-    def csv_files(self) -> CsvFiles:
-        """The CSV files that are in the folder now."""
-        return self.split_headers(_raw_lines(self._csv_text()))
+    def csv_batch(self, raw_lines: DataFrame, without: DataFrame | None = None) -> CsvFiles:
+        """One batch of `csv_stream` as files, leaving out each `file_path` in `without`."""
+        # A batch keeps its splits, so every pass over it numbers the lines alike.
+        return self._split_headers(_numbered(raw_lines), without)
+
+    def csv_files(self, years: tuple[int, int] | None = None) -> CsvFiles:
+        """A snapshot of the CSV files in the folder, or of those named after a range of `years`.
+
+        Files outside the range are never opened.
+        """
+        text = self._csv_text()
+        if years:
+            text = text.where(file_year(F.col("_metadata.file_name")).between(*years))
+        return self._split_headers(materialized(_numbered(_raw_lines(text)), "landed-lines"))
 
     def n_csv_files(self) -> int:
         """How many CSV files, or parts of them, are in the folder now."""
         return len(self._csv_text().inputFiles())
 
-    def split_headers(self, raw_lines: DataFrame) -> CsvFiles:
-        """Part a batch of raw lines into each file's header and the lines after it.
+    def _csv_text(self) -> DataFrame:
+        return self.spark.read.text(self.csv_folder, recursiveFileLookup=True)
+
+    def _split_headers(self, lines: DataFrame, without: DataFrame | None = None) -> CsvFiles:
+        """Part numbered lines into each file's header and the lines after it.
 
-        A large file is read in many blocks at once. Its header is the first line of the block
-        that starts at byte 0, and a scan yields the lines of a block in the same order every time.
+        A large file is read in many blocks at once; its header opens the block at byte 0. One
+        number per file is collected, which is less than Spark's own listing of those files.
         """
-        numbered = raw_lines.withColumn("line_id", F.monotonically_increasing_id())
-        first_lines = checkpointed(
-            numbered.where("in_first_block")
-            .groupBy("file_id")
-            .agg(F.min(F.struct("line_id", "line", "uri", "modified_at", "ingested_at")).alias("first"))
-            .select("file_id", "first.*")
-        )
-        lines = join_dimension(
-            numbered.select("file_id", "line_id", "line"),
-            first_lines.select("line_id"),
-            ["line_id"],
-            "left_anti",
-        )
-        files = self._with_lineage(first_lines).selectExpr(
+        starts = lines.where("in_first_block").groupBy("file_id").min("line_id").collect()
+        header_ids = ", ".join(str(line_id) for _, line_id in starts)
+        is_header = F.expr(f"line_id IN ({header_ids})") if starts else F.lit(False)
+
+        files = self._with_lineage(lines.where(is_header)).selectExpr(
             "file_id", "file_path", "modified_at", "line AS header_line", "ingested_at"
         )
-        return CsvFiles(files, lines.drop("line_id"))
-
-    def _csv_text(self) -> DataFrame:
-        return self.spark.read.text(self.csv_folder, recursiveFileLookup=True)
+        if without is not None:
+            files = files.join(without, "file_path", "left_anti")
+        return CsvFiles(checkpointed(files), lines.where(~is_header).select("file_id", "line"))
 
     def _with_lineage(self, files: DataFrame) -> DataFrame:
         # In a URI a plus is itself, whereas url_decode would read it as a space.
@@ -102,7 +108,7 @@ class Landing:
 
         manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
         part_of = F.regexp_extract(name, r"^file_id=(-?[0-9]+)/", 1).try_cast("bigint")
-        listed = manifest.select(F.struct("*").alias("listed"))
+        listed = manifest.selectExpr("struct(*) AS listed")
         return files.join(listed, part_of == F.col("listed.file_id"), "left").withColumns(
             {own: F.coalesce(f"listed.{own}", own) for own in ("file_path", "modified_at")}
         )
@@ -114,11 +120,15 @@ def _dimension_name(spec: TableSpec) -> str:
 
 def _raw_lines(text: DataFrame) -> DataFrame:
     """Lines with their file's metadata. In a stream the time is the batch's, also on a replay."""
-    return text.select(
-        F.col("value").alias("line"),
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.current_timestamp().alias("ingested_at"),
+    return text.selectExpr(
+        "value AS line",
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_path AS uri",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start = 0 AS in_first_block",
+        "current_timestamp() AS ingested_at",
     )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_id", F.monotonically_increasing_id())

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.frames import computed_once
 from skyledger.functions.text import compact_date, list_faults, whole_number
 from skyledger.operators.joins import join_dimension
 
@@ -42,6 +43,7 @@ class CsvFiles:
     lines: DataFrame
 
     def with_files(self, files: DataFrame) -> CsvFiles:
+        """The same lines under a narrower or more detailed list of versions."""
         return replace(self, files=files)
 
     def earliest(self) -> CsvFiles:
@@ -52,6 +54,10 @@ class CsvFiles:
         """The current version of each path."""
         return self._first_by(F.desc("modified_at"), F.desc("file_id"))
 
+    def filled_lines(self) -> DataFrame:
+        """The `lines` that hold more than spaces."""
+        return self.lines.where("trim(line) <> ''")
+
     def parsed(self) -> DataFrame:
         """One row per non-blank line, with the fact table's columns and those added to `files`.
 
@@ -65,24 +71,26 @@ class CsvFiles:
         if "ingested_at" not in files.columns:
             files = files.withColumn("ingested_at", F.current_timestamp())
         about_file = files.drop("header_line").columns
-        positions = {
-            f"{name}_at": (F.array_position(headings(), heading) - 1).cast("int")
-            for heading, name in HEADINGS.items()
-        }
-        layouts = files.withColumns(positions).drop("header_line")
-        lines = join_dimension(self.lines.where(F.trim("line") != ""), layouts, ["file_id"])
-
-        cells = {name: F.get("cells", f"{name}_at") for name in HEADINGS.values()}
-        texts = {name: F.when(cell != "", cell) for name, cell in cells.items()}
-        typed = _computed_once(
-            _computed_once(lines, cells=F.split("line", ",")),
-            date=compact_date(texts["date"]),
-            data_value=whole_number(texts["data_value"]),
+        layouts = files.selectExpr(
+            *about_file,
+            *(
+                f"int(array_position(split(header_line, ','), '{heading}') - 1) AS {name}_at"
+                for heading, name in HEADINGS.items()
+            ),
+        )
+        lines = join_dimension(self.filled_lines(), layouts, ["file_id"])
+
+        texts = {name: F.expr(f"nullif(get(cells, {name}_at), '')") for name in HEADINGS.values()}
+        date_text, value_text = texts.pop("date"), texts.pop("data_value")
+        typed = computed_once(
+            computed_once(lines, cells=F.split("line", ",")),
+            date=compact_date(date_text),
+            data_value=whole_number(value_text),
         )
         reason = list_faults(
             {
-                BAD_DATE: F.col("date").isNull() & texts.pop("date").isNotNull(),
-                BAD_VALUE: F.col("data_value").isNull() & texts.pop("data_value").isNotNull(),
+                BAD_DATE: F.isnull("date") & F.isnotnull(date_text),
+                BAD_VALUE: F.isnull("data_value") & F.isnotnull(value_text),
             }
         )
         return typed.withColumns({**texts, "reason": reason}).select(
@@ -94,16 +102,12 @@ class CsvFiles:
         return self.with_files(self.files.withColumn("rank", rank).where("rank = 1").drop("rank"))
 
 
-def headings() -> Column:
-    """The column names in a file's `header_line`."""
-    return F.split("header_line", ",")
+def has_all_headings(header_line: Column) -> Column:
+    """Whether a header names every column of the format, in any order; false if it is null."""
+    missing = F.array_except(F.lit(list(HEADINGS)), F.split(header_line, ","))
+    return F.array_size(missing).eqNullSafe(0)
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator.
-
-    Catalyst would copy the expressions of a plain projection into every later filter, and so split
-    and convert each line several times.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+def file_year(path: Column) -> Column:
+    """The year of a file that is called `<four digits>.csv`; null for any other name."""
+    return F.regexp_extract(path, r"(?:\A|/)([0-9]{4})\.csv\z", 1).try_cast("int")

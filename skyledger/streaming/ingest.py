@@ -2,6 +2,9 @@
 
 The stream's checkpoint remembers which files belong to which batch, and a batch's rows are stored
 under that batch's name. A batch that is replayed after a stop thus replaces its own output.
+
+No observation is shuffled: each task parses a block of a file, sorts it and writes it. Neither a
+huge file nor a flooding station can therefore hold up a batch.
 """
 
 from __future__ import annotations
@@ -16,9 +19,8 @@ from skyledger.functions.text import text_id
 from skyledger.sources import filesystem
 from skyledger.sources.landing import Landing
 from skyledger.streaming.runner import run_available
-from skyledger.warehouse.quarantine import set_aside, trimmed_for_load
+from skyledger.warehouse.quarantine import good_rows
 from skyledger.warehouse.weather_table import WeatherTable
-from skyledger.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +65,9 @@ def ingest_weather(
             progress.files_waiting = True
             raise _BatchBudgetSpent(f"Stopping as asked after {max_batches} batches")
         load_name = f"{stream_name}-{batch_id}"
-        csv = landing.split_headers(raw_lines)
-        new = csv.with_files(csv.files.join(earlier_paths, "file_path", "left_anti"))
-        with cached(trimmed_for_load(new.parsed())) as parsed:
-            n_rows = table.append(set_aside(table.warehouse, parsed, load_name), load_name)
+        csv = landing.csv_batch(raw_lines, without=earlier_paths)
+        with good_rows(table.warehouse, csv.parsed(), load_name) as rows:
+            n_rows = table.append(rows, load_name)
         log.info("%s: appended %d rows", load_name, n_rows)
         progress.n_batches += 1
         progress.n_rows += n_rows

@@ -98,6 +98,7 @@ class Warehouse:
         return f"{self.namespace}.`{safe_name(spec.name, 'table')}`"
 
     def path(self, spec: TableSpec) -> str:
+        """The folder of the table's files."""
         return table_path(self.location, spec.name)
 
     def declare(self, spec: TableSpec, path: str | None = None) -> None:
@@ -105,15 +106,9 @@ class Warehouse:
         name = self.name(spec)
         if self.spark.catalog.tableExists(name):
             return
-        if spec.partition_by:
-            layout = "OPTIONS (partitionOverwriteMode 'dynamic') "
-            layout += f"PARTITIONED BY ({spec.partition_by})"
-        else:
-            layout = "OPTIONS (recursiveFileLookup true) "
-            layout += f"CLUSTER BY ({', '.join(spec.cluster_by)})" if spec.cluster_by else ""
         comment = "COMMENT :comment" if spec.comment else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet {layout} "
+            f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet {_layout(spec)} "
             f"LOCATION :path {comment}",
             args={"path": path or self.path(spec), "comment": spec.comment},
         )
@@ -133,12 +128,14 @@ class Warehouse:
     def replace_partition(self, spec: TableSpec, value: str | int, rows: DataFrame) -> None:
         """Make `rows` the whole content of one partition, even if there are none."""
         self.declare(spec)
+        # Writing straight into the partition's folder lets loads fill different ones at once.
+        folder = f"{self.path(spec)}/{spec.partition_by}={safe_name(str(value), 'partition')}"
         rows = conform(rows.withColumn(spec.partition_by, F.lit(value)), spec)
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name(spec)} PARTITION ({spec.partition_by} = :value) "
-            "SELECT * FROM {rows}",
+        rows.drop(spec.partition_by).write.parquet(folder, mode="overwrite")
+        self.spark.sql(
+            f"ALTER TABLE {self.name(spec)} ADD IF NOT EXISTS "
+            f"PARTITION ({spec.partition_by} = :value)",
             args={"value": value},
-            rows=rows.drop(spec.partition_by),
         )
 
 
@@ -164,3 +161,12 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         if not field.nullable and not rows.where(F.col(field.name).isNull()).isEmpty():
             raise SchemaMismatch(f"{spec.name}: {field.name} is required but has nulls")
     return rows.select(spec.columns)
+
+
+def _layout(spec: TableSpec) -> str:
+    """The clauses that say how a table's files are arranged."""
+    if spec.partition_by:
+        return f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({spec.partition_by})"
+    if spec.cluster_by:
+        return f"OPTIONS (recursiveFileLookup true) CLUSTER BY ({', '.join(spec.cluster_by)})"
+    return ""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from skyledger.schemas import TableSpec, column
 from skyledger.warehouse.catalog import Warehouse
+from skyledger.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +21,8 @@ REJECTED_LINES = TableSpec(
     "Delivered lines that were kept out of the tables.",
     (
         column("source_file_path", StringType(), "File that holds the line."),
-        column("source_file_modification_time", TimestampType(), "Which version of that file."),
+        column("source_file_modification_time", TimestampType(), "When it was written."),
+        column("file_id", LongType(), "Tells apart the versions, or the parts, of that file."),
         column("line", StringType(), "The line, unchanged."),
         column("reason", StringType(), "Everything that is wrong with it."),
         column("load", StringType(), "The load or check that refused it."),
@@ -27,9 +31,12 @@ REJECTED_LINES = TableSpec(
 )
 
 
-def trimmed_for_load(parsed: DataFrame) -> DataFrame:
-    """Parsed lines without the text of the good ones, which is not worth caching."""
-    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+@contextmanager
+def good_rows(warehouse: Warehouse, parsed: DataFrame, load: str) -> Iterator[DataFrame]:
+    """`set_aside` for large loads: within the block, the lines are parsed only once."""
+    text_if_bad = F.when(F.isnotnull("reason"), F.col("line"))
+    with cached(parsed.withColumn("line", text_if_bad)) as kept:
+        yield set_aside(warehouse, kept, load)
 
 
 def set_aside(warehouse: Warehouse, parsed: DataFrame, load: str) -> DataFrame:
@@ -37,11 +44,11 @@ def set_aside(warehouse: Warehouse, parsed: DataFrame, load: str) -> DataFrame:
 
     They replace what an earlier run of the same `load` set aside.
     """
-    warehouse.replace_partition(REJECTED_LINES, load, parsed.where(F.col("reason").isNotNull()))
+    warehouse.replace_partition(REJECTED_LINES, load, parsed.where("reason IS NOT NULL"))
     n_rejected = rejected_by(warehouse, load).count()
     if n_rejected:
         log.warning("%s: %d bad lines are in %s", load, n_rejected, warehouse.name(REJECTED_LINES))
-    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
+    return parsed.where("reason IS NULL").drop("line", "reason")
 
 
 def rejected_by(warehouse: Warehouse, load: str) -> DataFrame:

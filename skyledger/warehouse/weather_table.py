@@ -1,14 +1,14 @@
-"""The writable fact table.
+"""The writable fact table: plain Parquet files in one `load=<name>/` folder per load.
+
+The folders aren't a column. They let a repeated load replace its own files, and a correction
+rewrite only the loads that it touches. Loads follow the yearly source files and each file is
+sorted, so Parquet statistics skip whole files by date and pages by station.
 
-Its files lie in `year=<y>/load=<name>/` folders, sorted by station and date. The folders aren't
-columns. They let a repeated load replace its own files, and a correction rewrite only its years.
 Only one job may write at a time, and an interrupted job is run again before any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from skyledger.sources import filesystem
 from skyledger.warehouse.catalog import Warehouse, conform, safe_name
 from skyledger.warehouse.layout import clustered
 
+_LOAD_PREFIX = "load="
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -30,55 +31,63 @@ class WeatherTable:
         self._path = warehouse.path(spec)
         self._staging = f"{warehouse.location}/staging/{spec.name}"
         warehouse.declare(spec)
-        for rewrite in filesystem.complete_entries(self._spark, self._staging):
-            self._publish(rewrite)
+        for staged in filesystem.complete_entries(self._spark, self._staging):
+            self._publish(staged)
 
     def read(self) -> DataFrame:
+        """All rows, through the catalog."""
         return self.warehouse.read(self.spec)
 
-    def read_years(self, years: Iterable[int]) -> DataFrame:
-        """The rows dated in `years`, without listing or opening the files of other years."""
-        folders = {f"year={year}" for year in years}
-        present = sorted(folders.intersection(filesystem.entries(self._spark, self._path)))
-        if not present:
-            return self.read().limit(0)
-        paths = [f"{self._path}/{folder}" for folder in present]
-        return self._spark.read.schema(self.spec.schema).parquet(*paths, recursiveFileLookup=True)
+    def read_with_load(self) -> DataFrame:
+        """All rows, each with the name of the `load` that holds it."""
+        load = F.regexp_extract("_metadata.file_path", f"/{_LOAD_PREFIX}([^/]+)/[^/]+$", 1)
+        return self.read().withColumn("load", load)
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows of one load, without listing the files of any other."""
+        return self._read_folder(self._folder(load))
+
+    def loads(self) -> list[str]:
+        """The names of all loads."""
+        names = filesystem.entries(self._spark, self._path)
+        return [name.removeprefix(_LOAD_PREFIX) for name in names if name.startswith(_LOAD_PREFIX)]
 
     def append(self, rows: DataFrame, load: str) -> int:
-        """Add rows under the name `load`, and count them. The same load again adds nothing.
+        """Add rows, sorted by station and date, and count them. The same `load` adds them once."""
+        self._write(rows.sortWithinPartitions(*self.spec.cluster_by), load)
+        return self.read_load(load).count()
 
-        `rows` are read more than once, so they should be stored or cached.
-        """
-        rows = conform(rows, self.spec).withColumn("load", F.lit(safe_name(load, "load")))
-        return self._write(rows, "year", "load")
+    def adopt(self, rows: DataFrame, load: str = "stored") -> None:
+        """Start from the rows of an existing table, copied in the order that they have there."""
+        self._write(rows, load)
 
-    def replace_years(self, rows: DataFrame) -> None:
-        """Make `rows`, which may derive from this table, the content of the years they touch.
+    def rewrite(self, load: str, rows: DataFrame) -> None:
+        """Replace a load with `rows`, which may derive from it, clustered by station and date.
 
         They are staged in full before any stored file is touched. A stop before that changes
         nothing, and after a later stop the staged rows are published when the table is opened.
         """
-        self._publish(filesystem.write_complete(conform(rows, self.spec), self._staging, "rewrite"))
-
-    def compact(self, years: Iterable[int]) -> None:
-        """Fold the many loads of `years` into a few clustered files."""
-        self.replace_years(self.read_years(years))
-
-    def _publish(self, rewrite: str) -> None:
-        staged = f"{self._staging}/{rewrite}"
-        if not filesystem.exists(self._spark, f"{staged}/{_PUBLISHED}"):
-            self._write(self._spark.read.schema(self.spec.schema).parquet(staged), "year")
-            filesystem.touch(self._spark, f"{staged}/{_PUBLISHED}")
-
-    def _write(self, rows: DataFrame, *folders: str) -> int:
-        n_rows = rows.count()
-        by_year = rows.withColumn("year", F.year("date"))
-        (
-            clustered(by_year, [*folders, *self.spec.cluster_by], n_rows)
-            .write.partitionBy(*folders)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._path, mode="overwrite")
-        )
+        label = safe_name(load, "load")
+        self._publish(filesystem.write_complete(conform(rows, self.spec), self._staging, label))
+
+    def compact(self, load: str) -> None:
+        """Turn a load's one file per task into a few with consecutive ranges of station, date."""
+        self.rewrite(load, self.read_load(load))
+
+    def _publish(self, staged: str) -> None:
+        folder = f"{self._staging}/{staged}"
+        if not filesystem.exists(self._spark, f"{folder}/{_PUBLISHED}"):
+            rows = self._read_folder(folder)
+            in_order = clustered(rows, self.spec.cluster_by, rows.count())
+            self._write(in_order, filesystem.label_of(staged))
+            filesystem.touch(self._spark, f"{folder}/{_PUBLISHED}")
+
+    def _write(self, rows: DataFrame, load: str) -> None:
+        conform(rows, self.spec).write.parquet(self._folder(load), mode="overwrite")
         self._spark.catalog.refreshTable(self.warehouse.name(self.spec))
-        return n_rows
+
+    def _folder(self, load: str) -> str:
+        return f"{self._path}/{_LOAD_PREFIX}{safe_name(load, 'load')}"
+
+    def _read_folder(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(self.spec.schema).parquet(folder)

@@ -26,7 +26,7 @@ def test_a_warehouse_is_loaded_corrected_and_questioned(tmp_path, capsys):
     assert "true" in shown("gate", "--source", fixes, *warehouse)
     assert "n_updated" in shown("merge", "--source", fixes, *warehouse)
     assert "2020" in shown("load-years", "--source", fixes, "--years", 2020, 2020, *warehouse)
-    assert "year=2020" in shown("compact", "--years", 2000, 2030, *warehouse)
+    assert "merge-" in shown("compact", *warehouse)
     assert "215" in shown("cluster", *warehouse)
     assert "215" in shown("deduplicate", *warehouse)
     assert "sample_question" in shown("setup", *warehouse)

@@ -2,6 +2,7 @@
 
 import datetime
 import gzip
+import math
 import os
 from pathlib import Path
 
@@ -78,7 +79,7 @@ def test_a_file_read_in_many_blocks_has_one_header_and_lands_sorted(
     configure("spark.sql.files.maxPartitionBytes", "4096")
     header = "DATA_VALUE,DATE,ID"
     lines = [f"{n},{day('2019-12-01', n * 7 % 60):%Y%m%d},S{n * 13 % 50}" for n in range(3000)]
-    land_csv(source, "2020.csv", *lines, header, header=header)
+    landed = land_csv(source, "2020.csv", *lines, header, header=header)
 
     ingest_weather(landing, table)
     assert values(table) == list(range(3000))
@@ -86,7 +87,7 @@ def test_a_file_read_in_many_blocks_has_one_header_and_lands_sorted(
         (header, "bad date, bad value")
     ]
     files = list(Path(tmp_path, "warehouse", "weather.parquet").rglob("*.parquet"))
-    assert len(files) == 2
+    assert len(files) == math.ceil(landed.stat().st_size / 4096)
     for file in files:
         keys = [(row["station_id"], row["date"]) for row in pq.read_table(file).to_pylist()]
         assert keys == sorted(keys)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.jobs.gate import gate_files
-from skyledger.jobs.merge import merge_delivery
+from skyledger.jobs.merge import merge_delivery, merge_into_copy
 from skyledger.jobs.reload import WEATHER_BY_YEAR, load_year_range
 from skyledger.jobs.rewrite import write_clustered, write_deduplicated
 from skyledger.schemas import WEATHER
@@ -38,7 +38,8 @@ MERGED = [
 @pytest.fixture
 def table(spark, warehouse):
     table = WeatherTable(warehouse)
-    table.append(frame(spark, "weather", STORED), load="stored")
+    table.append(frame(spark, "weather", STORED[:1]), load="old")
+    table.append(frame(spark, "weather", STORED[1:]), load="new-1")
     return table
 
 
@@ -57,11 +58,11 @@ def data_files(tmp_path, folder):
     return sorted((tmp_path / "warehouse" / folder).rglob("*.parquet"))
 
 
-def test_merge_upserts_only_the_touched_years_and_can_be_repeated(table, corrections, tmp_path):
-    untouched = data_files(tmp_path, "weather.parquet/year=2019")
+def test_merge_rewrites_only_the_touched_loads_and_can_be_repeated(table, corrections, tmp_path):
+    untouched = data_files(tmp_path, "weather.parquet/load=old")
     assert rows_of(merge_delivery(corrections, table)) == [(2020, 1, 0), (2021, 0, 1)]
     assert observations(table) == MERGED
-    assert untouched and data_files(tmp_path, "weather.parquet/year=2019") == untouched
+    assert untouched and data_files(tmp_path, "weather.parquet/load=old") == untouched
     assert table.read().where("source_file_path = 'csv/by_year/fixes.csv'").count() == 2
 
     assert rows_of(merge_delivery(corrections, table)) == [(2020, 1, 0), (2021, 1, 0)]
@@ -72,43 +73,61 @@ def test_merge_upserts_only_the_touched_years_and_can_be_repeated(table, correct
     ]
 
 
+def test_merging_into_a_copy_equals_merging_in_place(spark, warehouse, corrections):
+    copy, stored = WeatherTable(warehouse), frame(spark, "weather", STORED)
+    for _ in range(2):
+        assert rows_of(merge_into_copy(corrections, stored, copy)) == [(2020, 1, 0), (2021, 0, 1)]
+        assert observations(copy) == MERGED
+
+
 def power_cut(*args, **kwargs):
     raise OSError("power cut")
 
 
-def test_a_merge_stopped_while_staging_changes_nothing(table, corrections, monkeypatch):
-    before = observations(table)
+def test_a_merge_stopped_while_staging_keeps_every_stored_row_and_can_be_run_again(
+    table, corrections, monkeypatch
+):
+    before = rows_of(table.read())
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(filesystem, "touch", power_cut)
         merge_delivery(corrections, table)
-    assert observations(WeatherTable(table.warehouse)) == before
+    reopened = WeatherTable(table.warehouse)
+    assert rows_of(reopened.read().where("source_file_path LIKE '%stored.csv'")) == before
 
+    merge_delivery(corrections, reopened)
+    assert observations(reopened) == MERGED
 
-def test_a_merge_stopped_while_swapping_years_is_finished_on_opening(
+
+def test_a_merge_stopped_while_replacing_a_load_is_finished_on_opening(
     table, corrections, monkeypatch, tmp_path
 ):
-    def lose_a_year(*args, **kwargs):
-        for file in data_files(tmp_path, "weather.parquet/year=2020"):
+    def lose_the_load(*args, **kwargs):
+        for file in data_files(tmp_path, "weather.parquet/load=new-1"):
             file.unlink()
         power_cut()
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(WeatherTable, "_write", lose_a_year)
+        patch.setattr(WeatherTable, "_publish", lose_the_load)
         merge_delivery(corrections, table)
     reopened = WeatherTable(table.warehouse)
     assert observations(reopened) == MERGED
 
+    published = data_files(tmp_path, "weather.parquet/load=new-1")
     reopened.append(frame(table.warehouse.spark, "weather", [reading("D", "2020-05-05")]), "later")
     assert len(observations(WeatherTable(table.warehouse))) == len(MERGED) + 1
+    assert data_files(tmp_path, "weather.parquet/load=new-1") == published
 
 
-def test_compaction_folds_loads_and_keeps_every_row(spark, table, tmp_path):
-    table.append(frame(spark, "weather", STORED), load="again")
-    before = rows_of(table.read())
-    table.compact([2020, 2030])
+def test_compaction_folds_the_files_of_one_load_and_keeps_every_row(spark, table, tmp_path):
+    table.append(frame(spark, "weather", STORED).repartition(3), load="scattered")
+    before, untouched = rows_of(table.read()), data_files(tmp_path, "weather.parquet/load=old")
+    assert table.loads() == ["new-1", "old", "scattered"]
+    assert len(data_files(tmp_path, "weather.parquet/load=scattered")) > 1
+
+    table.compact("scattered")
     assert rows_of(table.read()) == before
-    assert len(data_files(tmp_path, "weather.parquet/year=2020")) == 1
-    assert len(data_files(tmp_path, "weather.parquet/year=2019")) == 2
+    assert len(data_files(tmp_path, "weather.parquet/load=scattered")) == 1
+    assert data_files(tmp_path, "weather.parquet/load=old") == untouched
 
 
 def test_reloading_replaces_only_the_years_asked_for(spark, warehouse, tmp_path):
@@ -126,6 +145,14 @@ def test_reloading_replaces_only_the_years_asked_for(spark, warehouse, tmp_path)
     assert load(2001, 2002) == [(2000, 1), (2001, 2)]
 
 
+def test_files_outside_a_range_of_years_are_never_opened(spark, tmp_path):
+    inside = land_csv(tmp_path, "2000.csv", "A,20000101,TMAX,1")
+    land_csv(tmp_path, "2001.csv", "A,20010101,TMAX,2")
+    (inside.parent / "1999.csv.gz").write_bytes(b"not gzip")
+    chosen = Landing(spark, str(tmp_path)).csv_files(years=(1990, 2000))
+    assert rows_of(chosen.parsed(), "data_value") == [(1,)]
+
+
 def test_gate_judges_each_file_of_a_landing_folder(spark, warehouse, tmp_path):
     land_csv(tmp_path, "good.csv", "A,20200101,TMAX,1", "")
     land_csv(tmp_path, "bad.csv", "A,20200101,TMAX,1", " A,20200101,TMAX,1.5 ")

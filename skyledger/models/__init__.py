@@ -1 +1 @@
-"""Models learned from the observations with MLlib."""
+"""Models learned from the observations."""

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from skyledger.functions.codes import TEMPERATURES
 from skyledger.functions.units import PLAUSIBLE_TEMPERATURES
 from skyledger.models.linear import Evaluated, fit_log_odds
-from skyledger.operators.daily import daily_maxima, readings
+from skyledger.operators.daily import readings
 from skyledger.schemas import GRAIN
 from skyledger.workspace import materialized
 
-_RECORD = ("station_id", "element")
 _NEIGHBOURS = (-3, -2, -1, 1, 2, 3)
-# Distances from the surrounding days, in tenths of a degree, at which suspicion may step up.
+# Distances from the surrounding readings, in tenths of a degree, at which suspicion may step up.
 _DISTANCE_STEPS = (50, 80, 110, 140, 170, 200, 250)
 
 
@@ -25,46 +24,56 @@ def quality_flag_classifier(
 ) -> Evaluated:
     """Give each distinct temperature reading from `test_from` on a probability of being flagged.
 
-    The features use values only: whether a reading is impossible, how far it lies from the median
-    of the surrounding days, and how many of those days repeat it. Flags enter solely as the labels
-    of earlier cases, so later flags cannot influence any score.
+    The features use values only: whether a reading is impossible, how far it lies from the
+    readings around it, and how many of those repeat it. Flags enter solely as the labels of
+    earlier cases, so later flags cannot influence any score.
     """
-    rows = readings(weather, *TEMPERATURES)
-    distinct = rows.groupBy(*GRAIN, "data_value").agg(
-        F.bool_or(F.col("q_flag").isNotNull()).alias("flagged")
+    distinct = (
+        readings(weather, *TEMPERATURES)
+        .groupBy(*GRAIN, "data_value")
+        .agg(F.bool_or(F.isnotnull("q_flag")).alias("flagged"))
     )
     features = _features()
-    cases = materialized(
-        distinct.join(_surrounding_days(rows), list(GRAIN)).withColumns(features).drop("around"),
-        "flag-cases",
-    )
+    cases = materialized(_beside_neighbours(distinct), "flag-cases").withColumns(features)
 
     is_test = F.col("date") >= test_from
-    model = fit_log_odds(cases.where(~is_test), list(features), F.col("flagged"))
+    model = fit_log_odds(cases.where(~is_test), list(features), "flagged")
     score = 1 / (1 + F.exp(-model.value()))
     predictions = cases.where(is_test).select(*GRAIN, "data_value", "flagged", score.alias("score"))
     return Evaluated(model, predictions, _ranking_quality(predictions))
 
 
-def _surrounding_days(rows: DataFrame) -> DataFrame:
-    """`around`: the sorted values of the three observed days on either side of each day."""
-    by_date = Window.partitionBy(*_RECORD).orderBy("date")
-    neighbours = F.array(*(F.lag("value", offset).over(by_date) for offset in _NEIGHBOURS))
-    return daily_maxima(rows, _RECORD, value=F.col("data_value")).select(
-        *GRAIN, F.sort_array(F.array_compact(neighbours)).cast("array<double>").alias("around")
+def _beside_neighbours(cases: DataFrame) -> DataFrame:
+    """Compare each case with the three before and the three after it.
+
+    `distance` is taken from their mean without the largest and the smallest, and `n_repeats`
+    counts those equal to it. Windows end with the year, which splits up a flooding station.
+    """
+    in_order = Window.partitionBy("station_id", "element", "year").orderBy("date", "data_value")
+    names = [f"neighbour_{position}" for position in range(len(_NEIGHBOURS))]
+    neighbours = (F.lead("data_value", offset).over(in_order) for offset in _NEIGHBOURS)
+    # At either end of a window, the neighbours on the other side count twice.
+    around = [f"double(coalesce({a}, {b}, data_value))" for a, b in zip(names, reversed(names))]
+    listed = ", ".join(around)
+    usual = f"({' + '.join(around)} - least({listed}) - greatest({listed})) / {len(around) - 2}"
+    return (
+        cases.withColumn("year", F.year("date"))
+        .withColumns(dict(zip(names, neighbours, strict=True)))
+        .selectExpr(
+            *cases.columns,
+            f"rint(abs(data_value - {usual})) AS distance",
+            " + ".join(f"int({name} <=> data_value)" for name in names) + " AS n_repeats",
+        )
     )
 
 
 def _features() -> dict[str, Column]:
-    value, around = F.col("data_value").cast("double"), F.col("around")
-    distance = F.zeroifnull(F.abs(value - F.get(around, F.shiftright(F.size(around), 1))))
-    n_repeats = F.size(around) - F.size(F.array_remove(around, value))
     signs = {
-        "impossible": ~value.between(*PLAUSIBLE_TEMPERATURES),
-        **{f"beyond_{step}": distance > step for step in _DISTANCE_STEPS},
-        **{f"repeated_{times}": n_repeats >= times for times in (2, 3, 4)},
+        "impossible": "data_value NOT BETWEEN {} AND {}".format(*PLAUSIBLE_TEMPERATURES),
+        **{f"beyond_{step}": f"distance > {step}" for step in _DISTANCE_STEPS},
+        **{f"repeated_{times}": f"n_repeats >= {times}" for times in (2, 3, 4)},
     }
-    return {name: sign.cast("int") for name, sign in signs.items()}
+    return {name: F.expr(f"int({sign})") for name, sign in signs.items()}
 
 
 def _ranking_quality(predictions: DataFrame) -> dict[str, float | None]:

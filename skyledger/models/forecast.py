@@ -28,45 +28,58 @@ def next_day_high_forecast(
     before it. Starting from a median keeps one wild reading from spoiling the next forecasts.
     It is compared with simply repeating yesterday's high.
     """
-    high = F.col("high")
-    by_date = Window.partitionBy("station_id").orderBy(F.unix_date("date"))
-    plausible = F.when(high.between(*PLAUSIBLE_TEMPERATURES), high)
-    history = {name: F.lag(high, days).over(by_date) for days, name in enumerate(_LAGS, start=1)}
-    history["recent_mean"] = F.avg(plausible).over(by_date.rangeBetween(-_RECENT_DAYS, -1))
-    history["span"] = F.datediff("date", F.lag("date", len(_LAGS)).over(by_date))
-    cases = materialized(
-        daily_highs(weather).withColumns(history).where(F.col("span") == len(_LAGS)), "forecast"
-    )
-
-    median = F.sort_array(F.array(*_LAGS))[1]
-    angle = season_angle(F.col("date"))
     features = {f"{name}_departure": _departure(name) for name in (*_LAGS, "recent_mean")}
+    angle = season_angle(F.col("date"))
     features.update(season_cos=F.cos(angle), season_sin=F.sin(angle))
-    cases = cases.withColumn("base", clamp(median, *PLAUSIBLE_TEMPERATURES)).withColumns(features)
+    cases = materialized(_with_history(weather), "forecast-cases").withColumns(features)
 
     is_test = F.col("date") >= test_from
+    training = cases.where(~is_test).where(_is_near_base("high"))
     model = fit_least_squares(
-        cases.where(~is_test & _is_near_base("high")), list(features), _departure("high")
+        training.withColumn("departure", _departure("high")), list(features), "departure"
     )
-    predictions = cases.where(is_test).select(
-        "station_id",
-        "date",
-        (high / 10).alias("actual_c"),
-        (F.col("lag_1") / 10).alias("previous_c"),
-        ((F.col("base") + model.value()) / 10).alias("predicted_c"),
+    predictions = (
+        cases.where(is_test)
+        .withColumn("departure", model.value())
+        .selectExpr(
+            "station_id",
+            "date",
+            "high / 10 AS actual_c",
+            "lag_1 / 10 AS previous_c",
+            "(base + departure) / 10 AS predicted_c",
+        )
     )
     errors = predictions.agg(
         F.count("*").alias("n_cases"),
-        root_mean_square(F.col("predicted_c") - F.col("actual_c")).alias("rmse_c"),
-        root_mean_square(F.col("previous_c") - F.col("actual_c")).alias("persistence_rmse_c"),
+        root_mean_square(F.expr("predicted_c - actual_c")).alias("rmse_c"),
+        root_mean_square(F.expr("previous_c - actual_c")).alias("persistence_rmse_c"),
     )
     return Evaluated(model, predictions, errors.first().asDict())
 
 
-def _is_near_base(name: str) -> Column:
-    return F.col(name).between(F.col("base") - _LARGEST_SWING, F.col("base") + _LARGEST_SWING)
+def _with_history(weather: DataFrame) -> DataFrame:
+    """Each high that follows three days with one: those, their median `base`, and a recent mean."""
+    high = F.col("high")
+    by_date = Window.partitionBy("station_id").orderBy("day")
+    history = {name: F.lag(high, days).over(by_date) for days, name in enumerate(_LAGS, start=1)}
+    history["recent_mean"] = F.avg("plausible").over(by_date.rangeBetween(-_RECENT_DAYS, -1))
+    history["span"] = F.datediff("date", F.lag("date", len(_LAGS)).over(by_date))
+    median = F.expr("greatest(least(lag_1, lag_2), least(greatest(lag_1, lag_2), lag_3))")
+    return (
+        daily_highs(weather, in_sequence=True)
+        .withColumn("plausible", F.when(high.between(*PLAUSIBLE_TEMPERATURES), high))
+        .withColumn("day", F.unix_date("date"))
+        .withColumns(history)
+        .where(F.col("span") == len(_LAGS))
+        .withColumn("base", clamp(median, *PLAUSIBLE_TEMPERATURES))
+        .drop("plausible", "day", "span")
+    )
+
+
+def _is_near_base(name: str) -> str:
+    return f"{name} BETWEEN base - {_LARGEST_SWING} AND base + {_LARGEST_SWING}"
 
 
 def _departure(name: str) -> Column:
     """How far a reading lies from the base; a missing or wild one says nothing."""
-    return F.when(_is_near_base(name), F.col(name) - F.col("base")).otherwise(0)
+    return F.expr(f"if({_is_near_base(name)}, {name} - base, 0)")

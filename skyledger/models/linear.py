@@ -1,13 +1,13 @@
-"""Linear models over named column expressions: trained by MLlib, applied as plain arithmetic."""
+"""Linear models over named column expressions: trained on Spark, applied as plain arithmetic."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +41,41 @@ class Evaluated:
     metrics: Mapping[str, float | None]
 
 
-def fit_least_squares(cases: DataFrame, features: list[str], target: Column) -> LinearModel:
-    """Regress `target` on the feature columns in one pass, through the normal equations."""
-    return _fit(LinearRegression(solver="normal", regParam=_RIDGE), cases, features, target)
+def fit_least_squares(cases: DataFrame, features: list[str], target: str) -> LinearModel:
+    """Regress the column `target` on the feature columns, through the normal equations.
 
+    One aggregation sums the products of all columns. MLlib solves the same small system, but
+    turns every row into an object first and reads the cases again for its summary.
+    """
+    terms = ["1", *features]
+    sums = (f"sum(double({row}) * {column})" for row in terms for column in (*terms, target))
+    moments = cases.selectExpr(f"array({', '.join(sums)})").first()[0]
+    if moments[0] is None:
+        return LinearModel()
+    system = np.reshape(moments, (len(terms), -1))
+    penalty = np.diag([0.0] + [_RIDGE] * len(features))
+    return _rounded_model(features, np.linalg.lstsq(system[:, :-1] + penalty, system[:, -1])[0])
 
-def fit_log_odds(cases: DataFrame, features: list[str], event: Column) -> LinearModel:
-    """Model the log odds of the boolean `event`, for features that take few distinct values.
+
+def fit_log_odds(cases: DataFrame, features: list[str], event: str) -> LinearModel:
+    """Model the log odds of the boolean column `event`, for features with few distinct values.
 
     Equal cases are counted first, so the iterations run over weighted counts, not over all cases.
     """
-    counted = cases.groupBy(*features, event.alias("event")).agg(F.count("*").alias("weight"))
-    learner = LogisticRegression(weightCol="weight", regParam=_RIDGE, maxIter=30, tol=1e-5)
-    return _fit(learner, checkpointed(counted), features, F.col("event"))
+    counted = checkpointed(
+        cases.groupBy(*features, event)
+        .count()
+        .select(
+            array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
+            F.col(event).cast("double").alias("label"),
+            "count",
+        )
+    )
+    if counted.isEmpty():
+        return LinearModel()
+    learner = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=30, tol=1e-5)
+    fitted = learner.fit(counted)
+    return _rounded_model(features, [fitted.intercept, *fitted.coefficients.toArray()])
 
 
 def root_mean_square(errors: Column) -> Column:
@@ -66,18 +88,6 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _fit(
-    learner: LinearRegression | LogisticRegression,
-    cases: DataFrame,
-    features: list[str],
-    label: Column,
-) -> LinearModel:
-    if cases.isEmpty():
-        return LinearModel()
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    fitted = learner.fit(cases.withColumns({"features": vector, "label": label.cast("double")}))
-    intercept, *weights = (
-        float(f"{number:.{_SIGNIFICANT_DIGITS}g}")
-        for number in (fitted.intercept, *fitted.coefficients.toArray())
-    )
+def _rounded_model(features: list[str], coefficients: Iterable[float]) -> LinearModel:
+    intercept, *weights = (float(f"{number:.{_SIGNIFICANT_DIGITS}g}") for number in coefficients)
     return LinearModel(intercept, dict(zip(features, weights, strict=True)))

@@ -47,7 +47,7 @@ def monthly_high_model(
     )
 
     training = cases.where("NOT held_out AND target_c IS NOT NULL")
-    model = fit_least_squares(training, list(features), F.col("target_c"))
+    model = fit_least_squares(training, list(features), "target_c")
     predictions = cases.select(
         "station_id", "month", "held_out", "observed_c", model.value().alias("predicted_c")
     )

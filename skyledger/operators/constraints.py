@@ -4,34 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from skyledger.functions import codes
+from skyledger.operators.daily import per_day
 from skyledger.operators.observations import has_key
 from skyledger.schemas import GRAIN, ForeignKey, TableSpec
+from skyledger.workspace import materialized
 
 
 def null_profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Nulls and empty strings per column, from one scan, and whether required columns are full."""
 
-    def profile(field: StructField) -> Column:
-        value = F.col(field.name)
-        is_empty = value == "" if isinstance(field.dataType, StringType) else F.lit(False)
-        return F.struct(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(value)).alias("n_null"),
-            F.count_if(is_empty).alias("n_empty"),
-            F.lit(not field.nullable).alias("required"),
+    def profile(field: StructField) -> str:
+        name = field.name
+        n_empty = f"count_if({name} = '')" if isinstance(field.dataType, StringType) else "0L"
+        return (
+            f"struct('{name}' AS column_name, count(*) AS n_rows, "
+            f"count(*) - count({name}) AS n_null, {n_empty} AS n_empty, "
+            f"{not field.nullable} AS required)"
         )
 
     return (
-        rows.agg(F.array(*map(profile, spec.fields)).alias("columns"))
-        .select(F.inline("columns"))
-        .withColumn("passed", ~F.col("required") | (F.col("n_null") == 0))
+        rows.selectExpr(f"array({', '.join(map(profile, spec.fields))}) AS profiles")
+        .select(F.lit(spec.name).alias("table_name"), F.inline("profiles"))
+        .withColumn("passed", F.expr("NOT required OR n_null = 0"))
     )
 
 
@@ -52,9 +51,15 @@ def primary_key_check(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def grain_duplicates(weather: DataFrame) -> DataFrame:
-    """The station, date and element combinations with several rows, and how those rows differ."""
+    """The station, date and element combinations with several rows, and how those rows differ.
+
+    Distinct counts are costly and most keys have one row, so the repeated keys are found first.
+    """
+    keyed = weather.where(has_key())
+    counts = per_day(keyed, ["station_id", "element"], {"n_rows": F.lit(1)}, aggregate="sum")
+    repeated = materialized(counts.where("n_rows > 1").select(*GRAIN), "repeated-keys")
     return (
-        weather.where(has_key())
+        keyed.join(repeated, list(GRAIN), "left_semi")
         .groupBy(*GRAIN)
         .agg(
             F.count("*").alias("n_rows"),
@@ -63,7 +68,6 @@ def grain_duplicates(weather: DataFrame) -> DataFrame:
             F.min("data_value").alias("min_value"),
             F.max("data_value").alias("max_value"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 

@@ -55,7 +55,7 @@ def fill_short_gaps(weather: DataFrame, max_gap_days: int = 3) -> DataFrame:
     """Temperatures for the days of short gaps, on the straight line between the days around."""
     by_date = Window.partitionBy(*_RECORD).orderBy("date")
     gaps = (
-        daily_values(weather, *TEMPERATURES)
+        daily_values(weather, *TEMPERATURES, in_sequence=True)
         .withColumns(
             {
                 "gap_days": F.datediff(F.lead("date").over(by_date), "date") - 1,

@@ -8,7 +8,7 @@ however many rows the station sent.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,37 +29,44 @@ def usable(weather: DataFrame, *elements: str) -> DataFrame:
     return readings(weather, *elements).where("q_flag IS NULL")
 
 
-def daily_maxima(rows: DataFrame, record: Sequence[str], **values: Column) -> DataFrame:
-    """The maximum of each of `values` per `record` and `date`, where any of them isn't null.
+def per_day(
+    rows: DataFrame,
+    record: Sequence[str],
+    values: Mapping[str, Column],
+    aggregate: str = "max",
+    in_sequence: bool = False,
+) -> DataFrame:
+    """The `aggregate` of each of `values` per `record` and `date`, where any of them isn't null.
 
     Days travel through the shuffle side by side, sixteen to a row. That makes the hash table and
     the shuffle much smaller than grouping by date, and it leaves neighbouring days in one task,
     so a following aggregation by month or year combines well too.
+
+    Ask for the days `in_sequence` if a window over each record follows. They are then gathered and
+    sorted while still packed, and the window needs no shuffle of its own.
     """
-    offset = F.pmod(F.unix_date("date"), F.lit(_BLOCK_DAYS))
+    offset = f"pmod(unix_date(date), {_BLOCK_DAYS})"
     slots = range(_BLOCK_DAYS)
     blocks = (
-        rows.select(
-            *record,
-            F.date_sub("date", offset).alias("block_start"),
-            offset.alias("slot"),
-            *(value.alias(name) for name, value in values.items()),
-        )
+        rows.withColumns(dict(values))
+        .selectExpr(*record, f"date - {offset} AS block_start", f"{offset} AS slot", *values)
         .groupBy(*record, "block_start")
         .agg(
             *(
-                F.expr(f"max(if(slot = {slot}, {name}, NULL)) AS {name}_{slot}")
+                F.expr(f"{aggregate}({name}) FILTER (WHERE slot = {slot}) AS {name}_{slot}")
                 for slot in slots
                 for name in values
             )
         )
     )
+    if in_sequence:
+        blocks = blocks.repartition(*record).sortWithinPartitions(*record, "block_start")
     cells = ", ".join(f"{slot}, " + ", ".join(f"{n}_{slot}" for n in values) for slot in slots)
     unpacked = f"stack({_BLOCK_DAYS}, {cells}) AS (slot, {', '.join(values)})"
     return (
         blocks.selectExpr(*record, "block_start", unpacked)
         .dropna(how="all", subset=list(values))
-        .select(*record, F.date_add("block_start", "slot").alias("date"), *values)
+        .selectExpr(*record, "block_start + slot AS date", *values)
     )
 
 
@@ -71,24 +78,28 @@ def towards_extreme(value: Column) -> Column:
     return F.when(F.col("element") == "TMIN", F.bitwise_not(value)).otherwise(value)
 
 
-def daily_values(weather: DataFrame, *elements: str) -> DataFrame:
+def daily_values(weather: DataFrame, *elements: str, in_sequence: bool = False) -> DataFrame:
     """`value` per station, element and date: the smallest usable TMIN, else the largest value."""
-    days = daily_maxima(
+    days = per_day(
         usable(weather, *elements),
         ["station_id", "element"],
-        value=towards_extreme(F.col("data_value")),
+        {"value": towards_extreme(F.col("data_value"))},
+        in_sequence=in_sequence,
     )
     return days.withColumn("value", towards_extreme(F.col("value")))
 
 
-def daily_largest(weather: DataFrame, element: str, name: str) -> DataFrame:
+def daily_largest(
+    weather: DataFrame, element: str, name: str, in_sequence: bool = False
+) -> DataFrame:
     """The largest usable value of one element per station and date, in a column called `name`."""
-    return daily_maxima(usable(weather, element), ["station_id"], **{name: F.col("data_value")})
+    values = {name: F.col("data_value")}
+    return per_day(usable(weather, element), ["station_id"], values, in_sequence=in_sequence)
 
 
-def daily_highs(weather: DataFrame) -> DataFrame:
+def daily_highs(weather: DataFrame, in_sequence: bool = False) -> DataFrame:
     """`high` per station and date: the largest usable TMAX, in tenths of a degree."""
-    return daily_largest(weather, "TMAX", "high")
+    return daily_largest(weather, "TMAX", "high", in_sequence)
 
 
 def yearly_mean_highs(weather: DataFrame, min_days: int = MIN_DAYS_PER_YEAR) -> DataFrame:

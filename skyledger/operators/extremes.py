@@ -66,7 +66,7 @@ def heat_waves(
     station = Window.partitionBy("station_id")
     reaches_percentile = F.col("position").cast("bigint") * 100 >= F.col("n_highs") * percentile
     hot_days = (
-        daily_highs(weather)
+        daily_highs(weather, in_sequence=True)
         .withColumn("position", F.row_number().over(station.orderBy("high")))
         .withColumn("n_highs", F.max("position").over(station).cast("bigint"))
         .where((F.col("n_highs") >= min_highs) & reaches_percentile)
@@ -92,9 +92,9 @@ def yearly_precipitation_indices(weather: DataFrame, wet_from_tenths: int = 10)
     """Total precipitation, wet days and the longest dry spell per station and year."""
     station_year = ("station_id", "year")
     spells = (
-        daily_largest(weather, "PRCP", "amount")
+        daily_largest(weather, "PRCP", "amount", in_sequence=True)
         .withColumns({"year": F.year("date"), "wet": F.col("amount") >= wet_from_tenths})
-        .withColumn("streak", streak_id(station_year, same=["wet"]))
+        .withColumn("streak", streak_id(["station_id"], same=["year", "wet"]))
         .groupBy(*station_year, "wet", "streak")
         .agg(
             F.count("*").alias("length"),
@@ -121,7 +121,7 @@ def wettest_days(weather: DataFrame, n_days: int = 5) -> DataFrame:
     by_date = Window.partitionBy("station_id").orderBy("date")
     total = F.sum(F.col("amount").cast("double")).over(by_date.rowsBetween(1 - n_days, 0))
     return (
-        daily_largest(weather, "PRCP", "amount")
+        daily_largest(weather, "PRCP", "amount", in_sequence=True)
         .withColumns({"total": total, "start": F.lag("date", n_days - 1).over(by_date)})
         .where(F.datediff("date", "start") == n_days - 1)
         .groupBy("station_id", F.year("date").alias("year"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 32
+MAX_IDS_IN_FILTER = 1_000
 _BYTES_PER_FIELD = 16
 
 
@@ -38,6 +39,19 @@ def join_dimension(
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def skip_other_stations(
+    weather: DataFrame, stations: DataFrame, max_ids: int = MAX_IDS_IN_FILTER
+) -> DataFrame:
+    """Narrow the scan of facts that will be joined to a selection of `stations` later on.
+
+    A short selection becomes a filter that reaches the Parquet reader, which then skips most of a
+    table clustered by station. With a longer one the facts are returned whole, so this only ever
+    saves work: it is the later join that decides the result.
+    """
+    ids = [station_id for (station_id,) in stations.select("station_id").take(max_ids + 1)]
+    return weather if len(ids) > max_ids else weather.where(F.col("station_id").isin(ids))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """An upper bound of the rows' size in Spark's row format, found by scanning them."""
     texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]

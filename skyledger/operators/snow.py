@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.units import feet_to_metres
 from skyledger.operators.daily import daily_largest, usable
+from skyledger.operators.joins import skip_other_stations
 
 
 def snowpack_by_year(
@@ -96,7 +97,7 @@ def _high_station_years(
         .select("station_id", "state_code", "state")
     )
     return (
-        usable(weather, "SNWD")
+        usable(skip_other_stations(weather, high_stations), "SNWD")
         .where(F.month("date") == month)
         .groupBy("station_id", F.year("date").alias("year"))
         .agg(

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from skyledger.functions.codes import TEMPERATURES
 from skyledger.functions.dates import streak_id
 from skyledger.functions.geo import on_the_globe
-from skyledger.operators.daily import daily_highs, daily_maxima, readings, usable
+from skyledger.operators.daily import (
+    daily_highs,
+    marked_days,
+    observed_months,
+    per_day,
+    readings,
+    usable,
+)
 from skyledger.operators.observations import side_by_side
+from skyledger.workspace import materialized
 
 
 def inconsistent_days(weather: DataFrame) -> DataFrame:
@@ -44,39 +52,39 @@ def temperature_outliers(
     """Unflagged temperatures far from the median of their station and calendar month.
 
     Distance is measured in median absolute deviations (`mad`), which the outliers themselves
-    cannot inflate. Both medians are exact and come from the group's histogram, so a window holds
-    one row per distinct temperature, each with the dates on which it was read.
+    cannot inflate. Both medians are exact and come from weighted histograms: a window holds one
+    row per distinct temperature and year, however often and on however many days it was read.
     """
     group = Window.partitionBy("station_id", "element", "month")
-    n_readings = F.size("dates").cast("bigint")
     deviation = F.abs(F.col("data_value") - F.col("median_value"))
-    return (
-        usable(weather, *TEMPERATURES)
-        .groupBy("station_id", "element", F.month("date").alias("month"), "data_value")
-        .agg(F.collect_set("date").alias("dates"))
+    outliers = (
+        observed_months(usable(weather, *TEMPERATURES), ["station_id", "element", "data_value"])
+        .withColumn("month", F.month("month_start"))
         .withColumns(
             {
-                "n_judged": F.sum(n_readings).over(group),
-                "median_value": F.percentile("data_value", 0.5, n_readings).over(group),
+                "n_judged": F.sum("n_days").over(group),
+                "median_value": F.percentile("data_value", 0.5, F.col("n_days")).over(group),
             }
         )
-        .withColumn("mad", F.percentile(deviation, 0.5, n_readings).over(group))
-        .where((F.col("n_judged") >= min_readings) & (F.col("mad") > 0))
-        .where(deviation > max_deviations * F.col("mad"))
-        .withColumn("date", F.explode("dates"))
-        .select("station_id", "date", "element", "data_value", "median_value", "mad")
+        .where(F.col("n_judged") >= min_readings)
+        .withColumn("mad", F.percentile(deviation, 0.5, F.col("n_days")).over(group))
+        .where((F.col("mad") > 0) & (deviation > max_deviations * F.col("mad")))
+    )
+    return marked_days(outliers, F.col("day_mask")).select(
+        "station_id", "date", "element", "data_value", "median_value", "mad"
     )
 
 
 def stuck_sensor_runs(weather: DataFrame, min_days: int = 5) -> DataFrame:
     """Streaks of days with the very same temperature, and how many of them are already flagged."""
     record = ("station_id", "element")
-    days = daily_maxima(
-        readings(weather, *TEMPERATURES),
-        record,
-        data_value=F.col("data_value"),
-        flagged=F.col("q_flag").isNotNull(),
-    )
+    values = {"data_value": F.col("data_value"), "flagged": F.isnotnull("q_flag")}
+    days = per_day(readings(weather, *TEMPERATURES), record, values, in_sequence=True)
+    if min_days > 1:
+        # Most days differ from both neighbours and can be dropped before streaks are formed.
+        by_date = Window.partitionBy(*record).orderBy("date")
+        neighbours = F.lag("data_value").over(by_date), F.lead("data_value").over(by_date)
+        days = days.withColumn("repeats", F.col("data_value").isin(*neighbours)).where("repeats")
     return (
         days.withColumn("streak", streak_id(record, same=["data_value"]))
         .groupBy(*record, "data_value", "streak")
@@ -96,32 +104,26 @@ def neighbour_disagreements(
 ) -> DataFrame:
     """Daily highs more than `max_difference` tenths from that day's median in their 1° cell.
 
-    The medians come from an aggregation and are joined back, so a crowded cell is never one
-    window partition. Only the few cell days whose extremes are that far off take part in the join.
+    A cheap first aggregation finds the few cell days whose highs lie that far apart at all. Their
+    medians come from a second one and are joined back, so a crowded cell is never one window.
     """
-    cells = stations.where(on_the_globe(F.col("latitude"), F.col("longitude"))).select(
-        "station_id",
-        F.floor("latitude").alias("cell_row"),
-        F.floor("longitude").alias("cell_column"),
+    cells = stations.where(on_the_globe(F.col("latitude"), F.col("longitude"))).selectExpr(
+        "station_id", "floor(latitude) AS cell_row", "floor(longitude) AS cell_column"
     )
-    cell_day = ["cell_row", "cell_column", "date"]
+    cell_day = ["date", "cell_row", "cell_column"]
     highs = daily_highs(weather).join(cells, "station_id")
-
-    def disagrees(high: str) -> Column:
-        return F.abs(F.col(high) - F.col("cell_median")) > max_difference
-
-    disputed = (
-        highs.groupBy(*cell_day)
+    spread_out = (
+        highs.groupBy(cell_day)
         .agg(
-            F.median("high").alias("cell_median"),
             F.count("*").alias("n_stations"),
-            F.min("high").alias("lowest"),
-            F.max("high").alias("highest"),
+            F.expr("cast(max(high) AS decimal(20, 0)) - min(high) AS spread"),
         )
-        .where((F.col("n_stations") >= min_stations) & (disagrees("lowest") | disagrees("highest")))
+        .where((F.col("n_stations") >= min_stations) & (F.col("spread") > max_difference))
     )
+    disputed = materialized(highs.join(spread_out, cell_day), "disputed-highs")
+    medians = disputed.groupBy(cell_day).agg(F.median("high").alias("cell_median"))
     return (
-        highs.join(disputed, cell_day)
-        .where(disagrees("high"))
+        disputed.join(medians, cell_day)
+        .where(F.abs(F.col("high") - F.col("cell_median")) > max_difference)
         .select("station_id", "date", "high", "cell_median", "n_stations")
     )

@@ -2,46 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.schemas import GRAIN, OBSERVATION_COLUMNS
 from skyledger.sources.tables import StoredTables
 from skyledger.streaming import live_tables
 from skyledger.streaming.replay import replay
 from skyledger.workspace import new_folder
 
+_READING = (*GRAIN, "data_value", "q_flag")
+
 
 def stream_flagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table of flagged readings, with their station's name and country."""
     tables = StoredTables(spark, data_dir)
-    return _fill(live_tables.flagged_feed, tables, tables.stations, tables.countries)
+    columns = (*_READING, "source_file_path")
+    return _fill(live_tables.flagged_feed, tables, columns, tables.stations, tables.countries)
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running summary per station, element and month."""
-    return _fill(live_tables.monthly_summary, StoredTables(spark, data_dir))
+    return _fill(live_tables.monthly_summary, StoredTables(spark, data_dir), _READING)
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current conditions: the most recent good reading of each station and element."""
-    return _fill(live_tables.latest_readings, StoredTables(spark, data_dir))
+    columns = (*_READING, "ingested_at")
+    return _fill(live_tables.latest_readings, StoredTables(spark, data_dir), columns)
 
 
 def stream_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation once, however often and however late it was sent again."""
-    return _fill(live_tables.distinct_observations, StoredTables(spark, data_dir))
+    tables = StoredTables(spark, data_dir)
+    return _fill(live_tables.distinct_observations, tables, OBSERVATION_COLUMNS)
 
 
 def stream_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station day's high, low and range, paired across batches."""
-    return _fill(live_tables.daily_range, StoredTables(spark, data_dir))
+    return _fill(live_tables.daily_range, StoredTables(spark, data_dir), _READING)
 
 
 def stream_reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's periods of reporting without a pause of more than a week."""
-    return _fill(live_tables.reporting_periods, StoredTables(spark, data_dir))
+    tables = StoredTables(spark, data_dir)
+    return _fill(live_tables.reporting_periods, tables, ("station_id", "date"))
 
 
-def _fill(job: Callable[..., DataFrame], tables: StoredTables, *static: DataFrame) -> DataFrame:
-    return job(replay(tables), new_folder(tables.spark, job.__name__), *static)
+def _fill(
+    job: Callable[..., DataFrame], tables: StoredTables, columns: Sequence[str], *static: DataFrame
+) -> DataFrame:
+    return job(replay(tables, columns), new_folder(tables.spark, job.__name__), *static)

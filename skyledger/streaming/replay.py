@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +26,15 @@ def observation_stream(spark: SparkSession, folder: str, files_per_batch: int) -
     )
 
 
-def replay(tables: StoredTables, min_batches: int = 3) -> DataFrame:
-    """The whole stored fact table as a stream of several batches, to fill a new streaming table.
+def replay(
+    tables: StoredTables, columns: Sequence[str] = tuple(WEATHER.columns), min_batches: int = 3
+) -> DataFrame:
+    """`columns` of all stored rows as a stream of several batches, to fill a new streaming table.
 
     A table with enough files is streamed where it lies. A file stream cannot divide a file, so
     a table with fewer is first copied, without a shuffle, into smaller ones.
     """
-    spark, weather = tables.spark, tables.weather
+    spark, weather = tables.spark, tables.weather.select(*columns)
     folder, n_files = tables.path(WEATHER), len(weather.inputFiles())
     cores = spark.sparkContext.defaultParallelism
     if n_files < max(min_batches, 2):
@@ -40,4 +43,4 @@ def replay(tables: StoredTables, min_batches: int = 3) -> DataFrame:
         weather.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         n_files = len(spark.read.schema(weather.schema).parquet(folder).inputFiles())
     files_per_batch = min(math.ceil(n_files / min_batches), cores * _MAX_FILES_PER_CORE)
-    return observation_stream(spark, folder, max(files_per_batch, 1))
+    return observation_stream(spark, folder, max(files_per_batch, 1)).select(*columns)

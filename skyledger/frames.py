@@ -24,11 +24,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator.
+def with_filter_fence(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a one-row generator, below which no filter on it can be pushed.
 
-    Catalyst would copy the expressions of a plain projection into every later filter, and so
+    Catalyst would otherwise copy all the expressions behind the column into such a filter, and so
     evaluate them several times per row.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn(name, F.explode(F.array(value)))

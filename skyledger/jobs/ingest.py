@@ -54,8 +54,8 @@ def refresh_dimension(landing: Landing, warehouse: Warehouse, spec: TableSpec) -
     layout = LAYOUTS[spec.name]
     rows = parse_fixed_width(landing.dimension_lines(spec), layout)
     if any(field.strict for field in layout):
-        rows = set_aside(warehouse, rows, load=spec.name)
-    warehouse.replace(spec, rows)
+        set_aside(warehouse, rows, load=spec.name)
+    warehouse.replace(spec, rows.where("reason IS NULL"))
 
 
 def warehouse_status(warehouse: Warehouse) -> DataFrame:

@@ -1,27 +1,28 @@
 """Upserting a delivery into the fact table, so that corrections replace stored readings.
 
 Each delivered station, date and element becomes one row, the one with its largest value, and
-replaces all stored rows of that key. Only stored rows dated in the delivered years take part in a
+replaces all stored rows of that key. Only stored rows dated in the delivered months take part in a
 join. Both jobs can be repeated, and return `n_updated` and `n_inserted` keys per `year`.
 """
 
 from __future__ import annotations
 
-import datetime
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import hinted_by_size
 from skyledger.operators.observations import best_row_per_key, has_key
+from skyledger.operators.pruning import in_months_of
 from skyledger.schemas import GRAIN, WEATHER
 from skyledger.session import concurrently
 from skyledger.sources.observation_csv import CsvFiles
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.quarantine import good_rows
+from skyledger.warehouse.quarantine import write_good_rows
 from skyledger.warehouse.weather_table import WeatherTable
-from skyledger.workspace import materialized
+from skyledger.workspace import materialized, new_folder
 
 MERGE_LOAD = "merge"
 
@@ -33,8 +34,7 @@ def merge_delivery(csv: CsvFiles, table: WeatherTable) -> DataFrame:
     merge is run again, but never with neither.
     """
     upserts = _Upserts.of(csv, table.warehouse)
-    replaced = upserts.replaced_in(table.read_with_load()).select(*GRAIN, "load")
-    replaced = materialized(replaced.distinct(), "replaced-keys")
+    replaced = materialized(upserts.keys_in(table.read_with_load(), "load"), "replaced-keys")
 
     table.append(upserts.rows, f"{MERGE_LOAD}-{uuid.uuid4().hex}")
     for (load,) in replaced.select("load").distinct().collect():
@@ -53,34 +53,41 @@ def merge_into_copy(csv: CsvFiles, weather: DataFrame, copy: WeatherTable) -> Da
         lambda: copy.adopt(upserts.left_of(weather)),
         lambda: copy.append(upserts.rows, MERGE_LOAD),
     )
-    return upserts.count_changes(upserts.replaced_in(weather))
+    return upserts.count_changes(upserts.keys_in(weather))
 
 
 @dataclass(frozen=True)
 class _Upserts:
-    """One row per delivered key, and whether a stored row is dated `in_their_years`."""
+    """The delivered `rows`, their `keys`, and whether a stored row is dated `in_their_months`."""
 
     rows: DataFrame
-    in_their_years: Column
+    keys: DataFrame
+    in_their_months: Column
 
     @classmethod
     def of(cls, csv: CsvFiles, warehouse: Warehouse) -> _Upserts:
         reason = F.coalesce("reason", F.when(~has_key(), "no key"))
         parsed = csv.newest().parsed().withColumn("reason", reason)
-        with good_rows(warehouse, parsed, MERGE_LOAD) as delivered:
-            best = best_row_per_key(
-                delivered.select(WEATHER.columns), "data_value", "source_file_modification_time"
-            )
-            rows = materialized(best, "upserts")
-        years = [year for (year,) in rows.select(F.year("date")).distinct().collect()]
-        return cls(rows, _is_dated_in(years))
+        folder = new_folder(warehouse.spark, "upserts")
 
-    def replaced_in(self, stored: DataFrame) -> DataFrame:
-        return self._join(stored, "left_semi")
+        def write_best(delivered: DataFrame) -> None:
+            ranking = ("data_value", "source_file_modification_time")
+            best_row_per_key(delivered.select(WEATHER.columns), *ranking).write.parquet(folder)
+
+        write_good_rows(warehouse, parsed, MERGE_LOAD, write_best)
+        rows = warehouse.spark.read.schema(WEATHER.schema).parquet(folder)
+        return cls(rows, hinted_by_size(rows.select(*GRAIN)), in_months_of(rows))
+
+    def keys_in(self, stored: DataFrame, *details: str) -> DataFrame:
+        """The delivered keys that are `stored`, once for each value of their `details`."""
+        candidates = stored.where(self.in_their_months).select(*GRAIN, *details).distinct()
+        return candidates.join(self.keys, list(GRAIN), "left_semi")
 
     def left_of(self, stored: DataFrame) -> DataFrame:
-        other_years = stored.where(~self.in_their_years | F.isnull("date"))
-        return other_years.unionByName(self._join(stored, "left_anti"))
+        """The `stored` rows that stay. Adaptive execution splits the join of a flooding key."""
+        candidates = stored.where(self.in_their_months)
+        other_months = stored.where(~self.in_their_months | F.isnull("date"))
+        return other_months.unionByName(candidates.join(self.keys, list(GRAIN), "left_anti"))
 
     def count_changes(self, replaced: DataFrame) -> DataFrame:
         year = F.year("date").alias("year")
@@ -92,14 +99,3 @@ class _Upserts:
             .fillna(0)
             .selectExpr("year", "n_updated", "count - n_updated AS n_inserted")
         )
-
-    def _join(self, stored: DataFrame, how: str) -> DataFrame:
-        return stored.where(self.in_their_years).join(self.rows, list(GRAIN), how)
-
-
-def _is_dated_in(years: list[int]) -> Column:
-    """The outer bounds are redundant, but they reach the scan and let it skip files."""
-    if not years:
-        return F.lit(False)
-    bounds = datetime.date(min(years), 1, 1), datetime.date(max(years), 12, 31)
-    return F.col("date").between(*bounds) & F.year("date").isin(years)

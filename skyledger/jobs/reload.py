@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from skyledger.schemas import WEATHER, TableSpec, column
 from skyledger.sources.observation_csv import CsvFiles, file_year
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.layout import clustered
-from skyledger.warehouse.quarantine import good_rows
+from skyledger.warehouse.quarantine import write_good_rows
+from skyledger.workspace import checkpointed
 
 WEATHER_BY_YEAR = TableSpec(
     "weather_by_year",
@@ -22,21 +22,20 @@ WEATHER_BY_YEAR = TableSpec(
 
 def load_year_range(csv: CsvFiles, warehouse: Warehouse, first_year: int, last_year: int) -> None:
     """Load the newest version of each `<year>.csv` in the range. Other years stay as they are."""
-    files = (
+    files = checkpointed(
         csv.newest()
         .files.withColumn("file_year", file_year(F.col("file_path")))
         .where(F.col("file_year").between(first_year, last_year))
     )
-    load = f"years-{first_year}-{last_year}"
-    with good_rows(warehouse, csv.with_files(files).parsed(), load) as rows:
-        sizes = _rows_per_year(rows)
-        order = ["file_year", *WEATHER.cluster_by]
-        warehouse.replace(WEATHER_BY_YEAR, clustered(rows, order, sum(sizes.values())))
+    years, written = F.collect_set("file_year").alias("years"), Observation()
 
-    # A year that was delivered without one good line must not keep its earlier rows.
-    for year in _rows_per_year(files).keys() - sizes.keys():
-        warehouse.replace_partition(WEATHER_BY_YEAR, year, rows.limit(0))
+    def write(rows: DataFrame) -> None:
+        in_order = rows.observe(written, years).sortWithinPartitions("file_year", *WEATHER.cluster_by)
+        warehouse.replace(WEATHER_BY_YEAR, in_order)
 
+    parsed = csv.with_files(files).parsed()
+    write_good_rows(warehouse, parsed, f"years-{first_year}-{last_year}", write)
 
-def _rows_per_year(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("file_year").count().collect())
+    # A year that was delivered without one good line must not keep its earlier rows.
+    for year in set(files.agg(years).first().years) - set(written.get["years"]):
+        warehouse.replace_partition(WEATHER_BY_YEAR, year, parsed.limit(0))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField
 
 from skyledger.functions import codes
 from skyledger.operators.daily import per_day
+from skyledger.operators.joins import hinted_by_size
 from skyledger.operators.observations import has_key
 from skyledger.schemas import GRAIN, ForeignKey, TableSpec
 from skyledger.workspace import materialized
@@ -59,7 +60,7 @@ def grain_duplicates(weather: DataFrame) -> DataFrame:
     counts = per_day(keyed, ["station_id", "element"], {"n_rows": F.lit(1)}, aggregate="sum")
     repeated = materialized(counts.where("n_rows > 1").select(*GRAIN), "repeated-keys")
     return (
-        keyed.join(repeated, list(GRAIN), "left_semi")
+        keyed.join(hinted_by_size(repeated), list(GRAIN), "left_semi")
         .groupBy(*GRAIN)
         .agg(
             F.count("*").alias("n_rows"),

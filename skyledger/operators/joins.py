@@ -1,7 +1,8 @@
-"""Joining unaggregated fact rows to a dimension, when one key may hold much of the facts."""
+"""Joins of unaggregated fact rows, in which nothing is broadcast before it has been measured."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-SALTS = 32
-MAX_IDS_IN_FILTER = 1_000
+_SALTS_PER_CORE = 16
+_COPIED_BYTES_PER_CORE = 256 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
@@ -24,32 +25,30 @@ def join_dimension(
     """Join `facts`, which may be a stream, to a much smaller `dimension` of flat columns.
 
     The dimension is measured first. If it fits the limit it is broadcast and the facts aren't
-    shuffled at all. Otherwise each key's facts are dealt out to `SALTS` partitions, each with its
-    own copy of the dimension row, and adaptive execution splits whatever is still large.
+    shuffled at all. Otherwise each key's facts are dealt out among as many copies of the dimension
+    as the cluster can afford, and adaptive execution splits whatever is still large.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the copies of unmatched dimension rows")
-    if measured_bytes(dimension) <= broadcast_limit_bytes:
+    size = measured_bytes(dimension)
+    if size <= broadcast_limit_bytes:
         return facts.join(F.broadcast(dimension), list(keys), how)
 
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    n_salts = math.ceil(cores * min(_SALTS_PER_CORE, _COPIED_BYTES_PER_CORE / size))
     # The partition number deals out exact copies too, and is the same when a task is retried.
-    salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), F.lit(SALTS))
+    salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), F.lit(n_salts))
     salted = facts.withColumn("salt", salt.cast("int"))
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def skip_other_stations(
-    weather: DataFrame, stations: DataFrame, max_ids: int = MAX_IDS_IN_FILTER
-) -> DataFrame:
-    """Narrow the scan of facts that will be joined to a selection of `stations` later on.
+def hinted_by_size(rows: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """A join side that grows with the facts, marked for a broadcast or else a sort-merge join.
 
-    A short selection becomes a filter that reaches the Parquet reader, which then skips most of a
-    table clustered by station. With a longer one the facts are returned whole, so this only ever
-    saves work: it is the later join that decides the result.
+    Spark would decide by file size, and a few megabytes of Parquet can hold millions of keys.
     """
-    ids = [station_id for (station_id,) in stations.select("station_id").take(max_ids + 1)]
-    return weather if len(ids) > max_ids else weather.where(F.col("station_id").isin(ids))
+    return rows.hint("broadcast" if measured_bytes(rows) <= broadcast_limit_bytes else "merge")
 
 
 def measured_bytes(rows: DataFrame) -> int:

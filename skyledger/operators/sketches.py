@@ -69,10 +69,12 @@ def flooding_stations(weather: DataFrame, min_percent: float = 1) -> DataFrame:
     Counting one dictionary-encoded column and combining before the shuffle costs no more than a
     frequent-items sketch, so `approx_rows` is in fact exact.
     """
-    identified = weather.where(F.col("station_id").isNotNull())
-    return (
-        identified.groupBy("station_id")
+    counts = (
+        weather.where(F.col("station_id").isNotNull())
+        .groupBy("station_id")
         .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", identified.agg(F.count("*")).scalar())
-        .where(F.col("approx_rows") * 100 >= F.col("total_rows") * min_percent)
+    )
+    # Summing the counts reuses their shuffle, so the facts are scanned once.
+    return counts.withColumn("total_rows", counts.agg(F.sum("approx_rows")).scalar()).where(
+        F.col("approx_rows") * 100 >= F.col("total_rows") * min_percent
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.units import feet_to_metres
 from skyledger.operators.daily import daily_largest, usable
-from skyledger.operators.joins import skip_other_stations
+from skyledger.operators.pruning import skip_other_stations
 
 
 def snowpack_by_year(

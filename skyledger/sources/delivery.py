@@ -21,7 +21,8 @@ from skyledger.sources.observation_csv import CsvFiles
 from skyledger.sources.tables import table_path
 
 _LINE_TABLES = {"countries": "country_lines", "states": "state_lines", "stations": "station_lines"}
-_LINES_PER_PART = 1_000_000
+_MIN_LINES_PER_PART = 50_000
+_MAX_LINES_PER_PART = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,11 @@ class PackedDelivery:
 
 def _unpack_csv(csv: CsvFiles, landing: Landing) -> None:
     """Land each file in parts that all start with its header, so no task writes a whole year."""
-    n_lines = csv.lines.groupBy("file_id").count()
-    manifest = csv.files.join(n_lines, "file_id", "left").selectExpr(
-        *csv.files.columns, f"ceil(coalesce(count, 1) / {_LINES_PER_PART}) AS n_parts"
+    n_lines = F.coalesce("count", F.lit(1))
+    cores = F.lit(landing.spark.sparkContext.defaultParallelism)
+    n_parts = F.greatest(n_lines / _MAX_LINES_PER_PART, F.least(n_lines / _MIN_LINES_PER_PART, cores))
+    manifest = csv.files.join(csv.lines.groupBy("file_id").count(), "file_id", "left").select(
+        *csv.files.columns, F.ceil(n_parts).alias("n_parts")
     )
     manifest.write.parquet(landing.manifest)
     manifest = landing.spark.read.schema(manifest.schema).parquet(landing.manifest)

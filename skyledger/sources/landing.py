@@ -87,16 +87,23 @@ class Landing:
         A large file is read in many blocks at once; its header opens the block at byte 0. One
         number per file is collected, which is less than Spark's own listing of those files.
         """
-        starts = lines.where("in_first_block").groupBy("file_id").min("line_id").collect()
-        header_ids = ", ".join(str(line_id) for _, line_id in starts)
-        is_header = F.expr(f"line_id IN ({header_ids})") if starts else F.lit(False)
+        first_line = F.min_by(F.struct("line_id", "line", "uri", "modified_at"), "line_id")
+        headers = self._with_lineage(
+            lines.where("in_first_block")
+            .groupBy("file_id")
+            .agg(first_line.alias("header"), F.max("ingested_at").alias("ingested_at"))
+            .select("file_id", "header.*", "ingested_at")
+        )
+        if without is not None:
+            headers = headers.join(without, "file_path", "left_anti")
+        headers = checkpointed(headers)
 
-        files = self._with_lineage(lines.where(is_header)).selectExpr(
+        header_ids = ", ".join(str(line_id) for (line_id,) in headers.select("line_id").collect())
+        body = lines.where(f"line_id NOT IN ({header_ids})") if header_ids else lines.limit(0)
+        files = headers.selectExpr(
             "file_id", "file_path", "modified_at", "line AS header_line", "ingested_at"
         )
-        if without is not None:
-            files = files.join(without, "file_path", "left_anti")
-        return CsvFiles(checkpointed(files), lines.where(~is_header).select("file_id", "line"))
+        return CsvFiles(files, body.select("file_id", "line"))
 
     def _with_lineage(self, files: DataFrame) -> DataFrame:
         # In a URI a plus is itself, whereas url_decode would read it as a space.

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.frames import computed_once
+from skyledger.frames import with_filter_fence
 from skyledger.functions.text import compact_date, list_faults, whole_number
 from skyledger.operators.joins import join_dimension
 
@@ -80,22 +80,26 @@ class CsvFiles:
         )
         lines = join_dimension(self.filled_lines(), layouts, ["file_id"])
 
-        texts = {name: F.expr(f"nullif(get(cells, {name}_at), '')") for name in HEADINGS.values()}
-        date_text, value_text = texts.pop("date"), texts.pop("data_value")
-        typed = computed_once(
-            computed_once(lines, cells=F.split("line", ",")),
-            date=compact_date(date_text),
-            data_value=whole_number(value_text),
+        texts = lines.withColumn("cells", F.split("line", ",")).selectExpr(
+            *(f"nullif(get(cells, {name}_at), '') AS {name}" for name in HEADINGS.values()),
+            *about_file,
+            "line",
         )
-        reason = list_faults(
+        typed = texts.withColumns(
             {
-                BAD_DATE: F.isnull("date") & F.isnotnull(date_text),
-                BAD_VALUE: F.isnull("data_value") & F.isnotnull(value_text),
+                "date": compact_date(F.col("date")),
+                "data_value": whole_number(F.col("data_value")),
+                "date_given": texts["date"].isNotNull(),
+                "value_given": texts["data_value"].isNotNull(),
             }
         )
-        return typed.withColumns({**texts, "reason": reason}).select(
-            *HEADINGS.values(), *about_file, "line", "reason"
+        reason = list_faults(
+            {
+                BAD_DATE: F.expr("date_given AND date IS NULL"),
+                BAD_VALUE: F.expr("value_given AND data_value IS NULL"),
+            }
         )
+        return with_filter_fence(typed, "reason", reason).drop("date_given", "value_given")
 
     def _first_by(self, *order: Column) -> CsvFiles:
         rank = F.row_number().over(Window.partitionBy("file_path").orderBy(*order))

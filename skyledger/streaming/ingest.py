@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from skyledger.functions.text import text_id
 from skyledger.sources import filesystem
 from skyledger.sources.landing import Landing
 from skyledger.streaming.runner import run_available
-from skyledger.warehouse.quarantine import good_rows
+from skyledger.warehouse.quarantine import write_good_rows
 from skyledger.warehouse.weather_table import WeatherTable
 
 log = logging.getLogger(__name__)
@@ -29,10 +30,11 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 @dataclass
 class IngestProgress:
-    """What one run loaded, and whether it stopped while files were still waiting."""
+    """What one run loaded and refused, and whether it stopped while files were still waiting."""
 
     n_batches: int = 0
     n_rows: int = 0
+    n_rejected: int = 0
     files_waiting: bool = False
 
 
@@ -66,11 +68,12 @@ def ingest_weather(
             raise _BatchBudgetSpent(f"Stopping as asked after {max_batches} batches")
         load_name = f"{stream_name}-{batch_id}"
         csv = landing.csv_batch(raw_lines, without=earlier_paths)
-        with good_rows(table.warehouse, csv.parsed(), load_name) as rows:
-            n_rows = table.append(rows, load_name)
-        log.info("%s: appended %d rows", load_name, n_rows)
+        append = partial(table.append, load=load_name)
+        counts = write_good_rows(table.warehouse, csv.parsed(), load_name, append)
+        log.info("%s: appended %d rows", load_name, counts.n_good)
         progress.n_batches += 1
-        progress.n_rows += n_rows
+        progress.n_rows += counts.n_good
+        progress.n_rejected += counts.n_rejected
 
     if files_per_batch:
         lines = landing.csv_stream(maxFilesPerTrigger=files_per_batch)

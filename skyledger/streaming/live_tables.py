@@ -4,8 +4,8 @@ Each function processes what is new in `observations`, keeps its table and its c
 `folder`, and returns the table. Calling it again, also after a crash, carries on from there.
 
 Readings arrive decades late, so there are no watermarks and no result depends on arrival order.
-All state is that of streaming aggregations, which combine rows before the shuffle: a key that
-floods the stream reaches its state partition once per task, not once per row.
+Rows are always combined before a shuffle: a key that floods the stream reaches its partition once
+per task, not once per row.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from skyledger.functions.codes import TEMPERATURES
 from skyledger.operators.daily import usable
 from skyledger.operators.joins import join_dimension
 from skyledger.operators.observations import side_by_side
+from skyledger.operators.pruning import skip_other_station_months, station_months
 from skyledger.schemas import GRAIN, OBSERVATION_COLUMNS
 from skyledger.sources import filesystem
 from skyledger.streaming.keyed_table import KeyedTable
 from skyledger.streaming.runner import run_available
-from skyledger.workspace import cached
+from skyledger.workspace import cached, checkpointed
 
 _PERIODS = "station_id string, start_date date, end_date date, n_rows bigint"
 
@@ -93,30 +94,35 @@ def daily_range(observations: DataFrame, folder: str) -> DataFrame:
 def distinct_observations(observations: DataFrame, folder: str) -> DataFrame:
     """Every observation once, appended when first seen, whichever files repeat it later.
 
-    `dropDuplicates` would shuffle all copies of a row to one task. This keeps, per observation,
-    the first batch that had it, and lets it through only in that batch.
+    `dropDuplicates` would keep a second, far bulkier copy of the table as its state, and shuffle
+    all copies of a row to one task. Here the table is its own state: a batch is aggregated
+    together with the stored rows of the station months that it touches.
     """
     spark, path = observations.sparkSession, _table_path(folder)
-    first_sightings = (
-        observations.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*OBSERVATION_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("in_one_batch"))
-        .where("in_one_batch")
-        .drop("in_one_batch")
-    )
-
-    def append(rows: DataFrame, batch_id: int) -> None:
+    observations = observations.select(*OBSERVATION_COLUMNS)
+
+    def read(batches: Sequence[str]) -> DataFrame:
+        folders = (f"{path}/{name}" for name in batches)
+        return spark.read.schema(observations.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch passes over its own earlier output, and replaces it.
+        own = f"batch_id={batch_id}"
+        sightings = batch.withColumn("is_new", F.lit(True))
+        if earlier := [name for name in filesystem.entries(spark, path) if name != own]:
+            stored = skip_other_station_months(read(earlier), checkpointed(station_months(batch)))
+            sightings = sightings.unionByName(stored.withColumn("is_new", F.lit(False)))
         (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .write.partitionBy("batch_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(path, mode="overwrite")
+            sightings.groupBy(*OBSERVATION_COLUMNS)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+            .sortWithinPartitions("date")
+            .write.parquet(f"{path}/{own}", mode="overwrite")
         )
 
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(append)
-    run_available(spark, writer, _state(folder))
-    written = [path] if filesystem.exists(spark, path) else []
-    return spark.read.schema(first_sightings.schema).parquet(*written, recursiveFileLookup=True)
+    run_available(spark, observations.writeStream.foreachBatch(append_unseen), _state(folder))
+    return read(filesystem.entries(spark, path))
 
 
 def reporting_periods(observations: DataFrame, folder: str, max_pause_days: int = 7) -> DataFrame:

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from skyledger.schemas import TableSpec, column
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -31,24 +30,43 @@ REJECTED_LINES = TableSpec(
 )
 
 
-@contextmanager
-def good_rows(warehouse: Warehouse, parsed: DataFrame, load: str) -> Iterator[DataFrame]:
-    """`set_aside` for large loads: within the block, the lines are parsed only once."""
-    text_if_bad = F.when(F.isnotnull("reason"), F.col("line"))
-    with cached(parsed.withColumn("line", text_if_bad)) as kept:
-        yield set_aside(warehouse, kept, load)
+@dataclass(frozen=True)
+class LineCounts:
+    """How many lines a load took, and how many it refused."""
 
+    n_good: int
+    n_rejected: int
 
-def set_aside(warehouse: Warehouse, parsed: DataFrame, load: str) -> DataFrame:
-    """Store and report the parsed lines that have a `reason`, and return the others.
+
+def write_good_rows(
+    warehouse: Warehouse, parsed: DataFrame, load: str, write: Callable[[DataFrame], None]
+) -> LineCounts:
+    """Have `write` store, in one pass, the parsed lines without a `reason`; set the others aside.
+
+    Bad lines are counted during that pass, and the input is read again only if there were any.
+    That costs less than caching the parsed rows would.
+    """
+    seen = Observation()
+    is_good = F.isnull("reason")
+    counted = parsed.observe(
+        seen, F.count_if(is_good).alias("n_good"), F.count("reason").alias("n_rejected")
+    )
+    write(counted.where(is_good))
+    counts = LineCounts(**seen.get)
+    set_aside(warehouse, parsed if counts.n_rejected else parsed.limit(0), load)
+    return counts
+
+
+def set_aside(warehouse: Warehouse, parsed: DataFrame, load: str) -> None:
+    """Store and report the parsed lines that have a `reason`.
 
     They replace what an earlier run of the same `load` set aside.
     """
-    warehouse.replace_partition(REJECTED_LINES, load, parsed.where("reason IS NOT NULL"))
-    n_rejected = rejected_by(warehouse, load).count()
-    if n_rejected:
+    seen = Observation()
+    bad_lines = parsed.where("reason IS NOT NULL").observe(seen, F.count("*").alias("n"))
+    warehouse.replace_partition(REJECTED_LINES, load, bad_lines)
+    if n_rejected := seen.get["n"]:
         log.warning("%s: %d bad lines are in %s", load, n_rejected, warehouse.name(REJECTED_LINES))
-    return parsed.where("reason IS NULL").drop("line", "reason")
 
 
 def rejected_by(warehouse: Warehouse, load: str) -> DataFrame:

@@ -52,10 +52,9 @@ class WeatherTable:
         names = filesystem.entries(self._spark, self._path)
         return [name.removeprefix(_LOAD_PREFIX) for name in names if name.startswith(_LOAD_PREFIX)]
 
-    def append(self, rows: DataFrame, load: str) -> int:
-        """Add rows, sorted by station and date, and count them. The same `load` adds them once."""
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add rows, each file sorted by station and date. The same `load` adds them only once."""
         self._write(rows.sortWithinPartitions(*self.spec.cluster_by), load)
-        return self.read_load(load).count()
 
     def adopt(self, rows: DataFrame, load: str = "stored") -> None:
         """Start from the rows of an existing table, copied in the order that they have there."""

@@ -117,9 +117,9 @@ def test_paths_already_in_the_table_are_not_loaded_from_any_folder(spark, tmp_pa
 def test_a_backfill_in_instalments_equals_one_run(source, landing, table):
     expected = land_years(source, 3)
     first = ingest_weather(landing, table, files_per_batch=1, max_batches=1)
-    assert first == IngestProgress(n_batches=1, n_rows=2, files_waiting=True)
+    assert first == IngestProgress(n_batches=1, n_rows=2, n_rejected=1, files_waiting=True)
     assert len(values(table)) == 2
-    assert ingest_weather(landing, table, files_per_batch=1) == IngestProgress(2, 4)
+    assert ingest_weather(landing, table, files_per_batch=1) == IngestProgress(2, 4, 2)
     assert values(table) == expected
 
 

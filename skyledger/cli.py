@@ -15,12 +15,13 @@ from skyledger.plans import all_plans
 from skyledger.questions.answers import answer
 from skyledger.questions.reading import UnsupportedQuestion
 from skyledger.questions.space import QuestionSpace, load_space, save_space
+from skyledger.schemas import TABLES
 from skyledger.session import build_session
 from skyledger.sources.delivery import PackedDelivery
 from skyledger.sources.landing import Landing
 from skyledger.sources.tables import StoredTables
+from skyledger.warehouse import documentation
 from skyledger.warehouse.catalog import DEFAULT_CATALOG, Tags, UnsafeName, Warehouse
-from skyledger.warehouse.documentation import TAG_NAMES
 from skyledger.warehouse.weather_table import WeatherTable
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -95,6 +96,16 @@ def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return rewrite.write_deduplicated(WeatherTable(warehouse).read(), warehouse)
 
 
+def _document(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Comment and tag the four tables, and list each column as the catalog describes it."""
+    warehouse = _warehouse(spark, args)
+    for spec in TABLES:
+        warehouse.declare(spec.without_comments())
+    notes = spark.read.parquet(args.notes) if args.notes else documentation.builtin_notes(spark)
+    documentation.document_tables(warehouse, notes)
+    return documentation.data_dictionary(warehouse)
+
+
 def _setup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Create or update the question space over the four tables."""
     warehouse = _warehouse(spark, args)
@@ -105,7 +116,14 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer an English question, by the rules of the saved question space if there is one."""
     space = load_space(_warehouse(spark, args), args.title) or QuestionSpace()
     rows = answer(args.question, StoredTables(spark, args.location), space.rules)
-    return rows.drop("question_id", "question", "topic").orderBy("rank", "region_code", "year")
+    in_order = rows.orderBy("rank", "region_code", "year", "month", "station_id")
+    return in_order.drop("question_id", "question")
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query on countries, states, stations and weather."""
+    StoredTables(spark, args.location).create_views()
+    return spark.sql(args.query)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -120,7 +138,7 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _tags(args: argparse.Namespace) -> Tags:
-    return Tags(**{tag: getattr(args, tag) for tag in TAG_NAMES})
+    return Tags(**{tag: getattr(args, tag) for tag in documentation.TAG_NAMES})
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -137,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     location.add_argument("--location", required=True, help="folder of the tables")
     catalog.add_argument("--catalog", default=DEFAULT_CATALOG)
     catalog.add_argument("--schema", default="climate")
-    for tag in TAG_NAMES:
+    for tag in documentation.TAG_NAMES:
         catalog.add_argument(f"--{tag.replace('_', '-')}", default=getattr(Tags, tag), help="tag")
     years.add_argument("--years", type=int, nargs=2, required=True, metavar=("FIRST", "LAST"))
     title.add_argument("--title", default=QuestionSpace.title, help="title of the question space")
@@ -163,8 +181,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("cluster", _cluster, location, catalog)
     add("deduplicate", _deduplicate, location, catalog)
+    add("document", _document, location, catalog).add_argument(
+        "--notes", help="Parquet table of table_name, column_name and note (default: built in)"
+    )
     add("setup", _setup, location, catalog, title)
     add("ask", _ask, location, catalog, title).add_argument("question")
+    add("sql", _sql, location).add_argument("query")
     add("report", _report, location).add_argument("name", choices=all_plans(), metavar="NAME")
     add("reports", _reports)
     return parser

@@ -12,6 +12,9 @@ from skyledger.functions.codes import decode
 UNITS = {"PRCP": "mm", "SNOW": "mm", "SNWD": "mm", "TMAX": "degC", "TMIN": "degC"}
 STORED_IN_TENTHS = ("PRCP", "TMAX", "TMIN")
 METRES_PER_FOOT = Decimal("0.3048")
+MM_PER_INCH = 25.4
+# For each metric unit: its U.S. counterpart, and the factor and offset that convert to it.
+IMPERIAL = {"degC": ("degF", 9 / 5, 32), "mm": ("in", 1 / MM_PER_INCH, 0)}
 
 # Just beyond the coldest and hottest air ever measured, in tenths of a degree Celsius.
 PLAUSIBLE_TEMPERATURES = (-900, 600)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -52,15 +52,9 @@ def primary_key_check(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def grain_duplicates(weather: DataFrame) -> DataFrame:
-    """The station, date and element combinations with several rows, and how those rows differ.
-
-    Distinct counts are costly and most keys have one row, so the repeated keys are found first.
-    """
-    keyed = weather.where(has_key())
-    counts = per_day(keyed, ["station_id", "element"], {"n_rows": F.lit(1)}, aggregate="sum")
-    repeated = materialized(counts.where("n_rows > 1").select(*GRAIN), "repeated-keys")
+    """The station, date and element combinations with several rows, and how those rows differ."""
     return (
-        keyed.join(hinted_by_size(repeated), list(GRAIN), "left_semi")
+        _rows_of_repeated_keys(weather.select(*GRAIN, "data_value", "source_file_path"))
         .groupBy(*GRAIN)
         .agg(
             F.count("*").alias("n_rows"),
@@ -72,6 +66,26 @@ def grain_duplicates(weather: DataFrame) -> DataFrame:
     )
 
 
+def corrected_readings(weather: DataFrame) -> DataFrame:
+    """Every time that a load gave a key another value than the last load that had it.
+
+    A load's value for a key is its largest, so a window holds at most one row per load.
+    """
+    by_load = Window.partitionBy(*GRAIN).orderBy("ingested_at")
+    return (
+        _rows_of_repeated_keys(weather.select(*GRAIN, "data_value", "ingested_at"))
+        .groupBy(*GRAIN, "ingested_at")
+        .agg(F.max("data_value").alias("new_value"))
+        .withColumns(
+            {
+                "old_value": F.lag("new_value").over(by_load),
+                "old_ingested_at": F.lag("ingested_at").over(by_load),
+            }
+        )
+        .where("old_ingested_at IS NOT NULL AND old_value IS DISTINCT FROM new_value")
+    )
+
+
 def orphans(child: DataFrame, parent: DataFrame, foreign_key: ForeignKey) -> DataFrame:
     """The values of a foreign key that refer to nothing. Null and empty are no reference."""
     key = foreign_key.parent.primary_key
@@ -124,3 +138,11 @@ def station_id_check(weather: DataFrame, stations: DataFrame, countries: DataFra
         )
         .where("bad_length OR bad_network OR bad_prefix")
     )
+
+
+def _rows_of_repeated_keys(weather: DataFrame) -> DataFrame:
+    """Most keys have one row, so a cheap count spares them the costlier steps that follow."""
+    keyed = weather.where(has_key())
+    counts = per_day(keyed, ["station_id", "element"], {"n_rows": F.lit(1)}, aggregate="sum")
+    repeated = materialized(counts.where("n_rows > 1").select(*GRAIN), "repeated-keys")
+    return keyed.join(hinted_by_size(repeated), list(GRAIN), "left_semi")

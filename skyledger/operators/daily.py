@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 MIN_DAYS_PER_MONTH = 20
 MIN_DAYS_PER_YEAR = 300
+# A day is wet from one millimetre of precipitation on.
+WET_FROM_TENTHS = 10
 _BLOCK_DAYS = 16
 
 

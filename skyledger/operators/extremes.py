@@ -9,6 +9,7 @@ from skyledger.functions.codes import CORE_ELEMENTS
 from skyledger.functions.dates import streak_id
 from skyledger.operators.daily import (
     MIN_DAYS_PER_YEAR,
+    WET_FROM_TENTHS,
     daily_highs,
     daily_largest,
     observed_months,
@@ -88,7 +89,9 @@ def heat_waves(
     )
 
 
-def yearly_precipitation_indices(weather: DataFrame, wet_from_tenths: int = 10) -> DataFrame:
+def yearly_precipitation_indices(
+    weather: DataFrame, wet_from_tenths: int = WET_FROM_TENTHS
+) -> DataFrame:
     """Total precipitation, wet days and the longest dry spell per station and year."""
     station_year = ("station_id", "year")
     spells = (

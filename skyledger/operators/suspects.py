@@ -10,6 +10,7 @@ from skyledger.functions.dates import streak_id
 from skyledger.functions.geo import on_the_globe
 from skyledger.operators.daily import (
     daily_highs,
+    daily_values,
     marked_days,
     observed_months,
     per_day,
@@ -75,6 +76,27 @@ def temperature_outliers(
     )
 
 
+def temperature_spikes(weather: DataFrame, max_jump: int = 250) -> DataFrame:
+    """Unflagged temperatures more than `max_jump` tenths above, or below, both neighbouring days.
+
+    Unlike the outlier check this needs no history, so it also covers a station's first weeks.
+    """
+    by_date = Window.partitionBy("station_id", "element").orderBy("date")
+    neighbours = {
+        "value_before": F.lag("value").over(by_date),
+        "value_after": F.lead("value").over(by_date),
+    }
+    span = F.datediff(F.lead("date").over(by_date), F.lag("date").over(by_date))
+    value = F.col("value").cast("double")
+    jump = F.greatest(value - F.greatest(*neighbours), F.least(*neighbours) - value)
+    return (
+        daily_values(weather, *TEMPERATURES, in_sequence=True)
+        .withColumns({**neighbours, "span": span})
+        .where((F.col("span") == 2) & (jump > max_jump))
+        .selectExpr("station_id", "element", "date", "value AS data_value", *neighbours)
+    )
+
+
 def stuck_sensor_runs(weather: DataFrame, min_days: int = 5) -> DataFrame:
     """Streaks of days with the very same temperature, and how many of them are already flagged."""
     record = ("station_id", "element")

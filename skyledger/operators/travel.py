@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.units import fahrenheit, mean_within_fahrenheit
-from skyledger.operators.daily import MIN_DAYS_PER_MONTH, daily_highs
+from skyledger.operators.daily import MIN_DAYS_PER_MONTH, WET_FROM_TENTHS, daily_highs
+from skyledger.operators.observations import side_by_side
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,30 @@ def vacation_top_by_month(
     )
 
 
+def best_travel_months(
+    weather: DataFrame, stations: DataFrame, countries: DataFrame, comfort: Comfort = Comfort()
+) -> DataFrame:
+    """When to go: each station's calendar month with the largest share of fine days, if it has any.
+
+    A fine day is dry and has its high in the wanted range. Only days with both readings count.
+    """
+    is_fine = comfort.holds_mean(F.col("TMAX"), F.lit(1)) & (F.col("PRCP") < WET_FROM_TENTHS)
+    ranking = Window.partitionBy("station_id").orderBy(
+        F.desc(F.col("n_fine_days") / F.col("n_days")), F.desc("n_days"), "month"
+    )
+    return (
+        side_by_side(weather, "TMAX", "PRCP")
+        .dropna()
+        .groupBy("station_id", F.month("date").alias("month"))
+        .agg(F.count("*").alias("n_days"), F.count_if(is_fine).alias("n_fine_days"))
+        .where((F.col("n_days") >= comfort.min_days) & (F.col("n_fine_days") > 0))
+        .withColumn("place", F.row_number().over(ranking))
+        .where("place = 1")
+        .join(stations.join(countries, "country_code", "left"), "station_id")
+        .select("station_id", "station_name", "country", "month", "n_days", "n_fine_days")
+    )
+
+
 def comfortable_days(weather: DataFrame, comfort: Comfort, *periods: Column) -> DataFrame:
     """`n_days`, `days_in_range` and `high_sum` per station and period with enough daily highs."""
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import clipping, extremes, normals, snow, travel, trends
+from skyledger.operators import clipping, extremes, indices, normals, snow, travel, trends
 from skyledger.sources.tables import StoredTables
 
 
@@ -38,6 +38,12 @@ def vacation_top_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.vacation_top_by_month(tables.weather, tables.stations, tables.countries)
 
 
+def best_travel_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's best month for dry days with highs of 65 to 80 degrees Fahrenheit."""
+    tables = StoredTables(spark, data_dir)
+    return travel.best_travel_months(tables.weather, tables.stations, tables.countries)
+
+
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily high of every year, each station weighing the same."""
     return trends.temperature_trend(StoredTables(spark, data_dir).weather)
@@ -104,3 +110,19 @@ def yearly_precipitation_indices(spark: SparkSession, data_dir: str) -> DataFram
 def wettest_five_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's wettest five consecutive days of every year."""
     return extremes.wettest_days(StoredTables(spark, data_dir).weather, n_days=5)
+
+
+def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heating, cooling and growing degree days per station and year."""
+    return indices.degree_days(StoredTables(spark, data_dir).weather)
+
+
+def frost_free_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last spring frost and the first autumn frost of each station's well-covered seasons."""
+    tables = StoredTables(spark, data_dir)
+    return indices.frost_free_seasons(tables.weather, tables.stations)
+
+
+def daily_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record highs and lows for the date set in each year, beside the number left to chance."""
+    return indices.daily_record_counts(StoredTables(spark, data_dir).weather)

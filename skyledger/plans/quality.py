@@ -28,6 +28,11 @@ def grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.grain_duplicates(StoredTables(spark, data_dir).weather)
 
 
+def corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of corrections: each value that a later load changed, and when."""
+    return constraints.corrected_readings(StoredTables(spark, data_dir).weather)
+
+
 def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the three foreign keys that refer to nothing."""
     tables = StoredTables(spark, data_dir)
@@ -63,6 +68,11 @@ def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects.temperature_outliers(StoredTables(spark, data_dir).weather)
 
 
+def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unflagged temperatures over 25 degrees away from both the day before and the day after."""
+    return suspects.temperature_spikes(StoredTables(spark, data_dir).weather)
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaks of five or more days with the very same temperature."""
     return suspects.stuck_sensor_runs(StoredTables(spark, data_dir).weather)

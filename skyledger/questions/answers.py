@@ -1,210 +1,272 @@
-"""Answering a question with a Spark job over the four tables."""
+"""Answering a question with a Spark job over the four tables.
+
+Every topic first reduces the observations to a few figures per station, and only then joins them
+to the stations asked about. Regions average their stations, so each station weighs the same.
+"""
 
 from __future__ import annotations
 
 import datetime
-import re
-from collections import defaultdict
+import operator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.frames import union_all
-from skyledger.functions.codes import is_us_state
 from skyledger.functions.dates import MONTHS, days_in_month_over
-from skyledger.functions.geo import is_known_elevation
 from skyledger.functions.text import text_id
-from skyledger.functions.units import fahrenheit, in_real_units, unit_of
+from skyledger.functions.units import IMPERIAL, UNITS, fahrenheit, in_real_units
 from skyledger.operators import travel
-from skyledger.operators.daily import daily_values, towards_extreme, usable
-from skyledger.questions.reading import MONTH_NAMES, Question, UnsupportedQuestion, read_question
+from skyledger.operators.coverage import days_per_year
+from skyledger.operators.daily import daily_values, usable
+from skyledger.questions.places import REGION, Area, area_asked_about
+from skyledger.questions.reading import Question, read_question
 from skyledger.questions.space import AnsweringRules
 from skyledger.sources.tables import StoredTables
 
 # Every answer has these columns; those that a topic has no use for are null.
 ANSWER_COLUMNS = (
-    "question_id string, question string, topic string, region_code string, region string, "
-    "year int, rank int, station_id string, station_name string, date date, "
+    "question_id string, question string, topic string, rank int, "
+    "region_level string, region_code string, region string, year int, month int, "
+    "station_id string, station_name string, date date, "
     "measure string, value double, unit string, n_stations bigint, n_days bigint"
 )
-_WORLD = ""
-_UNITED_STATES = r"\bU\.?S(\.?A)?\b(?!\.? state)|United States"
-_NOT_PLACES = {*MONTH_NAMES, "celsius", "fahrenheit", "earth", "world"}
+_STATION = ("station_id", "station_name", "country_code", "country")
+_COMPARISONS = {"<": operator.lt, ">": operator.gt, ">=": operator.ge}
+_MIN_YEARS_FOR_RATE = 3
 
 
 def answer(text: str, tables: StoredTables, rules: AnsweringRules = AnsweringRules()) -> DataFrame:
-    """Answer an English question about station counts, trends, records or where to travel.
+    """Answer an English question about stations, coverage, averages, trends, records or travel.
 
-    The question may name an element, months, years, an elevation, and states or countries, or ask
-    for a breakdown by state or country. Only usable readings of listed stations are used.
+    The question may name an element, months or a season, years or a day, an elevation, and states,
+    countries or stations. It may ask for each state, country, station, month, year or decade, or
+    for the first few of them. Only usable readings of listed stations are used, and `measure` and
+    `unit` say what `value` is.
     """
     question = read_question(text)
-    regions, stations = _stations_asked_about(question, tables, rules)
-    weather = _days_asked_about(question, tables.weather)
-    element = question.element or rules.default_element
-
-    if question.topic == "station_count":
-        rows = _station_counts(regions, stations)
-    elif question.topic == "trend":
-        rows = _trend(weather, stations, element, question.months, rules.min_coverage_percent)
-    elif question.topic == "record":
-        rows = _records(weather, stations, element)
-    else:
-        comfort = travel.Comfort(*question.highs_f or ())
-        rows = _recommendations(weather, stations, comfort, rules.n_recommendations)
-
-    about = {"question_id": text_id(text), "question": text, "topic": question.topic}
-    rows = rows.withColumns({name: F.lit(value) for name, value in about.items()})
-    return rows.to(StructType.fromDDL(ANSWER_COLUMNS))
-
-
-def _stations_asked_about(
-    question: Question, tables: StoredTables, rules: AnsweringRules
-) -> tuple[DataFrame, DataFrame]:
-    """The regions that the answer is given for, and the qualifying stations of each region."""
-    stations = tables.stations.join(tables.countries, "country_code", "left")
-    elevation = F.col("elevation")
-    if question.above_m is not None:
-        stations = stations.where(elevation > question.above_m)
-    if question.below_m is not None:
-        stations = stations.where(is_known_elevation(elevation) & (elevation < question.below_m))
-
-    places = union_all(
-        rows.toDF("region_code", "region").withColumn("level", F.lit(level))
-        for level, rows in {"state": tables.states, "country": tables.countries}.items()
+    job = _Job(
+        question,
+        rules,
+        area_asked_about(question, tables, rules.fifty_states_only),
+        _days_asked_about(question, tables.weather),
     )
-    named = _named_places(question.text, places)
-    if named:
-        stations = stations.where(
-            F.col("state_code").isin(named["state"]) | F.col("country_code").isin(named["country"])
+    topics = {
+        "station_count": job.station_counts,
+        "coverage": job.coverage,
+        "average": job.averages,
+        "trend": job.averages,
+        "rate": job.rates,
+        "record": job.records,
+        "travel": job.recommendations,
+    }
+    about = {"question_id": text_id(text), "question": text, "topic": question.topic}
+    rows = topics[question.topic]().withColumns({key: F.lit(about[key]) for key in about})
+    return _in_their_countries(rows).to(StructType.fromDDL(ANSWER_COLUMNS))
+
+
+@dataclass(frozen=True)
+class _Job:
+    """One question, with the stations and the observations that it is about."""
+
+    question: Question
+    rules: AnsweringRules
+    area: Area
+    weather: DataFrame
+
+    @property
+    def element(self) -> str:
+        return self.question.element or self.rules.default_element
+
+    @property
+    def n_wanted(self) -> int:
+        return self.question.limit or self.rules.n_recommendations
+
+    def station_counts(self) -> DataFrame:
+        """The listed stations of each region, 0 included."""
+        key = ["region_level", "region_code"]
+        counts = self.area.stations.groupBy(key).agg(F.count("*").alias("n_stations"))
+        rows = self.area.regions.join(counts, key, "left").fillna(0)
+        return self._ranked(_measured(rows, "station count", F.col("n_stations"), "stations"))
+
+    def coverage(self) -> DataFrame:
+        """The share of the days asked about that have a reading, in a station's active years."""
+        first_year = F.coalesce(F.lit(self.question.first_year), F.min("year"))
+        last_year = F.coalesce(F.lit(self.question.last_year), F.max("year"))
+        share = F.sum("n_days") * 100 / self._possible_days(first_year, last_year)
+        stations = (
+            days_per_year(usable(self.weather, self.element), "station_id")
+            .groupBy("station_id")
+            .agg(share.alias("value"), F.sum("n_days").alias("n_days"))
+        )
+        return _measured(self._per_region(stations), f"days with {self.element}", F.col("value"), "%")
+
+    def averages(self) -> DataFrame:
+        """The mean over well-covered station years: by year or decade for a trend, or by month."""
+        periods = {}
+        if self.question.topic == "trend":
+            year = F.col("year")
+            periods["year"] = year - year % 10 if self.question.period == "decade" else year
+        if self.question.period == "month":
+            periods["month"] = F.col("month")
+        station_years, measure, unit = self._station_years()
+        stations = station_years.withColumns(periods).groupBy("station_id", *periods).agg(
+            F.avg("value").alias("value"), F.sum("n_days").alias("n_days")
+        )
+        return _measured(self._per_region(stations, *periods), measure, F.col("value"), unit)
+
+    def rates(self) -> DataFrame:
+        """The change per decade. It is fitted per station, so a changing network can't fake one."""
+        months = ["month"] if self.question.period == "month" else []
+        station_years, measure, unit = self._station_years()
+        stations = (
+            station_years.groupBy("station_id", *months)
+            .agg(
+                (F.regr_slope("value", "year") * 10).alias("value"),
+                F.sum("n_days").alias("n_days"),
+                F.count("*").alias("n_years"),
+            )
+            .where(F.col("n_years") >= _MIN_YEARS_FOR_RATE)
+        )
+        rows = self._per_region(stations, *months)
+        return _measured(rows, f"change of {measure}", F.col("value"), f"{unit} per decade")
+
+    def records(self) -> DataFrame:
+        """Each region's most extreme reading, where and when it was first made."""
+        extreme = self.question.extreme or ("lowest" if self.element == "TMIN" else "highest")
+        value = F.col("data_value")
+        extreme_first = value if extreme == "lowest" else F.bitwise_not(value)
+        reading = F.struct(extreme_first.alias("order"), "date", "data_value")
+        months = {"month": F.month("date")} if self.question.period == "month" else {}
+        best = F.min(F.struct("reading", "station_id", "station_name"))
+        rows = (
+            usable(self.weather, self.element)
+            .withColumns(months)
+            .groupBy("station_id", *months)
+            .agg(F.min(reading).alias("reading"))
+            .join(self.area.stations, "station_id")
+            .groupBy(*self._place_columns(), *months)
+            .agg(best.alias("best"), F.count("*").alias("n_stations"))
+            .withColumns({name: F.col("best")[name] for name in ("station_id", "station_name")})
+            .withColumn("date", F.col("best.reading.date"))
+        )
+        record = self._in_units_asked_for(F.col("best.reading.data_value"))
+        return self._ranked(_measured(rows, f"{extreme} {self.element}", *record))
+
+    def recommendations(self) -> DataFrame:
+        """Each region's most reliable places among those whose mean high is in the wanted range."""
+        comfort = travel.Comfort(*self.question.highs_f or ())
+        ranking = Window.partitionBy(*REGION).orderBy(*travel.most_reliable_first())
+        places = (
+            travel.comfortable_days(self.weather, comfort)
+            .where(comfort.holds_mean(F.col("high_sum"), F.col("n_days")))
+            .join(self.area.stations, "station_id")
+            .withColumn("rank", F.row_number().over(ranking))
+            .where(F.col("rank") <= self.n_wanted)
+        )
+        mean_high = fahrenheit(F.col("high_sum") / F.col("n_days"))
+        return _measured(places, "mean daily TMAX", mean_high, "degF")
+
+    def _station_years(self) -> tuple[DataFrame, str, str]:
+        """The `value` of each well-covered station year, or of its months; its name and unit.
+
+        Totals and counts of days are scaled up to the full period, since a missing day is not a
+        dry or a mild one.
+        """
+        question, stored, year = self.question, F.col("value"), F.col("year")
+        keys = {"year": F.year("date")}
+        possible_days = self._possible_days(year, year)
+        if question.period == "month":
+            keys["month"] = F.month("date")
+            possible_days = F.expr("day(last_day(make_date(year, month, 1)))")
+
+        daily, unit = self._in_units_asked_for(stored)
+        measure, scale = f"mean daily {self.element}", F.lit(1)
+        if question.days_with:
+            sign, bound = question.days_with
+            daily = _COMPARISONS[sign](in_real_units(stored, F.lit(self.element)), bound).cast("int")
+            measure = f"days with {self.element} {sign} {bound:g} {UNITS[self.element]}"
+            unit, scale = "days", possible_days
+        elif question.total:
+            measure, scale = f"total {self.element}", possible_days
+
+        rows = (
+            daily_values(self.weather, self.element)
+            .withColumns(keys)
+            .groupBy("station_id", *keys)
+            .agg(F.avg(daily).alias("mean"), F.count("*").alias("n_days"))
+            .where(F.col("n_days") * 100 >= possible_days * self.rules.min_coverage_percent)
+            .withColumn("value", F.col("mean") * scale)
+        )
+        return rows, measure, unit
+
+    def _per_region(self, stations: DataFrame, *periods: str) -> DataFrame:
+        """Average the `value` of the stations asked about, and rank the results if wanted."""
+        return self._ranked(
+            stations.join(self.area.stations, "station_id")
+            .groupBy(*self._place_columns(), *periods)
+            .agg(
+                F.avg("value").alias("value"),
+                F.count("*").alias("n_stations"),
+                F.sum("n_days").alias("n_days"),
+            )
         )
 
-    level, code = F.col("level"), F.col("region_code")
-    if question.breakdown:
-        regions = places.where(level == question.breakdown)
-        if question.breakdown == "state" and rules.fifty_states_only:
-            regions = regions.where(is_us_state(code))
-    elif named:
-        is_named = F.when(level == "state", code.isin(named["state"]))
-        regions = places.where(is_named.otherwise(code.isin(named["country"])))
-    else:
-        world = {"region_code": F.lit(_WORLD), "region": F.lit("World")}
-        return tables.spark.range(1).withColumns(world), stations.withColumns(world)
-
-    memberships = "stack(2, 'state', state_code, 'country', country_code) AS (level, region_code)"
-    return regions, stations.selectExpr("*", memberships).join(regions, ["level", "region_code"])
-
-
-def _named_places(text: str, places: DataFrame) -> defaultdict[str, list[str]]:
-    """The codes of the places that the question names, by level.
-
-    A name inside a longer one doesn't count, and a state beats a country of the same name.
-    """
-    mentioned = (
-        places.withColumn("name", F.lower(F.trim("region")))
-        .where((F.col("name") != "") & F.contains(F.lit(text.lower()), F.col("name")))
-        .groupBy("name", "level")
-        .agg(F.collect_list("region_code").alias("codes"))
-        .collect()
-    )
-    named, rest = defaultdict(list), text
-    for place in sorted(mentioned, key=lambda place: (len(place.name), place.level), reverse=True):
-        rest, hits = re.subn(rf"(?<!\w){re.escape(place.name)}(?!\w)", "", rest, flags=re.I)
-        if hits:
-            named[place.level] += place.codes
-    rest, hits = re.subn(_UNITED_STATES, "", rest)
-    if hits:
-        named["country"].append("US")
-
-    for word in re.findall(r"\b(?:in|at|near) (?:the )?([A-Z][a-z]+)", rest):
-        if word.lower() not in _NOT_PLACES:
-            raise UnsupportedQuestion(f"No state or country is called {word!r}")
-    return named
+    def _ranked(self, rows: DataFrame) -> DataFrame:
+        if self.question.extreme is None:
+            return rows
+        by_value = F.asc("value") if self.question.extreme == "lowest" else F.desc("value")
+        ties = ("station_id", "region_code", "region_level", "year", "month")
+        longest_first = [F.desc("n_days")] if "n_days" in rows.columns else []
+        order = [by_value, *longest_first, *(name for name in ties if name in rows.columns)]
+        if self.question.ranks_per_place:
+            rank = F.row_number().over(Window.partitionBy(*self._place_columns()).orderBy(*order))
+            return rows.withColumn("rank", rank).where(F.col("rank") <= self.n_wanted)
+        # The window has no partitions, but it sees only the rows that the limit lets through.
+        first_rows = rows.orderBy(*order).limit(self.n_wanted)
+        return first_rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+    def _place_columns(self) -> tuple[str, ...]:
+        return REGION + _STATION if self.question.breakdown == "station" else REGION
+
+    def _possible_days(self, first_year: Column, last_year: Column) -> Column:
+        if self.question.day:
+            return F.lit(1)
+        months = self.question.months or MONTHS
+        return sum(days_in_month_over(month, first_year, last_year) for month in months)
+
+    def _in_units_asked_for(self, stored: Column) -> tuple[Column, str]:
+        value, unit = in_real_units(stored, F.lit(self.element)), UNITS[self.element]
+        if not self.question.imperial:
+            return value, unit
+        unit, factor, offset = IMPERIAL[unit]
+        return value * factor + offset, unit
 
 
 def _days_asked_about(question: Question, weather: DataFrame) -> DataFrame:
+    date = F.col("date")
+    if question.day:
+        weather = weather.where(date == question.day)
     if question.months:
-        weather = weather.where(F.month("date").isin(*question.months))
+        weather = weather.where(F.month(date).isin(*question.months))
     if question.first_year:
-        weather = weather.where(F.col("date") >= datetime.date(question.first_year, 1, 1))
+        weather = weather.where(date >= datetime.date(question.first_year, 1, 1))
     if question.last_year:
-        weather = weather.where(F.col("date") <= datetime.date(question.last_year, 12, 31))
+        weather = weather.where(date <= datetime.date(question.last_year, 12, 31))
     return weather
 
 
-def _station_counts(regions: DataFrame, stations: DataFrame) -> DataFrame:
-    counts = stations.groupBy("region_code").agg(F.count("*").alias("n_stations"))
-    rows = regions.join(counts, "region_code", "left").fillna(0)
-    return rows.withColumns(_measured("station count", F.col("n_stations"), F.lit("stations")))
-
-
-def _trend(
-    weather: DataFrame, stations: DataFrame, element: str, months: tuple[int, ...], min_percent: int
-) -> DataFrame:
-    """The mean day value per region and year, over the stations that cover the months well."""
-    year = F.col("year")
-    possible_days = sum(days_in_month_over(month, year, year) for month in months or MONTHS)
-    return (
-        daily_values(weather, element)
-        .groupBy("station_id", F.year("date").alias("year"))
-        .agg(F.avg("value").alias("mean"), F.count("*").alias("n_days"))
-        .where(F.col("n_days") * 100 >= possible_days * min_percent)
-        .join(stations, "station_id")
-        .groupBy("region_code", "region", "year")
-        .agg(
-            F.avg("mean").alias("mean"),
-            F.count("*").alias("n_stations"),
-            F.sum("n_days").alias("n_days"),
-        )
-        .withColumns(_in_real_units(f"mean daily {element}", F.col("mean"), element))
-    )
-
-
-def _records(weather: DataFrame, stations: DataFrame, element: str) -> DataFrame:
-    """Each region's lowest TMIN or highest other value, where and when it was first read."""
-    most_extreme_first = F.bitwise_not(towards_extreme(F.col("data_value")))
-    return (
-        usable(weather, element)
-        .groupBy("station_id")
-        .agg(F.min(F.struct(most_extreme_first, "date", "data_value")).alias("reading"))
-        .join(stations, "station_id")
-        .groupBy("region_code", "region")
-        .agg(
-            F.min(F.struct("reading", "station_id", "station_name")).alias("best"),
-            F.count("*").alias("n_stations"),
-        )
-        .select("*", "best.station_id", "best.station_name", "best.reading.date")
-        .withColumns(_in_real_units(f"record {element}", F.col("best.reading.data_value"), element))
-    )
-
-
-def _recommendations(
-    weather: DataFrame, stations: DataFrame, comfort: travel.Comfort, n_places: int
-) -> DataFrame:
-    """Each region's most reliable places among those whose mean high lies in the wanted range."""
-    ranking = Window.partitionBy("region_code").orderBy(*travel.most_reliable_first())
-    mean_high = fahrenheit(F.col("high_sum") / F.col("n_days"))
-    places = (
-        travel.comfortable_days(weather, comfort)
-        .where(comfort.holds_mean(F.col("high_sum"), F.col("n_days")))
-        .join(stations, "station_id")
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= n_places)
-        .withColumns(_measured("mean daily TMAX", mean_high, F.lit("degF")))
+def _in_their_countries(rows: DataFrame) -> DataFrame:
+    """Where single stations are picked from the whole world, say which country each lies in."""
+    if "country" not in rows.columns:
+        return rows
+    worldwide = F.col("region_level") == "world"
+    country = (F.lit("country"), F.col("country_code"), F.col("country"))
+    return rows.withColumns(
+        {name: F.when(worldwide, own).otherwise(F.col(name)) for name, own in zip(REGION, country)}
     )
-    worldwide = F.col("region_code") == _WORLD
-    return places.withColumns(
-        {
-            "region_code": F.when(worldwide, F.col("country_code")).otherwise(F.col("region_code")),
-            "region": F.when(worldwide, F.col("country")).otherwise(F.col("region")),
-        }
-    )
-
-
-def _in_real_units(measure: str, stored: Column, element: str) -> dict[str, Column]:
-    return _measured(measure, in_real_units(stored, F.lit(element)), unit_of(F.lit(element)))
 
 
-def _measured(measure: str, value: Column, unit: Column) -> dict[str, Column]:
-    return {"measure": F.lit(measure), "value": value, "unit": unit}
+def _measured(rows: DataFrame, measure: str, value: Column, unit: str) -> DataFrame:
+    return rows.withColumns({"measure": F.lit(measure), "value": value, "unit": F.lit(unit)})

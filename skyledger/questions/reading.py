@@ -1,45 +1,83 @@
 """Picking the topic and the details out of an English question.
 
-This is keyword spotting, not a language model. It knows four topics, and refuses other questions
+This is keyword spotting, not a language model. It knows a few topics, and refuses other questions
 instead of guessing. Place names are not handled here: they are looked up in the tables.
 """
 
 from __future__ import annotations
 
+import datetime
+import math
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from skyledger.functions.units import feet_to_metres
+from skyledger.functions.units import MM_PER_INCH, feet_to_metres
+
+_HIGHEST = r"(?:hott|warm|wett|raini|snowi|deep|high|heavi|fast|larg)est|most|best"
+_LOWEST = r"(?:cold|cool|dri|low|few|slow|small)est|(?<!at )least|worst"
+_SUPERLATIVE = rf"(?:{_HIGHEST}|{_LOWEST})"
+_EACH = rf"(?:by|each|every|which|what|{_SUPERLATIVE})"
+_EACH_PLACE = r"\b(by|per|each|every)( u\.?s\.?)? (state|country|station)\b"
 
 # In each of these, the first pattern that occurs in the question decides.
 _TOPICS = {
-    "station_count": r"(how many|number of|count of)( \w+){0,2} stations",
-    "travel": r"vacations?|holidays?|travel|trip|visit|where (should|can|could) (i|we) go",
-    "trend": r"trends?|chang(e|ed|es|ing)|over (time|the years)|(by|per|each) year|warming",
-    "record": r"records?|hottest|coldest|wettest|snowiest|deepest|highest|lowest",
+    "coverage": r"complete(ness)?|coverage",
+    "station_count": r"(how many|number of|count of|most|fewest)( \w+){0,2} stations",
+    "travel": r"vacations?|holidays?|travel|trip|visit|ski(ing)?|where \w+ (i|we) go",
+    "rate": r"how (fast|quickly)|fastest|slowest|rates?",
+    "trend": rf"trends?|chang(e|ed|es|ing)|over (time|the years)|{_EACH} (year|decade)s?|warming",
+    "record": r"records?|recorded|ever|\w+est (day|night|temperatures?)",
+    "average": r"average|mean|typical(ly)?|normal(ly)?|usual(ly)?|total|compare|how much",
 }
 _ELEMENTS = {
-    "SNWD": r"snow ?pack|snow (depths?|cover)|deepest",
+    "SNWD": r"snow ?pack|snow (depths?|cover)|deep(est)?|ski(ing)?",
     "SNOW": r"snow\w*",
-    "PRCP": r"rain\w*|precipitation|wettest",
-    "TMIN": r"lows?|lowest|minimum|coldest|nights?",
-    "TMAX": r"highs?|highest|maximum|hottest",
+    "PRCP": r"rain\w*|precipitation|wet(test)?|dry|driest",
+    "TMAX": r"highs?|maximum",
+    "TMIN": r"lows?|minimum|nights?|frosts?|freezing",
 }
 _BREAKDOWNS = {
-    "state": r"(by|per|each|every|which)( u\.?s\.?)? state|(?<!united )states",
-    "country": r"(by|per|each|every|which) country|countries",
+    "state": rf"({_EACH}|per)( u\.?s\.?)? state|(?<!united )states",
+    "country": rf"({_EACH}|per) country|countries",
+    "station": rf"({_EACH}|per|complete|\d+)( weather)? (station|place|location)s?",
 }
+_PERIODS = {"decade": rf"{_EACH} decades?", "month": rf"({_EACH}|per) months?|monthly"}
+_EXTREMES = {"lowest": _LOWEST, "highest": rf"{_HIGHEST}|top|rank"}
+_NOT_OBSERVED = r"\b(wind\w*|humid\w*|pressure|sun(shine|ny|niest)|cloud\w*|storms?|tomorrow)\b"
+
 MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
-_NUMBER = r"(-?\d+(?:\.\d+)?)"
-_ELEVATION = rf"\b(above|over|below|under) {_NUMBER} ?(feet|foot|ft|met(?:er|re)s?|m)\b"
+# The meteorological seasons of the northern hemisphere.
+SEASONS = {
+    "winter": (12, 1, 2),
+    "spring": (3, 4, 5),
+    "summer": (6, 7, 8),
+    "autumn": (9, 10, 11),
+    "the fall": (9, 10, 11),
+}
+# The usual limits of a frost day, a wet day and a snow day, in degrees Celsius or millimetres.
+_KINDS_OF_DAY = {
+    "frosts?|freezing": ("<", 0.0),
+    "dry": ("<", 1.0),
+    r"rain\w*|wet": (">=", 1.0),
+    r"snow\w*": (">", 0.0),
+}
+
+_MONTH = f"({'|'.join(MONTH_NAMES)})"
+_MONTH_SPAN = rf"\b(?!may (?:i|we)\b){_MONTH}(?: (?:to|through) {_MONTH})?\b"
+_SEASON = rf"\b({'|'.join(SEASONS)})\b"
+_SIDE = r"\b(?:(above|over|more than)|below|under|less than) (-?\d+(?:\.\d+)?) ?"
+_ELEVATION = rf"{_SIDE}(feet|foot|ft|met(?:er|re)s?|m)\b"
+_THRESHOLD = rf"{_SIDE}(?:°|degrees)? ?(c(?:elsius)?|f(?:ahrenheit)?|mm|inch(?:es)?|)\b"
 _TEMPERATURES = (
     r"(?<![\d.])(-?\d{1,3}(?:\.\d+)?) ?°?[cf]? ?(?:-|–|to|and) ?(-?\d{1,3}(?:\.\d+)?)(?!\d)"
     r" ?(?:°|degrees)? ?(c(?:elsius)?\b)?"
 )
-_YEAR = r"\b(?:(since|after|before|until) )?(1[6-9]\d\d|2\d\d\d)\b"
+_DAY = rf"\b(?:(\d{{4}}-\d\d-\d\d)|{_MONTH} (\d\d?)(?:st|nd|rd|th)?,? (\d{{4}}))\b"
+_YEAR = r"\b(?:(since|after|before|until) (?:the )?)?(1[6-9]\d\d|2\d\d\d)(s?)\b"
+_LIMIT = rf"\b(?:top|which) (\d{{1,3}})\b|\b(\d{{1,3}}) {_SUPERLATIVE}\b"
 
 
 class UnsupportedQuestion(ValueError):
@@ -48,42 +86,108 @@ class UnsupportedQuestion(ValueError):
 
 @dataclass(frozen=True)
 class Question:
-    """A question's topic and the limits that it sets; None and empty mean no limit."""
+    """A question's topic and the details that it gives; None, False and empty mean none given.
+
+    `breakdown` and `period` say what the answer has a row for, `extreme` which end of a ranking
+    comes first, `limit` how long it is, and `ranks_per_place` that each place gets its own.
+    `days_with` is a comparison in degrees Celsius or millimetres whose days are to be counted,
+    and `total` asks for sums in place of daily means.
+    """
 
     text: str
     topic: str
     element: str | None = None
     breakdown: str | None = None
+    period: str | None = None
+    extreme: str | None = None
+    limit: int | None = None
+    ranks_per_place: bool = False
     months: tuple[int, ...] = ()
     first_year: int | None = None
     last_year: int | None = None
+    day: datetime.date | None = None
     above_m: float | None = None
     below_m: float | None = None
     highs_f: tuple[float, float] | None = None
+    days_with: tuple[str, float] | None = None
+    total: bool = False
+    imperial: bool = False
 
 
 def read_question(text: str) -> Question:
-    """Understand a question about station counts, trends, records or travel."""
+    """Understand a question about stations, coverage, averages, trends, records or travel."""
     words = re.sub(r"(?<=\d),(?=\d{3})", "", " ".join(text.lower().split()))
-    heights = _elevations(words)
-    words = re.sub(_ELEVATION, "", words)
-    highs_f = _temperature_range(words)
-    topic = _first_match(_TOPICS, words) or ("travel" if highs_f and "where" in words else None)
-    if topic is None:
-        raise UnsupportedQuestion(f"Ask about station counts, trends, records or travel: {text!r}")
-    first_year, last_year = _years(words)
-    return Question(
+    if unknown := re.search(_NOT_OBSERVED, words):
+        raise UnsupportedQuestion(f"The tables say nothing about {unknown[0]!r}")
+
+    # Numbers that have been understood are taken out, so that they aren't read again as years.
+    heights, day = _elevations(words), _day(words)
+    words = re.sub(f"{_ELEVATION}|{_DAY}", "", words)
+    threshold = re.search(_THRESHOLD, words)
+    first_year, last_year = _years(re.sub(_THRESHOLD, "", words))
+    limit = re.search(_LIMIT, words)
+    question = Question(
         text,
-        topic,
+        topic=_first_match(_TOPICS, words),
         element=_first_match(_ELEMENTS, words),
         breakdown=_first_match(_BREAKDOWNS, words),
+        period=_first_match(_PERIODS, words),
+        extreme=_first_match(_EXTREMES, words),
+        limit=limit and int(limit[1] or limit[2]),
         months=_months(words),
         first_year=first_year,
         last_year=last_year,
-        above_m=heights.get("above", heights.get("over")),
-        below_m=heights.get("below", heights.get("under")),
-        highs_f=highs_f,
+        day=day,
+        above_m=heights.get("above"),
+        below_m=heights.get("below"),
+        highs_f=_temperature_range(words),
     )
+    asks_where = "where" in words
+    if question.topic == "travel" or (asks_where and question.highs_f):
+        return _as_travel_wish(question, threshold)
+
+    topic = question.topic or _implied_topic(question, words)
+    if topic == "record" and question.extreme == "lowest":
+        question = replace(question, element=question.element or "TMIN")
+    if topic != "record" and asks_where:
+        question = replace(question, breakdown=question.breakdown or "station")
+    is_amount = question.element in ("PRCP", "SNOW") and topic != "record"
+    return replace(
+        question,
+        topic=topic,
+        ranks_per_place=bool(question.extreme and re.search(_EACH_PLACE, words)),
+        days_with=_days_with(words, threshold, question.element),
+        total=is_amount and bool(re.search(rf"\b(total|annual|much|{_SUPERLATIVE})\b", words)),
+        imperial=bool(re.search(r"fahrenheit|°f|inch", words)),
+    )
+
+
+def _implied_topic(question: Question, words: str) -> str:
+    """A superlative ranks what the question compares; with nothing to compare, it is a record."""
+    if question.extreme and not (question.breakdown or question.period or "where" in words):
+        topic = "record"
+    else:
+        topic = "average"
+    if question.element or re.search(r"\b(temperatures?|degrees|days|hot|warm|cold|cool)", words):
+        return topic
+    raise UnsupportedQuestion(
+        f"Ask about stations, coverage, averages, trends, records or travel: {question.text!r}"
+    )
+
+
+def _as_travel_wish(question: Question, threshold: re.Match | None) -> Question:
+    """Wishes for snow or dry weather rank the stations; any other wish is a range of highs."""
+    if question.element == "TMIN":
+        raise UnsupportedQuestion("Travel advice goes by daily highs, rain or snow")
+    if not question.highs_f and question.element in ("PRCP", "SNOW", "SNWD"):
+        best = "lowest" if question.element == "PRCP" else question.extreme or "highest"
+        return replace(question, topic="average", breakdown="station", extreme=best)
+    highs_f = question.highs_f
+    if threshold and not highs_f:
+        is_above, number, unit = threshold.groups()
+        bound = _to_fahrenheit(float(number)) if unit.startswith("c") else float(number)
+        highs_f = (bound, math.inf) if is_above else (-math.inf, bound)
+    return replace(question, topic="travel", highs_f=highs_f)
 
 
 def _first_match(patterns: Mapping[str, str], words: str) -> str | None:
@@ -92,19 +196,42 @@ def _first_match(patterns: Mapping[str, str], words: str) -> str | None:
 
 
 def _months(words: str) -> tuple[int, ...]:
-    """The months that are named, where "November to February" names four."""
-    name = f"({'|'.join(MONTH_NAMES)})"
-    months = set()
-    for first, last in re.findall(rf"\b(?!may (?:i|we)\b){name}(?: (?:to|through) {name})?\b", words):
+    """The months that are named, where "November to February" names four and a season three."""
+    months = {month for season in re.findall(_SEASON, words) for month in SEASONS[season]}
+    for first, last in re.findall(_MONTH_SPAN, words):
         start, end = MONTH_NAMES.index(first), MONTH_NAMES.index(last or first)
         months.update((start + step) % 12 + 1 for step in range((end - start) % 12 + 1))
     return tuple(sorted(months))
 
 
+def _day(words: str) -> datetime.date | None:
+    match = re.search(_DAY, words)
+    if match is None:
+        return None
+    iso, month, day, year = match.groups()
+    try:
+        if iso:
+            return datetime.date.fromisoformat(iso)
+        return datetime.date(int(year), MONTH_NAMES.index(month) + 1, int(day))
+    except ValueError:
+        raise UnsupportedQuestion(f"There is no such day as {match[0]!r}") from None
+
+
+def _years(words: str) -> tuple[int | None, int | None]:
+    starts, ends = [], []
+    for word, digits, is_decade in re.findall(_YEAR, words):
+        first, last = int(digits), int(digits) + (9 if is_decade else 0)
+        starts += {"": [first], "since": [first], "after": [last + 1]}.get(word, [])
+        ends += {"": [last], "until": [last], "before": [first - 1]}.get(word, [])
+    return min(starts, default=None), max(ends, default=None)
+
+
 def _elevations(words: str) -> dict[str, float]:
     return {
-        side: feet_to_metres(float(number)) if unit.startswith("f") else float(number)
-        for side, number, unit in re.findall(_ELEVATION, words)
+        "above" if is_above else "below": (
+            feet_to_metres(float(number)) if unit.startswith("f") else float(number)
+        )
+        for is_above, number, unit in re.findall(_ELEVATION, words)
     }
 
 
@@ -113,11 +240,26 @@ def _temperature_range(words: str) -> tuple[float, float] | None:
     if match is None:
         return None
     low, high = sorted(map(float, match.group(1, 2)))
-    return (low * 9 / 5 + 32, high * 9 / 5 + 32) if match[3] else (low, high)
+    return (_to_fahrenheit(low), _to_fahrenheit(high)) if match[3] else (low, high)
 
 
-def _years(words: str) -> tuple[int | None, int | None]:
-    mentions = [(word, int(year)) for word, year in re.findall(_YEAR, words)]
-    starts = [year + (word == "after") for word, year in mentions if word in ("", "since", "after")]
-    ends = [year - (word == "before") for word, year in mentions if word in ("", "until", "before")]
-    return min(starts, default=None), max(ends, default=None)
+def _days_with(
+    words: str, threshold: re.Match | None, element: str | None
+) -> tuple[str, float] | None:
+    """The kind of day to count. Bare numbers are degrees Fahrenheit or millimetres."""
+    if not re.search(r"\b(days|nights|how often)\b", words):
+        return None
+    if threshold is None:
+        kinds = (kind for name, kind in _KINDS_OF_DAY.items() if re.search(rf"\b({name})\b", words))
+        return next(kinds, None)
+    is_above, number, unit = threshold.groups()
+    bound = float(number)
+    if unit.startswith("inch"):
+        bound *= MM_PER_INCH
+    elif element in (None, "TMAX", "TMIN") and not unit.startswith("c"):
+        bound = (bound - 32) * 5 / 9
+    return (">" if is_above else "<"), round(bound, 6)
+
+
+def _to_fahrenheit(celsius: float) -> float:
+    return celsius * 9 / 5 + 32

@@ -28,9 +28,9 @@ class AnsweringRules:
 
 _RULE_NOTES = {
     "default_element": "The element meant by a temperature question that names no highs or lows.",
-    "min_coverage_percent": "A trend takes a station's year only if it has this share of the days.",
+    "min_coverage_percent": "A station's year counts only if it has this share of the days.",
     "fifty_states_only": "Questions about states leave out DC, territories and provinces.",
-    "n_recommendations": "Travel questions get this many station locations that fit the wish.",
+    "n_recommendations": "Travel advice and rankings name this many places.",
 }
 
 
@@ -39,7 +39,7 @@ class QuestionSpace:
     """What people are invited to ask, and how it is answered. The title identifies it."""
 
     title: str = "Daily climate observations"
-    description: str = "Ask about stations, climate trends, records and where to travel."
+    description: str = "Ask about stations, averages, trends, records and where to travel."
     sample_questions: tuple[str, ...] = (
         "How many weather stations does each country have?",
         "How has Colorado's January snow depth above 10,000 feet changed over the years?",

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import COUNTRIES, STATES, STATIONS, WEATHER, TableSpec
+from skyledger.schemas import COUNTRIES, STATES, STATIONS, TABLES, WEATHER, TableSpec
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,6 +29,11 @@ class StoredTables:
         reader = self.spark.read.schema(spec.without_comments().schema)
         return reader.parquet(self.path(spec), recursiveFileLookup=True)
 
+    def create_views(self) -> None:
+        """Let SQL in this session refer to the four tables by their plain names."""
+        for spec in TABLES:
+            self.read(spec).createOrReplaceTempView(spec.name)
+
     @property
     def countries(self) -> DataFrame:
         return self.read(COUNTRIES)

@@ -35,7 +35,7 @@ def tables(spark, tmp_path_factory):
         ],
         stations=[
             station("US-peak", state_code="CO", elevation=3100.0),
-            station("US-town", state_code="CO", elevation=1600.0),
+            station("US-town", state_code="CO", elevation=1600.0, station_name="OLD MILL 2NW"),
             station("US-patchy", state_code="CO", elevation=-999.9),
             station("US-west", state_code="WV"),
             station("US-isle", state_code="PR"),
@@ -51,6 +51,10 @@ def tables(spark, tmp_path_factory):
             *series("US-isle", "2021-01-01", "TMAX", [250] * 365),
             *series("US-west", "2021-02-01", "TMAX", [150, 250] * 14),
             *series("CA-lake", "2021-01-01", "TMAX", [40] * 365),
+            *series("US-west", "2018-06-01", "PRCP", [0, 100] * 15),
+            *series("US-west", "2019-06-01", "PRCP", [0, 200] * 12),
+            *series("US-west", "2020-06-01", "PRCP", [0, 300] * 15),
+            *series("US-isle", "2020-06-01", "PRCP", [9, 10, 11] * 10),
             reading("US-town", "2021-01-05", "TMIN", -9999, q_flag="X"),
             reading("US-town", "2021-01-05", "TMAX", None),
         ],
@@ -86,7 +90,32 @@ def tables(spark, tmp_path_factory):
         ),
         (
             "Coldest night in the United States before 1950",
-            {"topic": "record", "element": "TMIN", "last_year": 1949},
+            {"topic": "record", "element": "TMIN", "extreme": "lowest", "last_year": 1949},
+        ),
+        (
+            "What were the 3 wettest states in the 1990s?",
+            {
+                "topic": "average",
+                "element": "PRCP",
+                "breakdown": "state",
+                "extreme": "highest",
+                "limit": 3,
+                "first_year": 1990,
+                "last_year": 1999,
+                "total": True,
+            },
+        ),
+        (
+            "How many summer days are above 95 degrees?",
+            {"topic": "average", "months": (6, 7, 8), "days_with": (">", 35)},
+        ),
+        (
+            "What was the low on July 4th, 1976, in Fahrenheit?",
+            {"topic": "average", "element": "TMIN", "day": day("1976-07-04"), "imperial": True},
+        ),
+        (
+            "Where should we go skiing?",
+            {"topic": "average", "element": "SNWD", "breakdown": "station", "extreme": "highest"},
         ),
     ],
 )
@@ -95,7 +124,16 @@ def test_details_are_picked_out_of_the_text(text, understood):
     assert details == {"text": text, **understood}
 
 
-@pytest.mark.parametrize("text", ["Who won the cup?", "What is the temperature trend in Atlantis?"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Who won the cup?",
+        "Which country is the largest?",
+        "What is the temperature trend in Atlantis?",
+        "How has the wind changed over the years?",
+        "What was the high on 2021-02-30?",
+    ],
+)
 def test_what_is_not_understood_is_refused(tables, text):
     with pytest.raises(UnsupportedQuestion):
         answer(text, tables)
@@ -131,6 +169,82 @@ def test_a_general_trend_uses_highs_of_well_covered_stations_in_the_fifty_states
     ]
 
 
+@pytest.mark.parametrize(
+    "text, columns, expected",
+    [
+        ("What is the average high in Colorado in July?", "value n_stations", [(22.5, 2)]),
+        ("How warm is it at Old Mill, in Fahrenheit?", "value unit", [(50, "degF")]),
+        ("What was the high in West Virginia on 2021-02-02?", "value", [(25,)]),
+        ("Mean temperature by month in West Virginia", "month value", [(2, 20)]),
+        ("What are the 2 hottest months in Colorado?", "rank month", [(1, 7), (2, 1)]),
+        ("Which state is the coldest in February?", "rank region_code", [(1, "CO"), (2, "WV")]),
+        (
+            "Which 2 stations are the warmest in July?",
+            "rank station_id region",
+            [(1, "US-patchy", "United States"), (2, "US-isle", "United States")],
+        ),
+        ("Which 2 countries have the most stations?", "rank region_code", [(1, "US"), (2, "CA")]),
+        (
+            "Total June rainfall in West Virginia by year",
+            "year value",
+            [(2018, 150), (2019, 300), (2020, 450)],
+        ),
+        (
+            "Total June rainfall in West Virginia by decade",
+            "year value",
+            [(2010, 225), (2020, 450)],
+        ),
+        (
+            "How fast is total June rainfall changing?",
+            "value unit n_stations",
+            [(1500, "mm per decade", 1)],
+        ),
+        (
+            "How many rainy days does each station have in June?",
+            "station_id value",
+            [("US-isle", 20), ("US-west", 15)],
+        ),
+        ("How many February days are above 68°F in West Virginia?", "value unit", [(14, "days")]),
+        (
+            "What is the lowest high ever?",
+            "station_id date value",
+            [("CA-lake", day("2021-01-01"), 4)],
+        ),
+        (
+            "Which stations in Colorado have the most complete data for July?",
+            "rank station_id value",
+            [(1, "US-town", 100), (2, "US-patchy", 3000 / 31)],
+        ),
+        (
+            "Which 2 stations recorded the highest temperature?",
+            "rank station_id value",
+            [(1, "US-patchy", 35), (2, "US-isle", 25)],
+        ),
+        (
+            "What are the 2 warmest months in each state?",
+            "region_code rank month",
+            [("CO", 1, 7), ("CO", 2, 1), ("WV", 1, 2)],
+        ),
+        ("Where can I ski in January?", "rank station_id", [(1, "US-peak"), (2, "US-town")]),
+        ("Where should I go in July for highs above 30 C?", "station_id", [("US-patchy",)]),
+    ],
+)
+def test_answers_equal_those_worked_out_by_hand(tables, text, columns, expected):
+    rows = rows_of(answer(text, tables), *columns.split())
+    assert rows == [pytest.approx(row) for row in expected]
+
+
+def test_a_state_and_a_country_with_the_same_code_stay_apart(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        countries=[("CA", "Canada")],
+        states=[("CA", "CALIFORNIA")],
+        stations=[station("CA-1"), station("CA-2"), station("US-1", state_code="CA")],
+    )
+    counts = answer("How many stations in California and Canada?", StoredTables(spark, folder))
+    assert rows_of(counts, "region", "value") == [("CALIFORNIA", 1), ("Canada", 2)]
+
+
 def test_the_sample_questions_get_their_answers(spark, tables):
     _, snow, travel, _, record = QuestionSpace().sample_questions
     answers = answer_english_question(spark, tables.folder).collect()

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.frames import local_frame
-from skyledger.jobs import gate, ingest, merge, reload, rewrite
+from skyledger.jobs import gate, ingest, merge, reload, rewrite, train
 from skyledger.plans import all_plans
 from skyledger.questions.answers import answer
 from skyledger.questions.reading import UnsupportedQuestion
@@ -20,12 +20,17 @@ from skyledger.session import build_session
 from skyledger.sources.delivery import PackedDelivery
 from skyledger.sources.landing import Landing
 from skyledger.sources.tables import StoredTables
+from skyledger.streaming import live_tables
+from skyledger.streaming.replay import observation_stream
 from skyledger.warehouse import documentation
 from skyledger.warehouse.catalog import DEFAULT_CATALOG, Tags, UnsafeName, Warehouse
 from skyledger.warehouse.weather_table import WeatherTable
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_LIVE_TABLES = {job.__name__: job for job in live_tables.JOBS}
+_MODELS = {job.__name__: job for job in train.JOBS}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show its result or write it as Parquet."""
@@ -96,6 +101,19 @@ def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return rewrite.write_deduplicated(WeatherTable(warehouse).read(), warehouse)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a live table up to date with the Parquet files of observations in an inbox."""
+    tables = StoredTables(spark, args.location)
+    job = _LIVE_TABLES[args.name]
+    static = (tables.stations, tables.countries) if job is live_tables.flagged_feed else ()
+    return job(observation_stream(spark, args.inbox), f"{args.location}/live/{args.name}", *static)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a model, store what it learned and how well it did, and return its predictions."""
+    return _MODELS[args.name](StoredTables(spark, args.location), _warehouse(spark, args))
+
+
 def _document(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Comment and tag the four tables, and list each column as the catalog describes it."""
     warehouse = _warehouse(spark, args)
@@ -181,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("cluster", _cluster, location, catalog)
     add("deduplicate", _deduplicate, location, catalog)
+    stream = add("stream", _stream, location)
+    stream.add_argument("name", choices=_LIVE_TABLES)
+    stream.add_argument("--inbox", required=True, help="folder to which files are only ever added")
+    add("train", _train, location, catalog).add_argument("name", choices=_MODELS)
     add("document", _document, location, catalog).add_argument(
         "--notes", help="Parquet table of table_name, column_name and note (default: built in)"
     )

@@ -1 +1 @@
-"""Jobs that change a warehouse: ingest, refresh, reload, merge and rewrite."""
+"""Jobs that change a warehouse: ingest, refresh, reload, merge, rewrite and train."""

@@ -30,7 +30,8 @@ def load_year_range(csv: CsvFiles, warehouse: Warehouse, first_year: int, last_y
     years, written = F.collect_set("file_year").alias("years"), Observation()
 
     def write(rows: DataFrame) -> None:
-        in_order = rows.observe(written, years).sortWithinPartitions("file_year", *WEATHER.cluster_by)
+        noted = rows.observe(written, years)
+        in_order = noted.sortWithinPartitions("file_year", *WEATHER.cluster_by)
         warehouse.replace(WEATHER_BY_YEAR, in_order)
 
     parsed = csv.with_files(files).parsed()

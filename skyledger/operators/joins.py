@@ -43,7 +43,9 @@ def join_dimension(
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def hinted_by_size(rows: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def hinted_by_size(
+    rows: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """A join side that grows with the facts, marked for a broadcast or else a sort-merge join.
 
     Spark would decide by file size, and a few megabytes of Parquet can hold millions of keys.

@@ -67,7 +67,8 @@ def best_targets(
             .where(F.col("at_best.cost") <= max_cost)
             .withColumn("leader", F.min("match").over(Window.partitionBy(*search)))
             .where("at_best <= leader")
-            .selectExpr(*search, "position", "cube", "n_targets", "match", "at_best < match AS open")
+            .withColumn("open", F.expr("at_best < match"))
+            .select(*search, "position", "cube", "n_targets", "match", "open")
         )
         crowded = (F.col("n_targets") > _FEW_TARGETS) & F.lit(edge_m > _FINEST_EDGE_M)
         to_compare = promising.where(F.col("open") & ~crowded)

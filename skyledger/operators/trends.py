@@ -195,13 +195,14 @@ def mix_adjusted_trend(
 
 def _refit_year_effects(records: DataFrame, effects: dict[int, float]) -> DataFrame:
     """Fit station levels to the given year effects, then year effects to those levels."""
-    effect_of = F.from_json(F.lit(json.dumps(effects)), "map<string, double>").cast(
-        "map<int, double>"
-    )
+    first, last = min(effects, default=0), max(effects, default=0)
+    # As JSON the effects reach Spark in one call, where a list would take one for each of them.
+    in_order = json.dumps([effects.get(year) for year in range(first, last + 1)])
+    by_year = F.from_json(F.lit(in_order), "array<double>")
     residual_sum = F.aggregate(
         "years",
         F.lit(0.0),
-        lambda total, one: total + one.mean_c - F.zeroifnull(F.try_element_at(effect_of, one.year)),
+        lambda total, one: total + one.mean_c - F.zeroifnull(F.get(by_year, one.year - first)),
     )
     level_once = F.when(F.col("position") == 0, F.col("level"))
     return (

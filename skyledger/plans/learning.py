@@ -4,36 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models import flag_classifier, forecast, monthly_highs, zones
-from skyledger.models.store import store_report, store_zones
+from skyledger.jobs import train
 from skyledger.sources.tables import StoredTables
 from skyledger.warehouse.catalog import Warehouse
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's zone, out of five that are learned from monthly highs."""
-    result = zones.climate_zones(StoredTables(spark, data_dir).weather)
-    store_zones(Warehouse.scratch(spark), result)
-    return result.stations
+    return train.climate_zones(StoredTables(spark, data_dir), Warehouse.scratch(spark))
 
 
 def monthly_high_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean highs predicted from position and elevation, beside the observed ones."""
-    tables = StoredTables(spark, data_dir)
-    result = monthly_highs.monthly_high_model(tables.weather, tables.stations)
-    store_report(Warehouse.scratch(spark), "monthly_high_model", result)
-    return result.predictions
+    return train.monthly_high_model(StoredTables(spark, data_dir), Warehouse.scratch(spark))
 
 
 def next_day_high_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day forecasts of the daily high from 2022 on, by a model of the years before."""
-    result = forecast.next_day_high_forecast(StoredTables(spark, data_dir).weather)
-    store_report(Warehouse.scratch(spark), "next_day_high_forecast", result)
-    return result.predictions
+    return train.next_day_high_forecast(StoredTables(spark, data_dir), Warehouse.scratch(spark))
 
 
 def quality_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspicion scores for the temperatures from 2022 on, learned from earlier quality flags."""
-    result = flag_classifier.quality_flag_classifier(StoredTables(spark, data_dir).weather)
-    store_report(Warehouse.scratch(spark), "quality_flag_classifier", result)
-    return result.predictions
+    return train.quality_flag_classifier(StoredTables(spark, data_dir), Warehouse.scratch(spark))

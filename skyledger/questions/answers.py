@@ -100,7 +100,8 @@ class _Job:
             .groupBy("station_id")
             .agg(share.alias("value"), F.sum("n_days").alias("n_days"))
         )
-        return _measured(self._per_region(stations), f"days with {self.element}", F.col("value"), "%")
+        rows = self._per_region(stations)
+        return _measured(rows, f"days with {self.element}", F.col("value"), "%")
 
     def averages(self) -> DataFrame:
         """The mean over well-covered station years: by year or decade for a trend, or by month."""
@@ -185,7 +186,8 @@ class _Job:
         measure, scale = f"mean daily {self.element}", F.lit(1)
         if question.days_with:
             sign, bound = question.days_with
-            daily = _COMPARISONS[sign](in_real_units(stored, F.lit(self.element)), bound).cast("int")
+            metric = in_real_units(stored, F.lit(self.element))
+            daily = _COMPARISONS[sign](metric, bound).cast("int")
             measure = f"days with {self.element} {sign} {bound:g} {UNITS[self.element]}"
             unit, scale = "days", possible_days
         elif question.total:

@@ -101,11 +101,12 @@ def load_space(warehouse: Warehouse, title: str) -> QuestionSpace | None:
     entries = sorted(_entries(warehouse, title).collect(), key=lambda entry: entry.position)
     if not entries:
         return None
+    rules = {e.name: json.loads(e.setting) for e in entries if e.kind == "rule"}
     return QuestionSpace(
         title,
         description=entries[0].note,
         sample_questions=tuple(e.name for e in entries if e.kind == "sample_question"),
-        rules=AnsweringRules(**{e.name: json.loads(e.setting) for e in entries if e.kind == "rule"}),
+        rules=AnsweringRules(**rules),
     )
 
 

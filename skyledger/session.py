@@ -9,6 +9,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These can be chosen only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression takes several round trips to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, each stream gets its own class loader and compiles all its code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,11 +34,11 @@ SQL_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Whatever the cluster or `settings` configure wins over defaults.
+    """Start or join a session. `settings` come first, and `SQL_DEFAULTS` fill only what is unset.
 
-    Results don't depend on these defaults, so any other session works as well.
+    Results don't depend on this tuning, so any other session works as well.
     """
-    builder = SparkSession.builder.appName("skyledger").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("skyledger").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

@@ -53,7 +53,7 @@ class PackedDelivery:
 
         Each CSV path is landed in its earliest version, as it would have been found on arrival.
         """
-        landing = Landing(self.spark, root)
+        landing = Landing(self.spark, root, line_end="\n")
         concurrently(self.spark, *(partial(self._land, spec, landing) for spec in tables))
         return landing
 
@@ -71,7 +71,8 @@ def _unpack_csv(csv: CsvFiles, landing: Landing) -> None:
     """Land each file in parts that all start with its header, so no task writes a whole year."""
     n_lines = F.coalesce("count", F.lit(1))
     cores = F.lit(landing.spark.sparkContext.defaultParallelism)
-    n_parts = F.greatest(n_lines / _MAX_LINES_PER_PART, F.least(n_lines / _MIN_LINES_PER_PART, cores))
+    one_per_core = F.least(n_lines / _MIN_LINES_PER_PART, cores)
+    n_parts = F.greatest(n_lines / _MAX_LINES_PER_PART, one_per_core)
     manifest = csv.files.join(csv.lines.groupBy("file_id").count(), "file_id", "left").select(
         *csv.files.columns, F.ceil(n_parts).alias("n_parts")
     )

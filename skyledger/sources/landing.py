@@ -23,10 +23,13 @@ class Landing:
     A CSV file's lineage is its path below `root` and its modification time. A file may also be
     landed in parts, as `file_id=<n>/.../<part>`, each part with the header. Its path and time then
     come from `manifest.parquet`, which must list it before it is read.
+
+    Lines end in CR, LF or both, unless `line_end` says otherwise.
     """
 
     spark: SparkSession
     root: str
+    line_end: str | None = None
 
     def path(self, relative: str) -> str:
         """The full path of something in the folder."""
@@ -46,7 +49,7 @@ class Landing:
 
     def dimension_lines(self, spec: TableSpec) -> DataFrame:
         """Each `line` of a dimension's text file, with its lineage."""
-        return self.spark.read.text(self.dimension_file(spec)).selectExpr(
+        return self.spark.read.text(self.dimension_file(spec), lineSep=self.line_end).selectExpr(
             "value AS line",
             "xxhash64(_metadata.file_path) AS file_id",
             f"'{_dimension_name(spec)}' AS source_file_path",
@@ -57,7 +60,8 @@ class Landing:
         """The raw lines of CSV files as they appear. A path is never read a second time."""
         reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
         # No file is too old: years long past can be delivered with their original times.
-        return _raw_lines(reader.option("maxFileAge", "36500d").text(self.csv_folder))
+        reader = reader.option("maxFileAge", "36500d")
+        return _raw_lines(reader.text(self.csv_folder, lineSep=self.line_end))
 
     def csv_batch(self, raw_lines: DataFrame, without: DataFrame | None = None) -> CsvFiles:
         """One batch of `csv_stream` as files, leaving out each `file_path` in `without`."""
@@ -79,7 +83,8 @@ class Landing:
         return len(self._csv_text().inputFiles())
 
     def _csv_text(self) -> DataFrame:
-        return self.spark.read.text(self.csv_folder, recursiveFileLookup=True)
+        reader = self.spark.read.options(recursiveFileLookup=True)
+        return reader.text(self.csv_folder, lineSep=self.line_end)
 
     def _split_headers(self, lines: DataFrame, without: DataFrame | None = None) -> CsvFiles:
         """Part numbered lines into each file's header and the lines after it.

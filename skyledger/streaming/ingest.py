@@ -26,6 +26,7 @@ from skyledger.warehouse.weather_table import WeatherTable
 log = logging.getLogger(__name__)
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_STREAM = "stream"
 
 
 @dataclass
@@ -59,7 +60,7 @@ def ingest_weather(
     spark = landing.spark
     source_id = text_id(filesystem.qualified(spark, landing.csv_folder))
     state = f"{table.warehouse.location}/ingest/{source_id}"
-    stream_name, earlier_paths = _open_stream(table, state)
+    stream_name, other_paths = _open_stream(table, state)
     progress = IngestProgress()
 
     def load(raw_lines: DataFrame, batch_id: int) -> None:
@@ -67,7 +68,7 @@ def ingest_weather(
             progress.files_waiting = True
             raise _BatchBudgetSpent(f"Stopping as asked after {max_batches} batches")
         load_name = f"{stream_name}-{batch_id}"
-        csv = landing.csv_batch(raw_lines, without=earlier_paths)
+        csv = landing.csv_batch(raw_lines, without=other_paths)
         append = partial(table.append, load=load_name)
         counts = write_good_rows(table.warehouse, csv.parsed(), load_name, append)
         log.info("%s: appended %d rows", load_name, counts.n_good)
@@ -89,17 +90,31 @@ def ingest_weather(
 
 
 def _open_stream(table: WeatherTable, state: str) -> tuple[str, DataFrame]:
-    """The stream's unique name, and the paths that were in the table before its first run.
+    """The stream's unique name, and each `file_path` that reached the table in some other way.
 
-    Those paths are stored once. From then on the checkpoint tracks files, so an increment never
-    scans the fact table. If `state` is lost, the next run starts a new stream that skips them all.
+    The checkpoint tracks the stream's own files. The paths in every other load, be it older data,
+    a merge or another stream's, are noted once, so an increment never scans the whole fact table.
+    If `state` is lost, the next run starts a new stream that skips all stored paths.
     """
-    spark = table.warehouse.spark
-    folder = f"{state}/earlier_paths"
-    started = filesystem.complete_entries(spark, folder)
-    if started:
-        name = started[0]
-    else:
-        paths = table.read().selectExpr("source_file_path AS file_path").distinct()
-        name = filesystem.write_complete(paths, folder, "stream")
-    return name, spark.read.schema("file_path string").parquet(f"{folder}/{name}")
+    spark, folder = table.warehouse.spark, f"{state}/other_paths"
+
+    def note(rows: DataFrame, label: str) -> str:
+        paths = rows.selectExpr("load", "source_file_path AS file_path").distinct()
+        return filesystem.write_complete(paths, folder, label)
+
+    def read(notes: list[str]) -> DataFrame:
+        reader = spark.read.schema("load string, file_path string")
+        return reader.parquet(*(f"{folder}/{name}" for name in notes))
+
+    notes = filesystem.complete_entries(spark, folder)
+    if not notes:
+        name = note(table.read_with_load(), _STREAM)
+        return name, read([name])
+
+    name = next(name for name in notes if filesystem.label_of(name) == _STREAM)
+    others = {load for load in table.loads() if not load.startswith(name)}
+    if others:
+        others -= {load for (load,) in read(notes).select("load").distinct().collect()}
+    if others:
+        notes.append(note(table.read_with_load(*others), "later"))
+    return name, read(notes)

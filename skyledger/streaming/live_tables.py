@@ -145,6 +145,16 @@ def reporting_periods(observations: DataFrame, folder: str, max_pause_days: int
     return table.read()
 
 
+JOBS = (
+    flagged_feed,
+    monthly_summary,
+    latest_readings,
+    daily_range,
+    distinct_observations,
+    reporting_periods,
+)
+
+
 def _fragments(dates: DataFrame, max_pause_days: int) -> DataFrame:
     """Short periods, from stretches of the calendar that are too narrow to hold a pause."""
     return (

@@ -14,14 +14,19 @@ from skyledger.workspace import new_folder
 _MAX_FILES_PER_CORE = 2
 
 
-def observation_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def observation_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of each Parquet file in `folder`, once, under the fact table's declared schema.
 
-    The folder must only grow: rows that are rewritten into a new file arrive a second time.
+    Batches are sized to the cluster unless `files_per_batch` asks for smaller ones. The folder
+    must only grow: rows that are rewritten into a new file arrive a second time.
     """
+    full_batch = spark.sparkContext.defaultParallelism * _MAX_FILES_PER_CORE
     return (
         spark.readStream.schema(WEATHER.without_comments().schema)
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
+        .option("maxFilesPerTrigger", min(files_per_batch or full_batch, full_batch))
+        .options(recursiveFileLookup=True, maxFileAge="36500d")
         .parquet(folder)
     )
 
@@ -42,5 +47,4 @@ def replay(
         rows_per_file = max(1, math.ceil(weather.count() / (min_batches * cores)))
         weather.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         n_files = len(spark.read.schema(weather.schema).parquet(folder).inputFiles())
-    files_per_batch = min(math.ceil(n_files / min_batches), cores * _MAX_FILES_PER_CORE)
-    return observation_stream(spark, folder, max(files_per_batch, 1)).select(*columns)
+    return observation_stream(spark, folder, math.ceil(n_files / min_batches)).select(*columns)

@@ -41,7 +41,8 @@ DOCUMENTATION_LOG = TableSpec(
 def builtin_notes(spark: SparkSession, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
     """The declared comments as notes: `table_name`, `column_name` and `note`."""
     notes = [(spec.name, None, spec.comment) for spec in tables]
-    notes += [(spec.name, f.name, f.metadata.get("comment")) for spec in tables for f in spec.fields]
+    for spec in tables:
+        notes += [(spec.name, field.name, field.metadata.get("comment")) for field in spec.fields]
     return local_frame(spark, notes, "table_name string, column_name string, note string")
 
 

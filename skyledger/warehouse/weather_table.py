@@ -38,14 +38,15 @@ class WeatherTable:
         """All rows, through the catalog."""
         return self.warehouse.read(self.spec)
 
-    def read_with_load(self) -> DataFrame:
-        """All rows, each with the name of the `load` that holds it."""
+    def read_with_load(self, *loads: str) -> DataFrame:
+        """The rows of `loads`, or else all rows, each with the name of the `load` that holds it."""
+        rows = self._read_folders(*map(self._folder, loads)) if loads else self.read()
         load = F.regexp_extract("_metadata.file_path", f"/{_LOAD_PREFIX}([^/]+)/[^/]+$", 1)
-        return self.read().withColumn("load", load)
+        return rows.withColumn("load", load)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one load, without listing the files of any other."""
-        return self._read_folder(self._folder(load))
+        return self._read_folders(self._folder(load))
 
     def loads(self) -> list[str]:
         """The names of all loads."""
@@ -76,7 +77,7 @@ class WeatherTable:
     def _publish(self, staged: str) -> None:
         folder = f"{self._staging}/{staged}"
         if not filesystem.exists(self._spark, f"{folder}/{_PUBLISHED}"):
-            rows = self._read_folder(folder)
+            rows = self._read_folders(folder)
             in_order = clustered(rows, self.spec.cluster_by, rows.count())
             self._write(in_order, filesystem.label_of(staged))
             filesystem.touch(self._spark, f"{folder}/{_PUBLISHED}")
@@ -88,5 +89,5 @@ class WeatherTable:
     def _folder(self, load: str) -> str:
         return f"{self._path}/{_LOAD_PREFIX}{safe_name(load, 'load')}"
 
-    def _read_folder(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self.spec.schema).parquet(folder)
+    def _read_folders(self, *folders: str) -> DataFrame:
+        return self._spark.read.schema(self.spec.schema).parquet(*folders)

@@ -26,7 +26,7 @@ def awkward_tables() -> dict[str, list]:
         "weather": _ordinary_weather() + _odd_weather(),
         "country_lines": ["US United States", "US United States  ", "", " ", "us\tlow\t", "É😀 Côte"]
         + ["CA Canada", "CA " + "long " * 20, "X"],
-        "state_lines": ["CO COLORADO", "CO COLORADO", "   NOWHERE", "UT"],
+        "state_lines": ["CO COLORADO", "CO COLORADO", "   NOWHERE", "UT", "WY WYO\rMING\r"],
         "station_lines": _station_lines(),
         "weather_files": files,
         "weather_lines": lines,
@@ -154,7 +154,7 @@ def _csv_delivery() -> tuple[list[tuple], list[tuple]]:
     dates = ("20230229", "2024011", "202401011", " 20240101", "00000101", "2024-1-1", "٢٠٢٤٠١٠١")
     values = ("12.5", "1e3", "\t5", "9223372036854775808", " ", "+", " +15 ", "0042", "-0")
     lines = {
-        9: ["USC00000001,20200101,TMAX,1,,,,"],
+        9: ["USC00000001,20200101,TMAX,1,,,,", "STRAY\rRETURN,20200101,TMAX,1,,,,0700\r"],
         3: [
             "USC00000001,20200102,TMAX,9999,,X,,0700",
             "USC00000001,20200102,TMAX,5,,,,",

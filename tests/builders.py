@@ -78,7 +78,9 @@ def station(station_id, latitude=40.0, longitude=-105.0, **others) -> dict:
     }
 
 
-def station_line(station_id, lat="40.0000", lon="-105.0000", height="100.0", name="", wmo="") -> str:
+def station_line(
+    station_id, lat="40.0000", lon="-105.0000", height="100.0", name="", wmo=""
+) -> str:
     """A line of the fixed-width station list."""
     name = name or f"SITE {station_id}"
     return f"{station_id:11} {lat:>8} {lon:>9} {height:>6} CO {name:30} GSN HCN {wmo:>5}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -47,6 +49,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def explained(rows: DataFrame) -> str:
+    """The physical plan in full."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     """Without time zones and nullability, and sorted by exact columns before inexact ones."""
     plain = pa.schema(

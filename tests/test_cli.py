@@ -29,6 +29,9 @@ def test_a_warehouse_is_loaded_corrected_and_questioned(tmp_path, capsys):
     assert "merge-" in shown("compact", *warehouse)
     assert "215" in shown("cluster", *warehouse)
     assert "215" in shown("deduplicate", *warehouse)
+    inbox = tmp_path / "climate" / "weather_latest.parquet"
+    assert "215" in shown("stream", "latest_readings", "--inbox", inbox, *location)
+    assert "predicted_c" in shown("train", "monthly_high_model", *warehouse)
     assert "MISSING" not in shown("document", *warehouse)
     joined = "SELECT station_name, data_value FROM weather JOIN stations USING (station_id)"
     assert "|PASS        |215       |" in shown("sql", joined, *location)

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.jobs.ingest import refresh_dimension, run_ingest, warehouse_status
-from skyledger.schemas import COUNTRIES, STATIONS, WEATHER
+from skyledger.schemas import STATIONS, WEATHER
 from skyledger.sources.landing import Landing
 from skyledger.sources.tables import StoredTables
 from skyledger.streaming.ingest import IngestProgress, ingest_weather
@@ -114,6 +114,21 @@ def test_paths_already_in_the_table_are_not_loaded_from_any_folder(spark, tmp_pa
     assert values(table) == [1, 2]
 
 
+def test_a_path_that_another_job_loads_between_two_runs_is_not_loaded_again(
+    spark, source, landing, table
+):
+    land_csv(source, "2020.csv", "A,20200101,TMAX,1,,,,")
+    ingest_weather(landing, table)
+    merged = [reading("A", "2021-01-01", value=2, source_file_path="csv/by_year/2021.csv")]
+    table.append(frame(spark, "weather", merged), load="merge")
+    ingest_weather(landing, table)
+
+    land_csv(source, "2021.csv", "A,20210101,TMAX,2,,,,")
+    land_csv(source, "2022.csv", "A,20220101,TMAX,3,,,,")
+    ingest_weather(landing, table)
+    assert values(table) == [1, 2, 3]
+
+
 def test_a_backfill_in_instalments_equals_one_run(source, landing, table):
     expected = land_years(source, 3)
     first = ingest_weather(landing, table, files_per_batch=1, max_batches=1)

@@ -93,7 +93,8 @@ def test_keyed_table_upserts_deletes_and_merges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_every=2)
 
     def upsert(batch_id, *rows):
-        table.upsert(spark.createDataFrame(rows, "key string, value int, deleted boolean"), batch_id)
+        changes = spark.createDataFrame(rows, "key string, value int, deleted boolean")
+        table.upsert(changes, batch_id)
         return rows_of(table.read())
 
     assert upsert(0, ("a", 1, False), (None, 2, False)) == [(None, 2), ("a", 1)]

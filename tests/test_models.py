@@ -37,12 +37,8 @@ def changed(rows, where, **columns):
 
 
 def test_zones_are_compact_and_their_profiles_are_stored(tables, warehouse):
-    profiles = (
-        select(tables, "SELECT station_id, month(date) AS m, avg(high) / 10 FROM highs GROUP BY ALL")
-        .to_pandas()
-        .pivot(index="station_id", columns="m")
-        .dropna()
-    )
+    monthly = "SELECT station_id, month(date) AS m, avg(high) / 10 FROM highs GROUP BY ALL"
+    profiles = select(tables, monthly).to_pandas().pivot(index="station_id", columns="m").dropna()
     result = climate_zones(tables.weather)
     members = result.stations.toPandas().set_index("station_id").sort_index()
     assert list(members.index) == list(profiles.index)

@@ -9,12 +9,7 @@ from skyledger.operators.joins import join_dimension
 from skyledger.plans import climate, contents, network
 from skyledger.warehouse.layout import clustered
 from skyledger.workspace import shared_folder
-from tests.comparison import rows_of
-
-
-def explained(rows, capsys):
-    rows.explain("formatted")
-    return capsys.readouterr().out
+from tests.comparison import explained, rows_of
 
 
 def largest_partition_share(rows):
@@ -34,30 +29,30 @@ def dimension(spark):
     return spark.sql("VALUES ('hot', 1), ('10', 2), ('unused', 3), (NULL, 4) AS t(key, detail)")
 
 
-def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, capsys):
-    plan = explained(climate.snowpack_by_year(spark, sample_dir), capsys)
+def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
+    plan = explained(climate.snowpack_by_year(spark, sample_dir))
     for pushed in ("EqualTo(element,SNWD)", "IsNull(q_flag)", "GreaterThan(elevation,3048.0)"):
         assert pushed in plan
     assert "source_file_path" not in plan
-    assert "GreaterThanOrEqual(date,1991" in explained(climate.monthly_normals(spark, sample_dir), capsys)
+    assert "GreaterThanOrEqual(date,1991" in explained(climate.monthly_normals(spark, sample_dir))
 
 
-def test_row_level_views_do_not_shuffle_the_facts(spark, sample_dir, capsys):
+def test_row_level_views_do_not_shuffle_the_facts(spark, sample_dir):
     for view in (contents.valid_observations, contents.observations_enriched):
-        assert "hashpartitioning" not in explained(view(spark, sample_dir), capsys)
+        assert "hashpartitioning" not in explained(view(spark, sample_dir))
 
 
-def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, capsys):
+def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
     for ranking in (climate.vacation_top_by_month, network.most_complete_stations):
-        plan = explained(ranking(spark, sample_dir), capsys)
+        plan = explained(ranking(spark, sample_dir))
         assert "WindowGroupLimit" in plan and ", Partial" in plan
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_dimension_over_the_limit_is_joined_without_a_broadcast(flood, dimension, capsys, how):
+def test_a_dimension_over_the_limit_is_joined_without_a_broadcast(flood, dimension, how):
     salted = join_dimension(flood, dimension, ["key"], how, broadcast_limit_bytes=10)
-    assert "Broadcast" not in explained(salted, capsys)
-    assert "Broadcast" in explained(join_dimension(flood, dimension, ["key"], how), capsys)
+    assert "Broadcast" not in explained(salted)
+    assert "Broadcast" in explained(join_dimension(flood, dimension, ["key"], how))
     assert rows_of(salted) == rows_of(flood.join(dimension, "key", how))
 
 

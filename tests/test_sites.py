@@ -34,7 +34,10 @@ def stations():
         *scatter(20, -20.0, -60.0, 3_000_000),
         *[(90.0, rng.uniform(-180, 180)) for _ in range(150)],
         *[(rng.uniform(89.98, 90), rng.uniform(-180, 180)) for _ in range(30)],
-        *[(rng.uniform(0, 0.03), rng.choice([-1, 1]) * rng.uniform(179.99, 180)) for _ in range(30)],
+        *[
+            (rng.uniform(0, 0.03), rng.choice([-1, 1]) * rng.uniform(179.99, 180))
+            for _ in range(30)
+        ],
         *[(-30 + step * 499 / METRES_PER_DEGREE, 50.0) for step in range(40)],
         *[(-50 + step * 501 / METRES_PER_DEGREE, 50.0) for step in range(5)],
     ]
@@ -64,7 +67,10 @@ def smallest_reachable(linked):
 def test_nearest_donor_equals_brute_force(spark, stations, metres):
     ids = [row["station_id"] for row in stations]
     is_donor = np.arange(len(ids)) % 3 > 0
-    weather = [reading(ids[i], "2020-01-01", q_flag=None if d else "X") for i, d in enumerate(is_donor)]
+    weather = [
+        reading(station_id, "2020-01-01", q_flag=None if donates else "X")
+        for station_id, donates in zip(ids, is_donor)
+    ]
     to_donors = np.where(is_donor, np.floor(metres + 0.5), np.inf)
     expected = [
         (ids[i], ids[row.argmin()], row.min()) if row.min() <= 50_000 else (ids[i], None, None)

@@ -60,7 +60,7 @@ def test_clipping_at_the_boundary_and_at_the_ends_of_bigint(spark):
         "wild just inside": [0] * 8 + [1, 2**63 - 1],
         "all wild": [rng.randrange(10**6, 10**7) for _ in range(300)],
     }
-    rows = [reading(name, "2020-01-01", "TMIN", v) for name, values in groups.items() for v in values]
+    rows = [reading(name, "2020-01-01", "TMIN", v) for name in groups for v in groups[name]]
     result = clipped_station_means(frame(spark, "weather", rows)).collect()
     assert len(result) == len(groups)
     assert {r.station_id: r[3:] for r in result} == {

@@ -21,7 +21,7 @@ from skyledger.warehouse.weather_table import WeatherTable
 
 def run_ingest(
     spark: SparkSession,
-    source: str,
+    source: str | Landing,
     schema: str,
     location: str,
     catalog: str = DEFAULT_CATALOG,
@@ -34,7 +34,7 @@ def run_ingest(
     tables commented and tagged: from `notes` if given, else from the built-in data dictionary.
     """
     warehouse = Warehouse.open(spark, schema, location, catalog, tags)
-    landing = Landing(spark, source)
+    landing = source if isinstance(source, Landing) else Landing(spark, source)
 
     def declared(spec: TableSpec) -> TableSpec:
         return spec if notes is None else spec.without_comments()

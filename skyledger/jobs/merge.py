@@ -17,12 +17,10 @@ from skyledger.operators.joins import hinted_by_size
 from skyledger.operators.observations import best_row_per_key, has_key
 from skyledger.operators.pruning import in_months_of
 from skyledger.schemas import GRAIN, WEATHER
-from skyledger.session import concurrently
 from skyledger.sources.observation_csv import CsvFiles
-from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.quarantine import write_good_rows
 from skyledger.warehouse.weather_table import WeatherTable
-from skyledger.workspace import materialized, new_folder
+from skyledger.workspace import materialized
 
 MERGE_LOAD = "merge"
 
@@ -33,10 +31,10 @@ def merge_delivery(csv: CsvFiles, table: WeatherTable) -> DataFrame:
     The new rows are added before any old one goes. A stop may leave a key with both until the
     merge is run again, but never with neither.
     """
-    upserts = _Upserts.of(csv, table.warehouse)
-    replaced = materialized(upserts.keys_in(table.read_with_load(), "load"), "replaced-keys")
-
-    table.append(upserts.rows, f"{MERGE_LOAD}-{uuid.uuid4().hex}")
+    new_load = f"{MERGE_LOAD}-{uuid.uuid4().hex}"
+    upserts = _Upserts.append(csv, table, new_load)
+    stored = table.read_with_load().where(F.col("load") != new_load)
+    replaced = materialized(upserts.keys_in(stored, "load"), "replaced-keys")
     for (load,) in replaced.select("load").distinct().collect():
         table.rewrite(load, upserts.left_of(table.read_load(load)))
     return upserts.count_changes(replaced)
@@ -47,12 +45,8 @@ def merge_into_copy(csv: CsvFiles, weather: DataFrame, copy: WeatherTable) -> Da
 
     Every row is written once and `weather` is only read, so a stop can't lose any of it.
     """
-    upserts = _Upserts.of(csv, copy.warehouse)
-    concurrently(
-        weather.sparkSession,
-        lambda: copy.adopt(upserts.left_of(weather)),
-        lambda: copy.append(upserts.rows, MERGE_LOAD),
-    )
+    upserts = _Upserts.append(csv, copy, MERGE_LOAD)
+    copy.adopt(upserts.left_of(weather))
     return upserts.count_changes(upserts.keys_in(weather))
 
 
@@ -65,17 +59,17 @@ class _Upserts:
     in_their_months: Column
 
     @classmethod
-    def of(cls, csv: CsvFiles, warehouse: Warehouse) -> _Upserts:
-        reason = F.coalesce("reason", F.when(~has_key(), "no key"))
-        parsed = csv.newest().parsed().withColumn("reason", reason)
-        folder = new_folder(warehouse.spark, "upserts")
+    def append(cls, csv: CsvFiles, table: WeatherTable, load: str) -> _Upserts:
+        """Add the best row of each delivered key to the table, and quarantine unfit lines."""
 
-        def write_best(delivered: DataFrame) -> None:
+        def append_best(delivered: DataFrame) -> None:
             ranking = ("data_value", "source_file_modification_time")
-            best_row_per_key(delivered.select(WEATHER.columns), *ranking).write.parquet(folder)
+            table.append(best_row_per_key(delivered.select(WEATHER.columns), *ranking), load)
 
-        write_good_rows(warehouse, parsed, MERGE_LOAD, write_best)
-        rows = warehouse.spark.read.schema(WEATHER.schema).parquet(folder)
+        reason = F.coalesce("reason", F.when(~has_key(), "no key"))
+        parsed = csv.newest().parsed().withColumn("reason", reason)
+        write_good_rows(table.warehouse, parsed, MERGE_LOAD, append_best)
+        rows = table.read_load(load)
         return cls(rows, hinted_by_size(rows.select(*GRAIN)), in_months_of(rows))
 
     def keys_in(self, stored: DataFrame, *details: str) -> DataFrame:

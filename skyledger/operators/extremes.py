@@ -65,14 +65,12 @@ def heat_waves(
 ) -> DataFrame:
     """Streaks of days whose highs all lie above the station's own `percentile` of daily highs."""
     station = Window.partitionBy("station_id")
-    reaches_percentile = F.col("position").cast("bigint") * 100 >= F.col("n_highs") * percentile
+    # A hair less than the share, so that rounding can't push a whole-numbered rank up by one.
+    threshold = F.expr(f"percentile_disc({percentile / 100 - 1e-12}D) WITHIN GROUP (ORDER BY high)")
     hot_days = (
         daily_highs(weather, in_sequence=True)
-        .withColumn("position", F.row_number().over(station.orderBy("high")))
-        .withColumn("n_highs", F.max("position").over(station).cast("bigint"))
-        .where((F.col("n_highs") >= min_highs) & reaches_percentile)
-        .withColumn("threshold", F.min("high").over(station))
-        .where(F.col("high") > F.col("threshold"))
+        .withColumns({"threshold": threshold.over(station), "n_highs": F.count("*").over(station)})
+        .where((F.col("n_highs") >= min_highs) & (F.col("high") > F.col("threshold")))
     )
     return (
         hot_days.withColumn("streak", streak_id(["station_id"]))

@@ -21,15 +21,21 @@ MAX_DATE_RANGES = 16
 
 
 def skip_other_stations(
-    weather: DataFrame, stations: DataFrame, max_ids: int = MAX_IDS_IN_FILTER
+    weather: DataFrame,
+    stations: DataFrame,
+    max_ids: int = MAX_IDS_IN_FILTER,
+    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Narrow the scan of facts that will be joined to a selection of `stations` later on.
 
     A short selection becomes a filter that reaches the Parquet reader, which then skips most of a
-    table clustered by station. With a longer one the facts are returned whole.
+    table clustered by station. A longer one is broadcast if it fits, and otherwise ignored.
     """
-    ids = [station_id for (station_id,) in stations.select("station_id").take(max_ids + 1)]
-    return weather if len(ids) > max_ids else weather.where(F.col("station_id").isin(ids))
+    wanted = stations.select("station_id")
+    ids = [station_id for (station_id,) in wanted.take(max_ids + 1)]
+    if len(ids) <= max_ids:
+        return weather.where(F.col("station_id").isin(ids))
+    return _keep_if_cheap(weather, wanted, F.col("station_id"), broadcast_limit_bytes)
 
 
 def station_months(weather: DataFrame) -> DataFrame:
@@ -47,10 +53,7 @@ def skip_other_station_months(
     """
     rows = weather.where(in_months_of(wanted))
     station_month = F.xxhash64("station_id", F.trunc("date", "month"))
-    hashes = wanted.select(station_month.alias("wanted_hash"))
-    if measured_bytes(hashes) > broadcast_limit_bytes:
-        return rows
-    return rows.join(F.broadcast(hashes), station_month == F.col("wanted_hash"), "left_semi")
+    return _keep_if_cheap(rows, wanted, station_month, broadcast_limit_bytes)
 
 
 def in_months_of(rows: DataFrame, max_ranges: int = MAX_DATE_RANGES) -> Column:
@@ -75,3 +78,11 @@ def in_months_of(rows: DataFrame, max_ranges: int = MAX_DATE_RANGES) -> Column:
     days = sorted([months[0].first, *(day for pause in longest for day in pause), months[-1].last])
     ends = [F.date_from_unix_date(F.lit(day)) for day in days]
     return reduce(or_, map(F.col("date").between, ends[::2], ends[1::2]), undated)
+
+
+def _keep_if_cheap(rows: DataFrame, wanted: DataFrame, key: Column, limit_bytes: int) -> DataFrame:
+    """The rows whose `key` is `wanted`; all rows if those keys are too many to broadcast."""
+    keys = wanted.select(key.alias("wanted_key"))
+    if measured_bytes(keys) > limit_bytes:
+        return rows
+    return rows.join(F.broadcast(keys), key == F.col("wanted_key"), "left_semi")

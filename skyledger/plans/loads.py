@@ -44,7 +44,7 @@ def ingest_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     notes = PackedDelivery(spark, data_dir).notes()
     schema, location = scratch_schema(), new_folder(spark, "warehouse")
     for _ in range(2):
-        warehouse = ingest.run_ingest(spark, landing.root, schema, location, notes=notes)
+        warehouse = ingest.run_ingest(spark, landing, schema, location, notes=notes)
     return ingest.warehouse_status(warehouse)
 
 

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import MONTHS, days_in_month_over
+from skyledger.functions.geo import is_known_elevation
 from skyledger.functions.text import text_id
 from skyledger.functions.units import IMPERIAL, UNITS, fahrenheit, in_real_units
 from skyledger.operators import travel
 from skyledger.operators.coverage import days_per_year
 from skyledger.operators.daily import daily_values, usable
+from skyledger.operators.pruning import skip_other_stations
 from skyledger.questions.places import REGION, Area, area_asked_about
 from skyledger.questions.reading import Question, read_question
 from skyledger.questions.space import AnsweringRules
@@ -46,20 +48,17 @@ def answer(text: str, tables: StoredTables, rules: AnsweringRules = AnsweringRul
     `unit` say what `value` is.
     """
     question = read_question(text)
-    job = _Job(
-        question,
-        rules,
-        area_asked_about(question, tables, rules.fifty_states_only),
-        _days_asked_about(question, tables.weather),
-    )
+    area = area_asked_about(question, tables, rules.fifty_states_only)
+    job = _Job(question, rules, area, tables.weather)
     topics = {
         "station_count": job.station_counts,
+        "station_list": job.station_list,
         "coverage": job.coverage,
         "average": job.averages,
         "trend": job.averages,
         "rate": job.rates,
         "record": job.records,
-        "travel": job.recommendations,
+        "travel": job.best_months if question.period == "month" else job.recommendations,
     }
     about = {"question_id": text_id(text), "question": text, "topic": question.topic}
     rows = topics[question.topic]().withColumns({key: F.lit(about[key]) for key in about})
@@ -68,12 +67,17 @@ def answer(text: str, tables: StoredTables, rules: AnsweringRules = AnsweringRul
 
 @dataclass(frozen=True)
 class _Job:
-    """One question, with the stations and the observations that it is about."""
+    """One question, the area that it is about, and the fact table to answer it from."""
 
     question: Question
     rules: AnsweringRules
     area: Area
-    weather: DataFrame
+    all_weather: DataFrame
+
+    @property
+    def weather(self) -> DataFrame:
+        rows = _days_asked_about(self.question, self.all_weather)
+        return skip_other_stations(rows, self.area.stations) if self.area.is_narrowed else rows
 
     @property
     def element(self) -> str:
@@ -84,12 +88,17 @@ class _Job:
         return self.question.limit or self.rules.n_recommendations
 
     def station_counts(self) -> DataFrame:
-        """The listed stations of each region, 0 included."""
+        """The number of stations in each region, 0 included."""
         key = ["region_level", "region_code"]
-        counts = self.area.stations.groupBy(key).agg(F.count("*").alias("n_stations"))
+        counts = self._stations_meant().groupBy(key).agg(F.count("*").alias("n_stations"))
         rows = self.area.regions.join(counts, key, "left").fillna(0)
         return self._ranked(_measured(rows, "station count", F.col("n_stations"), "stations"))
 
+    def station_list(self) -> DataFrame:
+        """The stations with their elevation. A ranking leaves out those that have none."""
+        elevation = F.when(is_known_elevation(F.col("elevation")), F.col("elevation"))
+        return self._ranked(_measured(self._stations_meant(), "elevation", elevation, "m"))
+
     def coverage(self) -> DataFrame:
         """The share of the days asked about that have a reading, in a station's active years."""
         first_year = F.coalesce(F.lit(self.question.first_year), F.min("year"))
@@ -169,6 +178,22 @@ class _Job:
         mean_high = fahrenheit(F.col("high_sum") / F.col("n_days"))
         return _measured(places, "mean daily TMAX", mean_high, "degF")
 
+    def best_months(self) -> DataFrame:
+        """When to go: the months in order of their share of highs in the wanted range."""
+        comfort = travel.Comfort(*self.question.highs_f or ())
+        stations = travel.comfortable_days(self.weather, comfort, F.month("date").alias("month"))
+        shares = stations.withColumn("value", F.col("days_in_range") * 100 / F.col("n_days"))
+        measure = f"days with TMAX from {comfort.low_f:g} to {comfort.high_f:g} degF"
+        return _measured(self._per_region(shares, "month"), measure, F.col("value"), "%")
+
+    def _stations_meant(self) -> DataFrame:
+        """The area's stations; if an element or a time is named, only those that reported it."""
+        asked = self.question
+        if not (asked.element or asked.day or asked.months or asked.first_year or asked.last_year):
+            return self.area.stations
+        readings = usable(self.weather, asked.element) if asked.element else usable(self.weather)
+        return self.area.stations.join(readings.select("station_id").distinct(), "station_id")
+
     def _station_years(self) -> tuple[DataFrame, str, str]:
         """The `value` of each well-covered station year, or of its months; its name and unit.
 
@@ -218,6 +243,7 @@ class _Job:
     def _ranked(self, rows: DataFrame) -> DataFrame:
         if self.question.extreme is None:
             return rows
+        rows = rows.where("value IS NOT NULL")
         by_value = F.asc("value") if self.question.extreme == "lowest" else F.desc("value")
         ties = ("station_id", "region_code", "region_level", "year", "month")
         longest_first = [F.desc("n_days")] if "n_days" in rows.columns else []

@@ -22,7 +22,8 @@ _REGION_SCHEMA = ", ".join(f"{name} string" for name in REGION)
 
 _UNITED_STATES = r"\bU\.?S(\.?A)?\b(?!\.? state)|United States"
 _PROPER_NAME = r"\b(?:in|at|near|for|and) (?:the )?(?:station )?([A-Z]\w+(?: [A-Z]\w+)*)"
-_NOT_PLACES = {*MONTH_NAMES, *SEASONS, "celsius", "fahrenheit", "earth", "world", "us"}
+_TIMES_OF_YEAR = {*MONTH_NAMES, *(month[:3] for month in MONTH_NAMES), *SEASONS}
+_NOT_PLACES = {*_TIMES_OF_YEAR, "celsius", "fahrenheit", "earth", "world", "us"}
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class Area:
 
     regions: DataFrame
     stations: DataFrame
+    is_narrowed: bool
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ def area_asked_about(question: Question, tables: StoredTables, fifty_states_only
         for level, rows in {"state": tables.states, "country": tables.countries}.items()
     )
     places = _named_places(question.text, listed, tables.stations)
+    is_narrowed = bool(places) or (question.above_m, question.below_m) != (None, None)
     places = places or [_Place("world", "", "World", F.lit(True))]
 
     if question.breakdown in ("state", "country"):
@@ -70,7 +73,7 @@ def area_asked_about(question: Question, tables: StoredTables, fifty_states_only
             regions = regions.where(is_us_state(F.col("region_code")))
         inside = stations.where(reduce(or_, (place.holds for place in places)))
         members = inside.withColumn("region_code", F.col(f"{question.breakdown}_code"))
-        return Area(regions, members.join(regions, "region_code"))
+        return Area(regions, members.join(regions, "region_code"), is_narrowed)
 
     memberships = (
         F.when(place.holds, F.struct(*(F.lit(v).alias(k) for k, v in zip(REGION, place.region))))
@@ -79,6 +82,7 @@ def area_asked_about(question: Question, tables: StoredTables, fifty_states_only
     return Area(
         local_frame(tables.spark, (place.region for place in places), _REGION_SCHEMA),
         stations.select("*", F.inline(F.array_compact(F.array(*memberships)))),
+        is_narrowed,
     )
 
 

@@ -24,9 +24,16 @@ _EACH_PLACE = r"\b(by|per|each|every)( u\.?s\.?)? (state|country|station)\b"
 _TOPICS = {
     "coverage": r"complete(ness)?|coverage",
     "station_count": r"(how many|number of|count of|most|fewest)( \w+){0,2} stations",
-    "travel": r"vacations?|holidays?|travel|trip|visit|ski(ing)?|where \w+ (i|we) go",
+    "station_list": r"list( \w+)? stations|(highest|lowest) (stations?|elevations?)",
+    "travel": (
+        r"vacations?|holidays?|travel|trip|visit|destinations?|recommend|ski(ing)?"
+        r"|(where|when) \w+ (i|we) go"
+    ),
     "rate": r"how (fast|quickly)|fastest|slowest|rates?",
-    "trend": rf"trends?|chang(e|ed|es|ing)|over (time|the years)|{_EACH} (year|decade)s?|warming",
+    "trend": (
+        rf"trends?|chang(e|ed|es|ing)|over (time|the years)|{_EACH} (year|decade)s?"
+        r"|warming|(getting|got|gotten|become|becoming) \w+er"
+    ),
     "record": r"records?|recorded|ever|\w+est (day|night|temperatures?)",
     "average": r"average|mean|typical(ly)?|normal(ly)?|usual(ly)?|total|compare|how much",
 }
@@ -42,9 +49,16 @@ _BREAKDOWNS = {
     "country": rf"({_EACH}|per) country|countries",
     "station": rf"({_EACH}|per|complete|\d+)( weather)? (station|place|location)s?",
 }
-_PERIODS = {"decade": rf"{_EACH} decades?", "month": rf"({_EACH}|per) months?|monthly"}
+_PERIODS = {
+    "decade": rf"{_EACH} decades?",
+    "month": rf"({_EACH}|per) months?|monthly|best time|when \w+ (i|we)",
+}
 _EXTREMES = {"lowest": _LOWEST, "highest": rf"{_HIGHEST}|top|rank"}
-_NOT_OBSERVED = r"\b(wind\w*|humid\w*|pressure|sun(shine|ny|niest)|cloud\w*|storms?|tomorrow)\b"
+# Words that change what is asked so much that passing over them would give a wrong answer.
+_BEYOND_REACH = (
+    r"\b(wind(s|y|iest)?|humid\w*|pressure|sun(shine|ny|niest)|cloud\w*|storms?"
+    r"|tomorrow|today|yesterday|oldest|earliest|latest|longest|median|except|excluding)\b"
+)
 
 MONTH_NAMES = (
     "january february march april may june july august september october november december"
@@ -116,9 +130,9 @@ class Question:
 
 def read_question(text: str) -> Question:
     """Understand a question about stations, coverage, averages, trends, records or travel."""
-    words = re.sub(r"(?<=\d),(?=\d{3})", "", " ".join(text.lower().split()))
-    if unknown := re.search(_NOT_OBSERVED, words):
-        raise UnsupportedQuestion(f"The tables say nothing about {unknown[0]!r}")
+    words = _spelled_out(text)
+    if unknown := re.search(_BEYOND_REACH, words):
+        raise UnsupportedQuestion(f"Questions with {unknown[0]!r} can't be answered")
 
     # Numbers that have been understood are taken out, so that they aren't read again as years.
     heights, day = _elevations(words), _day(words)
@@ -162,6 +176,16 @@ def read_question(text: str) -> Question:
     )
 
 
+def _spelled_out(text: str) -> str:
+    """In lower case, with plain numbers, full month names and years in place of "last 10 years"."""
+    words = re.sub(r"(?<=\d),(?=\d{3})", "", " ".join(text.lower().split()))
+    for month in MONTH_NAMES:
+        words = re.sub(rf"\b{month[:3]}\b", month, words)
+    now = datetime.date.today().year
+    words = re.sub(r"\b[lp]ast (\d{1,3}) years", lambda span: f"after {now - int(span[1])}", words)
+    return words.replace("last year", str(now - 1)).replace("this year", str(now))
+
+
 def _implied_topic(question: Question, words: str) -> str:
     """A superlative ranks what the question compares; with nothing to compare, it is a record."""
     if question.extreme and not (question.breakdown or question.period or "where" in words):
@@ -187,7 +211,8 @@ def _as_travel_wish(question: Question, threshold: re.Match | None) -> Question:
         is_above, number, unit = threshold.groups()
         bound = _to_fahrenheit(float(number)) if unit.startswith("c") else float(number)
         highs_f = (bound, math.inf) if is_above else (-math.inf, bound)
-    return replace(question, topic="travel", highs_f=highs_f)
+    extreme = "highest" if question.period == "month" else None
+    return replace(question, topic="travel", highs_f=highs_f, extreme=extreme)
 
 
 def _first_match(patterns: Mapping[str, str], words: str) -> str | None:

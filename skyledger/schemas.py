@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
@@ -16,6 +17,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from skyledger.functions import codes
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -56,6 +59,12 @@ def column(name: str, data_type: DataType, comment: str, required: bool = False)
     return StructField(name, data_type, nullable=not required, metadata={"comment": comment})
 
 
+def _coded(name: str, comment: str, meanings: Mapping[str, str], **options: bool) -> StructField:
+    """A text column whose comment ends with the legend of its codes."""
+    legend = ", ".join(f"{code} = {meaning}" for code, meaning in meanings.items())
+    return column(name, StringType(), f"{comment}: {legend}.", **options)
+
+
 COUNTRIES = TableSpec(
     "countries",
     "One row per country that a station can lie in.",
@@ -80,10 +89,10 @@ STATIONS = TableSpec(
     "stations",
     "One row per observing station: where it stands and which networks it belongs to.",
     (
-        column(
+        _coded(
             "station_id",
-            StringType(),
-            "The key: country (2 characters), numbering network (1) and serial (8).",
+            "The key: country (2 characters), numbering network (1) and serial (8). Networks",
+            codes.NETWORKS,
             required=True,
         ),
         column("country_code", StringType(), "Start of the id; refers to countries."),
@@ -116,11 +125,11 @@ WEATHER = TableSpec(
             LongType(),
             "Temperatures in 0.1 degC, precipitation in 0.1 mm, snow in whole mm.",
         ),
-        column("m_flag", StringType(), "How the value was obtained; null if nothing is noted."),
-        column("q_flag", StringType(), "The quality check that failed; null if all passed."),
-        column("s_flag", StringType(), "Who supplied the value; an open, case-sensitive list."),
+        _coded("m_flag", "Null, or how the value was obtained", codes.MEASUREMENT_FLAGS),
+        _coded("q_flag", "Null if all checks passed, else the failed one", codes.QUALITY_FLAGS),
+        _coded("s_flag", "Who supplied the value; case matters. Among others", codes.SOURCE_FLAGS),
         column("obs_time", StringType(), "Clock time of the reading as HHMM text; often null."),
-        column("element", StringType(), "What was read: TMAX, TMIN, PRCP, SNOW, SNWD or other."),
+        _coded("element", "What was read. Among others", codes.ELEMENTS),
         *LINEAGE_FIELDS,
     ),
     cluster_by=("station_id", "date"),

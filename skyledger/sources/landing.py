@@ -94,7 +94,7 @@ class Landing:
         """
         first_line = F.min_by(F.struct("line_id", "line", "uri", "modified_at"), "line_id")
         headers = self._with_lineage(
-            lines.where("in_first_block")
+            lines.where("uri IS NOT NULL")
             .groupBy("file_id")
             .agg(first_line.alias("header"), F.max("ingested_at").alias("ingested_at"))
             .select("file_id", "header.*", "ingested_at")
@@ -131,13 +131,15 @@ def _dimension_name(spec: TableSpec) -> str:
 
 
 def _raw_lines(text: DataFrame) -> DataFrame:
-    """Lines with their file's metadata. In a stream the time is the batch's, also on a replay."""
+    """Lines with their file's metadata; only those of its first block carry the bulky `uri`.
+
+    In a stream `ingested_at` is the batch's time, also on a replay.
+    """
     return text.selectExpr(
         "value AS line",
         "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_path AS uri",
+        "if(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS uri",
         "_metadata.file_modification_time AS modified_at",
-        "_metadata.file_block_start = 0 AS in_first_block",
         "current_timestamp() AS ingested_at",
     )
 

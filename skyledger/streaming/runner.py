@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,6 +18,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
@@ -24,15 +29,23 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str
     """
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+    with _defaults_in_force(spark, defaults):
         query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _defaults_in_force(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are needed only until then."""
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

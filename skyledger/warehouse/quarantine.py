@@ -15,6 +15,8 @@ from skyledger.warehouse.catalog import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FINGERPRINT = "shiftright(hash(line), 16)"
+
 REJECTED_LINES = TableSpec(
     "rejected_lines",
     "Delivered lines that were kept out of the tables.",
@@ -43,18 +45,22 @@ def write_good_rows(
 ) -> LineCounts:
     """Have `write` store, in one pass, the parsed lines without a `reason`; set the others aside.
 
-    Bad lines are counted during that pass, and the input is read again only if there were any.
-    That costs less than caching the parsed rows would.
+    That pass also notes a 16-bit fingerprint of every bad line. The input is read again only if
+    there are any, and only lines with one of the fingerprints are parsed again, which costs far
+    less than caching the parsed rows would.
     """
     seen = Observation()
-    is_good = F.isnull("reason")
-    counted = parsed.observe(
-        seen, F.count_if(is_good).alias("n_good"), F.count("reason").alias("n_rejected")
+    watched = parsed.observe(
+        seen,
+        F.expr("count_if(reason IS NULL) AS n_good"),
+        F.expr("count(reason) AS n_rejected"),
+        F.expr(f"array_join(collect_set(nvl2(reason, {_FINGERPRINT}, NULL)), ',') AS marks"),
     )
-    write(counted.where(is_good))
-    counts = LineCounts(**seen.get)
-    set_aside(warehouse, parsed if counts.n_rejected else parsed.limit(0), load)
-    return counts
+    write(watched.where("reason IS NULL"))
+    found = seen.get
+    suspects = f"{_FINGERPRINT} IN ({found['marks']})" if found["n_rejected"] else "false"
+    set_aside(warehouse, parsed.where(suspects), load)
+    return LineCounts(found["n_good"], found["n_rejected"])
 
 
 def set_aside(warehouse: Warehouse, parsed: DataFrame, load: str) -> None:

@@ -1,5 +1,8 @@
 """Every plan against its statement in SQL, and on tables with nothing in them."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from skyledger.plans import all_plans, sql
@@ -23,15 +26,31 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The result of each selected test's plan. Small jobs leave cores idle, so they overlap."""
+
+    def run(name, data_dir):
+        return PLANS[name](spark, data_dir).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in map(itemgetter("name", "tables"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", sql.stated_plans())
-def test_plan_equals_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, sql.statement(name))
+def test_plan_equals_its_sql(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), sql.statement(name))
     assert expected.num_rows > 0
-    assert_same_table(PLANS[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(PLANS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_plan_runs_on_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)

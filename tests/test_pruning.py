@@ -58,8 +58,10 @@ def test_other_stations_are_dropped_only_while_that_needs_no_shuffle(spark):
     assert rows_of(unjoined) == rows_of(stored)
 
     chosen = frame(spark, "stations", [station("A"), station("C")])
-    assert rows_of(skip_other_stations(stored, chosen), "station_id") == [("A",), ("A",)]
-    assert rows_of(skip_other_stations(stored, chosen, max_ids=1)) == rows_of(stored)
+    for max_ids in (1, 2):
+        assert rows_of(skip_other_stations(stored, chosen, max_ids), "station_id") == [("A",)] * 2
+    unjoined = skip_other_stations(stored, chosen, max_ids=1, broadcast_limit_bytes=10)
+    assert rows_of(unjoined) == rows_of(stored)
 
 
 def test_a_small_file_of_many_keys_is_not_broadcast(spark, sample_dir):

@@ -132,6 +132,7 @@ def test_details_are_picked_out_of_the_text(text, understood):
         "What is the temperature trend in Atlantis?",
         "How has the wind changed over the years?",
         "What was the high on 2021-02-30?",
+        "What is the oldest record?",
     ],
 )
 def test_what_is_not_understood_is_refused(tables, text):
@@ -225,6 +226,16 @@ def test_a_general_trend_uses_highs_of_well_covered_stations_in_the_fifty_states
             "region_code rank month",
             [("CO", 1, 7), ("CO", 2, 1), ("WV", 1, 2)],
         ),
+        ("How many stations report snow depth?", "value", [(2,)]),
+        ("How many stations reported in Jan 2020?", "value", [(1,)]),
+        (
+            "List the stations in Colorado",
+            "station_id value",
+            [("US-patchy", None), ("US-peak", 3100), ("US-town", 1600)],
+        ),
+        ("What is the lowest station in Colorado?", "rank value", [(1, 1600), (2, 3100)]),
+        ("When should I visit West Virginia?", "rank month value", [(1, 2, 50)]),
+        ("Is Canada getting warmer?", "topic year value", [("trend", 2021, 4)]),
         ("Where can I ski in January?", "rank station_id", [(1, "US-peak"), (2, "US-town")]),
         ("Where should I go in July for highs above 30 C?", "station_id", [("US-patchy",)]),
     ],

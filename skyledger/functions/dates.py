@@ -18,10 +18,10 @@ def days_in_year(year: Column) -> Column:
     return 365 + _leap_years(year, year)
 
 
-def days_in_month_over(month: int, first_year: Column, last_year: Column) -> Column:
-    """The number of days that one calendar month has over a span of years, both ends included."""
-    common_days = (last_year - first_year + 1) * calendar.mdays[month]
-    return common_days + _leap_years(first_year, last_year) if month == FEBRUARY else common_days
+def days_in_months(months: Sequence[int], first_year: Column, last_year: Column) -> Column:
+    """The number of days that some calendar months have over a span of years, ends included."""
+    common_days = (last_year - first_year + 1) * sum(calendar.mdays[month] for month in months)
+    return common_days + _leap_years(first_year, last_year) if FEBRUARY in months else common_days
 
 
 def season_angle(date: Column) -> Column:

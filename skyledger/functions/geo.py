@@ -8,12 +8,17 @@ special case at the poles or the date line.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 AXES = range(3)
+_CUBES_PER_AXIS = 2**21
+
+# The lowest and the highest corner of a box whose edges follow the axes.
+Box = tuple[Column, Column]
 
 
 def on_the_globe(latitude: Column, longitude: Column) -> Column:
@@ -33,9 +38,22 @@ def point(latitude: Column, longitude: Column) -> Column:
     return F.array(from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_M * F.sin(north))
 
 
+def grid_indices(position: Column, edge_m: float) -> list[Column]:
+    """Where a position lies along each axis of a grid of cubes."""
+    return [F.floor(position[axis] / edge_m) for axis in AXES]
+
+
+def cube_number(indices: Sequence[Column], edge_m: float) -> Column:
+    """One number for a cube's three indices, which joins and sorts much faster than they would."""
+    if 2 * EARTH_RADIUS_M / edge_m >= _CUBES_PER_AXIS - 4:
+        raise ValueError(f"There are too many cubes of {edge_m:.1f} metres to number them")
+    x, y, z = indices
+    return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z
+
+
 def cube_of(position: Column, edge_m: float) -> Column:
-    """The grid cube, as three indices, that holds a position."""
-    return F.array(*(F.floor(position[axis] / edge_m) for axis in AXES))
+    """The number of the grid cube that holds a position."""
+    return cube_number(grid_indices(position, edge_m), edge_m)
 
 
 def chord_m(distance_m: float) -> float:
@@ -48,11 +66,12 @@ def great_circle_m(one: Column, other: Column) -> Column:
     return _arc_m([one[axis] - other[axis] for axis in AXES])
 
 
-def great_circle_to_box_m(position: Column, low: Column, high: Column) -> Column:
-    """A lower bound of the distance to any position between the corners `low` and `high`."""
+def great_circle_between_boxes_m(one: Box, other: Box) -> Column:
+    """A lower bound of the distance from any position in one box to any in the other."""
+    (low, high), (other_low, other_high) = one, other
     return _arc_m(
         [
-            F.greatest(low[axis] - position[axis], position[axis] - high[axis], F.lit(0.0))
+            F.greatest(other_low[axis] - high[axis], low[axis] - other_high[axis], F.lit(0.0))
             for axis in AXES
         ]
     )

@@ -7,6 +7,9 @@ their minimum, so no component has to fit in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +22,38 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves, like nodes without links, have no row.
     """
     one, other = links.columns
-    edges = checkpointed(
-        links.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("upper"), F.least(one, other).alias("lower"))
-        .distinct()
-    )
+    edges = links.select(F.greatest(one, other).alias("upper"), F.least(one, other).alias("lower"))
+    edges = checkpointed(_contracted_in_batches(edges).distinct())
     while not _is_forest_of_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges.select(F.col("upper").alias("node"), F.col("lower").alias("root"))
 
 
+def _contracted_in_batches(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges by stars that connect the same nodes.
+
+    Where linked nodes have similar numbers, as grid cubes do, this settles most components and
+    leaves the star steps only those that straddle batches.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(parents: dict[int, int], node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents = {}
+            for ends in zip(*batch.to_pydict().values()):
+                lower, upper = sorted(root(parents, end) for end in ends)
+                parents[upper] = lower
+            leaves = [node for node, parent in parents.items() if parent != node]
+            yield pa.record_batch([leaves, [root(parents, n) for n in leaves]], schema=batch.schema)
+
+    return edges.orderBy("upper").mapInArrow(contract, edges.schema)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("upper", "lower")

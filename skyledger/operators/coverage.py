@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.codes import CORE_ELEMENTS, TEMPERATURES
-from skyledger.functions.dates import days_in_month_over, days_in_year
+from skyledger.functions.dates import days_in_months, days_in_year
 from skyledger.operators.daily import daily_values, marked_days, observed_months, usable
 
 _RECORD = ("station_id", "element")
@@ -139,7 +139,7 @@ def with_month_coverage(station_years: DataFrame, month: int, min_percent: int)
     """
     station = Window.partitionBy("station_id")
     first_year, last_year = F.min("year").over(station), F.max("year").over(station)
-    expected = days_in_month_over(month, first_year, last_year)
+    expected = days_in_months([month], first_year, last_year)
     complete = F.sum("n_days").over(station) * 100 >= expected * min_percent
     return station_years.withColumns(
         {"expected_days": expected, "covered": (last_year > first_year) & complete}

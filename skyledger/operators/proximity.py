@@ -24,17 +24,37 @@ _CUTS_PER_AXIS = 4
 _FINEST_EDGE_M = 1e-9
 
 
-def cubes_in_reach(points: DataFrame, reach_m: float, edge_m: float) -> DataFrame:
-    """One row per point and `cube` that may hold a place within `reach_m` of its `position`."""
-    chord = geo.chord_m(reach_m)
-    indices = [f"index_{axis}" for axis in geo.AXES]
-    for axis, index in enumerate(indices):
-        ends = (F.floor((F.col("position")[axis] + step) / edge_m) for step in (-chord, chord))
-        points = points.withColumn(index, F.explode(F.sequence(*ends)))
-
-    centre_radius = edge_m * F.sqrt(sum((F.col(index) + 0.5) ** 2 for index in indices))
+def cubes_in_reach(rows: DataFrame, box: geo.Box, reach_m: float, edge_m: float) -> DataFrame:
+    """Each row once for every `cube` that may hold a place within `reach_m` of its box."""
+    (low, high), chord = box, geo.chord_m(reach_m)
+    names = [f"index_{axis}" for axis in geo.AXES]
+    for axis, name in enumerate(names):
+        ends = (F.floor(end / edge_m) for end in (low[axis] - chord, high[axis] + chord))
+        rows = rows.withColumn(name, F.explode(F.sequence(*ends)))
+
+    indices = [F.col(name) for name in names]
+    centre_radius = edge_m * F.sqrt(sum((index + 0.5) * (index + 0.5) for index in indices))
     touches_surface = F.abs(centre_radius - geo.EARTH_RADIUS_M) <= edge_m * math.sqrt(3) / 2
-    return points.where(touches_surface).withColumn("cube", F.array(*indices)).drop(*indices)
+    cube = geo.cube_number(indices, edge_m)
+    return rows.where(touches_surface).withColumn("cube", cube).drop(*names)
+
+
+def summarise(members: DataFrame, *keys: str) -> DataFrame:
+    """Per `keys`: `n_targets`, the first `target_id` and its `spot`, and the box `low` to `high`.
+
+    Checkpointed, because adaptive execution splits the join of a much-visited cube only when the
+    join has shuffles of its own on both sides.
+    """
+    spot = F.col("spot")
+    return checkpointed(
+        members.groupBy(*keys).agg(
+            F.count("*").alias("n_targets"),
+            F.min("target_id").alias("target_id"),
+            F.min_by("spot", "target_id").alias("spot"),
+            F.array(*(F.min(spot[axis]) for axis in geo.AXES)).alias("low"),
+            F.array(*(F.max(spot[axis]) for axis in geo.AXES)).alias("high"),
+        )
+    )
 
 
 def best_targets(
@@ -51,15 +71,16 @@ def best_targets(
     `targets` has `target_id` and `position`. `cost` maps a distance in metres to a whole number
     and never falls as the distance grows. A search with nothing up to `max_cost` gives no row.
     """
-    position = F.col("position")
-    match = F.struct(cost(geo.great_circle_m(position, F.col("spot"))).alias("cost"), "target_id")
-    to_box = geo.great_circle_to_box_m(position, F.col("low"), F.col("high"))
+    position, spot = F.col("position"), F.col("spot")
+    match = F.struct(cost(geo.great_circle_m(position, spot)).alias("cost"), "target_id")
+    to_box = geo.great_circle_between_boxes_m((position, position), (F.col("low"), F.col("high")))
     at_best = F.struct(cost(to_box).alias("cost"), "target_id")
 
-    members = targets.select(
-        "target_id", position.alias("spot"), geo.cube_of(position, edge_m).alias("cube")
+    cell = ["cube", "piece"]
+    members = targets.select("target_id", position.alias("spot")).withColumns(
+        {"cube": geo.cube_of(spot, edge_m), "piece": F.lit(0)}
     )
-    visits = probes.join(_summarise(members, "cube"), "cube")
+    visits = probes.join(summarise(members, *cell), "cube")
     matches = []
     while True:
         promising = checkpointed(
@@ -67,28 +88,27 @@ def best_targets(
             .where(F.col("at_best.cost") <= max_cost)
             .withColumn("leader", F.min("match").over(Window.partitionBy(*search)))
             .where("at_best <= leader")
-            .withColumn("open", F.expr("at_best < match"))
-            .select(*search, "position", "cube", "n_targets", "match", "open")
+            .withColumn("open", F.expr("at_best < leader"))
+            .select(*search, "position", *cell, "n_targets", "leader", "open")
         )
         crowded = (F.col("n_targets") > _FEW_TARGETS) & F.lit(edge_m > _FINEST_EDGE_M)
         to_compare = promising.where(F.col("open") & ~crowded)
         to_cut = promising.where(F.col("open") & crowded)
-        matches.append(promising.select(*search, "match"))
-        matches.append(to_compare.join(members, "cube").select(*search, match.alias("match")))
+        better = to_compare.join(members, cell).where(match < F.col("leader"))
+        matches.append(promising.select(*search, F.col("leader").alias("match")))
+        matches.append(better.select(*search, match.alias("match")))
         if to_cut.isEmpty():
             break
 
+        # Two pieces with the same hash would merely be searched as one.
         edge_m /= _CUTS_PER_AXIS
         members = checkpointed(
-            members.join(to_cut.select("cube").distinct(), "cube", "left_semi").select(
-                "target_id",
-                "spot",
-                F.col("cube").alias("parent"),
-                geo.cube_of(F.col("spot"), edge_m).alias("cube"),
+            members.join(to_cut.select(cell).distinct(), cell, "left_semi").withColumns(
+                {"parent": F.col("piece"), "piece": F.xxhash64(*geo.grid_indices(spot, edge_m))}
             )
         )
-        visits = to_cut.select(*search, "position", F.col("cube").alias("parent")).join(
-            _summarise(members, "parent", "cube"), "parent"
+        visits = to_cut.selectExpr(*search, "position", "cube", "piece AS parent").join(
+            summarise(members, "parent", *cell), ["cube", "parent"]
         )
 
     return (
@@ -98,21 +118,3 @@ def best_targets(
         .agg(F.min("match").alias("match"))
         .select(*search, "match.target_id", "match.cost")
     )
-
-
-def _summarise(members: DataFrame, *keys: str) -> DataFrame:
-    """Each cube's size, first target and bounding box.
-
-    Checkpointed, because adaptive execution splits the join of a much-visited cube only when the
-    join has shuffles of its own on both sides.
-    """
-    spot = F.col("spot")
-    return checkpointed(
-        members.groupBy(*keys).agg(
-            F.count("*").alias("n_targets"),
-            F.min("target_id").alias("target_id"),
-            F.min_by("spot", "target_id").alias("spot"),
-            F.array(*(F.min(spot[axis]) for axis in geo.AXES)).alias("low"),
-            F.array(*(F.max(spot[axis]) for axis in geo.AXES)).alias("high"),
-        )
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.operators.components import component_roots
 from skyledger.operators.daily import usable
-from skyledger.operators.proximity import best_targets, cubes_in_reach
+from skyledger.operators.proximity import best_targets, cubes_in_reach, summarise
 from skyledger.workspace import checkpointed
 
 
@@ -26,9 +26,9 @@ def nearest_reporting_station(
     seekers = located.where("is_donor IS NULL").select("station_id", "position")
     donors = located.where("is_donor").selectExpr("station_id AS target_id", "position")
 
-    reach_m = within_m + 0.5
+    reach_m, position = within_m + 0.5, F.col("position")
     nearest = best_targets(
-        cubes_in_reach(seekers, reach_m, edge_m=reach_m),
+        cubes_in_reach(seekers, (position, position), reach_m, edge_m=reach_m),
         donors,
         search=["station_id"],
         edge_m=reach_m,
@@ -45,30 +45,60 @@ def colocated_station_groups(stations: DataFrame, within_m: float = 500) -> Data
 
     The cubes of the grid are so small that any two stations in one are linked, so the graph to
     be traversed is one of cubes. Its degree is bounded by geometry, however crowded a place is.
+    Cubes are linked through their first stations to begin with. The other stations are searched
+    only between nearby cubes that this leaves in different sites.
     """
     edge_m = geo.chord_m(within_m) / math.sqrt(3)
     located = _located(stations).withColumn("home", geo.cube_of(F.col("position"), edge_m))
+    members = located.selectExpr("home", "station_id AS target_id", "position AS spot")
+    cubes = summarise(members, "home")
 
-    probes = cubes_in_reach(located, within_m, edge_m).where("cube > home")
-    links = best_targets(
-        probes.withColumn("other", F.col("cube")),
-        located.selectExpr("station_id AS target_id", "position"),
-        search=["station_id", "home", "other"],
-        edge_m=edge_m,
-        cost=lambda distance_m: (distance_m > within_m).cast("int"),
-        max_cost=0,
-    )
-    roots = component_roots(links.select("home", "other")).withColumnRenamed("node", "home")
+    nearby = checkpointed(_nearby_cubes(cubes, within_m, edge_m))
+    roots = component_roots(nearby.where("linked").select("home", "other"))
+    doubtful = nearby.where("NOT linked")
+    for end in ("home", "other"):
+        doubtful = _with_site(doubtful, end, roots)
+    doubtful = checkpointed(doubtful.where("home_site <> other_site").select("home", "other"))
+    if not doubtful.isEmpty():
+        links = best_targets(
+            located.join(doubtful, "home").withColumn("cube", F.col("other")),
+            located.selectExpr("station_id AS target_id", "position"),
+            search=["station_id", "home", "other"],
+            edge_m=edge_m,
+            cost=lambda distance_m: (distance_m > within_m).cast("int"),
+            max_cost=0,
+        )
+        roots = component_roots(roots.union(links.select("home", "other").distinct()))
 
-    members = located.join(roots, "home", "left").select(
-        "station_id", F.coalesce("root", "home").alias("site")
-    )
+    cubes = _with_site(cubes, "home", roots)
     sites = checkpointed(
-        members.groupBy("site").agg(
-            F.min("station_id").alias("site_id"), F.count("*").alias("site_size")
+        cubes.groupBy("home_site").agg(
+            F.min("target_id").alias("site_id"), F.sum("n_targets").alias("site_size")
         )
     )
-    return members.join(sites, "site").drop("site")
+    homes = cubes.select("home", "home_site").join(sites, "home_site")
+    return located.join(homes, "home").select("station_id", "site_id", "site_size")
+
+
+def _nearby_cubes(cubes: DataFrame, within_m: float, edge_m: float) -> DataFrame:
+    """Each pair of cubes whose boxes are near enough; `linked` if their first stations are."""
+    box = F.col("low"), F.col("high")
+    others = cubes.selectExpr("home AS cube", "struct(spot, low, high) AS far")
+    gap = geo.great_circle_between_boxes_m(box, (F.col("far.low"), F.col("far.high")))
+    linked = geo.great_circle_m(F.col("spot"), F.col("far.spot")) <= within_m
+    return (
+        cubes_in_reach(cubes, box, within_m, edge_m)
+        .where("cube > home")
+        .join(others, "cube")
+        .where(gap <= within_m)
+        .select("home", F.col("cube").alias("other"), linked.alias("linked"))
+    )
+
+
+def _with_site(rows: DataFrame, cube: str, roots: DataFrame) -> DataFrame:
+    """Add `<cube>_site`, the root of the component that the column `cube` belongs to."""
+    rooted = rows.join(roots.withColumnRenamed("node", cube), cube, "left")
+    return rooted.withColumn(f"{cube}_site", F.coalesce("root", cube)).drop("root")
 
 
 def _located(stations: DataFrame) -> DataFrame:

@@ -84,12 +84,12 @@ def append_new_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per station and element of a backfill that was stopped half-way and restarted."""
+    """Totals per station and element of a backfill that was stopped part-way and restarted."""
     landing = _unpack(spark, data_dir, WEATHER)
     table = WeatherTable(Warehouse.scratch(spark))
-    half = math.ceil(landing.n_csv_files() / 2)
-    ingest_weather(landing, table, files_per_batch=half, max_batches=1)
-    ingest_weather(landing, table, files_per_batch=half)
+    a_third = math.ceil(landing.n_csv_files() / 3)
+    ingest_weather(landing, table, files_per_batch=a_third, max_batches=1)
+    ingest_weather(landing, table, files_per_batch=a_third)
     return control_totals(table.read(), "station_id", "element").drop("first_date")
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.frames import union_all
 from skyledger.questions.answers import answer
 from skyledger.questions.space import QuestionSpace, save_space
+from skyledger.session import concurrently
 from skyledger.sources.tables import StoredTables
 from skyledger.warehouse.catalog import Warehouse
 
@@ -19,6 +22,5 @@ def setup_question_space(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_english_question(spark: SparkSession, data_dir: str, *questions: str) -> DataFrame:
     """Answers to `questions`, or else to the sample questions, under the standard rules."""
     space, tables = QuestionSpace(), StoredTables(spark, data_dir)
-    return union_all(
-        answer(text, tables, space.rules) for text in questions or space.sample_questions
-    )
+    texts = questions or space.sample_questions
+    return union_all(concurrently(spark, *(partial(answer, t, tables, space.rules) for t in texts)))

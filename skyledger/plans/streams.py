@@ -18,8 +18,9 @@ _READING = (*GRAIN, "data_value", "q_flag")
 def stream_flagged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table of flagged readings, with their station's name and country."""
     tables = StoredTables(spark, data_dir)
-    columns = (*_READING, "source_file_path")
-    return _fill(live_tables.flagged_feed, tables, columns, tables.stations, tables.countries)
+    # The feed has no state that smaller batches would keep in check.
+    observations, folder = replay(tables, min_batches=1), new_folder(spark, "flagged_feed")
+    return live_tables.flagged_feed(observations, folder, tables.stations, tables.countries)
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,6 @@ def stream_reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fill(
-    job: Callable[..., DataFrame], tables: StoredTables, columns: Sequence[str], *static: DataFrame
+    job: Callable[[DataFrame, str], DataFrame], tables: StoredTables, columns: Sequence[str]
 ) -> DataFrame:
-    return job(replay(tables, columns), new_folder(tables.spark, job.__name__), *static)
+    return job(replay(tables, columns), new_folder(tables.spark, job.__name__))

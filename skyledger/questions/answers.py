@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.dates import MONTHS, days_in_month_over
+from skyledger.functions.dates import MONTHS, days_in_months
 from skyledger.functions.geo import is_known_elevation
 from skyledger.functions.text import text_id
 from skyledger.functions.units import IMPERIAL, UNITS, fahrenheit, in_real_units
@@ -261,8 +261,7 @@ class _Job:
     def _possible_days(self, first_year: Column, last_year: Column) -> Column:
         if self.question.day:
             return F.lit(1)
-        months = self.question.months or MONTHS
-        return sum(days_in_month_over(month, first_year, last_year) for month in months)
+        return days_in_months(self.question.months or MONTHS, first_year, last_year)
 
     def _in_units_asked_for(self, stored: Column) -> tuple[Column, str]:
         value, unit = in_real_units(stored, F.lit(self.element)), UNITS[self.element]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -91,18 +92,17 @@ def _named_places(text: str, listed: DataFrame, stations: DataFrame) -> list[_Pl
 
     A name inside a longer one doesn't count, and a state beats a country of the same name.
     """
-    mentioned = (
-        listed.withColumn("name", F.lower(F.trim("region")))
-        .where((F.col("name") != "") & F.contains(F.lit(text.lower()), F.col("name")))
-        .groupBy("name", "region_level")
-        .agg(F.collect_list(F.struct("region_code", "region")))
-        .collect()
-    )
+    lower_name = F.lower(F.trim("region"))
+    mentioned = listed.where((lower_name != "") & F.contains(F.lit(text.lower()), lower_name))
+    namesakes = defaultdict(dict)
+    for name, level, code, region in mentioned.select(lower_name, *REGION).collect():
+        namesakes[name, level][level, code] = region
+
     regions, rest = {}, text
-    for name, level, entries in sorted(mentioned, key=lambda m: (len(m[0]), m[1]), reverse=True):
+    for name, level in sorted(namesakes, key=lambda key: (len(key[0]), key[1]), reverse=True):
         rest, hits = re.subn(rf"(?<!\w){re.escape(name)}(?!\w)", "", rest, flags=re.IGNORECASE)
         if hits:
-            regions.update({(level, code): region for code, region in entries})
+            regions.update(namesakes[name, level])
     rest, hits = re.subn(_UNITED_STATES, "", rest)
     if hits:
         regions.setdefault(("country", "US"), "United States")

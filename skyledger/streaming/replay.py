@@ -34,17 +34,20 @@ def observation_stream(
 def replay(
     tables: StoredTables, columns: Sequence[str] = tuple(WEATHER.columns), min_batches: int = 3
 ) -> DataFrame:
-    """`columns` of all stored rows as a stream of several batches, to fill a new streaming table.
+    """`columns` of all stored rows as a stream of `min_batches` or more, to fill a live table.
 
     A table with enough files is streamed where it lies. A file stream cannot divide a file, so
     a table with fewer is first copied, without a shuffle, into smaller ones.
     """
     spark, weather = tables.spark, tables.weather.select(*columns)
-    folder, n_files = tables.path(WEATHER), len(weather.inputFiles())
-    cores = spark.sparkContext.defaultParallelism
-    if n_files < max(min_batches, 2):
-        folder = new_folder(spark, "replay")
+    # Empty braces make the path a pattern, which unlike a plain path may name a single file.
+    folder, n_files = f"{tables.path(WEATHER)}{{}}", len(weather.inputFiles())
+    if n_files < min_batches:
+        folder, cores = new_folder(spark, "replay"), spark.sparkContext.defaultParallelism
         rows_per_file = max(1, math.ceil(weather.count() / (min_batches * cores)))
         weather.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         n_files = len(spark.read.schema(weather.schema).parquet(folder).inputFiles())
-    return observation_stream(spark, folder, math.ceil(n_files / min_batches)).select(*columns)
+    files_per_batch = math.ceil(n_files / min_batches)
+    if files_per_batch * (min_batches - 1) >= n_files:
+        files_per_batch -= 1
+    return observation_stream(spark, folder, max(files_per_batch, 1)).select(*columns)

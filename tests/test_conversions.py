@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyledger.frames import local_frame
-from skyledger.functions.dates import MONTHS, days_in_month_over
+from skyledger.functions.dates import MONTHS, days_in_months
 from skyledger.functions.text import compact_date, decimal_number, minute_of_day, whole_number
 
 # Characters that one lenient parser or another lets through. The texts are corrupted on purpose.
@@ -68,7 +68,7 @@ def test_exactly_the_minutes_of_a_day_and_its_end_are_clock_times(spark):
 def test_days_of_a_month_over_a_span_of_years_follow_the_calendar(spark):
     spans = [(1763, 2024), (1900, 1900), (1896, 1904), (2000, 2000), (2023, 2024)]
     counted = local_frame(spark, spans, "first int, last int").select(
-        *(days_in_month_over(month, F.col("first"), F.col("last")) for month in MONTHS)
+        *(days_in_months([month], F.col("first"), F.col("last")) for month in MONTHS)
     )
     assert [list(row) for row in counted.collect()] == [
         [sum(calendar.monthrange(year, m)[1] for year in range(first, last + 1)) for m in MONTHS]

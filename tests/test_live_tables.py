@@ -106,6 +106,21 @@ def test_keyed_table_upserts_deletes_and_merges(spark, tmp_path):
     assert upsert(3, (None, 4, False), ("b", 0, True)) == [(None, 4), ("a", None)]
 
 
+@pytest.mark.parametrize("n_files", [3, 4, 7])
+def test_a_table_of_enough_files_is_replayed_where_it_lies(spark, tmp_path, n_files):
+    (tmp_path / "weather.parquet").mkdir()
+    for number in range(n_files):
+        load = tmp_path / "weather.parquet" / f"load={number % 2}"
+        arrive(load, [reading("A", "2020-01-01", value=number)])
+    batches = []
+    stream = replay(StoredTables(spark, str(tmp_path)), ["data_value", "_metadata.file_path"])
+    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
+    run_available(spark, writer, str(tmp_path / "checkpoint"))
+    assert len(batches) >= 3
+    assert sorted(value for value, _ in sum(batches, [])) == list(range(n_files))
+    assert all("/weather.parquet/load=" in path for _, path in sum(batches, []))
+
+
 def test_a_one_file_table_is_replayed_whole_in_several_batches(spark, awkward_dir, tmp_path):
     tables, sizes = StoredTables(spark, awkward_dir), []
     writer = replay(tables).writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))

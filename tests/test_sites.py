@@ -102,7 +102,16 @@ def test_sites_equal_brute_force(spark, stations, metres):
     assert rows_of(sites) == [(ids[i], ids[label], sizes[label]) for i, label in enumerate(labels)]
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark):
+def test_a_link_counts_whichever_stations_of_two_crowds_it_joins(spark):
+    along = {"A": 0, "B": 540, "C": 21, "D": 519, "E": 5000, "F": 5540, "G": 5019, "H": 5521}
+    stations = [station(name, 7 + metres / METRES_PER_DEGREE, 3) for name, metres in along.items()]
+    sites = colocated_station_groups(frame(spark, "stations", stations))
+    assert "".join(site_id for _, site_id, _ in rows_of(sites)) == "AAAAEFEF"
+
+
+@pytest.mark.parametrize("edges_per_batch", ["1", "50", "10000"])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     rng = random.Random(5)
     chain = rng.sample(range(400), 400)
     links = list(zip(chain, chain[1:]))

@@ -7,9 +7,10 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.aggregates import root_mean_square
 from skyledger.functions.dates import season_angle
 from skyledger.functions.units import PLAUSIBLE_TEMPERATURES
-from skyledger.models.linear import Evaluated, clamp, fit_least_squares, root_mean_square
+from skyledger.models.linear import Evaluated, clamp, fit_least_squares
 from skyledger.operators.daily import daily_highs
 from skyledger.workspace import materialized
 

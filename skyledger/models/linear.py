@@ -78,11 +78,6 @@ def fit_log_odds(cases: DataFrame, features: list[str], event: str) -> LinearMod
     return _rounded_model(features, [fitted.intercept, *fitted.coefficients.toArray()])
 
 
-def root_mean_square(errors: Column) -> Column:
-    """An aggregate that skips null errors."""
-    return F.sqrt(F.avg(errors * errors))
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """`value`, moved to the nearer bound if it lies outside."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.aggregates import root_mean_square
 from skyledger.functions.dates import MONTHS
 from skyledger.functions.geo import is_known_elevation, on_the_globe
 from skyledger.functions.units import PLAUSIBLE_TEMPERATURES
-from skyledger.models.linear import Evaluated, fit_least_squares, root_mean_square
+from skyledger.models.linear import Evaluated, fit_least_squares
 from skyledger.operators.daily import MIN_DAYS_PER_MONTH, daily_highs
 from skyledger.workspace import materialized
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import codes
+from skyledger.functions.aggregates import exact_sum
 from skyledger.functions.text import minute_of_day
 
 _MICROS_PER_SECOND = 1_000_000
@@ -131,7 +132,7 @@ def ingest_lineage(weather: DataFrame) -> DataFrame:
 def control_totals(weather: DataFrame, *keys: str | Column) -> DataFrame:
     """Row count, value sum and period per `keys`: the figures that a load is reconciled by."""
     n_rows, *period = _volume_and_period()
-    return weather.groupBy(*keys).agg(n_rows, F.sum("data_value").alias("value_sum"), *period)
+    return weather.groupBy(*keys).agg(n_rows, exact_sum("data_value").alias("value_sum"), *period)
 
 
 def _volume_and_period() -> list[Column]:

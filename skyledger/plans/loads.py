@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.frames import union_all
+from skyledger.functions.aggregates import exact_sum
 from skyledger.jobs import gate, ingest, merge, reload, rewrite
 from skyledger.operators import deliveries
 from skyledger.operators.inventory import control_totals
@@ -103,7 +104,7 @@ def load_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("station_id").alias("n_stations"),
-            F.sum("data_value").alias("value_sum"),
+            exact_sum("data_value").alias("value_sum"),
         )
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.aggregates import exact_sum
 from skyledger.functions.codes import TEMPERATURES
 from skyledger.operators.daily import usable
 from skyledger.operators.joins import join_dimension
@@ -55,7 +56,7 @@ def monthly_summary(observations: DataFrame, folder: str) -> DataFrame:
         .groupBy("station_id", "element", F.trunc("date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("n_obs"),
-            F.sum("data_value").alias("value_sum"),
+            exact_sum("data_value").alias("value_sum"),
             F.min("data_value").alias("min_value"),
             F.max("data_value").alias("max_value"),
         )

@@ -45,6 +45,37 @@ def awkward_tables() -> dict[str, list]:
     }
 
 
+def extreme_tables() -> dict[str, list]:
+    """Values at the very ends of their types, which no instrument gives but a feed may send."""
+    ends = [2**63 - 1, 2**63 - 1, -(2**63), None, -(2**63), 0] * 20
+    starts = ("0001-01-01", "1582-10-01", "2021-12-01", "9999-09-03")
+    elements = ("TMAX", "TMIN", "PRCP", "SNOW", "SNWD")
+    places = [
+        station("USC00000001", state_code="CO", elevation=math.inf),
+        station("USC00000002", state_code="CO", elevation=math.nan),
+        station("USC00000005", state_code="CO", elevation=1e308),
+        station("USC00000004", -math.inf, math.inf, elevation=-math.inf),
+    ]
+    weather = [
+        row
+        for number, place in enumerate(places)
+        for start in starts
+        for element in elements
+        for row in series(place["station_id"], start, element, ends[number:])
+    ]
+    weather += series("USC00000001", "2010-01-01", "TMAX", [2**63 - 1, -(2**63), 7] * 500)
+    weather += series("USC00000002", "2010-01-01", "TMAX", [2**63 - 1] * 1500)
+    lines = [f"USC00000001,{date},TMAX,{2**63 - 1}" for date in ("00010101", "99991231") * 2]
+    return {
+        "countries": [("US", "United States")],
+        "states": [("CO", "COLORADO")],
+        "stations": places,
+        "weather": weather,
+        "weather_files": [(1, "csv/by_year/2000.csv", LOADED_AT, HEADER)],
+        "weather_lines": [(1, line) for line in lines],
+    }
+
+
 def _stations() -> list[dict]:
     return [
         station("USC00000001", 39.5, -106.5, state_code="CO", elevation=3048.1, gsn_flag="GSN"),

@@ -1,4 +1,4 @@
-"""Strict text conversions and calendar arithmetic against Python's own, on generated input."""
+"""Strict text conversions, sums and calendar arithmetic against Python's own."""
 
 import calendar
 import datetime
@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyledger.frames import local_frame
+from skyledger.functions.aggregates import exact_sum
 from skyledger.functions.dates import MONTHS, days_in_months
 from skyledger.functions.text import compact_date, decimal_number, minute_of_day, whole_number
 
@@ -74,3 +75,11 @@ def test_days_of_a_month_over_a_span_of_years_follow_the_calendar(spark):
         [sum(calendar.monthrange(year, m)[1] for year in range(first, last + 1)) for m in MONTHS]
         for first, last in spans
     ]
+
+
+def test_sums_are_exact_in_any_order_and_null_only_if_they_do_not_fit(spark):
+    top, bottom = 2**63 - 1, -(2**63)
+    groups = [[top, top, bottom, bottom], [top, 1, -1], [bottom], [top, 1], [-5, None, 3], [None]]
+    rows = [(number, value) for number, values in enumerate(groups) for value in values]
+    sums = local_frame(spark, rows, "id int, value bigint").groupBy("id").agg(exact_sum("value"))
+    assert [total for _, total in sorted(sums.collect())] == [-2, top, bottom, None, -2, None]

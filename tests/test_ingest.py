@@ -93,6 +93,14 @@ def test_a_file_read_in_many_blocks_has_one_header_and_lands_sorted(
         assert keys == sorted(keys)
 
 
+def test_more_bad_lines_than_fingerprints_are_all_quarantined(source, landing, table):
+    lines = (f"A,20200101,TMAX,{n}{'' if n % 3 == 0 else '?'}" for n in range(300_000))
+    land_csv(source, "2020.csv", *lines)
+    assert ingest_weather(landing, table) == IngestProgress(1, 100_000, 200_000)
+    assert table.read().count() == 100_000
+    assert table.warehouse.read(REJECTED_LINES).select("line").distinct().count() == 200_000
+
+
 def test_later_runs_take_new_files_only(source, landing, table):
     land_csv(source, "2020.csv", "A,20200101,TMAX,1,,,,")
     ingest_weather(landing, table)

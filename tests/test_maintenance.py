@@ -80,6 +80,15 @@ def test_merging_into_a_copy_equals_merging_in_place(spark, warehouse, correctio
         assert observations(copy) == MERGED
 
 
+def test_a_delivery_of_nothing_but_bad_lines_is_quarantined_whole(spark, table, tmp_path):
+    lines = sorted(f"A,20200101,TMAX,{number}.5" for number in range(3000))
+    land_csv(tmp_path, "fixes.csv", *lines)
+    before = observations(table)
+    assert merge_delivery(Landing(spark, str(tmp_path)).csv_files(), table).isEmpty()
+    assert observations(table) == before
+    assert rows_of(table.warehouse.read(REJECTED_LINES), "line") == list(zip(lines))
+
+
 def power_cut(*args, **kwargs):
     raise OSError("power cut")
 

@@ -1,4 +1,4 @@
-"""Every plan against its statement in SQL, and on tables with nothing in them."""
+"""Every plan against its statement in SQL, and on empty tables and extreme values."""
 
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
@@ -6,6 +6,7 @@ from operator import itemgetter
 import pytest
 
 from skyledger.plans import all_plans, sql
+from tests.awkward_tables import extreme_tables
 from tests.builders import write_tables
 from tests.comparison import assert_same_table, run_sql
 
@@ -26,6 +27,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The result of each selected test's plan. Small jobs leave cores idle, so they overlap."""
@@ -54,3 +60,9 @@ def test_plan_equals_its_sql(request, results, name, tables):
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_runs_on_empty_tables(results, name, tables):
     assert results[name, tables].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.mark.parametrize("tables", ["extreme_dir"])
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_is_not_stopped_by_extreme_values(results, name, tables):
+    assert results[name, tables].exception() is None

@@ -9,16 +9,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.frames import local_frame
+from skyledger.frames import local_frame, union_all
 from skyledger.jobs import gate, ingest, merge, reload, rewrite, train
+from skyledger.operators import deliveries
 from skyledger.plans import all_plans
 from skyledger.questions.answers import answer
 from skyledger.questions.reading import UnsupportedQuestion
 from skyledger.questions.space import QuestionSpace, load_space, save_space
-from skyledger.schemas import TABLES
+from skyledger.schemas import DIMENSIONS, STATIONS, TABLES
 from skyledger.session import build_session
 from skyledger.sources.delivery import PackedDelivery
 from skyledger.sources.landing import Landing
+from skyledger.sources.observation_csv import CsvFiles
 from skyledger.sources.tables import StoredTables
 from skyledger.streaming import live_tables
 from skyledger.streaming.replay import observation_stream
@@ -64,20 +66,31 @@ def _unpack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check each CSV file strictly and quarantine its bad lines, without loading anything."""
-    return gate.gate_files(Landing(spark, args.source).csv_files(), _warehouse(spark, args))
+    return gate.gate_files(_csv_files(spark, args), _warehouse(spark, args))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Before a load, list a delivery's rewritten readings, station changes or faulty keys."""
+    landing, tables = Landing(spark, args.source), StoredTables(spark, args.location)
+    if args.subject == "rewrites":
+        return deliveries.rewritten_file_audit(tables.weather, _csv_files(spark, args))
+    if args.subject == "stations":
+        return deliveries.station_list_changes(tables.stations, landing.dimension_lines(STATIONS))
+    return union_all(
+        deliveries.delivered_key_check(landing.dimension_lines(spec), spec) for spec in DIMENSIONS
+    )
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upsert a folder of corrected CSV files into the fact table."""
     table = WeatherTable(_warehouse(spark, args))
-    return merge.merge_delivery(Landing(spark, args.source).csv_files(), table)
+    return merge.merge_delivery(_csv_files(spark, args), table)
 
 
 def _load_years(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load or reload the yearly files of a range of years into weather_by_year."""
     warehouse = _warehouse(spark, args)
-    csv = Landing(spark, args.source).csv_files(args.years)
-    reload.load_year_range(csv, warehouse, *args.years)
+    reload.load_year_range(_csv_files(spark, args), warehouse, *args.years)
     return warehouse.read(reload.WEATHER_BY_YEAR).groupBy("file_year").count()
 
 
@@ -155,6 +168,10 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return local_frame(spark, purposes, "name string, purpose string")
 
 
+def _csv_files(spark: SparkSession, args: argparse.Namespace) -> CsvFiles:
+    return Landing(spark, args.source).csv_files(args.years)
+
+
 def _tags(args: argparse.Namespace) -> Tags:
     return Tags(**{tag: getattr(args, tag) for tag in documentation.TAG_NAMES})
 
@@ -175,7 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--schema", default="climate")
     for tag in documentation.TAG_NAMES:
         catalog.add_argument(f"--{tag.replace('_', '-')}", default=getattr(Tags, tag), help="tag")
-    years.add_argument("--years", type=int, nargs=2, required=True, metavar=("FIRST", "LAST"))
+    year_range = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
+    years.add_argument("--years", help="read only the files named after these", **year_range)
     title.add_argument("--title", default=QuestionSpace.title, help="title of the question space")
 
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
@@ -191,9 +209,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest", _ingest, source, location, catalog)
     add("unpack", _unpack, source).add_argument("delivery", help="folder of the packed delivery")
-    add("gate", _gate, source, location, catalog)
-    add("merge", _merge, source, location, catalog)
-    add("load-years", _load_years, source, location, catalog, years)
+    add("gate", _gate, source, location, catalog, years)
+    add("audit", _audit, source, location, years).add_argument(
+        "subject", choices=("rewrites", "stations", "keys")
+    )
+    add("merge", _merge, source, location, catalog, years)
+    add("load-years", _load_years, source, location, catalog).add_argument(
+        "--years", required=True, **year_range
+    )
     add("compact", _compact, location, catalog).add_argument(
         "loads", nargs="*", metavar="LOAD", help="names of load folders (default: all)"
     )

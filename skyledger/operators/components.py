@@ -36,7 +36,7 @@ def _contracted_in_batches(edges: DataFrame) -> DataFrame:
     leaves the star steps only those that straddle batches.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def root(parents: dict[int, int], node: int) -> int:
             while parents.setdefault(node, node) != node:
                 parents[node] = parents[parents[node]]
@@ -51,7 +51,7 @@ def _contracted_in_batches(edges: DataFrame) -> DataFrame:
             leaves = [node for node, parent in parents.items() if parent != node]
             yield pa.record_batch([leaves, [root(parents, n) for n in leaves]], schema=batch.schema)
 
-    return edges.orderBy("upper").mapInArrow(contract, edges.schema)
+    return edges.orderBy("upper").mapInArrow(to_stars, edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

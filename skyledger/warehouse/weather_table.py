@@ -18,7 +18,6 @@ from skyledger.warehouse.catalog import Warehouse, conform, safe_name
 from skyledger.warehouse.layout import clustered
 
 _LOAD_PREFIX = "load="
-_PUBLISHED = "_PUBLISHED"
 
 
 class WeatherTable:
@@ -30,9 +29,13 @@ class WeatherTable:
         self._spark = warehouse.spark
         self._path = warehouse.path(spec)
         self._staging = f"{warehouse.location}/staging/{spec.name}"
+        # Receipts lie apart from the staged rows, so that clearing those away can't revive any.
+        self._receipts = f"{warehouse.location}/published/{spec.name}"
         warehouse.declare(spec)
-        for staged in filesystem.complete_entries(self._spark, self._staging):
-            self._publish(staged)
+        published = set(filesystem.entries(self._spark, self._receipts))
+        for name in filesystem.entries(self._spark, self._staging):
+            if name not in published and filesystem.is_complete(self._spark, self._staging, name):
+                self._publish(name)
 
     def read(self) -> DataFrame:
         """All rows, through the catalog."""
@@ -75,12 +78,10 @@ class WeatherTable:
         self.rewrite(load, self.read_load(load))
 
     def _publish(self, staged: str) -> None:
-        folder = f"{self._staging}/{staged}"
-        if not filesystem.exists(self._spark, f"{folder}/{_PUBLISHED}"):
-            rows = self._read_folders(folder)
-            in_order = clustered(rows, self.spec.cluster_by, rows.count())
-            self._write(in_order, filesystem.label_of(staged))
-            filesystem.touch(self._spark, f"{folder}/{_PUBLISHED}")
+        rows = self._read_folders(f"{self._staging}/{staged}")
+        in_order = clustered(rows, self.spec.cluster_by, rows.count())
+        self._write(in_order, filesystem.label_of(staged))
+        filesystem.touch(self._spark, f"{self._receipts}/{staged}")
 
     def _write(self, rows: DataFrame, load: str) -> None:
         conform(rows, self.spec).write.parquet(self._folder(load), mode="overwrite")

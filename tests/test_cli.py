@@ -1,9 +1,13 @@
 """The command line, from a landing folder to answers."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import main
+from skyledger.plans import all_plans
 from skyledger.warehouse.catalog import scratch_schema
 from tests.builders import land_csv, land_dimensions, station_line
 
@@ -24,7 +28,10 @@ def test_a_warehouse_is_loaded_corrected_and_questioned(tmp_path, capsys):
 
     assert "weather" in shown("ingest", "--source", source, *warehouse)
     assert "true" in shown("gate", "--source", fixes, *warehouse)
-    assert "n_updated" in shown("merge", "--source", fixes, *warehouse)
+    assert "changed" in shown("audit", "rewrites", "--source", fixes, *location)
+    assert "USC" not in shown("audit", "stations", "--source", source, *location)
+    assert "USC" not in shown("audit", "keys", "--source", source, *location)
+    assert "n_updated" in shown("merge", "--source", fixes, "--years", 2020, 2021, *warehouse)
     assert "2020" in shown("load-years", "--source", fixes, "--years", 2020, 2020, *warehouse)
     assert "merge-" in shown("compact", *warehouse)
     assert "215" in shown("cluster", *warehouse)
@@ -49,6 +56,11 @@ def test_reports_are_listed_with_their_purpose(capsys):
     assert "The number of stations in each country." in capsys.readouterr().out
 
 
+def test_the_guide_lists_every_report():
+    guide = (Path(__file__).parents[1] / "docs" / "reports.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(all_plans())
+
+
 def test_a_refused_name_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["setup", "--location", str(tmp_path), "--schema", "a;b"])

@@ -139,6 +139,15 @@ def test_compaction_folds_the_files_of_one_load_and_keeps_every_row(spark, table
     assert data_files(tmp_path, "weather.parquet/load=old") == untouched
 
 
+def test_staged_rows_may_expire_in_any_order_once_they_are_published(table, tmp_path):
+    table.compact("new-1")
+    before = rows_of(table.read())
+    for file in (tmp_path / "warehouse" / "staging").rglob("*"):
+        if file.is_file() and file.name != "_COMPLETE":
+            file.unlink()
+    assert rows_of(WeatherTable(table.warehouse).read()) == before
+
+
 def test_reloading_replaces_only_the_years_asked_for(spark, warehouse, tmp_path):
     def load(first_year, last_year):
         load_year_range(Landing(spark, str(tmp_path)).csv_files(), warehouse, first_year, last_year)

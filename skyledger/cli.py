@@ -25,7 +25,7 @@ from skyledger.sources.tables import StoredTables
 from skyledger.streaming import live_tables
 from skyledger.streaming.replay import observation_stream
 from skyledger.warehouse import documentation
-from skyledger.warehouse.catalog import DEFAULT_CATALOG, Tags, UnsafeName, Warehouse
+from skyledger.warehouse.catalog import DEFAULT_CATALOG, SchemaMismatch, Tags, UnsafeName, Warehouse
 from skyledger.warehouse.weather_table import WeatherTable
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         result = args.command(build_session(), args)
-    except (UnsafeName, UnsupportedQuestion) as error:
+    except (SchemaMismatch, UnsafeName, UnsupportedQuestion) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
     if args.output:
         result.write.parquet(args.output)

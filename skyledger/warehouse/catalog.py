@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import asdict, dataclass
+from itertools import takewhile
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ class UnsafeName(ValueError):
 
 
 class SchemaMismatch(ValueError):
-    """Rows don't fit the declaration of the table that they were meant for."""
+    """Rows, or a schema or table that is already in the catalog, don't fit the declaration."""
 
 
 def safe_name(text: str, role: str) -> str:
@@ -77,6 +79,9 @@ class Warehouse:
             "WITH PROPERTIES (managed_by = :managed_by, dir_name = :dir_name)",
             args={"location": location, **asdict(tags)},
         )
+        found = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+        if location not in (found, unquote(found)):
+            raise SchemaMismatch(f"{namespace} already exists at {found}, not at {location}")
         return cls(spark, namespace, location, tags)
 
     @classmethod
@@ -102,9 +107,13 @@ class Warehouse:
         return table_path(self.location, spec.name)
 
     def declare(self, spec: TableSpec, path: str | None = None) -> None:
-        """Put the table into the catalog unless it is there; `path` adopts files elsewhere."""
+        """Put the table into the catalog, or check the one there. `path` adopts files elsewhere."""
         name = self.name(spec)
         if self.spark.catalog.tableExists(name):
+            described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
+            columns = [row[:2] for row in takewhile(lambda row: row.data_type, described)]
+            if columns != [(field.name, field.dataType.simpleString()) for field in spec.fields]:
+                raise SchemaMismatch(f"{name} already exists with other columns: {columns}")
             return
         comment = "COMMENT :comment" if spec.comment else ""
         self.spark.sql(

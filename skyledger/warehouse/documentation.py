@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 TAG_NAMES = tuple(field.name for field in fields(Tags))
 STATUSES = ("applied", "skipped", "failed")
 
+# Texts by column name, where None stands for the table itself.
+_ByColumn = dict[str | None, str | None]
+
 DOCUMENTATION_LOG = TableSpec(
     "documentation_log",
     "What became of each comment and each table's tags when the tables were last documented.",
@@ -71,16 +74,17 @@ def document_tables(
         "'no such column' AS reason",
     )
 
-    # At most one note per column of these tables is left, and each takes a catalog statement.
+    # At most one note per column of these tables is left.
     to_apply = entries.where(is_known).groupBy("table_name", "column_name").agg(F.max("note"))
-    attempts = [
-        (table, column_name, "comment", _put_comment(spark, names[table], column_name, note))
-        for table, column_name, note in to_apply.collect()
-    ]
-    attempts += [
-        (table, None, "tags", _put_tags(spark, name, warehouse.tags))
-        for table, name in names.items()
-    ]
+    notes_of = {table: {} for table in names}
+    for table, column_name, note in to_apply.collect():
+        notes_of[table][column_name] = note
+
+    attempts = []
+    for table, name in names.items():
+        failures = _put_comments(spark, name, notes_of[table])
+        attempts += [(table, subject, "comment", failures[subject]) for subject in notes_of[table]]
+        attempts.append((table, None, "tags", _put_tags(spark, name, warehouse.tags)))
     attempted = local_frame(
         spark, attempts, "table_name string, column_name string, kind string, reason string"
     ).withColumn("status", F.when(F.col("reason").isNull(), "applied").otherwise("failed"))
@@ -133,15 +137,26 @@ def table_descriptions(warehouse: Warehouse, tables: Sequence[TableSpec] = TABLE
     )
 
 
-def _put_comment(
-    spark: SparkSession, table: str, column_name: str | None, note: str | None
-) -> str | None:
-    if note is None:
-        return "the note is null"
-    if column_name is None:
-        return _attempt(spark, f"COMMENT ON TABLE {table} IS :note", note=note)
-    quoted = column_name.replace("`", "``")
-    return _attempt(spark, f"ALTER TABLE {table} ALTER COLUMN `{quoted}` COMMENT :note", note=note)
+def _put_comments(spark: SparkSession, table: str, notes: _ByColumn) -> _ByColumn:
+    """Store a table's notes, and tell why each one failed or else None.
+
+    All columns are tried in one statement, and one by one only if the catalog refuses that.
+    """
+    failures = {name: "the note is null" for name, note in notes.items() if note is None}
+    given = {name: note for name, note in notes.items() if note is not None}
+    if None in given:
+        failures[None] = _attempt(spark, f"COMMENT ON TABLE {table} IS :note", note=given.pop(None))
+    refused = bool(given) and _put_column_comments(spark, table, given) is not None
+    for name, note in given.items():
+        failures[name] = _put_column_comments(spark, table, {name: note}) if refused else None
+    return failures
+
+
+def _put_column_comments(spark: SparkSession, table: str, notes: _ByColumn) -> str | None:
+    quoted = (name.replace("`", "``") for name in notes)
+    changes = ", ".join(f"`{name}` COMMENT :note_{number}" for number, name in enumerate(quoted))
+    values = {f"note_{number}": note for number, note in enumerate(notes.values())}
+    return _attempt(spark, f"ALTER TABLE {table} ALTER COLUMN {changes}", **values)
 
 
 def _put_tags(spark: SparkSession, table: str, tags: Tags) -> str | None:

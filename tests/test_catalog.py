@@ -8,7 +8,7 @@ from skyledger.schemas import COUNTRIES, TABLES
 from skyledger.sources.delivery import PackedDelivery
 from skyledger.sources.tables import StoredTables
 from skyledger.warehouse import documentation
-from skyledger.warehouse.catalog import SchemaMismatch, Warehouse
+from skyledger.warehouse.catalog import SchemaMismatch, Warehouse, scratch_schema
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -35,6 +35,23 @@ def test_rows_that_break_the_declaration_leave_the_table_as_it_was(
     assert rows_of(warehouse.read(COUNTRIES)) == [("CA", "Canada")]
 
 
+def test_a_foreign_table_of_the_same_name_is_not_overwritten(spark, warehouse):
+    name = warehouse.name(COUNTRIES)
+    spark.sql(f"CREATE TABLE {name} USING parquet AS SELECT 'Peru' AS country, 'Lima' AS capital")
+    with pytest.raises(SchemaMismatch, match="other columns"):
+        warehouse.replace(COUNTRIES, frame(spark, "countries", [("CA", "Canada")]))
+    assert rows_of(spark.table(name)) == [("Peru", "Lima")]
+
+
+@pytest.mark.parametrize("folder", ["plain", "a b+é/", "100%25"])
+def test_a_schema_is_opened_only_at_its_own_location(spark, tmp_path, folder):
+    schema, location = scratch_schema(), f"{tmp_path}/{folder}"
+    assert Warehouse.open(spark, schema, location) == Warehouse.open(spark, schema, location)
+    Warehouse.open(spark, schema, f"file://{location}")
+    with pytest.raises(SchemaMismatch, match="already exists at"):
+        Warehouse.open(spark, schema, str(tmp_path / "elsewhere"))
+
+
 def test_reasons_are_kept_and_a_second_run_changes_nothing(spark, awkward_dir, catalogued):
     def state():
         return [catalogued.read(spec).count() for spec in TABLES]

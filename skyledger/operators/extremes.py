@@ -33,19 +33,20 @@ def us_state_records(weather: DataFrame, stations: DataFrame, states: DataFrame)
     places = stations.join(us_states_only(states), "state_code").select(
         "station_id", "station_name", "state_code", "state"
     )
-    station_bests = checkpointed(
+    ranking = Window.partitionBy("state_code", "element").orderBy(F.desc("extreme"))
+    holders = checkpointed(
         rows.groupBy("station_id", "element")
         .agg(F.max("extreme").alias("extreme"))
-        .join(places.select("station_id", "state_code"), "station_id")
+        .join(places, "station_id")
+        .withColumn("rank", F.rank().over(ranking))
+        .where("rank = 1")
     )
-    records = station_bests.groupBy("state_code", "element").agg(F.max("extreme").alias("extreme"))
-    holder = ["station_id", "element", "extreme"]
-    holders = station_bests.join(records, records.columns, "left_semi").select(*holder)
 
+    record = ["station_id", "element", "extreme"]
     first_set = F.min(F.struct(F.col("first_date").alias("date"), "station_id", "station_name"))
     return (
-        observed_months(join_dimension(rows, holders, holder, "left_semi"), holder)
-        .join(places, "station_id")
+        observed_months(join_dimension(rows, holders.select(record), record, "left_semi"), record)
+        .join(holders, record)
         .groupBy(
             "state_code",
             "element",

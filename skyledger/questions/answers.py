@@ -121,8 +121,10 @@ class _Job:
         if self.question.period == "month":
             periods["month"] = F.col("month")
         station_years, measure, unit = self._station_years()
-        stations = station_years.withColumns(periods).groupBy("station_id", *periods).agg(
-            F.avg("value").alias("value"), F.sum("n_days").alias("n_days")
+        stations = (
+            station_years.withColumns(periods)
+            .groupBy("station_id", *periods)
+            .agg(F.avg("value").alias("value"), F.sum("n_days").alias("n_days"))
         )
         return _measured(self._per_region(stations, *periods), measure, F.col("value"), unit)
 

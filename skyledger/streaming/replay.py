@@ -47,7 +47,8 @@ def replay(
         rows_per_file = max(1, math.ceil(weather.count() / (min_batches * cores)))
         weather.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         n_files = len(spark.read.schema(weather.schema).parquet(folder).inputFiles())
+    # Equal batches, unless rounding their size up would leave nothing for the last one.
     files_per_batch = math.ceil(n_files / min_batches)
     if files_per_batch * (min_batches - 1) >= n_files:
-        files_per_batch -= 1
-    return observation_stream(spark, folder, max(files_per_batch, 1)).select(*columns)
+        files_per_batch = max(files_per_batch - 1, 1)
+    return observation_stream(spark, folder, files_per_batch).select(*columns)

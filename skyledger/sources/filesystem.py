@@ -35,6 +35,16 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(target)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    filesystem, target = _resolve(spark, path)
+    stream = filesystem.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def write_complete(rows: DataFrame, folder: str, label: str) -> str:
     """Write Parquet to a new subfolder that starts with `label`, mark it, and return its name.
 

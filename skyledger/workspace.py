@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.filesystem import write_bytes
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LIBRARY_ARCHIVE = "skyledger-library.zip"
+_SHIPPING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -40,14 +49,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame, label: str) -> DataFrame:
+def materialized(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Like `checkpointed`, but as Parquet, so later readers prune columns and know the size."""
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        submitted_as_archive = not package.is_dir()
+        if submitted_as_archive or any(f.endswith(_LIBRARY_ARCHIVE) for f in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{new_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
+        write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block. They keep their lineage, so lost parts are redone."""

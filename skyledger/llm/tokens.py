@@ -30,8 +30,12 @@ _ENDS_ACCENTED_LETTER = _byte_set(bytes(set(range(0x80, 0xC0)) - {0x97, 0xB7}))
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _MAY_BE_IN_WIDE_SPACE = _byte_set(b"\x80\x81\x9a\xa0\xc2")
 
-# The basic Latin and Cyrillic letters, which normalise alike whatever stands next to them.
-_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
+# Basic Latin and Cyrillic letters that normalise to one letter, whatever stands next to them.
+_PLAIN_LETTERS = "".join(
+    character
+    for character in map(chr, [*range(0x180), *range(0x400, 0x460)])
+    if character.lower().isalpha()
+)
 _PROBE = f"It's one  of the 12 345 tests.\n\nTwo,\tthree!\r\n É, a.b: {_PLAIN_LETTERS} \n"
 
 

@@ -1,10 +1,10 @@
 """Near-duplicate detection with SimHash fingerprints and sharded vantage-point trees.
 
 See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (STOC 2002). Equal
-fingerprints are merged first. The top of one tree, fitted on a bounded sample, assigns each distinct
+fingerprints are merged first. The top of one tree, fitted on a bounded sample, assigns each
 fingerprint to a shard and sends it as a guest to the shards whose boundary it overlaps. Each shard
-grows the rest of the tree and answers its residents and guests. The sample decides only how even
-the shards are: every link is found.
+grows the rest of the tree and answers its residents and guests. The sample, a few fingerprints per
+shard and at most about `MAX_SAMPLE`, decides only how even the shards are: every link is found.
 """
 
 from __future__ import annotations

@@ -30,7 +30,7 @@ def test_short_and_long_pieces_merge_as_in_the_library(vocabulary, name):
     ranks = load_ranks(Path(vocabulary(name)).read_text())
 
     @settings(deadline=None)
-    @given(st.lists(st.text(max_size=30) | st.text("aet h=é", min_size=30, max_size=120), min_size=1))
+    @given(st.lists(st.text(max_size=30) | st.text("aet h=é", min_size=30, max_size=120)))
     def check(pieces):
         ids, bounds = ranks.encode_pieces(pa.array(pieces))
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
@@ -45,8 +45,8 @@ def test_stitched_chunks_equal_whole_texts_and_decode_back(spark, vocabulary, ch
     draw = random.Random(chunk_chars)
     parts = [" ", " ", "\n", "'", "'ll", "l", "s", "!", "7", "é", "😀", "word", " " * 9, "z" * 14]
     rows = odd_rows(8000) + [(100 + i, "".join(draw.choices(parts, k=i))) for i in range(200)]
-    path = vocabulary(RANKS)
-    encoded = byte_bpe.encode(documents(spark, rows), path, chunk_chars=chunk_chars, overlap=overlap)
+    corpus, path = documents(spark, rows), vocabulary(RANKS)
+    encoded = byte_bpe.encode(corpus, path, chunk_chars=chunk_chars, overlap=overlap)
     encode = library_encoding(path).encode_ordinary
     assert rows_of(byte_bpe.decode(encoded, path)) == [
         (doc_id, encode(text), text.encode()) for doc_id, text in identified(rows)
@@ -56,8 +56,9 @@ def test_stitched_chunks_equal_whole_texts_and_decode_back(spark, vocabulary, ch
 def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, vocabulary):
     path = vocabulary(RANKS)
     half_a_character = library_encoding(path).encode_ordinary("😀")[:1]
-    encoded = local_frame(spark, [(None, 1), ([], 2), (half_a_character, 3)], "ids array<int>, decoded int")
-    assert rows_of(byte_bpe.decode(encoded, path), "decoded") == [(b"",), (b"",), (b"\xf0\x9f\x98",)]
+    rows = [(None, 1), ([], 2), (half_a_character, 3)]
+    decoded = byte_bpe.decode(local_frame(spark, rows, "ids array<int>, decoded int"), path)
+    assert rows_of(decoded, "decoded") == [(b"",), (b"",), (b"\xf0\x9f\x98",)]
     with pytest.raises(ValueError, match="vocabulary"):
         load_ranks(Path(path).read_text()).spell(pa.array([50256]))
 

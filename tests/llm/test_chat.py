@@ -107,8 +107,8 @@ def test_faulty_messages_stay_and_are_named(spark):
         "unknown_dependency": [call(6, 0, "a", "gone", None), result(6, 1, "a")],
         "unknown_role": [say(7, 0, None, "x" * 200_000), say(7, 0, "narrator", "tie")],
     }
-    rows = [row for case in cases.values() for row in case]
-    formatted = chat.format_conversations(log(spark, [*rows * 2, say(None, 0, "user", "")]), SCHEMAS)
+    rows = [row for case in cases.values() for row in case] * 2 + [say(None, 0, "user", "")]
+    formatted = chat.format_conversations(log(spark, rows), SCHEMAS)
     assert rows_of(formatted, "conv_id", "n_messages", "problems") == [
         (conv_id, len(case), [problem]) for conv_id, (problem, case) in enumerate(cases.items())
     ]

@@ -26,7 +26,8 @@ def grouped_by_hand(rows, pick):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(0)
-    copies = [(100 + i, draw.choice(["hot", "HOT", f"Text {draw.randrange(99)}"])) for i in range(600)]
+    texts = (draw.choice(["hot", "HOT", f"Text {draw.randrange(99)}"]) for _ in range(600))
+    copies = list(enumerate(texts, start=100))
     extremes = [(-(2**63), "edge"), (2**63 - 1, "EDGE"), (50, "É"), (51, "é"), (100, "same id")]
     return odd_rows() + copies + extremes
 
@@ -34,7 +35,7 @@ def rows():
 @pytest.mark.parametrize(
     ("n_partitions", "rounds_per_shuffle", "pick"), [(1, 2, min), (11, 1, max), (11, 3, min)]
 )
-def test_any_shape_of_tree_finds_the_same_groups(spark, rows, n_partitions, rounds_per_shuffle, pick):
+def test_any_tree_finds_the_same_groups(spark, rows, n_partitions, rounds_per_shuffle, pick):
     found = exact_dedup.find_copies(
         documents(spark, rows, n_partitions),
         keep_largest_id=pick is max,

@@ -50,8 +50,11 @@ def discovered(spark, texts, **options):
     )
 
 
+FRAGMENTS = [*"a@._-+ (😀1", "0", "0255", "256", ".7", "b.c", "4242" * 2, "+1 "]
+
+
 @settings(max_examples=2000, deadline=None)
-@given(st.lists(st.sampled_from([*"a@._-+ (😀1", "0", "0255", "256", ".7", "b.c", "4242" * 2, "+1 "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_recognisers_equal_the_plain_expressions(parts):
     text = "".join(parts * 2)
     found = [(m.kind, m.start, m.end) for m in mentions(text) if m.kind in PLAIN_RECOGNISERS]

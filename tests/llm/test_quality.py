@@ -39,7 +39,7 @@ def test_each_kind_of_junk_is_rejected_by_its_rule(spark):
         "too_short": prose(2, 49),
         "repetitive": " ".join(prose(3, 20).split() * 4),
         "symbols": clean.replace(" ", " | "),
-        "repeated_lines": "".join(f"{' '.join(prose(i, 30).split())}\nmore\nmore\n" for i in range(4)),
+        "repeated_lines": "\nmore\nmore\n".join(clean.split("\n")),
         "word_length": " ".join(word * 4 for word in clean.split()),
         "shouting": clean.upper(),
         "numbers": " ".join(map(str, range(1000, 1100))),

@@ -54,7 +54,8 @@ def clustered_points(seed):
 def test_a_tree_finds_each_close_pair_once(mask_width, max_distance):
     points = clustered_points(mask_width)
     tree = vantage_tree.grow(points, 8, mask_width)
-    found = [p for block in vantage_tree.matches(tree, Probes.at_home(points), max_distance) for p in block]
+    blocks = vantage_tree.matches(tree, Probes.at_home(points), max_distance)
+    found = [pair for block in blocks for pair in block]
     assert sorted(tuple(sorted(p.tolist())) for p in found) == pairs_by_hand(points, max_distance)
 
 

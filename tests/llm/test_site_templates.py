@@ -27,7 +27,8 @@ def story(seed):
 def unmarked_page(seed, body):
     """A page whose markup says nothing about which part is the article."""
     return (
-        f'<div class="c{seed}"><div>Welcome to <b>our</b> site</div><div>Offer {seed % 2}</div></div>'
+        f'<div class="c{seed}"><div>Welcome to <b>our</b> site</div>'
+        f"<div>Offer {seed % 2}</div></div>"
         f"<div>{body}<p>All rights reserved.</p></div>"
     )
 
@@ -81,7 +82,10 @@ def test_markup_removes_what_differs_on_every_page(spark):
     assert extracted(spark, pages) == list(cases.values())
 
 
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <svg> </svg> </div> <div> <![ <! & x".split())))
+TAG_SOUP = "<p> </p> <b> </b> <li> <svg> </svg> </div> <div> <![ <! & x".split()
+
+
+@given(st.lists(st.sampled_from(TAG_SOUP)))
 def test_any_tag_soup_gives_subtrees_within_the_blocks(parts):
     outline = Outline("".join(parts))
     assert all(0 <= first < end <= len(outline.blocks) for _, first, end, _ in outline.subtrees)
@@ -103,6 +107,7 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
-    assert rows_of(plans.main_texts(spark, sample_dir), "page_id", "url", "text", "n_chars") == sorted(
+    found = plans.main_texts(spark, sample_dir)
+    assert rows_of(found, "page_id", "url", "text", "n_chars") == sorted(
         (p["page_id"], p["url"], article(p["html"]), len(article(p["html"]))) for p in pages
     )

@@ -1,16 +1,10 @@
-"""Upserting a delivery into the fact table, so that corrections replace stored readings.
-
-Each delivered station, date and element becomes one row, the one with its largest value, and
-replaces all stored rows of that key. Only stored rows dated in the delivered months take part in a
-join. Both jobs can be repeated, and return `n_updated` and `n_inserted` keys per `year`.
-"""
+"""Upserting a delivery into the fact table, so that corrections replace stored readings."""
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import hinted_by_size
@@ -18,78 +12,54 @@ from skyledger.operators.observations import best_row_per_key, has_key
 from skyledger.operators.pruning import in_months_of
 from skyledger.schemas import GRAIN, WEATHER
 from skyledger.sources.observation_csv import CsvFiles
-from skyledger.warehouse.quarantine import write_good_rows
+from skyledger.warehouse.quarantine import sort_out
 from skyledger.warehouse.weather_table import WeatherTable
 from skyledger.workspace import materialized
 
-MERGE_LOAD = "merge"
-
 
 def merge_delivery(csv: CsvFiles, table: WeatherTable) -> DataFrame:
-    """Upsert the newest file versions in place, rewriting only the loads that hold their keys.
-
-    The new rows are added before any old one goes. A stop may leave a key with both until the
-    merge is run again, but never with neither.
-    """
-    new_load = f"{MERGE_LOAD}-{uuid.uuid4().hex}"
-    upserts = _Upserts.append(csv, table, new_load)
-    stored = table.read_with_load().where(F.col("load") != new_load)
-    replaced = materialized(upserts.keys_in(stored, "load"), "replaced-keys")
-    for (load,) in replaced.select("load").distinct().collect():
-        table.rewrite(load, upserts.left_of(table.read_load(load)))
-    return upserts.count_changes(replaced)
+    """Upsert the newest file versions, and return `n_updated` and `n_inserted` keys per `year`.
 
-
-def merge_into_copy(csv: CsvFiles, weather: DataFrame, copy: WeatherTable) -> DataFrame:
-    """Fill the new table `copy` with `weather` as it is after upserting the newest file versions.
-
-    Every row is written once and `weather` is only read, so a stop can't lose any of it.
+    Each delivered station, date and element becomes one row, the one with its largest value, and
+    replaces all stored rows of that key. Only stored rows of the delivered months take part in a
+    join, and only loads that hold a delivered key are rewritten. The merge takes effect as a whole
+    or not at all, and can be repeated. Unfit lines are quarantined under the delivery's own name.
     """
-    upserts = _Upserts.append(csv, copy, MERGE_LOAD)
-    copy.adopt(upserts.left_of(weather))
-    return upserts.count_changes(upserts.keys_in(weather))
-
-
-@dataclass(frozen=True)
-class _Upserts:
-    """The delivered `rows`, their `keys`, and whether a stored row is dated `in_their_months`."""
-
-    rows: DataFrame
-    keys: DataFrame
-    in_their_months: Column
-
-    @classmethod
-    def append(cls, csv: CsvFiles, table: WeatherTable, load: str) -> _Upserts:
-        """Add the best row of each delivered key to the table, and quarantine unfit lines."""
-
-        def append_best(delivered: DataFrame) -> None:
-            ranking = ("data_value", "source_file_modification_time")
-            table.append(best_row_per_key(delivered.select(WEATHER.columns), *ranking), load)
-
-        reason = F.coalesce("reason", F.when(~has_key(), "no key"))
-        parsed = csv.newest().parsed().withColumn("reason", reason)
-        write_good_rows(table.warehouse, parsed, MERGE_LOAD, append_best)
-        rows = table.read_load(load)
-        return cls(rows, hinted_by_size(rows.select(*GRAIN)), in_months_of(rows))
-
-    def keys_in(self, stored: DataFrame, *details: str) -> DataFrame:
-        """The delivered keys that are `stored`, once for each value of their `details`."""
-        candidates = stored.where(self.in_their_months).select(*GRAIN, *details).distinct()
-        return candidates.join(self.keys, list(GRAIN), "left_semi")
-
-    def left_of(self, stored: DataFrame) -> DataFrame:
-        """The `stored` rows that stay. Adaptive execution splits the join of a flooding key."""
-        candidates = stored.where(self.in_their_months)
-        other_months = stored.where(~self.in_their_months | F.isnull("date"))
-        return other_months.unionByName(candidates.join(self.keys, list(GRAIN), "left_anti"))
-
-    def count_changes(self, replaced: DataFrame) -> DataFrame:
-        year = F.year("date").alias("year")
-        updated = replaced.groupBy(year).agg(F.count_distinct(*GRAIN).alias("n_updated"))
-        return (
-            self.rows.groupBy(year)
-            .count()
-            .join(updated, "year", "left")
-            .fillna(0)
-            .selectExpr("year", "n_updated", "count - n_updated AS n_inserted")
-        )
+    csv = csv.newest()
+    reason = F.coalesce("reason", F.when(~has_key(), "no key"))
+    lines = sort_out(table.warehouse, csv.parsed().withColumn("reason", reason), _name_of(csv))
+    ranking = ("data_value", "source_file_modification_time")
+    best = best_row_per_key(lines.good.select(WEATHER.columns), *ranking)
+    upserts = materialized(best.select(WEATHER.columns), "upserts")
+    keys, in_their_months = hinted_by_size(upserts.select(*GRAIN)), in_months_of(upserts)
+
+    stored_keys = table.read_with_load().where(in_their_months).select(*GRAIN, "load").distinct()
+    replaced = materialized(stored_keys.join(keys, list(GRAIN), "left_semi"), "replaced-keys")
+    touched = [load for (load,) in replaced.select("load").distinct().collect()]
+    merged = upserts
+    if touched:
+        stored = table.read_with_load(*touched).drop("load")
+        staying = stored.where(in_their_months).join(keys, list(GRAIN), "left_anti")
+        other_months = stored.where(~in_their_months | F.isnull("date"))
+        merged = upserts.unionByName(staying).unionByName(other_months)
+    load = f"merge-{uuid.uuid4().hex}"
+    table.publish({**dict.fromkeys(touched), load: table.stage(merged, load)})
+    return _count_changes(upserts, replaced)
+
+
+def _name_of(csv: CsvFiles) -> str:
+    """The same for the same file versions, so a repeated merge replaces only its own rejects."""
+    digest = F.bit_xor(F.xxhash64("file_id", "file_path", "modified_at"))
+    return f"merge-{csv.files.agg(F.hex(F.zeroifnull(digest))).first()[0]}"
+
+
+def _count_changes(upserts: DataFrame, replaced: DataFrame) -> DataFrame:
+    year = F.year("date").alias("year")
+    updated = replaced.groupBy(year).agg(F.count_distinct(*GRAIN).alias("n_updated"))
+    return (
+        upserts.groupBy(year)
+        .count()
+        .join(updated, "year", "left")
+        .fillna(0)
+        .selectExpr("year", "n_updated", "count - n_updated AS n_inserted")
+    )

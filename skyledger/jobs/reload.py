@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from skyledger.schemas import WEATHER, TableSpec, column
 from skyledger.sources.observation_csv import CsvFiles, file_year
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.quarantine import write_good_rows
+from skyledger.warehouse.quarantine import sort_out
 from skyledger.workspace import checkpointed
 
 WEATHER_BY_YEAR = TableSpec(
@@ -27,16 +26,8 @@ def load_year_range(csv: CsvFiles, warehouse: Warehouse, first_year: int, last_y
         .files.withColumn("file_year", file_year(F.col("file_path")))
         .where(F.col("file_year").between(first_year, last_year))
     )
-    years, written = F.collect_set("file_year").alias("years"), Observation()
-
-    def write(rows: DataFrame) -> None:
-        noted = rows.observe(written, years)
-        in_order = noted.sortWithinPartitions("file_year", *WEATHER.cluster_by)
-        warehouse.replace(WEATHER_BY_YEAR, in_order)
-
-    parsed = csv.with_files(files).parsed()
-    write_good_rows(warehouse, parsed, f"years-{first_year}-{last_year}", write)
-
-    # A year that was delivered without one good line must not keep its earlier rows.
-    for year in set(files.agg(years).first().years) - set(written.get["years"]):
-        warehouse.replace_partition(WEATHER_BY_YEAR, year, parsed.limit(0))
+    lines = sort_out(warehouse, csv.with_files(files).parsed(), f"years-{first_year}-{last_year}")
+    # A year that was delivered without one good line is named too, and so loses its earlier rows.
+    years = files.agg(F.collect_set("file_year")).first()[0]
+    in_order = lines.good.sortWithinPartitions("file_year", *WEATHER.cluster_by)
+    warehouse.replace_partitions(WEATHER_BY_YEAR, years, in_order)

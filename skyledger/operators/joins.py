@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _SALTS_PER_CORE = 16
@@ -22,7 +22,7 @@ def join_dimension(
     how: str = "inner",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join `facts`, which may be a stream, to a much smaller `dimension` of flat columns.
+    """Join `facts`, which may be a stream, to a much smaller `dimension`.
 
     The dimension is measured first. If it fits the limit it is broadcast and the facts aren't
     shuffled at all. Otherwise each key's facts are dealt out among as many copies of the dimension
@@ -55,9 +55,15 @@ def hinted_by_size(
 
 def measured_bytes(rows: DataFrame) -> int:
     """An upper bound of the rows' size in Spark's row format, found by scanning them."""
-    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
-    row_bytes = sum(
-        (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts),
-        F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)),
-    )
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return rows.agg(F.sum(_n_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _n_bytes(value: Column, data_type: DataType) -> Column:
+    content = F.lit(0).cast("long")
+    if isinstance(data_type, (StringType, BinaryType)):
+        content += F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content = sum((_n_bytes(value[f.name], f.dataType) for f in data_type), content)
+    elif isinstance(data_type, ArrayType):
+        content = F.aggregate(value, content, lambda n, x: n + _n_bytes(x, data_type.elementType))
+    return F.zeroifnull(content) + _BYTES_PER_FIELD

@@ -135,6 +135,10 @@ WEATHER = TableSpec(
     cluster_by=("station_id", "date"),
 )
 
+WEATHER_ARCHIVE = TableSpec(
+    "weather_archive", "Older readings of some stations, keyed from paper ledgers.", WEATHER.fields
+)
+
 DIMENSIONS = (COUNTRIES, STATES, STATIONS)
 TABLES = (*DIMENSIONS, WEATHER)
 

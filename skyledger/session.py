@@ -30,6 +30,8 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_MAX_CONCURRENT_STEPS = 8
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,11 +50,21 @@ def build_session(
     return spark
 
 
+def session_like(spark: SparkSession) -> SparkSession:
+    """A session that starts with the settings of `spark`, and can change them without harm."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as `64m` in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps, run side by side so that small jobs leave no core idle.
 
     If one fails, the others still run to their end before its error is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

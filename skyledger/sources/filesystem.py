@@ -1,12 +1,13 @@
-"""Listing and marking folders on whatever file system the cluster's Hadoop settings reach."""
+"""Small files and listings, on whatever file system the cluster's Hadoop settings reach."""
 
 from __future__ import annotations
 
-import uuid
+import codecs
+import json
+from contextlib import closing, suppress
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-
-_COMPLETE = "_COMPLETE"
+from pyspark.sql import SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -29,49 +30,57 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def n_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.getContentSummary(target).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     filesystem, target = _resolve(spark, path)
-    filesystem.createNewFile(target)
+    filesystem.mkdirs(target)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, which must not exist yet."""
     filesystem, target = _resolve(spark, path)
-    stream = filesystem.create(target, False)
-    try:
+    with closing(filesystem.create(target, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
-
 
-def write_complete(rows: DataFrame, folder: str, label: str) -> str:
-    """Write Parquet to a new subfolder that starts with `label`, mark it, and return its name.
 
-    An attempt that dies leaves an unmarked subfolder, which `complete_entries` passes over. A
-    write is thus all or nothing without renaming or overwriting anything.
-    """
-    name = f"{label}-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{folder}/{name}")
-    touch(rows.sparkSession, f"{folder}/{name}/{_COMPLETE}")
-    return name
+def first_line(spark: SparkSession, path: str, line_end: str | None = None) -> str:
+    """The first line of a text file, which may be compressed. Only its first few kB are read."""
+    filesystem, target = _resolve(spark, path)
+    known_codecs = _hadoop(spark, "io.compress.CompressionCodecFactory")(filesystem.getConf())
+    codec, line = known_codecs.getCodec(target), _hadoop(spark, "io.Text")()
+    with closing(filesystem.open(target)) as raw:
+        stream = codec.createInputStream(raw) if codec else raw
+        reader = _hadoop(spark, "util.LineReader")(stream, 4096, line_end and line_end.encode())
+        reader.readLine(line)
+    return bytes(line.copyBytes()).removeprefix(codecs.BOM_UTF8).decode(errors="replace")
 
 
-def label_of(name: str) -> str:
-    """The label that `write_complete` was given for the subfolder `name`."""
-    return name.rpartition("-")[0]
+def append_record(spark: SparkSession, folder: str, record: Any) -> None:
+    """Store `record` as the next in a folder of numbered JSON files, overwriting none."""
+    numbers = (int(name.removesuffix(".json")) for name in entries(spark, folder))
+    name = f"{max(numbers, default=0) + 1:012}.json"
+    write_bytes(spark, f"{folder}/{name}", json.dumps(record).encode())
 
 
-def is_complete(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether `write_complete` finished the subfolder `name`."""
-    return exists(spark, f"{folder}/{name}/{_COMPLETE}")
+def last_record(spark: SparkSession, folder: str) -> Any:
+    """What `append_record` stored last, passing over a file that a stop cut short; else None."""
+    for name in reversed(entries(spark, folder)):
+        filesystem, target = _resolve(spark, f"{folder}/{name}")
+        with closing(filesystem.open(target)) as stream, suppress(json.JSONDecodeError):
+            return json.loads(stream.readAllBytes())
+    return None
 
 
-def complete_entries(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders that `write_complete` finished."""
-    return [name for name in entries(spark, folder) if is_complete(spark, folder, name)]
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = _hadoop(spark, "fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

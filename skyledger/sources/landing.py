@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schemas import TableSpec
+from skyledger.session import session_like, size_setting
 from skyledger.sources import filesystem
 from skyledger.sources.observation_csv import CsvFiles, file_year
-from skyledger.workspace import checkpointed, materialized
 
 CSV_FOLDER = "csv/by_year"
 MANIFEST_SCHEMA = "file_id bigint, file_path string, modified_at timestamp"
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
+_HEADER_READERS = 8
+_MIN_BLOCK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -51,69 +61,80 @@ class Landing:
         """Each `line` of a dimension's text file, with its lineage."""
         return self.spark.read.text(self.dimension_file(spec), lineSep=self.line_end).selectExpr(
             "value AS line",
-            "xxhash64(_metadata.file_path) AS file_id",
+            _FILE_ID,
             f"'{_dimension_name(spec)}' AS source_file_path",
             "_metadata.file_modification_time AS source_file_modification_time",
         )
 
     def csv_stream(self, **options: str | int) -> DataFrame:
-        """The raw lines of CSV files as they appear. A path is never read a second time."""
-        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        """The CSV files as they appear, one row each. A path is never offered a second time."""
+        reader = self.spark.readStream.schema(_LISTING).options(**options)
         # No file is too old: years long past can be delivered with their original times.
-        reader = reader.option("maxFileAge", "36500d")
-        return _raw_lines(reader.text(self.csv_folder, lineSep=self.line_end))
-
-    def csv_batch(self, raw_lines: DataFrame, without: DataFrame | None = None) -> CsvFiles:
-        """One batch of `csv_stream` as files, leaving out each `file_path` in `without`."""
-        # A batch keeps its splits, so every pass over it numbers the lines alike.
-        return self._split_headers(_numbered(raw_lines), without)
+        return self._listing(reader.option("maxFileAge", "36500d"))
 
     def csv_files(self, years: tuple[int, int] | None = None) -> CsvFiles:
-        """A snapshot of the CSV files in the folder, or of those named after a range of `years`.
+        """The CSV files in the folder now, or those named after a range of `years`.
 
         Files outside the range are never opened.
         """
-        text = self._csv_text()
+        listing = self._listing(self.spark.read)
         if years:
-            text = text.where(file_year(F.col("_metadata.file_name")).between(*years))
-        return self._split_headers(materialized(_numbered(_raw_lines(text)), "landed-lines"))
+            listing = listing.where(file_year(F.col("path")).between(*years))
+        return self.open_csv(listing)
 
     def n_csv_files(self) -> int:
         """How many CSV files, or parts of them, are in the folder now."""
-        return len(self._csv_text().inputFiles())
+        return len(self._listing(self.spark.read).inputFiles())
 
-    def _csv_text(self) -> DataFrame:
-        reader = self.spark.read.options(recursiveFileLookup=True)
-        return reader.text(self.csv_folder, lineSep=self.line_end)
+    def open_csv(self, listing: DataFrame, without: DataFrame | None = None) -> CsvFiles:
+        """The files of a batch of `csv_stream`, leaving out each `file_path` in `without`.
 
-    def _split_headers(self, lines: DataFrame, without: DataFrame | None = None) -> CsvFiles:
-        """Part numbered lines into each file's header and the lines after it.
-
-        A large file is read in many blocks at once; its header opens the block at byte 0. One
-        number per file is collected, which is less than Spark's own listing of those files.
+        Only a file's first few kB are read for its header. One row per file is collected, which is
+        no more than Spark's own listing of those files.
         """
-        first_line = F.min_by(F.struct("line_id", "line", "uri", "modified_at"), "line_id")
-        headers = self._with_lineage(
-            lines.where("uri IS NOT NULL")
-            .groupBy("file_id")
-            .agg(first_line.alias("header"), F.max("ingested_at").alias("ingested_at"))
-            .select("file_id", "header.*", "ingested_at")
-        )
+        files = self._with_lineage(listing)
         if without is not None:
-            headers = headers.join(without, "file_path", "left_anti")
-        headers = checkpointed(headers)
+            files = files.join(without, "file_path", "left_anti")
+        listed = files.toArrow()
+        paths = listed["path"].to_pylist()
+        header_of = partial(filesystem.first_line, self.spark, line_end=self.line_end)
+        with ThreadPoolExecutor(_HEADER_READERS) as pool:
+            headers = pa.array(list(pool.map(header_of, paths)), pa.string())
+        described = listed.select(["file_id", "file_path", "modified_at", "ingested_at"])
+        return CsvFiles(
+            self.spark.createDataFrame(described.append_column("header_line", headers)),
+            self._lines_after_headers(paths, sum(listed["length"].to_pylist())),
+        )
+
+    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """In a stream `ingested_at` is the batch's time, also on a replay."""
+        return reader.load(self.csv_folder, "binaryFile", recursiveFileLookup=True).selectExpr(
+            "path",
+            "length",
+            _FILE_ID,
+            "modificationTime AS modified_at",
+            "current_timestamp() AS ingested_at",
+        )
 
-        header_ids = ", ".join(str(line_id) for (line_id,) in headers.select("line_id").collect())
-        body = lines.where(f"line_id NOT IN ({header_ids})") if header_ids else lines.limit(0)
-        files = headers.selectExpr(
-            "file_id", "file_path", "modified_at", "line AS header_line", "ingested_at"
+    def _lines_after_headers(self, paths: list[str], n_bytes: int) -> DataFrame:
+        """Each task reads one block of one file, so a header is the first row of its task."""
+        session = session_like(self.spark)
+        share = max(n_bytes // self.spark.sparkContext.defaultParallelism + 1, _MIN_BLOCK_BYTES)
+        block_bytes = min(share, size_setting(session, "spark.sql.files.maxPartitionBytes"))
+        session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+        session.conf.set("spark.sql.files.openCostInBytes", block_bytes)
+        session.conf.unset("spark.sql.files.maxPartitionNum")
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        # The low 33 bits of this id count the rows of a task.
+        opens_task = F.monotonically_increasing_id() % 2**33 == 0
+        return (
+            session.read.text(literal_paths, lineSep=self.line_end, recursiveFileLookup=True)
+            .where(~(opens_task & (F.col("_metadata.file_block_start") == 0)))
+            .selectExpr(_FILE_ID, "value AS line")
         )
-        return CsvFiles(files, body.select("file_id", "line"))
 
     def _with_lineage(self, files: DataFrame) -> DataFrame:
-        # In a URI a plus is itself, whereas url_decode would read it as a space.
-        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-        name = F.substring_index(path, f"/{CSV_FOLDER}/", -1)
+        name = F.substring_index("path", f"/{CSV_FOLDER}/", -1)
         files = files.withColumn("file_path", F.concat(F.lit(f"{CSV_FOLDER}/"), name))
         if not filesystem.exists(self.spark, self.manifest):
             return files
@@ -128,21 +149,3 @@ class Landing:
 
 def _dimension_name(spec: TableSpec) -> str:
     return f"ghcnd-{spec.name}.txt"
-
-
-def _raw_lines(text: DataFrame) -> DataFrame:
-    """Lines with their file's metadata; only those of its first block carry the bulky `uri`.
-
-    In a stream `ingested_at` is the batch's time, also on a replay.
-    """
-    return text.selectExpr(
-        "value AS line",
-        "xxhash64(_metadata.file_path) AS file_id",
-        "if(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS uri",
-        "_metadata.file_modification_time AS modified_at",
-        "current_timestamp() AS ingested_at",
-    )
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line_id", F.monotonically_increasing_id())

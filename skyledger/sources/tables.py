@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from skyledger.schemas import COUNTRIES, STATES, STATIONS, TABLES, WEATHER, TableSpec
+from skyledger.schemas import COUNTRIES, STATES, STATIONS, WEATHER, WEATHER_ARCHIVE, TableSpec
+from skyledger.sources import filesystem
+from skyledger.sources.editions import Editions
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,18 +25,18 @@ class StoredTables:
     spark: SparkSession
     folder: str
 
-    def path(self, spec: TableSpec) -> str:
-        return table_path(self.folder, spec.name)
+    def editions(self, spec: TableSpec) -> Editions:
+        return Editions(self.spark, table_path(self.folder, spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table under its declared schema, which spares the job that would infer one."""
         reader = self.spark.read.schema(spec.without_comments().schema)
-        return reader.parquet(self.path(spec), recursiveFileLookup=True)
+        return reader.parquet(self.editions(spec).location(), recursiveFileLookup=True)
 
-    def create_views(self) -> None:
-        """Let SQL in this session refer to the four tables by their plain names."""
-        for spec in TABLES:
-            self.read(spec).createOrReplaceTempView(spec.name)
+    def schema_of_files(self, spec: TableSpec) -> StructType:
+        """The columns that a table's files really have; the declared ones if there is no file."""
+        files = self.read(spec).inputFiles()
+        return self.spark.read.parquet(unquote(min(files))).schema if files else spec.schema
 
     @property
     def countries(self) -> DataFrame:
@@ -49,3 +53,10 @@ class StoredTables:
     @property
     def weather(self) -> DataFrame:
         return self.read(WEATHER)
+
+    @property
+    def weather_with_archive(self) -> DataFrame:
+        """The fact table and, if the folder has one, the archive of older records."""
+        if not filesystem.exists(self.spark, self.editions(WEATHER_ARCHIVE).path):
+            return self.weather
+        return self.weather.unionByName(self.read(WEATHER_ARCHIVE))

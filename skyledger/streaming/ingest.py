@@ -1,32 +1,32 @@
 """Streaming a landing folder's CSV files into the fact table, each file exactly once.
 
 The stream's checkpoint remembers which files belong to which batch, and a batch's rows are stored
-under that batch's name. A batch that is replayed after a stop thus replaces its own output.
+under that batch's name. A batch that is replayed after a stop thus adds nothing a second time.
 
-No observation is shuffled: each task parses a block of a file, sorts it and writes it. Neither a
-huge file nor a flooding station can therefore hold up a batch.
+The text is read once, in blocks, and the typed rows are then dealt out by ranges of station and
+date. Neither a huge file nor a flooding station can therefore hold up a batch.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from skyledger.functions.text import text_id
 from skyledger.sources import filesystem
+from skyledger.sources.editions import Editions
 from skyledger.sources.landing import Landing
 from skyledger.streaming.runner import run_available
-from skyledger.warehouse.quarantine import write_good_rows
+from skyledger.warehouse.quarantine import sort_out
 from skyledger.warehouse.weather_table import WeatherTable
 
 log = logging.getLogger(__name__)
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-_STREAM = "stream"
 
 
 @dataclass
@@ -63,26 +63,28 @@ def ingest_weather(
     stream_name, other_paths = _open_stream(table, state)
     progress = IngestProgress()
 
-    def load(raw_lines: DataFrame, batch_id: int) -> None:
+    def load(listing: DataFrame, batch_id: int) -> None:
         if progress.n_batches == max_batches:
             progress.files_waiting = True
             raise _BatchBudgetSpent(f"Stopping as asked after {max_batches} batches")
-        load_name = f"{stream_name}-{batch_id}"
-        csv = landing.csv_batch(raw_lines, without=other_paths)
-        append = partial(table.append, load=load_name)
-        counts = write_good_rows(table.warehouse, csv.parsed(), load_name, append)
-        log.info("%s: appended %d rows", load_name, counts.n_good)
         progress.n_batches += 1
-        progress.n_rows += counts.n_good
-        progress.n_rejected += counts.n_rejected
+        load_name = f"{stream_name}-{batch_id}"
+        if table.has_had(load_name):
+            return
+        csv = landing.open_csv(listing, without=other_paths)
+        lines = sort_out(table.warehouse, csv.parsed(), load_name)
+        table.append(lines.good, load_name)
+        log.info("%s: appended %d rows", load_name, lines.n_good)
+        progress.n_rows += lines.n_good
+        progress.n_rejected += lines.n_rejected
 
     if files_per_batch:
-        lines = landing.csv_stream(maxFilesPerTrigger=files_per_batch)
+        files = landing.csv_stream(maxFilesPerTrigger=files_per_batch)
     else:
         cores = spark.sparkContext.defaultParallelism
-        lines = landing.csv_stream(maxBytesPerTrigger=cores * _BATCH_BYTES_PER_CORE)
+        files = landing.csv_stream(maxBytesPerTrigger=cores * _BATCH_BYTES_PER_CORE)
     try:
-        run_available(spark, lines.writeStream.foreachBatch(load), f"{state}/checkpoint")
+        run_available(spark, files.writeStream.foreachBatch(load), f"{state}/checkpoint")
     except StreamingQueryException:
         if not progress.files_waiting:
             raise
@@ -93,28 +95,17 @@ def _open_stream(table: WeatherTable, state: str) -> tuple[str, DataFrame]:
     """The stream's unique name, and each `file_path` that reached the table in some other way.
 
     The checkpoint tracks the stream's own files. The paths in every other load, be it older data,
-    a merge or another stream's, are noted once, so an increment never scans the whole fact table.
+    a merge or another stream's, are noted once, so an increment never scans a load twice.
     If `state` is lost, the next run starts a new stream that skips all stored paths.
     """
-    spark, folder = table.warehouse.spark, f"{state}/other_paths"
-
-    def note(rows: DataFrame, label: str) -> str:
-        paths = rows.selectExpr("load", "source_file_path AS file_path").distinct()
-        return filesystem.write_complete(paths, folder, label)
-
-    def read(notes: list[str]) -> DataFrame:
-        reader = spark.read.schema("load string, file_path string")
-        return reader.parquet(*(f"{folder}/{name}" for name in notes))
-
-    notes = filesystem.complete_entries(spark, folder)
-    if not notes:
-        name = note(table.read_with_load(), _STREAM)
-        return name, read([name])
-
-    name = next(name for name in notes if filesystem.label_of(name) == _STREAM)
-    others = {load for load in table.loads() if not load.startswith(name)}
-    if others:
-        others -= {load for (load,) in read(notes).select("load").distinct().collect()}
-    if others:
-        notes.append(note(table.read_with_load(*others), "later"))
-    return name, read(notes)
+    spark = table.warehouse.spark
+    name = filesystem.last_record(spark, f"{state}/name")
+    if name is None:
+        filesystem.append_record(spark, f"{state}/name", name := f"stream-{uuid.uuid4().hex}")
+    notes = Editions(spark, f"{state}/other_paths")
+    notes.start()
+    noted = notes.parts()
+    if others := [x for x in table.loads() if x not in noted and not x.startswith(name)]:
+        paths = table.read_with_load(*others).selectExpr("source_file_path AS file_path").distinct()
+        notes.publish({**dict.fromkeys(others), others[0]: notes.stage(paths, "paths")})
+    return name, spark.read.schema("file_path string").parquet(notes.location())

@@ -41,7 +41,7 @@ def replay(
     """
     spark, weather = tables.spark, tables.weather.select(*columns)
     # Empty braces make the path a pattern, which unlike a plain path may name a single file.
-    folder, n_files = f"{tables.path(WEATHER)}{{}}", len(weather.inputFiles())
+    folder, n_files = f"{tables.editions(WEATHER).location()}{{}}", len(weather.inputFiles())
     if n_files < min_batches:
         folder, cores = new_folder(spark, "replay"), spark.sparkContext.defaultParallelism
         rows_per_file = max(1, math.ceil(weather.count() / (min_batches * cores)))

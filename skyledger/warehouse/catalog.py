@@ -1,15 +1,16 @@
 """A schema of Parquet tables in Spark's catalog.
 
-Tables are external and lie at fixed places under the schema's location. A session without a
-lasting metastore therefore finds them again simply by opening the warehouse, and the location
-can be handed to any report as its folder of stored tables.
+Tables are external and lie at fixed places under the schema's location, each with its editions and
+its documentation. A session without a lasting metastore therefore finds them again simply by
+opening the warehouse, and the location can be handed to any report as its folder of stored tables.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
 from itertools import takewhile
 from urllib.parse import unquote
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import TABLES, TableSpec
 from skyledger.sources import filesystem
+from skyledger.sources.editions import Parts
 from skyledger.sources.tables import StoredTables, table_path
 from skyledger.workspace import new_folder
 
@@ -53,6 +55,27 @@ class Tags:
             object.__setattr__(self, name, safe_name(value, f"tag {name}"))
 
 
+@dataclass(frozen=True)
+class Description:
+    """A table's comment, its columns' comments and its properties, as kept beside its rows."""
+
+    comment: str | None
+    columns: dict[str, str | None]
+    properties: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str, spec: TableSpec) -> Description:
+        """What was last saved for the table under `path`, or else what `spec` declares."""
+        if saved := filesystem.last_record(spark, f"{path}/_descriptions"):
+            return cls(**saved)
+        return cls(spec.comment, {f.name: f.metadata.get("comment") for f in spec.fields})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep this with the table under `path`, unless it is kept there already."""
+        if filesystem.last_record(spark, f"{path}/_descriptions") != asdict(self):
+            filesystem.append_record(spark, f"{path}/_descriptions", asdict(self))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """An open schema. Get one from `Warehouse.open`, which checks the names."""
@@ -71,9 +94,14 @@ class Warehouse:
         catalog: str = DEFAULT_CATALOG,
         tags: Tags = Tags(),
     ) -> Warehouse:
-        """Open a schema, creating it with its ownership properties if it isn't there."""
-        namespace = f"`{safe_name(catalog, 'catalog')}`.`{safe_name(schema, 'schema')}`"
-        location = filesystem.qualified(spark, location)
+        """Open a schema, creating it with its ownership properties if it isn't there.
+
+        Spark's own catalog takes no hyphen in a name, so there it becomes an underscore.
+        """
+        catalog, schema = safe_name(catalog, "catalog"), safe_name(schema, "schema")
+        if catalog == DEFAULT_CATALOG:
+            schema = schema.replace("-", "_")
+        namespace, location = f"`{catalog}`.`{schema}`", filesystem.qualified(spark, location)
         spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION :location "
             "WITH PROPERTIES (managed_by = :managed_by, dir_name = :dir_name)",
@@ -90,14 +118,27 @@ class Warehouse:
         return cls.open(spark, scratch_schema(), new_folder(spark, "warehouse"))
 
     @classmethod
-    def over(cls, tables: StoredTables) -> Warehouse:
-        """A scratch warehouse that catalogues stored tables where they lie, without comments."""
+    def over(cls, tables: StoredTables, documented: bool = False) -> Warehouse:
+        """A scratch warehouse that catalogues stored tables where they lie, and only reads them.
+
+        They have the columns that their files have. If `documented`, they also get the description
+        that was saved with them, or else the built-in comments.
+        """
         warehouse = cls.scratch(tables.spark)
         for spec in TABLES:
-            path = filesystem.qualified(tables.spark, tables.path(spec))
-            warehouse.declare(spec.without_comments(), path)
+            found = replace(spec, fields=tuple(tables.schema_of_files(spec)))
+            description = Description(None, {})
+            if documented:
+                description = Description.find(tables.spark, tables.editions(spec).path, spec)
+            location = filesystem.qualified(tables.spark, tables.editions(spec).location())
+            warehouse._create(found, location, description)
         return warehouse
 
+    @property
+    def tables(self) -> StoredTables:
+        """The tables as any reader finds them, without the catalog."""
+        return StoredTables(self.spark, self.location)
+
     def name(self, spec: TableSpec) -> str:
         """The table's quoted, fully qualified name."""
         return f"{self.namespace}.`{safe_name(spec.name, 'table')}`"
@@ -106,47 +147,88 @@ class Warehouse:
         """The folder of the table's files."""
         return table_path(self.location, spec.name)
 
-    def declare(self, spec: TableSpec, path: str | None = None) -> None:
-        """Put the table into the catalog, or check the one there. `path` adopts files elsewhere."""
-        name = self.name(spec)
+    def declare(self, spec: TableSpec) -> None:
+        """Put the table into the catalog, or check the one there and bring it up to date."""
+        name, editions = self.name(spec), self.tables.editions(spec)
         if self.spark.catalog.tableExists(name):
             described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
             columns = [row[:2] for row in takewhile(lambda row: row.data_type, described)]
-            if columns != [(field.name, field.dataType.simpleString()) for field in spec.fields]:
+            if columns != [(f.name, f.dataType.simpleString()) for f in spec.fields]:
                 raise SchemaMismatch(f"{name} already exists with other columns: {columns}")
-            return
-        comment = "COMMENT :comment" if spec.comment else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet {_layout(spec)} "
-            f"LOCATION :path {comment}",
-            args={"path": path or self.path(spec), "comment": spec.comment},
-        )
-        if spec.partition_by and filesystem.exists(self.spark, path or self.path(spec)):
-            self.spark.catalog.recoverPartitions(name)
+        else:
+            self._create(spec, editions.path, Description.find(self.spark, editions.path, spec))
+        editions.start()
+        self._point_at(spec, editions.parts())
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table as it is now, including what streams have written since it was last read."""
+        """The table as it is now, through the catalog."""
         self.spark.catalog.refreshTable(self.name(spec))
         return self.spark.table(self.name(spec))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace a table's rows; of a partitioned table, only the partitions that `rows` have."""
+        """Replace all rows of a table without partitions. If that fails, the old ones stay."""
         self.declare(spec)
-        conform(rows, spec).write.insertInto(self.name(spec), overwrite=True)
+        folder = self.tables.editions(spec).stage(conform(rows, spec), "rows")
+        self.publish(spec, {"rows": folder}, keep_others=False)
+
+    def replace_partitions(
+        self, spec: TableSpec, values: Iterable[str | int], rows: DataFrame
+    ) -> None:
+        """Make `rows` the whole content of the partitions `values`, even of those they lack."""
+        if not self.spark.catalog.tableExists(self.name(spec)):
+            self.declare(spec)
+        folder = self.tables.editions(spec).stage(conform(rows, spec), "rows", spec.partition_by)
+        names = (safe_name(str(value), "partition") for value in values)
+        parts = {name: f"{folder}/{spec.partition_by}={name}" for name in names}
+        for part in parts.values():
+            filesystem.make_folder(self.spark, f"{self.path(spec)}/{part}")
+        self.publish(spec, parts)
 
     def replace_partition(self, spec: TableSpec, value: str | int, rows: DataFrame) -> None:
-        """Make `rows` the whole content of one partition, even if there are none."""
-        self.declare(spec)
-        # Writing straight into the partition's folder lets loads fill different ones at once.
-        folder = f"{self.path(spec)}/{spec.partition_by}={safe_name(str(value), 'partition')}"
-        rows = conform(rows.withColumn(spec.partition_by, F.lit(value)), spec)
-        rows.drop(spec.partition_by).write.parquet(folder, mode="overwrite")
+        """Make `rows`, which needn't have the partition's column, the content of one partition."""
+        self.replace_partitions(spec, [value], rows.withColumn(spec.partition_by, F.lit(value)))
+
+    def publish(self, spec: TableSpec, changes: Parts, keep_others: bool = True) -> None:
+        """Put staged parts of a declared table into effect, for readers of files and of SQL."""
+        self.tables.editions(spec).publish(changes, keep_others)
+        self._point_at(spec, changes)
+
+    def _create(self, spec: TableSpec, location: str, description: Description) -> None:
+        """All texts reach SQL as bound parameters, so they are stored exactly as they are."""
+        values: dict[str, str] = {}
+
+        def bound(text: str) -> str:
+            values[name := f"text_{len(values)}"] = text
+            return f":{name}"
+
+        def commented(text: str | None) -> str:
+            return f" COMMENT {bound(text)}" if text else ""
+
+        bare = spec.without_comments().schema
+        columns = (
+            bare[i : i + 1].toDDL() + commented(description.columns.get(name))
+            for i, name in enumerate(bare.names)
+        )
+        pairs = ", ".join(f"`{key}` = {bound(v)}" for key, v in description.properties.items())
         self.spark.sql(
-            f"ALTER TABLE {self.name(spec)} ADD IF NOT EXISTS "
-            f"PARTITION ({spec.partition_by} = :value)",
-            args={"value": value},
+            f"CREATE TABLE {self.name(spec)} ({', '.join(columns)}) USING parquet {_layout(spec)} "
+            f"LOCATION {bound(location)}{commented(description.comment)}"
+            + (f" TBLPROPERTIES ({pairs})" if pairs else ""),
+            args=values,
         )
 
+    def _point_at(self, spec: TableSpec, changed: Parts) -> None:
+        alter = f"ALTER TABLE {self.name(spec)}"
+        if not spec.partition_by:
+            location = self.tables.editions(spec).location()
+            self.spark.sql(f"{alter} SET LOCATION :location", args={"location": location})
+            return
+        partition = f"PARTITION ({spec.partition_by} = :value)"
+        for value, folder in changed.items():
+            place = {"value": value, "location": f"{self.path(spec)}/{folder}"}
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION :location", args=place)
+            self.spark.sql(f"{alter} {partition} SET LOCATION :location", args=place)
+
 
 def scratch_schema() -> str:
     """A schema name that no other run uses."""
@@ -160,22 +242,22 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     found = dict(rows.dtypes)
     wrong = [
-        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in spec.fields
-        if found.get(field.name) != field.dataType.simpleString()
+        f"{f.name} is {found.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+        for f in spec.fields
+        if found.get(f.name) != f.dataType.simpleString()
     ]
     if wrong:
         raise SchemaMismatch(f"{spec.name}: {'; '.join(wrong)}")
-    for field in spec.fields:
-        if not field.nullable and not rows.where(F.col(field.name).isNull()).isEmpty():
-            raise SchemaMismatch(f"{spec.name}: {field.name} is required but has nulls")
+    for required in (f.name for f in spec.fields if not f.nullable):
+        if not rows.where(F.col(required).isNull()).isEmpty():
+            raise SchemaMismatch(f"{spec.name}: {required} is required but has nulls")
     return rows.select(spec.columns)
 
 
 def _layout(spec: TableSpec) -> str:
     """The clauses that say how a table's files are arranged."""
     if spec.partition_by:
-        return f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({spec.partition_by})"
+        return f"PARTITIONED BY ({spec.partition_by})"
     if spec.cluster_by:
         return f"OPTIONS (recursiveFileLookup true) CLUSTER BY ({', '.join(spec.cluster_by)})"
     return ""

@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from skyledger.frames import local_frame
-from skyledger.schemas import TABLES, TableSpec, column
-from skyledger.warehouse.catalog import Tags, Warehouse
+from skyledger.schemas import FOREIGN_KEYS, TABLES, TableSpec, column
+from skyledger.warehouse.catalog import Description, Tags, Warehouse
 
 log = logging.getLogger(__name__)
 
 TAG_NAMES = tuple(field.name for field in fields(Tags))
 STATUSES = ("applied", "skipped", "failed")
-
-# Texts by column name, where None stands for the table itself.
-_ByColumn = dict[str | None, str | None]
+# The table properties that name the key column, and what a column refers to.
+PRIMARY_KEY, FOREIGN_KEY = "primary_key", "foreign_key_{}"
 
 DOCUMENTATION_LOG = TableSpec(
     "documentation_log",
@@ -52,10 +51,11 @@ def builtin_notes(spark: SparkSession, tables: Sequence[TableSpec] = TABLES) ->
 def document_tables(
     warehouse: Warehouse, notes: DataFrame, tables: Sequence[TableSpec] = TABLES
 ) -> DataFrame:
-    """Apply `notes` and the warehouse's tags, and return the stored log of the outcomes.
+    """Apply `notes`, the warehouse's tags and the declared keys; return the log of the outcomes.
 
     A note is skipped if its table has no column of exactly that name, and fails if it is null or
-    the catalog refuses it. Neither stops the job. Notes for other tables are ignored.
+    the catalog refuses it. Neither stops the job. Notes for other tables are ignored. The result
+    is also saved beside each table's rows, where later sessions find it.
     """
     spark = warehouse.spark
     names = {spec.name: warehouse.name(spec) for spec in tables}
@@ -76,15 +76,13 @@ def document_tables(
 
     # At most one note per column of these tables is left.
     to_apply = entries.where(is_known).groupBy("table_name", "column_name").agg(F.max("note"))
-    notes_of = {table: {} for table in names}
-    for table, column_name, note in to_apply.collect():
-        notes_of[table][column_name] = note
-
-    attempts = []
-    for table, name in names.items():
-        failures = _put_comments(spark, name, notes_of[table])
-        attempts += [(table, subject, "comment", failures[subject]) for subject in notes_of[table]]
-        attempts.append((table, None, "tags", _put_tags(spark, name, warehouse.tags)))
+    attempts = [
+        (table, column_name, "comment", _put_comment(spark, names[table], column_name, note))
+        for table, column_name, note in to_apply.collect()
+    ]
+    for spec in tables:
+        attempts.append((spec.name, None, "tags", _put_properties(warehouse, spec)))
+        describe(spark, names[spec.name]).save(spark, warehouse.path(spec))
     attempted = local_frame(
         spark, attempts, "table_name string, column_name string, kind string, reason string"
     ).withColumn("status", F.when(F.col("reason").isNull(), "applied").otherwise("failed"))
@@ -114,54 +112,57 @@ def data_dictionary(warehouse: Warehouse, tables: Sequence[TableSpec] = TABLES)
     ).withColumn("status", F.when(F.col("note") == "", "MISSING").otherwise("OK"))
 
 
+def describe(spark: SparkSession, table: str) -> Description:
+    """What the catalog says of the table with this name."""
+    answer = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    properties = answer.get("table_properties", {})
+    ours = (*TAG_NAMES, PRIMARY_KEY, FOREIGN_KEY.format(""))
+    return Description(
+        answer.get("comment"),
+        {entry["name"]: entry.get("comment") for entry in answer["columns"]},
+        {key: value for key, value in properties.items() if key.startswith(ours)},
+    )
+
+
 def table_descriptions(warehouse: Warehouse, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
     """Each table as the catalog describes it: column counts, its own comment and a map of tags."""
 
-    def describe(spec: TableSpec) -> tuple:
-        answer = warehouse.spark.sql(f"DESCRIBE TABLE EXTENDED {warehouse.name(spec)} AS JSON")
-        table = json.loads(answer.first()[0])
-        properties = table.get("table_properties", {})
-        return (
-            spec.name,
-            len(table["columns"]),
-            sum(bool(entry.get("comment")) for entry in table["columns"]),
-            table.get("comment"),
-            {tag: properties[tag] for tag in TAG_NAMES if tag in properties},
-        )
+    def summary(spec: TableSpec) -> tuple:
+        found = describe(warehouse.spark, warehouse.name(spec))
+        tags = {tag: found.properties[tag] for tag in TAG_NAMES if tag in found.properties}
+        n_commented = sum(map(bool, found.columns.values()))
+        return spec.name, len(found.columns), n_commented, found.comment, tags
 
     return local_frame(
         warehouse.spark,
-        map(describe, tables),
+        map(summary, tables),
         "table_name string, n_columns int, n_commented int, table_comment string, "
         "tags map<string, string>",
     )
 
 
-def _put_comments(spark: SparkSession, table: str, notes: _ByColumn) -> _ByColumn:
-    """Store a table's notes, and tell why each one failed or else None.
-
-    All columns are tried in one statement, and one by one only if the catalog refuses that.
-    """
-    failures = {name: "the note is null" for name, note in notes.items() if note is None}
-    given = {name: note for name, note in notes.items() if note is not None}
-    if None in given:
-        failures[None] = _attempt(spark, f"COMMENT ON TABLE {table} IS :note", note=given.pop(None))
-    refused = bool(given) and _put_column_comments(spark, table, given) is not None
-    for name, note in given.items():
-        failures[name] = _put_column_comments(spark, table, {name: note}) if refused else None
-    return failures
-
-
-def _put_column_comments(spark: SparkSession, table: str, notes: _ByColumn) -> str | None:
-    quoted = (name.replace("`", "``") for name in notes)
-    changes = ", ".join(f"`{name}` COMMENT :note_{number}" for number, name in enumerate(quoted))
-    values = {f"note_{number}": note for number, note in enumerate(notes.values())}
-    return _attempt(spark, f"ALTER TABLE {table} ALTER COLUMN {changes}", **values)
-
-
-def _put_tags(spark: SparkSession, table: str, tags: Tags) -> str | None:
-    settings = ", ".join(f"{tag} = :{tag}" for tag in TAG_NAMES)
-    return _attempt(spark, f"ALTER TABLE {table} SET TBLPROPERTIES ({settings})", **asdict(tags))
+def _put_comment(
+    spark: SparkSession, table: str, column_name: str | None, note: str | None
+) -> str | None:
+    """Store a note on a column, or on the table itself, and tell why that failed or else None."""
+    if note is None:
+        return "the note is null"
+    if column_name is None:
+        return _attempt(spark, f"COMMENT ON TABLE {table} IS :note", note=note)
+    quoted = column_name.replace("`", "``")
+    return _attempt(spark, f"ALTER TABLE {table} ALTER COLUMN `{quoted}` COMMENT :note", note=note)
+
+
+def _put_properties(warehouse: Warehouse, spec: TableSpec) -> str | None:
+    """Tag a table and declare its keys, for which Parquet tables have no clause of their own."""
+    properties = asdict(warehouse.tags)
+    if spec.primary_key:
+        properties[PRIMARY_KEY] = spec.primary_key
+    for parent in (key.parent for key in FOREIGN_KEYS if key.child.name == spec.name):
+        properties[FOREIGN_KEY.format(parent.primary_key)] = f"{parent.name}.{parent.primary_key}"
+    settings = ", ".join(f"{key} = :{key}" for key in properties)
+    statement = f"ALTER TABLE {warehouse.name(spec)} SET TBLPROPERTIES ({settings})"
+    return _attempt(warehouse.spark, statement, **properties)
 
 
 def _attempt(spark: SparkSession, statement: str, **values: str) -> str | None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -12,11 +11,10 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from skyledger.schemas import TableSpec, column
 from skyledger.warehouse.catalog import Warehouse
+from skyledger.workspace import materialized
 
 log = logging.getLogger(__name__)
 
-_FINGERPRINT = "shiftright(hash(line), 16)"
-
 REJECTED_LINES = TableSpec(
     "rejected_lines",
     "Delivered lines that were kept out of the tables.",
@@ -33,34 +31,27 @@ REJECTED_LINES = TableSpec(
 
 
 @dataclass(frozen=True)
-class LineCounts:
-    """How many lines a load took, and how many it refused."""
+class SortedLines:
+    """The parsed rows that a load may take, their number, and the number of lines it refused."""
 
+    good: DataFrame
     n_good: int
     n_rejected: int
 
 
-def write_good_rows(
-    warehouse: Warehouse, parsed: DataFrame, load: str, write: Callable[[DataFrame], None]
-) -> LineCounts:
-    """Have `write` store, in one pass, the parsed lines without a `reason`; set the others aside.
+def sort_out(warehouse: Warehouse, parsed: DataFrame, load: str) -> SortedLines:
+    """Set aside the parsed lines that have a `reason`, and hand on the others.
 
-    That pass also notes a 16-bit fingerprint of every bad line. The input is read again only if
-    there are any, and only lines with one of the fingerprints are parsed again, which costs far
-    less than caching the parsed rows would.
+    The text is read and parsed once, into typed Parquet that keeps only the bad lines as text. The
+    quarantine and the load's own passes read that, which is a fraction of the size.
     """
     seen = Observation()
     watched = parsed.observe(
-        seen,
-        F.expr("count_if(reason IS NULL) AS n_good"),
-        F.expr("count(reason) AS n_rejected"),
-        F.expr(f"array_join(collect_set(nvl2(reason, {_FINGERPRINT}, NULL)), ',') AS marks"),
+        seen, F.expr("count_if(reason IS NULL) AS n_good"), F.expr("count(reason) AS n_rejected")
     )
-    write(watched.where("reason IS NULL"))
-    found = seen.get
-    suspects = f"{_FINGERPRINT} IN ({found['marks']})" if found["n_rejected"] else "false"
-    set_aside(warehouse, parsed.where(suspects), load)
-    return LineCounts(found["n_good"], found["n_rejected"])
+    staged = materialized(watched.withColumn("line", F.expr("nvl2(reason, line, NULL)")), "parsed")
+    set_aside(warehouse, staged, load)
+    return SortedLines(staged.where("reason IS NULL").drop("line", "reason"), **seen.get)
 
 
 def set_aside(warehouse: Warehouse, parsed: DataFrame, load: str) -> None:

@@ -1,94 +1,93 @@
-"""The writable fact table: plain Parquet files in one `load=<name>/` folder per load.
+"""The writable fact table: one folder of Parquet files per load, clustered by station and date.
 
-The folders aren't a column. They let a repeated load replace its own files, and a correction
-rewrite only the loads that it touches. Loads follow the yearly source files and each file is
-sorted, so Parquet statistics skip whole files by date and pages by station.
-
-Only one job may write at a time, and an interrupted job is run again before any other.
+Loads aren't a column. They let a repeated load be recognised, and a correction rewrite only the
+loads that it touches. Every change is written aside and then published in one step, so a job that
+stops at any point neither hides nor doubles a row. Only one job may write at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.schemas import WEATHER, TableSpec
-from skyledger.sources import filesystem
+from skyledger.sources.editions import Parts
 from skyledger.warehouse.catalog import Warehouse, conform, safe_name
-from skyledger.warehouse.layout import clustered
+from skyledger.warehouse.layout import ROWS_PER_FILE, clustered
 
-_LOAD_PREFIX = "load="
+_UPKEEP = "upkeep-"
+# A load's folder is `load=<name>.<attempt>`; one that was adopted in place has no attempt.
+_LOAD_OF_FILE = r"/(?:load=([^/.]+)[^/]*/[^/]+|([^/]+))$"
 
 
 class WeatherTable:
-    """The `weather` table of a warehouse. Opening it finishes a rewrite that was cut short."""
+    """The `weather` table of a warehouse, which is the one that reports and questions read."""
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec = WEATHER) -> None:
+    def __init__(
+        self, warehouse: Warehouse, spec: TableSpec = WEATHER, rows_per_file: int = ROWS_PER_FILE
+    ) -> None:
         self.warehouse = warehouse
         self.spec = spec
-        self._spark = warehouse.spark
-        self._path = warehouse.path(spec)
-        self._staging = f"{warehouse.location}/staging/{spec.name}"
-        # Receipts lie apart from the staged rows, so that clearing those away can't revive any.
-        self._receipts = f"{warehouse.location}/published/{spec.name}"
+        self._rows_per_file = rows_per_file
+        self._editions = warehouse.tables.editions(spec)
         warehouse.declare(spec)
-        published = set(filesystem.entries(self._spark, self._receipts))
-        for name in filesystem.entries(self._spark, self._staging):
-            if name not in published and filesystem.is_complete(self._spark, self._staging, name):
-                self._publish(name)
 
     def read(self) -> DataFrame:
-        """All rows, through the catalog."""
-        return self.warehouse.read(self.spec)
+        """All rows."""
+        return self.warehouse.tables.read(self.spec)
 
     def read_with_load(self, *loads: str) -> DataFrame:
         """The rows of `loads`, or else all rows, each with the name of the `load` that holds it."""
-        rows = self._read_folders(*map(self._folder, loads)) if loads else self.read()
-        load = F.regexp_extract("_metadata.file_path", f"/{_LOAD_PREFIX}([^/]+)/[^/]+$", 1)
-        return rows.withColumn("load", load)
+        parts = self._editions.parts()
+        rows = self.read_staged(*(parts[load] for load in loads)) if loads else self.read()
+        names = (F.regexp_extract("_metadata.file_path", _LOAD_OF_FILE, group) for group in (1, 2))
+        return rows.withColumn("load", F.concat(*names))
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one load, without listing the files of any other."""
-        return self._read_folders(self._folder(load))
+        return self.read_with_load(load).drop("load")
 
     def loads(self) -> list[str]:
-        """The names of all loads."""
-        names = filesystem.entries(self._spark, self._path)
-        return [name.removeprefix(_LOAD_PREFIX) for name in names if name.startswith(_LOAD_PREFIX)]
+        """The names of the loads that have rows of their own."""
+        return sorted(load for load, folder in self._editions.parts().items() if folder)
+
+    def has_had(self, load: str) -> bool:
+        """Whether a load was ever published, even if another has since taken over its rows."""
+        return load in self._editions.parts()
 
     def append(self, rows: DataFrame, load: str) -> None:
-        """Add rows, each file sorted by station and date. The same `load` adds them only once."""
-        self._write(rows.sortWithinPartitions(*self.spec.cluster_by), load)
+        """Add rows, which are read more than once. A `load` that the table has had adds nothing."""
+        if not self.has_had(load):
+            self.publish({load: self.stage(rows, load)})
 
     def adopt(self, rows: DataFrame, load: str = "stored") -> None:
         """Start from the rows of an existing table, copied in the order that they have there."""
-        self._write(rows, load)
-
-    def rewrite(self, load: str, rows: DataFrame) -> None:
-        """Replace a load with `rows`, which may derive from it, clustered by station and date.
-
-        They are staged in full before any stored file is touched. A stop before that changes
-        nothing, and after a later stop the staged rows are published when the table is opened.
-        """
-        label = safe_name(load, "load")
-        self._publish(filesystem.write_complete(conform(rows, self.spec), self._staging, label))
-
-    def compact(self, load: str) -> None:
-        """Turn a load's one file per task into a few with consecutive ranges of station, date."""
-        self.rewrite(load, self.read_load(load))
-
-    def _publish(self, staged: str) -> None:
-        rows = self._read_folders(f"{self._staging}/{staged}")
-        in_order = clustered(rows, self.spec.cluster_by, rows.count())
-        self._write(in_order, filesystem.label_of(staged))
-        filesystem.touch(self._spark, f"{self._receipts}/{staged}")
-
-    def _write(self, rows: DataFrame, load: str) -> None:
-        conform(rows, self.spec).write.parquet(self._folder(load), mode="overwrite")
-        self._spark.catalog.refreshTable(self.warehouse.name(self.spec))
-
-    def _folder(self, load: str) -> str:
-        return f"{self._path}/{_LOAD_PREFIX}{safe_name(load, 'load')}"
-
-    def _read_folders(self, *folders: str) -> DataFrame:
-        return self._spark.read.schema(self.spec.schema).parquet(*folders)
+        self.publish({load: self._write(rows, load)})
+
+    def recluster(self) -> bool:
+        """Fold all loads into one whose files have consecutive ranges; False if that was done."""
+        loads = self.loads()
+        if not loads or len(loads) == 1 and loads[0].startswith(_UPKEEP):
+            return False
+        folded = f"{_UPKEEP}{uuid.uuid4().hex}"
+        self.publish({**dict.fromkeys(loads), folded: self.stage(self.read(), folded)})
+        return True
+
+    def stage(self, rows: DataFrame, load: str) -> str:
+        """Write the rows of a load in clustered files, and return their folder for `publish`."""
+        in_order = clustered(rows, self.spec.cluster_by, rows.count(), self._rows_per_file)
+        return self._write(in_order, load)
+
+    def read_staged(self, *folders: str) -> DataFrame:
+        """The rows in some of the table's folders, published or not."""
+        paths = (f"{self._editions.path}/{folder}" for folder in folders)
+        return self.warehouse.spark.read.schema(self.spec.schema).parquet(*paths)
+
+    def publish(self, folders: Parts) -> None:
+        """Add or replace loads, all at once. None empties a load whose rows another has taken."""
+        self.warehouse.publish(self.spec, folders)
+
+    def _write(self, rows: DataFrame, load: str) -> str:
+        return self._editions.stage(conform(rows, self.spec), f"load={safe_name(load, 'load')}")

@@ -7,8 +7,6 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +19,11 @@ _LIBRARY_ARCHIVE = "skyledger-library.zip"
 _SHIPPING = threading.Lock()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
@@ -30,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="skyledger-")
     if not context.getCheckpointDir():
@@ -71,12 +74,3 @@ def ship_library(spark: SparkSession) -> None:
         path = f"{new_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
         write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of a block. They keep their lineage, so lost parts are redone."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from skyledger.schemas import TABLES
+from skyledger.schemas import TABLES, WEATHER
 
 HEADER = "ID,DATE,ELEMENT,DATA_VALUE,M_FLAG,Q_FLAG,S_FLAG,OBS_TIME"
 LOADED_AT = datetime.datetime(2024, 6, 1, 12, tzinfo=datetime.timezone.utc)
@@ -19,6 +19,8 @@ LOADED_AT = datetime.datetime(2024, 6, 1, 12, tzinfo=datetime.timezone.utc)
 _LINES = pa.schema([("line", pa.string())])
 SCHEMAS = {
     **{spec.name: to_arrow_schema(spec.without_comments().schema) for spec in TABLES},
+    "weather_archive": to_arrow_schema(WEATHER.without_comments().schema),
+    "questions": pa.schema([("question_id", pa.int64()), ("text", pa.string())]),
     "country_lines": _LINES,
     "state_lines": _LINES,
     "station_lines": _LINES,

@@ -5,11 +5,14 @@ from __future__ import annotations
 import contextlib
 import io
 from pathlib import Path
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -49,6 +52,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def keys_by_file(weather: DataFrame) -> list[list]:
+    """Station and date of the rows in each file of a table, comparable with nulls first."""
+    paths = (url2pathname(urlparse(file).path) for file in weather.inputFiles())
+    files = (pq.ParquetFile(path).read(["station_id", "date"]).to_pylist() for path in paths)
+    keys = ([[(v is not None, v) for v in row.values()] for row in rows] for rows in files)
+    return sorted(filter(None, keys), key=lambda file: (file[0], file[-1]))
+
+
 def explained(rows: DataFrame) -> str:
     """The physical plan in full."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

@@ -1,15 +1,19 @@
 """Declared schemas, comments and tags."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
 
+from skyledger.jobs.publish import publish_tables
 from skyledger.schemas import COUNTRIES, TABLES
 from skyledger.sources.delivery import PackedDelivery
 from skyledger.sources.tables import StoredTables
 from skyledger.warehouse import documentation
 from skyledger.warehouse.catalog import SchemaMismatch, Warehouse, scratch_schema
-from tests.builders import frame
+from skyledger.warehouse.sql_access import open_for_sql, visible_columns
+from tests.builders import frame, write_tables
 from tests.comparison import rows_of
 
 
@@ -35,6 +39,54 @@ def test_rows_that_break_the_declaration_leave_the_table_as_it_was(
     assert rows_of(warehouse.read(COUNTRIES)) == [("CA", "Canada")]
 
 
+def test_a_write_that_fails_leaves_the_old_rows_for_all_readers(spark, warehouse):
+    warehouse.replace(COUNTRIES, frame(spark, "countries", [("CA", "Canada")]))
+    failing = spark.range(4).selectExpr(
+        "string(id) AS country_code", "if(id = 3, raise_error('disk full'), 'x') AS country"
+    )
+    with pytest.raises(PySparkException, match="disk full"):
+        warehouse.replace(COUNTRIES, failing)
+    assert rows_of(warehouse.read(COUNTRIES)) == [("CA", "Canada")]
+    assert rows_of(warehouse.tables.countries) == [("CA", "Canada")]
+
+
+def test_a_schema_name_may_hold_hyphens(spark, tmp_path):
+    warehouse = Warehouse.open(spark, f"my-{scratch_schema()}", str(tmp_path / "a b+é"))
+    warehouse.replace(COUNTRIES, frame(spark, "countries", [("CA", "Canada")]))
+    assert warehouse.read(COUNTRIES).count() == 1
+
+
+def test_the_dictionary_shows_the_columns_that_the_files_have(spark, tmp_path):
+    write_tables(tmp_path)
+    foreign = pa.table({"country_code": [1], "capital": ["x"]})
+    pq.write_table(foreign, tmp_path / "countries.parquet")
+    listed = documentation.data_dictionary(Warehouse.over(StoredTables(spark, str(tmp_path))))
+    assert rows_of(listed.where("table_name = 'countries'"), "column_name", "data_type") == [
+        ("capital", "string"),
+        ("country_code", "bigint"),
+    ]
+
+
+def test_a_later_session_finds_comments_and_keys_under_plain_names(spark, awkward_dir, warehouse):
+    def published():
+        notes = PackedDelivery(spark, awkward_dir).notes()
+        publish_tables(StoredTables(spark, awkward_dir), warehouse, notes)
+        return open_for_sql(spark, warehouse.location)
+
+    session = published()
+    assert ("country", "string", "back\\slash\\") in rows_of(session.sql("DESCRIBE countries"))
+    properties = dict(session.sql("SHOW TBLPROPERTIES stations").collect())
+    assert properties["primary_key"] == "station_id"
+    assert properties["foreign_key_state_code"] == "states.state_code"
+    assert rows_of(visible_columns(published())) == rows_of(visible_columns(session))
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_a_normal_run_has_no_statement_refused(spark, catalogued, caplog):
+    documentation.document_tables(catalogued, documentation.builtin_notes(spark))
+    assert "failed" not in caplog.text
+
+
 def test_a_foreign_table_of_the_same_name_is_not_overwritten(spark, warehouse):
     name = warehouse.name(COUNTRIES)
     spark.sql(f"CREATE TABLE {name} USING parquet AS SELECT 'Peru' AS country, 'Lima' AS capital")

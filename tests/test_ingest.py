@@ -4,9 +4,7 @@ import datetime
 import gzip
 import math
 import os
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from skyledger.warehouse.documentation import data_dictionary, table_description
 from skyledger.warehouse.quarantine import REJECTED_LINES
 from skyledger.warehouse.weather_table import WeatherTable
 from tests.builders import HEADER, day, frame, land_csv, land_dimensions, reading, station_line
-from tests.comparison import rows_of
+from tests.comparison import keys_by_file, rows_of
 
 
 @pytest.fixture
@@ -43,6 +41,12 @@ def values(table):
     return [value for (value,) in rows_of(table.read(), "data_value")]
 
 
+def bytes_read(spark):
+    """All that this process has read through Hadoop's file systems."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(counter.getBytesRead() for counter in counters)
+
+
 def land_years(source, n):
     for year in range(2000, 2000 + n):
         land_csv(source, f"{year}.csv", *[f"A,{year}0101,TMAX,{year},,,,"] * 2, "A,bad,TMAX,1,,,,")
@@ -73,34 +77,45 @@ def test_columns_go_by_each_files_header_and_rows_carry_their_lineage(source, la
     assert all(started <= row[10] <= datetime.datetime.now() for row in rows_of(loaded))
 
 
-def test_a_file_read_in_many_blocks_has_one_header_and_lands_sorted(
-    source, landing, table, tmp_path, configure
+def test_a_file_read_in_many_blocks_has_one_header_and_lands_clustered(
+    source, landing, warehouse, configure
 ):
+    table = WeatherTable(warehouse, rows_per_file=500)
     configure("spark.sql.files.maxPartitionBytes", "4096")
     header = "DATA_VALUE,DATE,ID"
     lines = [f"{n},{day('2019-12-01', n * 7 % 60):%Y%m%d},S{n * 13 % 50}" for n in range(3000)]
     landed = land_csv(source, "2020.csv", *lines, header, header=header)
+    n_tasks = landing.csv_files().lines.select(F.spark_partition_id()).distinct().count()
+    assert n_tasks == math.ceil(landed.stat().st_size / 4096)
 
     ingest_weather(landing, table)
     assert values(table) == list(range(3000))
     assert rows_of(table.warehouse.read(REJECTED_LINES), "line", "reason") == [
         (header, "bad date, bad value")
     ]
-    files = list(Path(tmp_path, "warehouse", "weather.parquet").rglob("*.parquet"))
-    assert len(files) == math.ceil(landed.stat().st_size / 4096)
-    for file in files:
-        keys = [(row["station_id"], row["date"]) for row in pq.read_table(file).to_pylist()]
-        assert keys == sorted(keys)
+    files = keys_by_file(table.read())
+    assert len(files) == 6 and sum(files, []) == sorted(sum(files, []))
 
 
-def test_more_bad_lines_than_fingerprints_are_all_quarantined(source, landing, table):
+def test_the_text_is_read_once_however_many_lines_are_bad(spark, source, landing, table):
     lines = (f"A,20200101,TMAX,{n}{'' if n % 3 == 0 else '?'}" for n in range(300_000))
-    land_csv(source, "2020.csv", *lines)
+    # Wide lines of an unused field make the text outweigh the Parquet that is read as well.
+    landed = land_csv(source, "2020.csv", *(f"{line},,,,,{'x' * 200}" for line in lines))
+    before = bytes_read(spark)
     assert ingest_weather(landing, table) == IngestProgress(1, 100_000, 200_000)
+    assert 1 <= (bytes_read(spark) - before) / landed.stat().st_size < 1.2
     assert table.read().count() == 100_000
     assert table.warehouse.read(REJECTED_LINES).select("line").distinct().count() == 200_000
 
 
+def test_blank_headers_and_names_that_look_like_patterns(source, landing, table):
+    land_csv(source, "[a]{b,c}*.csv", "A,20200101,TMAX,1,,,,")
+    land_csv(source, "ab.csv", "A,20200101,TMAX,2,,,,", "ID", header="")
+    land_csv(source, "ids.csv", "ID", header="ID")
+    assert ingest_weather(landing, table).n_rows == 4
+    assert rows_of(table.read(), "station_id") == [(None,), (None,), ("A",), ("ID",)]
+
+
 def test_later_runs_take_new_files_only(source, landing, table):
     land_csv(source, "2020.csv", "A,20200101,TMAX,1,,,,")
     ingest_weather(landing, table)
@@ -157,6 +172,7 @@ def test_a_crash_between_writing_and_committing_a_batch_doubles_nothing(source,
         ingest_weather(landing, CrashingTable(table.warehouse), files_per_batch=1)
     assert len(values(table)) == 2
 
+    table.recluster()
     assert ingest_weather(landing, table, files_per_batch=1).n_batches == 2
     assert values(table) == expected
     assert table.warehouse.read(REJECTED_LINES).count() == 2

@@ -2,13 +2,12 @@
 
 import datetime
 
-import pyarrow.parquet as pq
 import pytest
 
 from skyledger.jobs.gate import gate_files
-from skyledger.jobs.merge import merge_delivery, merge_into_copy
+from skyledger.jobs.merge import merge_delivery
 from skyledger.jobs.reload import WEATHER_BY_YEAR, load_year_range
-from skyledger.jobs.rewrite import write_clustered, write_deduplicated
+from skyledger.jobs.rewrite import write_deduplicated
 from skyledger.schemas import WEATHER
 from skyledger.sources import filesystem
 from skyledger.sources.landing import Landing
@@ -16,7 +15,7 @@ from skyledger.sources.tables import StoredTables
 from skyledger.warehouse.quarantine import REJECTED_LINES
 from skyledger.warehouse.weather_table import WeatherTable
 from tests.builders import LOADED_AT, day, frame, land_csv, reading
-from tests.comparison import assert_same_table, rows_of
+from tests.comparison import assert_same_table, keys_by_file, rows_of
 
 STORED = [
     reading("A", "2019-01-01", value=1),
@@ -54,15 +53,22 @@ def observations(table):
     return rows_of(table.read(), "station_id", "date", "data_value", "q_flag")
 
 
-def data_files(tmp_path, folder):
-    return sorted((tmp_path / "warehouse" / folder).rglob("*.parquet"))
+def files_of(table, load):
+    return sorted(table.read_load(load).inputFiles())
 
 
-def test_merge_rewrites_only_the_touched_loads_and_can_be_repeated(table, corrections, tmp_path):
-    untouched = data_files(tmp_path, "weather.parquet/load=old")
+def as_readers_find_it(table):
+    """The rows by way of the files, after checking that the catalog gives the same."""
+    rows = rows_of(table.warehouse.tables.weather)
+    assert rows_of(table.warehouse.read(WEATHER)) == rows
+    return rows
+
+
+def test_merge_rewrites_only_the_touched_loads_and_can_be_repeated(table, corrections):
+    untouched = files_of(table, "old")
     assert rows_of(merge_delivery(corrections, table)) == [(2020, 1, 0), (2021, 0, 1)]
     assert observations(table) == MERGED
-    assert untouched and data_files(tmp_path, "weather.parquet/load=old") == untouched
+    assert untouched and files_of(table, "old") == untouched
     assert table.read().where("source_file_path = 'csv/by_year/fixes.csv'").count() == 2
 
     assert rows_of(merge_delivery(corrections, table)) == [(2020, 1, 0), (2021, 1, 0)]
@@ -73,11 +79,22 @@ def test_merge_rewrites_only_the_touched_loads_and_can_be_repeated(table, correc
     ]
 
 
-def test_merging_into_a_copy_equals_merging_in_place(spark, warehouse, corrections):
-    copy, stored = WeatherTable(warehouse), frame(spark, "weather", STORED)
-    for _ in range(2):
-        assert rows_of(merge_into_copy(corrections, stored, copy)) == [(2020, 1, 0), (2021, 0, 1)]
-        assert observations(copy) == MERGED
+def test_the_rejects_of_earlier_merges_survive(spark, table, corrections, tmp_path):
+    merge_delivery(corrections, table)
+    land_csv(tmp_path / "later", "fixes.csv", "B,y")
+    merge_delivery(Landing(spark, str(tmp_path / "later")).csv_files(), table)
+    assert rows_of(table.warehouse.read(REJECTED_LINES), "line") == [
+        ("A,,TMAX,1",),
+        ("A,x",),
+        ("B,y",),
+    ]
+
+
+def test_a_plain_folder_of_facts_is_taken_over_where_it_lies(spark, warehouse, corrections):
+    frame(spark, "weather", STORED).repartition(2).write.parquet(warehouse.path(WEATHER))
+    table = WeatherTable(warehouse)
+    assert rows_of(merge_delivery(corrections, table)) == [(2020, 1, 0), (2021, 0, 1)]
+    assert observations(table) == MERGED
 
 
 def test_a_delivery_of_nothing_but_bad_lines_is_quarantined_whole(spark, table, tmp_path):
@@ -89,63 +106,50 @@ def test_a_delivery_of_nothing_but_bad_lines_is_quarantined_whole(spark, table,
     assert rows_of(table.warehouse.read(REJECTED_LINES), "line") == list(zip(lines))
 
 
-def power_cut(*args, **kwargs):
-    raise OSError("power cut")
-
-
-def test_a_merge_stopped_while_staging_keeps_every_stored_row_and_can_be_run_again(
-    table, corrections, monkeypatch
-):
-    before = rows_of(table.read())
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(filesystem, "touch", power_cut)
-        merge_delivery(corrections, table)
-    reopened = WeatherTable(table.warehouse)
-    assert rows_of(reopened.read().where("source_file_path LIKE '%stored.csv'")) == before
-
-    merge_delivery(corrections, reopened)
-    assert observations(reopened) == MERGED
-
-
-def test_a_merge_stopped_while_replacing_a_load_is_finished_on_opening(
-    table, corrections, monkeypatch, tmp_path
+@pytest.mark.parametrize("job", ["load", "merge", "upkeep"])
+def test_a_stop_in_mid_publish_neither_hides_nor_doubles_rows(
+    spark, table, corrections, monkeypatch, job
 ):
-    def lose_the_load(*args, **kwargs):
-        for file in data_files(tmp_path, "weather.parquet/load=new-1"):
-            file.unlink()
-        power_cut()
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(WeatherTable, "_publish", lose_the_load)
-        merge_delivery(corrections, table)
-    reopened = WeatherTable(table.warehouse)
-    assert observations(reopened) == MERGED
-
-    published = data_files(tmp_path, "weather.parquet/load=new-1")
-    reopened.append(frame(table.warehouse.spark, "weather", [reading("D", "2020-05-05")]), "later")
-    assert len(observations(WeatherTable(table.warehouse))) == len(MERGED) + 1
-    assert data_files(tmp_path, "weather.parquet/load=new-1") == published
-
-
-def test_compaction_folds_the_files_of_one_load_and_keeps_every_row(spark, table, tmp_path):
-    table.append(frame(spark, "weather", STORED).repartition(3), load="scattered")
-    before, untouched = rows_of(table.read()), data_files(tmp_path, "weather.parquet/load=old")
-    assert table.loads() == ["new-1", "old", "scattered"]
-    assert len(data_files(tmp_path, "weather.parquet/load=scattered")) > 1
-
-    table.compact("scattered")
-    assert rows_of(table.read()) == before
-    assert len(data_files(tmp_path, "weather.parquet/load=scattered")) == 1
-    assert data_files(tmp_path, "weather.parquet/load=old") == untouched
+    def cut_short(session, path, content):
+        write_bytes(session, path, content[: len(content) // 2 if "/weather." in path else None])
+        if "/weather." in path:
+            raise OSError("power cut")
+
+    run, n_added = {
+        "load": (lambda: table.append(frame(spark, "weather", STORED), "again"), len(STORED)),
+        "merge": (lambda: merge_delivery(corrections, table), len(MERGED) - len(STORED)),
+        "upkeep": (table.recluster, 0),
+    }[job]
+    before, running_query, write_bytes = rows_of(table.read()), table.read(), filesystem.write_bytes
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(filesystem, "write_bytes", cut_short)
+        run()
+    assert as_readers_find_it(table) == before
+
+    run()
+    assert len(as_readers_find_it(table)) == len(before) + n_added
+    assert job != "merge" or observations(table) == MERGED
+    assert rows_of(running_query) == before
+
+
+def test_upkeep_clusters_across_loads_and_then_rewrites_nothing(spark, awkward_dir, warehouse):
+    weather = StoredTables(spark, awkward_dir).weather
+    table = WeatherTable(warehouse, rows_per_file=3000)
+    for load in (0, 1):
+        table.append(weather.where(f"pmod(hash(data_value), 2) = {load}"), str(load))
+        keys = sum(keys_by_file(table.read_load(str(load))), [])
+        assert keys == sorted(keys)
 
+    assert table.recluster()
+    files = keys_by_file(table.read())
+    assert len(files) > 4 and sum(files, []) == sorted(sum(files, []))
+    assert_same_table(table.read().toArrow(), weather.toArrow())
 
-def test_staged_rows_may_expire_in_any_order_once_they_are_published(table, tmp_path):
-    table.compact("new-1")
-    before = rows_of(table.read())
-    for file in (tmp_path / "warehouse" / "staging").rglob("*"):
-        if file.is_file() and file.name != "_COMPLETE":
-            file.unlink()
-    assert rows_of(WeatherTable(table.warehouse).read()) == before
+    written = set(table.read().inputFiles())
+    table.append(weather, "1")
+    assert not table.recluster() and set(table.read().inputFiles()) == written
+    unused = warehouse.tables.editions(WEATHER).unused()
+    assert [folder.rpartition("/")[2][:7] for folder in unused] == ["load=0.", "load=1."]
 
 
 def test_reloading_replaces_only_the_years_asked_for(spark, warehouse, tmp_path):
@@ -184,21 +188,6 @@ def test_gate_judges_each_file_of_a_landing_folder(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(REJECTED_LINES), "line") == [(" A,20200101,TMAX,1.5 ",)]
 
 
-def test_clustered_files_are_sorted_and_meet_only_at_their_ends(
-    spark, awkward_dir, warehouse, tmp_path
-):
-    weather = StoredTables(spark, awkward_dir).weather
-    assert_same_table(write_clustered(weather, warehouse, 3000).toArrow(), weather.toArrow())
-
-    def nulls_first(row):
-        return [(row[key] is not None, row[key]) for key in WEATHER.cluster_by]
-
-    files = data_files(tmp_path, "weather_by_station.parquet")
-    keys = [nulls_first(row) for file in files for row in pq.read_table(file).to_pylist()]
-    assert len(files) > 4
-    assert keys == sorted(keys)
-
-
 def test_deduplication_stores_the_winning_row_whole(spark, warehouse):
     later = LOADED_AT + datetime.timedelta(days=1)
     winner = reading("A", "2020-01-01", value=None, ingested_at=later, obs_time="0700")

@@ -17,6 +17,7 @@ from skyledger.operators.daily import (
     usable,
 )
 from skyledger.operators.joins import join_dimension
+from skyledger.operators.pruning import skip_other_stations
 from skyledger.operators.stations import us_states_only
 from skyledger.workspace import checkpointed
 
@@ -27,12 +28,12 @@ def us_state_records(weather: DataFrame, stations: DataFrame, states: DataFrame)
     A first scan reduces every station to its own extremes and so finds the record holders. A
     second keeps only the rows that equal a holder's record, to date and count them.
     """
-    rows = usable(weather, *CORE_ELEMENTS).select(
-        "station_id", "element", "date", towards_extreme(F.col("data_value")).alias("extreme")
-    )
     places = stations.join(us_states_only(states), "state_code").select(
         "station_id", "station_name", "state_code", "state"
     )
+    rows = usable(skip_other_stations(weather, places), *CORE_ELEMENTS).select(
+        "station_id", "element", "date", towards_extreme(F.col("data_value")).alias("extreme")
+    )
     ranking = Window.partitionBy("state_code", "element").orderBy(F.desc("extreme"))
     holders = checkpointed(
         rows.groupBy("station_id", "element")

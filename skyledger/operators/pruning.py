@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import BROADCAST_LIMIT_BYTES, measured_bytes
+from skyledger.operators.joins import BROADCAST_LIMIT_BYTES, join_dimension
 
 MAX_IDS_IN_FILTER = 1_000
 MAX_DATE_RANGES = 16
@@ -29,31 +29,13 @@ def skip_other_stations(
     """Narrow the scan of facts that will be joined to a selection of `stations` later on.
 
     A short selection becomes a filter that reaches the Parquet reader, which then skips most of a
-    table clustered by station. A longer one is broadcast if it fits, and otherwise ignored.
+    table clustered by station. A longer one is joined, so the same rows remain at any size.
     """
     wanted = stations.select("station_id")
     ids = [station_id for (station_id,) in wanted.take(max_ids + 1)]
     if len(ids) <= max_ids:
         return weather.where(F.col("station_id").isin(ids))
-    return _keep_if_cheap(weather, wanted, F.col("station_id"), broadcast_limit_bytes)
-
-
-def station_months(weather: DataFrame) -> DataFrame:
-    """Each `station_id` with the months it has rows in; `date` is the month's first day."""
-    return weather.select("station_id", F.trunc("date", "month").alias("date")).distinct()
-
-
-def skip_other_station_months(
-    weather: DataFrame, wanted: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
-    """Narrow facts to the `wanted` station months, null ids and dates included, without a shuffle.
-
-    The scan is limited to their dates. If their hashes are few enough to broadcast, the rows of
-    other stations are dropped as well.
-    """
-    rows = weather.where(in_months_of(wanted))
-    station_month = F.xxhash64("station_id", F.trunc("date", "month"))
-    return _keep_if_cheap(rows, wanted, station_month, broadcast_limit_bytes)
+    return join_dimension(weather, wanted, ["station_id"], "left_semi", broadcast_limit_bytes)
 
 
 def in_months_of(rows: DataFrame, max_ranges: int = MAX_DATE_RANGES) -> Column:
@@ -78,11 +60,3 @@ def in_months_of(rows: DataFrame, max_ranges: int = MAX_DATE_RANGES) -> Column:
     days = sorted([months[0].first, *(day for pause in longest for day in pause), months[-1].last])
     ends = [F.date_from_unix_date(F.lit(day)) for day in days]
     return reduce(or_, map(F.col("date").between, ends[::2], ends[1::2]), undated)
-
-
-def _keep_if_cheap(rows: DataFrame, wanted: DataFrame, key: Column, limit_bytes: int) -> DataFrame:
-    """The rows whose `key` is `wanted`; all rows if those keys are too many to broadcast."""
-    keys = wanted.select(key.alias("wanted_key"))
-    if measured_bytes(keys) > limit_bytes:
-        return rows
-    return rows.join(F.broadcast(keys), key == F.col("wanted_key"), "left_semi")

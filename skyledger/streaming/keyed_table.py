@@ -1,13 +1,14 @@
-"""A Parquet table that a stream upserts into, merged on read.
+"""A Parquet table that a stream upserts into.
 
 Rewriting stored rows would let one late reading cost a whole partition. Instead each batch stores
-only the rows it changed, and readers take the newest row of each key. Every so often a batch
-stores the merged table, after which nothing older is read and those folders may be cleared away.
+only the rows it changed, and readers take the newest row of each key. When the folders grow many,
+the recent ones are folded together. An older folder joins them only once they rival it in size, so
+small batches never rewrite the bulk of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources import filesystem
-
-_MERGED, _CHANGES = "merged", "changes"
+from skyledger.sources.editions import Editions
 
 
 @dataclass(frozen=True)
@@ -27,51 +27,41 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    merge_every: int = 20
+    max_folders: int = 20
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace one row per key; a row whose optional `deleted` is true removes it.
 
         A batch takes effect as a whole or not at all, and only the first time it is given.
         """
-        live = self._live_folders()
-        if live and int(live[0].partition("-")[0]) >= batch_id:
-            # A stateful stream commits its state only when the batch's rows are consumed.
-            changes.write.format("noop").mode("append").save()
-            return
-
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        rows = changes.select(*self.schema.names, "deleted").withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
-        kind = _CHANGES
-        if len(live) >= self.merge_every:
-            rows, kind = self._newest(rows.unionByName(self._versions(live))), _MERGED
-        filesystem.write_complete(rows, self.path, f"{batch_id:012}-{kind}")
+        stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
+        editions = Editions(self.spark, self.path)
+        # A replayed batch is written too: a stream commits its state only if its rows are used.
+        folder = editions.stage(changes.select(*self.schema.names, "deleted", stamp), "changes")
+        if batch_id > max(map(int, editions.parts()), default=-1):
+            editions.publish({str(batch_id): folder})
+        if len(editions.parts()) > self.max_folders:
+            self._fold_recent(editions)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._versions(self._live_folders())).select(self.schema.names)
-
-    def _live_folders(self) -> list[str]:
-        """The finished batches back to the last merged one, newest first."""
-        live = []
-        for name in reversed(filesystem.entries(self.spark, self.path)):
-            if filesystem.is_complete(self.spark, self.path, name):
-                live.append(name)
-                if _MERGED in name:
-                    break
-        return live
-
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        newest = self._newest(Editions(self.spark, self.path).parts().values())
+        return newest.where(~F.col("deleted")).select(self.schema.names)
+
+    def _fold_recent(self, editions: Editions) -> None:
+        batches, folders = zip(*editions.parts().items())
+        sizes = [filesystem.n_bytes(self.spark, f"{self.path}/{folder}") for folder in folders]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._newest(folders[first:]).where(~F.col("deleted") | F.lit(first > 0))
+        older = dict(zip(batches[:first], folders))
+        editions.publish({**older, batches[-1]: editions.stage(rows, "folded")}, keep_others=False)
+
+    def _newest(self, folders: Iterable[str]) -> DataFrame:
         stored = StructType(list(self.schema)).add("deleted", "boolean").add("batch_id", "long")
-        return self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in versions.columns if name not in self.keys]
-        return (
-            versions.groupBy(*self.keys)
-            .agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
-            .where(~F.col("deleted"))
-        )
+        versions = self.spark.read.schema(stored).parquet(*(f"{self.path}/{f}" for f in folders))
+        values = (name for name in versions.columns if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*(F.max_by(v, "batch_id").alias(v) for v in values))

@@ -5,30 +5,27 @@ Each function processes what is new in `observations`, keeps its table and its c
 
 Readings arrive decades late, so there are no watermarks and no result depends on arrival order.
 Rows are always combined before a shuffle: a key that floods the stream reaches its partition once
-per task, not once per row.
+per task, not once per row. A batch looks up only its own keys in the state and reads no earlier
+output, so it costs what it brings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.functions.aggregates import exact_sum
 from skyledger.functions.codes import TEMPERATURES
 from skyledger.operators.daily import usable
 from skyledger.operators.joins import join_dimension
 from skyledger.operators.observations import side_by_side
-from skyledger.operators.pruning import skip_other_station_months, station_months
 from skyledger.schemas import GRAIN, OBSERVATION_COLUMNS
-from skyledger.sources import filesystem
+from skyledger.sources.editions import Editions
 from skyledger.streaming.keyed_table import KeyedTable
+from skyledger.streaming.periods import period_changes
 from skyledger.streaming.runner import run_available
-from skyledger.workspace import cached, checkpointed
-
-_PERIODS = "station_id string, start_date date, end_date date, n_rows bigint"
 
 
 def flagged_feed(
@@ -82,12 +79,14 @@ def latest_readings(observations: DataFrame, folder: str) -> DataFrame:
 def daily_range(observations: DataFrame, folder: str) -> DataFrame:
     """High, low and their difference for each station day that has both, in tenths of a degree.
 
-    One half of a pair waits in the stream's state until the other arrives.
+    One half of a pair waits in the stream's state until the other arrives. A range too large
+    for a bigint is null, so that one absurd reading can't block the stream.
     """
     pairs = (
         side_by_side(observations, *TEMPERATURES)
         .where("TMAX IS NOT NULL AND TMIN IS NOT NULL")
-        .selectExpr("station_id", "date", "TMAX AS high", "TMIN AS low", "TMAX - TMIN AS day_range")
+        .selectExpr("station_id", "date", "TMAX AS high", "TMIN AS low")
+        .withColumn("day_range", F.try_subtract("high", "low"))
     )
     return _upsert_changes(pairs, folder, ["station_id", "date"])
 
@@ -95,55 +94,33 @@ def daily_range(observations: DataFrame, folder: str) -> DataFrame:
 def distinct_observations(observations: DataFrame, folder: str) -> DataFrame:
     """Every observation once, appended when first seen, whichever files repeat it later.
 
-    `dropDuplicates` would keep a second, far bulkier copy of the table as its state, and shuffle
-    all copies of a row to one task. Here the table is its own state: a batch is aggregated
-    together with the stored rows of the station months that it touches.
+    `dropDuplicates` would shuffle all copies of a row to one task, whereas an aggregation combines
+    them first. It notes the times of the first and the last batch that had the row; these are
+    equal only in the batch that brings it, and a replayed batch keeps its time.
     """
-    spark, path = observations.sparkSession, _table_path(folder)
-    observations = observations.select(*OBSERVATION_COLUMNS)
-
-    def read(batches: Sequence[str]) -> DataFrame:
-        folders = (f"{path}/{name}" for name in batches)
-        return spark.read.schema(observations.schema).parquet(*folders, recursiveFileLookup=True)
-
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch passes over its own earlier output, and replaces it.
-        own = f"batch_id={batch_id}"
-        sightings = batch.withColumn("is_new", F.lit(True))
-        if earlier := [name for name in filesystem.entries(spark, path) if name != own]:
-            stored = skip_other_station_months(read(earlier), checkpointed(station_months(batch)))
-            sightings = sightings.unionByName(stored.withColumn("is_new", F.lit(False)))
-        (
-            sightings.groupBy(*OBSERVATION_COLUMNS)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-            .sortWithinPartitions("date")
-            .write.parquet(f"{path}/{own}", mode="overwrite")
-        )
-
-    run_available(spark, observations.writeStream.foreachBatch(append_unseen), _state(folder))
-    return read(filesystem.entries(spark, path))
-
+    spark = observations.sparkSession
+    target = Editions(spark, _table_path(folder))
+    unseen = (
+        observations.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*OBSERVATION_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
-def reporting_periods(observations: DataFrame, folder: str, max_pause_days: int = 7) -> DataFrame:
-    """Each station's periods in which neighbouring dates are at most `max_pause_days` apart.
+    def append(rows: DataFrame, batch_id: int) -> None:
+        target.publish({str(batch_id): target.stage(rows.sortWithinPartitions("date"), "batch")})
 
-    Session windows can be updated only under a watermark, so the table itself is the state: each
-    batch is joined up with the stored periods of its stations.
-    """
-    spark = observations.sparkSession
-    schema = StructType.fromDDL(_PERIODS)
-    table = KeyedTable(spark, _table_path(folder), schema, ["station_id", "start_date"])
+    target.start()
+    writer = unseen.writeStream.outputMode("update").foreachBatch(append)
+    run_available(spark, writer, _state(folder))
+    return spark.read.schema(unseen.schema).parquet(target.location())
 
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        with cached(_fragments(batch, max_pause_days)) as fragments:
-            stored = table.read().join(fragments.select("station_id"), "station_id", "left_semi")
-            table.upsert(_period_changes(fragments, stored, max_pause_days), batch_id)
 
-    dates = observations.select("station_id", "date").dropna()
-    run_available(spark, dates.writeStream.foreachBatch(extend), _state(folder))
-    return table.read()
+def reporting_periods(observations: DataFrame, folder: str, max_pause_days: int = 7) -> DataFrame:
+    """Each station's periods in which neighbouring dates are at most `max_pause_days` apart."""
+    changes = period_changes(observations, max_pause_days)
+    return _upsert_changes(changes, folder, ["station_id", "start_date"])
 
 
 JOBS = (
@@ -156,48 +133,10 @@ JOBS = (
 )
 
 
-def _fragments(dates: DataFrame, max_pause_days: int) -> DataFrame:
-    """Short periods, from stretches of the calendar that are too narrow to hold a pause."""
-    return (
-        dates.groupBy("station_id", F.floor(F.unix_date("date") / (max_pause_days + 1)))
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max("date").alias("end_date"),
-            F.count("*").alias("n_rows"),
-        )
-        .select("station_id", "start_date", "end_date", "n_rows")
-    )
-
-
-def _period_changes(fragments: DataFrame, stored: DataFrame, max_pause_days: int) -> DataFrame:
-    """The periods that the fragments create or extend, and as `deleted` those they absorb."""
-    pieces = fragments.withColumn("is_new", F.lit(True)).unionByName(
-        stored.withColumn("is_new", F.lit(False))
-    )
-    in_order = Window.partitionBy("station_id").orderBy("start_date")
-    reached = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.datediff("start_date", reached) <= max_pause_days
-    is_absorbed = ~F.col("is_new") & (F.col("start_date") != F.col("period"))
-    return (
-        pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("start_date")))
-        .withColumn("period", F.max("opens").over(in_order))
-        .groupBy("station_id", "period")
-        .agg(
-            F.max("end_date").alias("end_date"),
-            F.sum("n_rows").alias("n_rows"),
-            F.bool_or("is_new").alias("changed"),
-            F.collect_list(F.when(is_absorbed, F.col("start_date"))).alias("absorbed"),
-        )
-        .where("changed")
-        .withColumn("start_date", F.explode(F.array_append("absorbed", F.col("period"))))
-        .withColumn("deleted", F.col("start_date") != F.col("period"))
-    )
-
-
-def _upsert_changes(aggregated: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-    spark = aggregated.sparkSession
-    table = KeyedTable(spark, _table_path(folder), aggregated.schema, keys)
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(table.upsert)
+def _upsert_changes(changes: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    spark = changes.sparkSession
+    table = KeyedTable(spark, _table_path(folder), changes.drop("deleted").schema, keys)
+    writer = changes.writeStream.outputMode("update").foreachBatch(table.upsert)
     run_available(spark, writer, _state(folder))
     return table.read()
 

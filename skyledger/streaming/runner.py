@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.workspace import is_single_machine
+
 # No row is ever too late, so state is never dropped. RocksDB keeps it on disk instead of on the
 # heap, and changelog checkpoints upload only what a batch changed.
 _STATE_DEFAULTS = {
@@ -18,6 +20,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_STATE_PARTITIONS = 1000
 _STARTING = threading.Lock()
 
 
@@ -25,10 +28,13 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str
     """Process, batch by batch, all input that `checkpoint` hasn't seen, and then stop.
 
     Settings that the session leaves open get defaults for this stream alone. The first run fixes
-    the number of state partitions at `spark.sql.shuffle.partitions`, or else at one per core.
+    the number of state partitions at `spark.sql.shuffle.partitions`. If that is unset, one machine
+    gets one per core, and a cluster enough to grow into, whatever its size on the first day.
     """
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}
+    n_partitions = spark.sparkContext.defaultParallelism
+    if not is_single_machine(spark):
+        n_partitions = max(4 * n_partitions, _MIN_STATE_PARTITIONS)
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(n_partitions)}
     with _defaults_in_force(spark, defaults):
         query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
     try:

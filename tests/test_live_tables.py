@@ -90,7 +90,7 @@ def test_late_rows_extend_and_bridge_periods(spark, tmp_path):
 
 def test_keyed_table_upserts_deletes_and_merges(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_folders=2)
 
     def upsert(batch_id, *rows):
         changes = spark.createDataFrame(rows, "key string, value int, deleted boolean")
@@ -98,14 +98,32 @@ def test_keyed_table_upserts_deletes_and_merges(spark, tmp_path):
         return rows_of(table.read())
 
     assert upsert(0, ("a", 1, False), (None, 2, False)) == [(None, 2), ("a", 1)]
-    (tmp_path / "000000000001-merged-unfinished").mkdir()
+    (tmp_path / "changes.unfinished").mkdir()
     assert upsert(1, ("a", None, False), ("b", 3, False)) == [(None, 2), ("a", None), ("b", 3)]
     assert upsert(1, ("replayed", 0, False)) == [(None, 2), ("a", None), ("b", 3)]
     assert upsert(2, (None, 2, True)) == [("a", None), ("b", 3)]
-    assert all("2-merged" in file for file in table.read().inputFiles())
+    assert all("/folded." in file for file in table.read().inputFiles())
     assert upsert(3, (None, 4, False), ("b", 0, True)) == [(None, 4), ("a", None)]
 
 
+def test_small_batches_never_rewrite_the_bulk_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id long"), ["id"], max_folders=2)
+    table.upsert(spark.range(100_000), 0)
+    bulk = set(table.read().inputFiles())
+    for batch_id in range(1, 5):
+        table.upsert(spark.sql(f"SELECT {batch_id}L AS id, true AS deleted"), batch_id)
+    assert bulk < set(table.read().inputFiles())
+    assert table.read().count() == 100_000 - 4
+
+
+def test_a_range_too_large_for_its_type_does_not_block_the_stream(spark, tmp_path):
+    pair = [reading("A", "2020-01-01", "TMAX", 2**63 - 1), reading("A", "2020-01-01", "TMIN", -5)]
+    arrive(tmp_path / "inbox", pair)
+    stream = observation_stream(spark, str(tmp_path / "inbox"))
+    ranges = live_tables.daily_range(stream, str(tmp_path / "job"))
+    assert rows_of(ranges, "high", "low", "day_range") == [(2**63 - 1, -5, None)]
+
+
 @pytest.mark.parametrize("n_files", [3, 4, 7])
 def test_a_table_of_enough_files_is_replayed_where_it_lies(spark, tmp_path, n_files):
     (tmp_path / "weather.parquet").mkdir()

@@ -3,14 +3,9 @@
 import pytest
 
 from skyledger.operators.joins import hinted_by_size
-from skyledger.operators.pruning import (
-    in_months_of,
-    skip_other_station_months,
-    skip_other_stations,
-    station_months,
-)
+from skyledger.operators.pruning import in_months_of, skip_other_stations
 from skyledger.sources.tables import StoredTables
-from tests.builders import day, frame, reading, station
+from tests.builders import frame, reading, station
 from tests.comparison import explained, rows_of
 
 
@@ -45,23 +40,12 @@ def test_date_ranges_reach_the_scan(spark, sample_dir):
     assert "Or(And(GreaterThanOrEqual(date,1900-01-01)" in plan
 
 
-def test_other_stations_are_dropped_only_while_that_needs_no_shuffle(spark):
+def test_other_stations_are_dropped_however_many_are_chosen(spark):
     ids = [None, "", "A", "B"]
     stored = frame(spark, "weather", [reading(i, d) for i in ids for d in (None, "2020-01-31")])
-    arrived = [reading(None, "2020-01-01"), reading("A", None)]
-    wanted = station_months(frame(spark, "weather", arrived))
-    assert rows_of(skip_other_station_months(stored, wanted), "station_id", "date") == [
-        (None, day("2020-01-31")),
-        ("A", None),
-    ]
-    unjoined = skip_other_station_months(stored, wanted, broadcast_limit_bytes=10)
-    assert rows_of(unjoined) == rows_of(stored)
-
     chosen = frame(spark, "stations", [station("A"), station("C")])
-    for max_ids in (1, 2):
-        assert rows_of(skip_other_stations(stored, chosen, max_ids), "station_id") == [("A",)] * 2
-    unjoined = skip_other_stations(stored, chosen, max_ids=1, broadcast_limit_bytes=10)
-    assert rows_of(unjoined) == rows_of(stored)
+    for limits in ({}, {"max_ids": 1}, {"max_ids": 1, "broadcast_limit_bytes": 10}):
+        assert rows_of(skip_other_stations(stored, chosen, **limits), "station_id") == [("A",)] * 2
 
 
 def test_a_small_file_of_many_keys_is_not_broadcast(spark, sample_dir):

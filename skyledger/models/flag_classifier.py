@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.codes import TEMPERATURES
@@ -34,7 +34,7 @@ def quality_flag_classifier(
         .agg(F.bool_or(F.isnotnull("q_flag")).alias("flagged"))
     )
     features = _features()
-    cases = materialized(_beside_neighbours(distinct), "flag-cases").withColumns(features)
+    cases = materialized(beside_neighbours(distinct), "flag-cases").withColumns(features)
 
     is_test = F.col("date") >= test_from
     model = fit_log_odds(cases.where(~is_test), list(features), "flagged")
@@ -43,22 +43,37 @@ def quality_flag_classifier(
     return Evaluated(model, predictions, _ranking_quality(predictions))
 
 
-def _beside_neighbours(cases: DataFrame) -> DataFrame:
-    """Compare each case with the three before and the three after it.
+def beside_neighbours(cases: DataFrame) -> DataFrame:
+    """Compare each case with the three before and the three after it in its station's record.
 
     `distance` is taken from their mean without the largest and the smallest, and `n_repeats`
-    counts those equal to it. Windows end with the year, which splits up a flooding station.
+    counts those equal to it. Records are cut into years, which splits up a flooding station. The
+    cases near New Year meet again in a window that holds only the rims of all years.
     """
-    in_order = Window.partitionBy("station_id", "element", "year").orderBy("date", "data_value")
+    record, order, reach = ["station_id", "element"], ["date", "data_value"], max(_NEIGHBOURS)
     names = [f"neighbour_{position}" for position in range(len(_NEIGHBOURS))]
-    neighbours = (F.lead("data_value", offset).over(in_order) for offset in _NEIGHBOURS)
-    # At either end of a window, the neighbours on the other side count twice.
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return dict(zip(names, (F.lead("data_value", n).over(window) for n in _NEIGHBOURS)))
+
+    in_year = Window.partitionBy(*record, "year").orderBy(*order)
+
+    def near_an_end(n_cases: int) -> Column:
+        before, after = (F.lead("date", n).over(in_year).isNull() for n in (-n_cases, n_cases))
+        return before | after
+
+    placed = cases.withColumn("year", F.year("date")).withColumns(
+        {**neighbours(in_year), "is_edge": near_an_end(reach), "is_rim": near_an_end(2 * reach)}
+    )
+    across_years = Window.partitionBy(*record).orderBy(*order)
+    rims = placed.where("is_rim").withColumns(neighbours(across_years))
+    # At either end of a record, the neighbours on the other side count twice.
     around = [f"double(coalesce({a}, {b}, data_value))" for a, b in zip(names, reversed(names))]
     listed = ", ".join(around)
     usual = f"({' + '.join(around)} - least({listed}) - greatest({listed})) / {len(around) - 2}"
     return (
-        cases.withColumn("year", F.year("date"))
-        .withColumns(dict(zip(names, neighbours, strict=True)))
+        placed.where("NOT is_edge")
+        .unionByName(rims.where("is_edge"))
         .selectExpr(
             *cases.columns,
             f"rint(abs(data_value - {usual})) AS distance",

@@ -1,32 +1,30 @@
 """Monthly station temperatures with outliers trimmed away, whatever the source's flags say.
 
-Trimming depends only on how often each value occurs, so all work starts from histograms. A group
-whose values all have at most four digits has at most 19,999 bins and is trimmed to the end inside
-one row. A group with a wilder value has no such bound, and is trimmed by repeated aggregation.
+Trimming depends only on how often each value occurs, so Spark first reduces each group to a
+histogram. A station that floods the table repeats the few hundred values that a thermometer can
+give. The histograms of a whole Arrow batch are then trimmed side by side.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-import sys
-from operator import mul
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.frames import union_all
 from skyledger.functions.codes import TEMPERATURES
 from skyledger.operators.daily import readings
-from skyledger.workspace import checkpointed
+from skyledger.workspace import ship_library
 
 _GROUP = ["station_id", "element", "month"]
-_FOUR_DIGITS = 9_999
-
-# The two helpers that run on executors travel with the task, so nothing needs installing there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_RESULT = (
+    "station_id string, element string, month int, "
+    "n_obs bigint, n_kept bigint, n_rounds int, mean_c double"
+)
+# Far more than the relative rounding error of a variance, even over a trillion values.
+_TOO_CLOSE_TO_CALL = 1e-7
 
 
 def clipped_station_means(weather: DataFrame, n_sigma: int = 3) -> DataFrame:
@@ -35,102 +33,86 @@ def clipped_station_means(weather: DataFrame, n_sigma: int = 3) -> DataFrame:
     Each pass removes every value more than `n_sigma` standard deviations from the mean of those
     remaining, until none is. `n_rounds` counts the passes that removed something.
     """
-    rows = readings(weather, *TEMPERATURES).withColumn("month", F.month("date"))
-    bins = rows.groupBy(*_GROUP, "data_value").agg(F.count("*").alias("n"))
-    tame = F.col("data_value").between(-_FOUR_DIGITS, _FOUR_DIGITS)
-
-    histograms = bins.groupBy(_GROUP).agg(
-        F.sum("n").alias("n_obs"),
-        F.bool_and(tame).alias("all_tame"),
-        F.collect_list(F.when(tame, F.struct("data_value", "n"))).alias("bins"),
+    if n_sigma < 1:
+        raise ValueError("Clipping at under one standard deviation could remove every value")
+
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = (column.to_numpy() for column in batch["bins"].flatten().flatten())
+            groups = batch["bins"].value_parent_indices().to_numpy()
+            figures = _clipped(groups, values, counts, n_sigma)
+            yield pa.record_batch({**{name: batch[name] for name in _GROUP}, **figures})
+
+    ship_library(weather.sparkSession)
+    return (
+        readings(weather, *TEMPERATURES)
+        .groupBy("station_id", "element", F.month("date").alias("month"), "data_value")
+        .count()
+        .groupBy(_GROUP)
+        .agg(F.collect_list(F.struct("data_value", "count")).alias("bins"))
+        .mapInArrow(clip, _RESULT)
     )
-    clipped = _clip_inside_rows(histograms.where("all_tame"), n_sigma)
-    wild_groups = checkpointed(rows.where(~tame).select(_GROUP).distinct())
-    if not wild_groups.isEmpty():
-        wild_bins = bins.join(wild_groups, _GROUP, "left_semi")
-        clipped = clipped.unionByName(_clip_by_aggregation(wild_bins, n_sigma))
-    return clipped.withColumn("mean_c", F.col("mean") / 10).drop("mean")
-
 
-def _kept_range(n: int, total: int, squares: int, n_sigma: int) -> tuple[int, int]:
-    """The whole numbers within `n_sigma` deviations of the mean, without any rounding.
 
-    The products outgrow Spark's widest decimal, which is why this is done in Python integers.
-    """
-    reach = math.isqrt(n_sigma**2 * (n * squares - total**2))
-    return -((reach - total) // n), (total + reach) // n
-
-
-def _clip_histogram(values: list[int], counts: list[int], n_sigma: int) -> tuple[int, int, float]:
-    passes = 0
-    while True:
-        weighted = list(map(mul, values, counts))
-        n, total = sum(counts), sum(weighted)
-        low, high = _kept_range(n, total, sum(map(mul, values, weighted)), n_sigma)
-        if low <= min(values) and max(values) <= high:
-            return n, passes, total / n
-        values, counts = zip(*((v, c) for v, c in zip(values, counts) if low <= v <= high))
-        passes += 1
-
-
-def _clip_inside_rows(histograms: DataFrame, n_sigma: int) -> DataFrame:
-    @F.pandas_udf("n_kept bigint, n_rounds int, mean double")
-    def clip(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        results = [_clip_histogram(v.tolist(), c.tolist(), n_sigma) for v, c in zip(values, counts)]
-        return pd.DataFrame(results, columns=["n_kept", "n_rounds", "mean"])
-
-    clipped = histograms.withColumn("clipped", clip("bins.data_value", "bins.n"))
-    return clipped.select(*_GROUP, "n_obs", "clipped.*")
-
-
-def _clip_by_aggregation(bins: DataFrame, n_sigma: int) -> DataFrame:
-    @F.pandas_udf("low bigint, high bigint")
-    def kept_range(sums: pd.DataFrame) -> pd.DataFrame:
-        ranges = []
-        for row in sums.itertuples(index=False):
-            n, lowest, highest, total, upper_upper, upper_lower, lower_lower = map(int, row)
-            squares = (upper_upper << 64) + (upper_lower << 33) + lower_lower
-            low, high = _kept_range(n, total, squares, n_sigma)
-            ranges.append((max(low, lowest), min(high, highest)))
-        return pd.DataFrame(ranges, columns=["low", "high"])
-
-    # Squares are summed by 32-bit halves, whose products do fit a decimal.
-    n, value = F.col("n").cast("decimal(19, 0)"), F.col("data_value")
-    upper, lower = F.shiftright(value, 32), value.bitwiseAND(2**32 - 1)
-    sums = F.struct(
-        F.sum("n").alias("n"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-        F.sum(n * value).alias("total"),
-        F.sum(n * upper * upper).alias("upper_upper"),
-        F.sum(n * upper * lower).alias("upper_lower"),
-        F.sum(n * lower * lower).alias("lower_lower"),
-    )
-    settled = F.expr("kept.low = sums.lowest AND kept.high = sums.highest")
-
-    results = []
-    bins = bins.withColumn("n_obs", F.lit(None).cast("bigint"))
-    for passes in itertools.count():
-        bins = checkpointed(bins)
-        groups = checkpointed(
-            bins.groupBy(_GROUP)
-            .agg(sums.alias("sums"), F.coalesce(F.max("n_obs"), F.sum("n")).alias("n_obs"))
-            .withColumn("kept", kept_range("sums"))
-        )
-        results.append(
-            groups.where(settled).select(
-                *_GROUP,
-                "n_obs",
-                F.col("sums.n").alias("n_kept"),
-                F.lit(passes).alias("n_rounds"),
-                (F.col("sums.total").cast("double") / F.col("sums.n")).alias("mean"),
-            )
-        )
-        if groups.where(~settled).isEmpty():
-            return union_all(results)
-        bins = (
-            bins.drop("n_obs")
-            .join(groups.where(~settled), _GROUP)
-            .where(value.between(F.col("kept.low"), F.col("kept.high")))
-            .select(bins.columns)
-        )
+def _clipped(
+    groups: np.ndarray, values: np.ndarray, counts: np.ndarray, n_sigma: int
+) -> dict[str, np.ndarray]:
+    """The figures per group, from bins that are listed group after group."""
+    n_obs = _sums(groups, counts)
+    n_rounds = np.zeros(len(n_obs), np.int32)
+    kept, unsettled = np.ones(len(groups), bool), np.arange(len(groups))
+    while len(unsettled):
+        bins = groups[unsettled], values[unsettled], counts[unsettled]
+        removed = unsettled[_outliers(*bins, n_sigma)]
+        kept[removed] = False
+        changed = np.bincount(groups[removed], minlength=len(n_obs)) > 0
+        n_rounds += changed
+        unsettled = unsettled[kept[unsettled] & changed[groups[unsettled]]]
+
+    weights = counts * kept
+    n_kept = _sums(groups, weights)
+    # Summed by halves, so that huge values which cancel out don't swallow the small ones.
+    upper, lower = (_sums(groups, half * weights.astype(float)) for half in _halves(values))
+    mean_c = (upper * 2**32 + lower) / n_kept / 10
+    return {"n_obs": n_obs, "n_kept": n_kept, "n_rounds": n_rounds, "mean_c": mean_c}
+
+
+def _outliers(
+    groups: np.ndarray, values: np.ndarray, counts: np.ndarray, n_sigma: int
+) -> np.ndarray:
+    """Judge all bins in floating point, and the groups with a borderline one again exactly."""
+    lowest = _spread(groups, np.minimum.reduceat(values, _starts(groups)))
+    above_lowest = (values - lowest).view(np.uint64).astype(float)
+    distance, limit = _distance_and_limit(groups, above_lowest, counts.astype(float), n_sigma)
+    is_outlier = distance > limit
+    borderline = np.abs(distance - limit) < _TOO_CLOSE_TO_CALL * limit
+    if (again := np.isin(groups, groups[borderline])).any():
+        exact = values[again].astype(object), counts[again].astype(object)
+        is_outlier[again] = np.greater(*_distance_and_limit(groups[again], *exact, n_sigma))
+    return is_outlier
+
+
+def _distance_and_limit(
+    groups: np.ndarray, values: np.ndarray, counts: np.ndarray, n_sigma: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each bin's squared distance from the mean and its limit, both scaled to avoid dividing."""
+    n, total = (_spread(groups, _sums(groups, terms)) for terms in (counts, counts * values))
+    squares = (n * values - total) ** 2
+    return n * squares, n_sigma**2 * _spread(groups, _sums(groups, counts * squares))
+
+
+def _halves(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lower = np.fmod(values, 2**32)
+    return (values - lower) >> 32, lower
+
+
+def _starts(groups: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(groups, prepend=-1))
+
+
+def _sums(groups: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(terms, _starts(groups))
+
+
+def _spread(groups: np.ndarray, per_group: np.ndarray) -> np.ndarray:
+    return np.repeat(per_group, np.diff(_starts(groups), append=len(groups)))

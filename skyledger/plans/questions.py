@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.frames import union_all
-from skyledger.questions.answers import answer
-from skyledger.questions.space import QuestionSpace, save_space
+from skyledger.frames import local_frame, union_all
+from skyledger.functions.text import stable_id
+from skyledger.functions.units import in_real_units
+from skyledger.operators.daily import usable
+from skyledger.questions.answers import ANSWER_COLUMNS, answer_or_refusal
+from skyledger.questions.space import (
+    AnsweringRules,
+    QuestionSpace,
+    load_space,
+    save_space,
+    saved_entries,
+    saved_tables,
+)
 from skyledger.session import concurrently
-from skyledger.sources.tables import StoredTables
+from skyledger.sources.tables import StoredTables, table_path
 from skyledger.warehouse.catalog import Warehouse
 
 
@@ -19,8 +32,62 @@ def setup_question_space(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_space(Warehouse.scratch(spark), QuestionSpace(), StoredTables(spark, data_dir))
 
 
+def update_question_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two spaces and their trends, after one got the users' questions and lows as its default."""
+    warehouse, tables = Warehouse.scratch(spark), StoredTables(spark, data_dir)
+    climate = QuestionSpace("Climate", sample_questions=("Where is it warm?",))
+    travel = replace(climate, title="Travel")
+    for space in (climate, travel):
+        save_space(warehouse, space, tables)
+    updated = replace(climate, sample_questions=(), rules=AnsweringRules(default_element="TMIN"))
+    save_space(warehouse, updated, tables, more_questions=_asked(spark, data_dir))
+    return union_all(_content_and_trend(warehouse, space.title) for space in (climate, travel))
+
+
 def answer_english_question(spark: SparkSession, data_dir: str, *questions: str) -> DataFrame:
-    """Answers to `questions`, or else to the sample questions, under the standard rules."""
-    space, tables = QuestionSpace(), StoredTables(spark, data_dir)
-    texts = questions or space.sample_questions
-    return union_all(concurrently(spark, *(partial(answer, t, tables, space.rules) for t in texts)))
+    """Answers to `questions`, or else to the sample questions, from the saved standard space."""
+    warehouse = Warehouse.scratch(spark)
+    save_space(warehouse, QuestionSpace(), StoredTables(spark, data_dir))
+    space = load_space(warehouse, QuestionSpace.title)
+    tables, texts = saved_tables(warehouse, space.title), questions or space.sample_questions
+    return _answers(texts, tables, space.rules)
+
+
+def answer_asked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to each different text of the table `questions`, or why it was refused."""
+    # Every question is a Spark job of its own, so their texts are needed here.
+    texts = [text for (text,) in _asked(spark, data_dir).fillna("").distinct().collect()]
+    return _answers(texts, StoredTables(spark, data_dir), AnsweringRules())
+
+
+def _answers(texts: Sequence[str], tables: StoredTables, rules: AnsweringRules) -> DataFrame:
+    steps = (partial(answer_or_refusal, text, tables, rules) for text in texts)
+    none = local_frame(tables.spark, [], ANSWER_COLUMNS)
+    return union_all([none, *concurrently(tables.spark, *steps)])
+
+
+def _asked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema("text string").parquet(table_path(data_dir, "questions"))
+
+
+def _content_and_trend(warehouse: Warehouse, title: str) -> DataFrame:
+    """A saved space's tables, questions and default element, and that element's yearly means."""
+    entries, rules = saved_entries(warehouse, title), load_space(warehouse, title).rules
+    own, element = entries.where("kind = 'space'"), rules.default_element
+    trend = (
+        usable(saved_tables(warehouse, title).weather, element)
+        .groupBy(F.year("date").alias("year"))
+        .agg(in_real_units(F.avg("data_value"), F.lit(element)).alias("mean"))
+    )
+
+    def part(rows: DataFrame, kind: str, entry_id, content, value=F.lit(None)) -> DataFrame:
+        listed = rows.select(F.lit(title), F.lit(kind), entry_id, content, value.cast("double"))
+        return listed.toDF("title", "kind", "entry_id", "content", "value")
+
+    parts = [
+        part(entries.where("kind = 'table'"), "table", "name", "name"),
+        part(entries.where("kind = 'sample_question'"), "question", "entry_id", "name"),
+        part(own, "rules", stable_id(F.lit("general")), F.lit(element)),
+        part(trend, "answer", trend["year"].cast("string"), F.lit(element), trend["mean"]),
+    ]
+    return union_all(parts).withColumn("action", F.lit(own.first().setting))

@@ -9,21 +9,26 @@ from __future__ import annotations
 import datetime
 import operator
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.frames import local_frame
+from skyledger.functions.codes import TEMPERATURES
 from skyledger.functions.dates import MONTHS, days_in_months
 from skyledger.functions.geo import is_known_elevation
 from skyledger.functions.text import text_id
 from skyledger.functions.units import IMPERIAL, UNITS, fahrenheit, in_real_units
 from skyledger.operators import travel
-from skyledger.operators.coverage import days_per_year
-from skyledger.operators.daily import daily_values, usable
+from skyledger.operators.daily import MIN_DAYS_PER_MONTH, daily_values, usable
+from skyledger.operators.observations import side_by_side
 from skyledger.operators.pruning import skip_other_stations
-from skyledger.questions.places import REGION, Area, area_asked_about
-from skyledger.questions.reading import Question, read_question
+from skyledger.operators.ranking import with_rank
+from skyledger.questions.places import REGION, Area, area_asked_about, regions_mentioned
+from skyledger.questions.question import ANY_TEMPERATURE, DAILY_MEAN, Question, UnsupportedQuestion
+from skyledger.questions.reading import read_question
 from skyledger.questions.space import AnsweringRules
 from skyledger.sources.tables import StoredTables
 
@@ -44,15 +49,18 @@ def answer(text: str, tables: StoredTables, rules: AnsweringRules = AnsweringRul
 
     The question may name an element, months or a season, years or a day, an elevation, and states,
     countries or stations. It may ask for each state, country, station, month, year or decade, or
-    for the first few of them. Only usable readings of listed stations are used, and `measure` and
-    `unit` say what `value` is.
+    for a ranking of them, which is whole unless a number is given. Only usable readings of listed
+    stations are used, and `measure` and `unit` say what `value` is. A question with a word or a
+    detail that would be passed over raises `UnsupportedQuestion`.
     """
-    question = read_question(text)
-    area = area_asked_about(question, tables, rules.fifty_states_only)
+    mentioned = regions_mentioned(text, tables)
+    question = read_question(text, {region.name for region in mentioned if region.name})
+    area = area_asked_about(question, mentioned, tables, rules.fifty_states_only)
     job = _Job(question, rules, area, tables.weather)
     topics = {
         "station_count": job.station_counts,
         "station_list": job.station_list,
+        "day_count": job.day_counts,
         "coverage": job.coverage,
         "average": job.averages,
         "trend": job.averages,
@@ -65,6 +73,18 @@ def answer(text: str, tables: StoredTables, rules: AnsweringRules = AnsweringRul
     return _in_their_countries(rows).to(StructType.fromDDL(ANSWER_COLUMNS))
 
 
+def answer_or_refusal(
+    text: str, tables: StoredTables, rules: AnsweringRules = AnsweringRules()
+) -> DataFrame:
+    """The `answer`, or one row of the topic `refused` whose `measure` gives the reason."""
+    try:
+        return answer(text, tables, rules)
+    except UnsupportedQuestion as refusal:
+        given = "question_id string, question string, topic string, measure string"
+        row = local_frame(tables.spark, [(text_id(text), text, "refused", str(refusal))], given)
+        return row.to(StructType.fromDDL(ANSWER_COLUMNS))
+
+
 @dataclass(frozen=True)
 class _Job:
     """One question, the area that it is about, and the fact table to answer it from."""
@@ -74,7 +94,7 @@ class _Job:
     area: Area
     all_weather: DataFrame
 
-    @property
+    @cached_property
     def weather(self) -> DataFrame:
         rows = _days_asked_about(self.question, self.all_weather)
         return skip_other_stations(rows, self.area.stations) if self.area.is_narrowed else rows
@@ -84,8 +104,27 @@ class _Job:
         return self.question.element or self.rules.default_element
 
     @property
-    def n_wanted(self) -> int:
-        return self.question.limit or self.rules.n_recommendations
+    def stored_element(self) -> str:
+        """A stored element with the same unit."""
+        return self.element if self.element in UNITS else "TMAX"
+
+    @property
+    def year(self) -> Column:
+        """The year of a date's season, which for a winter is that of its January."""
+        is_early = F.month("date").isin(*self.question.months_of_year_before)
+        return F.year("date") + is_early.cast("int")
+
+    @property
+    def n_wanted(self) -> int | None:
+        """Only advice is cut short when the question gives no number."""
+        asked = self.question
+        is_advice = asked.is_advice or (asked.topic == "travel" and not asked.period)
+        return self.rules.n_recommendations if is_advice and asked.limit is None else asked.limit
+
+    @property
+    def comfort(self) -> travel.Comfort:
+        min_days = self.question.min_days or MIN_DAYS_PER_MONTH
+        return travel.Comfort(*self.question.highs_f or (), min_days=min_days)
 
     def station_counts(self) -> DataFrame:
         """The number of stations in each region, 0 included."""
@@ -99,15 +138,32 @@ class _Job:
         elevation = F.when(is_known_elevation(F.col("elevation")), F.col("elevation"))
         return self._ranked(_measured(self._stations_meant(), "elevation", elevation, "m"))
 
+    def day_counts(self) -> DataFrame:
+        """The station days that have a reading, or whose readings are as asked."""
+        asked = self.question
+        days, measure = self._matching_days(), self._kind_of_day()
+        if asked.highs_f:
+            low, high = asked.highs_f
+            days = side_by_side(self.weather, "TMAX", "PRCP")
+            days = days.where(travel.Comfort(low, high).holds_mean(F.col("TMAX"), F.lit(1)))
+            measure = f"days with TMAX from {low:g} to {high:g} degF"
+            if asked.max_rain_mm is not None:
+                days = days.where((F.col("PRCP") / 10).between(0, asked.max_rain_mm))
+                measure += f" and PRCP up to {asked.max_rain_mm:g} mm"
+        stations = days.groupBy("station_id").agg(F.count("*").alias("n_days"))
+        rows = self._per_region(stations.withColumn("value", F.col("n_days")), combine=F.sum)
+        return _measured(rows, measure, F.col("value"), "days")
+
     def coverage(self) -> DataFrame:
         """The share of the days asked about that have a reading, in a station's active years."""
         first_year = F.coalesce(F.lit(self.question.first_year), F.min("year"))
         last_year = F.coalesce(F.lit(self.question.last_year), F.max("year"))
-        share = F.sum("n_days") * 100 / self._possible_days(first_year, last_year)
+        share = F.count("*") * 100 / self._possible_days(first_year, last_year)
         stations = (
-            days_per_year(usable(self.weather, self.element), "station_id")
+            self._days()
+            .withColumn("year", self.year)
             .groupBy("station_id")
-            .agg(share.alias("value"), F.sum("n_days").alias("n_days"))
+            .agg(share.alias("value"), F.count("*").alias("n_days"))
         )
         rows = self._per_region(stations)
         return _measured(rows, f"days with {self.element}", F.col("value"), "%")
@@ -147,13 +203,12 @@ class _Job:
     def records(self) -> DataFrame:
         """Each region's most extreme reading, where and when it was first made."""
         extreme = self.question.extreme or ("lowest" if self.element == "TMIN" else "highest")
-        value = F.col("data_value")
-        extreme_first = value if extreme == "lowest" else F.bitwise_not(value)
-        reading = F.struct(extreme_first.alias("order"), "date", "data_value")
+        extreme_first = F.col("value").cast("double") * (1 if extreme == "lowest" else -1)
+        reading = F.struct(extreme_first.alias("order"), "date", "value")
         months = {"month": F.month("date")} if self.question.period == "month" else {}
         best = F.min(F.struct("reading", "station_id", "station_name"))
         rows = (
-            usable(self.weather, self.element)
+            self._days()
             .withColumns(months)
             .groupBy("station_id", *months)
             .agg(F.min(reading).alias("reading"))
@@ -163,16 +218,15 @@ class _Job:
             .withColumns({name: F.col("best")[name] for name in ("station_id", "station_name")})
             .withColumn("date", F.col("best.reading.date"))
         )
-        record = self._in_units_asked_for(F.col("best.reading.data_value"))
+        record = self._in_units_asked_for(F.col("best.reading.value"))
         return self._ranked(_measured(rows, f"{extreme} {self.element}", *record))
 
     def recommendations(self) -> DataFrame:
         """Each region's most reliable places among those whose mean high is in the wanted range."""
-        comfort = travel.Comfort(*self.question.highs_f or ())
         ranking = Window.partitionBy(*REGION).orderBy(*travel.most_reliable_first())
         places = (
-            travel.comfortable_days(self.weather, comfort)
-            .where(comfort.holds_mean(F.col("high_sum"), F.col("n_days")))
+            self._comfortable_days()
+            .where(self.comfort.holds_mean(F.col("high_sum"), F.col("n_days")))
             .join(self.area.stations, "station_id")
             .withColumn("rank", F.row_number().over(ranking))
             .where(F.col("rank") <= self.n_wanted)
@@ -182,61 +236,98 @@ class _Job:
 
     def best_months(self) -> DataFrame:
         """When to go: the months in order of their share of highs in the wanted range."""
-        comfort = travel.Comfort(*self.question.highs_f or ())
-        stations = travel.comfortable_days(self.weather, comfort, F.month("date").alias("month"))
+        comfort, stations = self.comfort, self._comfortable_days(F.month("date").alias("month"))
         shares = stations.withColumn("value", F.col("days_in_range") * 100 / F.col("n_days"))
         measure = f"days with TMAX from {comfort.low_f:g} to {comfort.high_f:g} degF"
         return _measured(self._per_region(shares, "month"), measure, F.col("value"), "%")
 
+    def _comfortable_days(self, *periods: Column) -> DataFrame:
+        """If dry weather is wished for, only of stations whose mean precipitation shows it."""
+        stations = travel.comfortable_days(self.weather, self.comfort, *periods)
+        if self.question.max_rain_mm is None:
+            return stations
+        rain = daily_values(self.weather.where("data_value >= 0"), "PRCP")
+        means = rain.groupBy("station_id", *periods).agg((F.avg("value") / 10).alias("mm"))
+        dry = means.where(F.col("mm") <= self.question.max_rain_mm).drop("mm")
+        return stations.join(dry, dry.columns, "left_semi")
+
+    def _days(self) -> DataFrame:
+        """The `value` of each station day, in stored units."""
+        if self.element == DAILY_MEAN:
+            pairs = side_by_side(self.weather, *TEMPERATURES).dropna()
+            return pairs.withColumn("value", F.expr("(double(TMAX) + TMIN) / 2"))
+        stored = TEMPERATURES if self.element == ANY_TEMPERATURE else [self.element]
+        return daily_values(self.weather, *stored)
+
+    def _matching_days(self) -> DataFrame:
+        return self._days().where(self._day_matches()) if self.question.days_with else self._days()
+
+    def _day_matches(self) -> Column:
+        sign, bound = self.question.days_with
+        return _COMPARISONS[sign](in_real_units(F.col("value"), F.lit(self.stored_element)), bound)
+
+    def _kind_of_day(self) -> str:
+        if not self.question.days_with:
+            return f"days with {self.element}"
+        sign, bound = self.question.days_with
+        return f"days with {self.element} {sign} {bound:g} {UNITS[self.stored_element]}"
+
     def _stations_meant(self) -> DataFrame:
-        """The area's stations; if an element or a time is named, only those that reported it."""
+        """The area's stations; if readings are described, those that have or lack them."""
         asked = self.question
-        if not (asked.element or asked.day or asked.months or asked.first_year or asked.last_year):
+        if asked.element or asked.days_with:
+            readings = self._matching_days()
+        elif asked.lacking or asked.day or asked.months or asked.first_year or asked.last_year:
+            readings = usable(self.weather)
+        else:
             return self.area.stations
-        readings = usable(self.weather, asked.element) if asked.element else usable(self.weather)
-        return self.area.stations.join(readings.select("station_id").distinct(), "station_id")
+        how = "left_anti" if asked.lacking else "left_semi"
+        return self.area.stations.join(readings.select("station_id").distinct(), "station_id", how)
 
     def _station_years(self) -> tuple[DataFrame, str, str]:
         """The `value` of each well-covered station year, or of its months; its name and unit.
 
         Totals and counts of days are scaled up to the full period, since a missing day is not a
-        dry or a mild one.
+        dry or a mild one. Named stations in one named year are instead taken just as they reported.
         """
-        question, stored, year = self.question, F.col("value"), F.col("year")
-        keys = {"year": F.year("date")}
+        question, year = self.question, F.col("year")
+        keys = {"year": self.year}
         possible_days = self._possible_days(year, year)
         if question.period == "month":
             keys["month"] = F.month("date")
             possible_days = F.expr("day(last_day(make_date(year, month, 1)))")
-
-        daily, unit = self._in_units_asked_for(stored)
+        is_one_year = question.first_year and question.first_year == question.last_year
+        if is_one_year and {place.level for place in question.places} == {"station"}:
+            possible_days = F.col("n_days")
+        is_covered = F.col("n_days") * 100 >= possible_days * self.rules.min_coverage_percent
+        if question.min_days:
+            is_covered = F.col("n_days") >= question.min_days
+
+        daily, unit = self._in_units_asked_for(F.col("value"))
         measure, scale = f"mean daily {self.element}", F.lit(1)
         if question.days_with:
-            sign, bound = question.days_with
-            metric = in_real_units(stored, F.lit(self.element))
-            daily = _COMPARISONS[sign](metric, bound).cast("int")
-            measure = f"days with {self.element} {sign} {bound:g} {UNITS[self.element]}"
+            daily, measure = self._day_matches().cast("int"), self._kind_of_day()
             unit, scale = "days", possible_days
         elif question.total:
             measure, scale = f"total {self.element}", possible_days
 
         rows = (
-            daily_values(self.weather, self.element)
+            self._days()
             .withColumns(keys)
             .groupBy("station_id", *keys)
             .agg(F.avg(daily).alias("mean"), F.count("*").alias("n_days"))
-            .where(F.col("n_days") * 100 >= possible_days * self.rules.min_coverage_percent)
+            .where(is_covered)
             .withColumn("value", F.col("mean") * scale)
         )
         return rows, measure, unit
 
-    def _per_region(self, stations: DataFrame, *periods: str) -> DataFrame:
-        """Average the `value` of the stations asked about, and rank the results if wanted."""
+    def _per_region(self, stations: DataFrame, *periods: str, combine=F.avg) -> DataFrame:
+        """Combine the `value` of the stations asked about, and rank the results if wanted."""
         return self._ranked(
             stations.join(self.area.stations, "station_id")
             .groupBy(*self._place_columns(), *periods)
             .agg(
-                F.avg("value").alias("value"),
+                combine("value").alias("value"),
                 F.count("*").alias("n_stations"),
                 F.sum("n_days").alias("n_days"),
             )
@@ -251,11 +342,11 @@ class _Job:
         longest_first = [F.desc("n_days")] if "n_days" in rows.columns else []
         order = [by_value, *longest_first, *(name for name in ties if name in rows.columns)]
         if self.question.ranks_per_place:
-            rank = F.row_number().over(Window.partitionBy(*self._place_columns()).orderBy(*order))
-            return rows.withColumn("rank", rank).where(F.col("rank") <= self.n_wanted)
-        # The window has no partitions, but it sees only the rows that the limit lets through.
-        first_rows = rows.orderBy(*order).limit(self.n_wanted)
-        return first_rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+            place = Window.partitionBy(*self._place_columns())
+            ranked = rows.withColumn("rank", F.row_number().over(place.orderBy(*order)))
+        else:
+            ranked = with_rank(rows, *order)
+        return ranked if self.n_wanted is None else ranked.where(F.col("rank") <= self.n_wanted)
 
     def _place_columns(self) -> tuple[str, ...]:
         return REGION + _STATION if self.question.breakdown == "station" else REGION
@@ -266,7 +357,7 @@ class _Job:
         return days_in_months(self.question.months or MONTHS, first_year, last_year)
 
     def _in_units_asked_for(self, stored: Column) -> tuple[Column, str]:
-        value, unit = in_real_units(stored, F.lit(self.element)), UNITS[self.element]
+        value, unit = in_real_units(stored, F.lit(self.stored_element)), UNITS[self.stored_element]
         if not self.question.imperial:
             return value, unit
         unit, factor, offset = IMPERIAL[unit]
@@ -279,10 +370,15 @@ def _days_asked_about(question: Question, weather: DataFrame) -> DataFrame:
         weather = weather.where(date == question.day)
     if question.months:
         weather = weather.where(F.month(date).isin(*question.months))
+
+    def opening_day(year: int) -> datetime.date:
+        early = question.months_of_year_before
+        return datetime.date(year - 1, early[0], 1) if early else datetime.date(year, 1, 1)
+
     if question.first_year:
-        weather = weather.where(date >= datetime.date(question.first_year, 1, 1))
+        weather = weather.where(date >= opening_day(question.first_year))
     if question.last_year:
-        weather = weather.where(date <= datetime.date(question.last_year, 12, 31))
+        weather = weather.where(date < opening_day(question.last_year + 1))
     return weather
 
 

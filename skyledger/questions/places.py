@@ -3,29 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.frames import local_frame, union_all
 from skyledger.functions.codes import is_us_state
 from skyledger.functions.geo import is_known_elevation
-from skyledger.questions.reading import MONTH_NAMES, SEASONS, Question, UnsupportedQuestion
+from skyledger.questions.place_names import UNITED_STATES
+from skyledger.questions.question import PlaceName, Question, UnsupportedQuestion
 from skyledger.sources.tables import StoredTables
 
 # The level is part of the key because codes repeat: CA is both California and Canada.
 REGION = ("region_level", "region_code", "region")
 _REGION_SCHEMA = ", ".join(f"{name} string" for name in REGION)
 
-_UNITED_STATES = r"\bU\.?S(\.?A)?\b(?!\.? state)|United States"
-_PROPER_NAME = r"\b(?:in|at|near|for|and) (?:the )?(?:station )?([A-Z]\w+(?: [A-Z]\w+)*)"
-_TIMES_OF_YEAR = {*MONTH_NAMES, *(month[:3] for month in MONTH_NAMES), *SEASONS}
-_NOT_PLACES = {*_TIMES_OF_YEAR, "celsius", "fahrenheit", "earth", "world", "us"}
-
 
 @dataclass(frozen=True)
 class Area:
@@ -50,25 +46,32 @@ class _Place:
         return self.level, self.code, self.name
 
 
-def area_asked_about(question: Question, tables: StoredTables, fifty_states_only: bool) -> Area:
+def regions_mentioned(text: str, tables: StoredTables) -> list[Row]:
+    """The states and countries whose code or lower-case `name` occurs in `text`."""
+    name = F.lower(F.trim(F.regexp_replace("region", r"\s+", " ")))
+    is_named = (name != "") & F.contains(F.lit(" ".join(text.lower().split())), name)
+    found = _listed(tables).where(is_named | F.contains(F.lit(text), "region_code"))
+    return found.withColumn("name", name).fillna("").collect()
+
+
+def area_asked_about(
+    question: Question, mentioned: Sequence[Row], tables: StoredTables, fifty_states_only: bool
+) -> Area:
     """Every state or country if the question asks for each, else those it names, else the world."""
+    included, excluded = {}, {}
+    for name in question.places:
+        for place in _places_called(name, mentioned, tables.stations):
+            (excluded if name.excluded else included)[place.region] = place
+    outside = (~place.holds.eqNullSafe(True) for place in excluded.values())
+    conditions = [*_station_conditions(question), *outside]
     stations = tables.stations.join(tables.countries, "country_code", "left")
-    elevation = F.col("elevation")
-    if question.above_m is not None:
-        stations = stations.where(elevation > question.above_m)
-    if question.below_m is not None:
-        stations = stations.where(is_known_elevation(elevation) & (elevation < question.below_m))
-
-    listed = union_all(
-        rows.toDF("region_code", "region").withColumn("region_level", F.lit(level))
-        for level, rows in {"state": tables.states, "country": tables.countries}.items()
-    )
-    places = _named_places(question.text, listed, tables.stations)
-    is_narrowed = bool(places) or (question.above_m, question.below_m) != (None, None)
-    places = places or [_Place("world", "", "World", F.lit(True))]
+    stations = stations.where(reduce(and_, conditions, F.lit(True)))
+    is_narrowed = bool(question.places or conditions)
+    world = " outside ".join(["World", *(place.name for place in excluded.values())])
+    places = list(included.values()) or [_Place("world", "", world, F.lit(True))]
 
     if question.breakdown in ("state", "country"):
-        regions = listed.where(F.col("region_level") == question.breakdown)
+        regions = _listed(tables).where(F.col("region_level") == question.breakdown)
         about_canada = any(place.region[:2] == ("country", "CA") for place in places)
         if question.breakdown == "state" and fifty_states_only and not about_canada:
             regions = regions.where(is_us_state(F.col("region_code")))
@@ -87,37 +90,47 @@ def area_asked_about(question: Question, tables: StoredTables, fifty_states_only
     )
 
 
-def _named_places(text: str, listed: DataFrame, stations: DataFrame) -> list[_Place]:
-    """The states, countries and stations that the question names.
-
-    A name inside a longer one doesn't count, and a state beats a country of the same name.
-    """
-    lower_name = F.lower(F.trim("region"))
-    mentioned = listed.where((lower_name != "") & F.contains(F.lit(text.lower()), lower_name))
-    namesakes = defaultdict(dict)
-    for name, level, code, region in mentioned.select(lower_name, *REGION).collect():
-        namesakes[name, level][level, code] = region
+def _listed(tables: StoredTables) -> DataFrame:
+    return union_all(
+        rows.toDF("region_code", "region").withColumn("region_level", F.lit(level))
+        for level, rows in {"state": tables.states, "country": tables.countries}.items()
+    )
 
-    regions, rest = {}, text
-    for name, level in sorted(namesakes, key=lambda key: (len(key[0]), key[1]), reverse=True):
-        rest, hits = re.subn(rf"(?<!\w){re.escape(name)}(?!\w)", "", rest, flags=re.IGNORECASE)
-        if hits:
-            regions.update(namesakes[name, level])
-    rest, hits = re.subn(_UNITED_STATES, "", rest)
-    if hits:
-        regions.setdefault(("country", "US"), "United States")
 
-    places = [
-        _Place(level, code, name, F.col(f"{level}_code") == code)
-        for (level, code), name in regions.items()
-    ]
-    others = dict.fromkeys(re.findall(_PROPER_NAME, rest))
-    return places + [_stations_called(n, stations) for n in others if n.lower() not in _NOT_PLACES]
+def _station_conditions(question: Question) -> Iterator[Column]:
+    elevation, latitude = F.col("elevation"), F.col("latitude")
+    if question.above_m is not None:
+        yield is_known_elevation(elevation) & (elevation > question.above_m)
+    if question.below_m is not None:
+        yield is_known_elevation(elevation) & (elevation < question.below_m)
+    if question.network:
+        yield F.col("gsn_flag" if question.network == "GSN" else "hcn_crn_flag") == question.network
+    if question.hemisphere:
+        yield latitude < 0 if question.hemisphere == "south" else (latitude > 0) & (latitude <= 90)
+
+
+def _places_called(asked: PlaceName, mentioned: Sequence[Row], stations: DataFrame) -> list[_Place]:
+    """All regions of that name or code. Unless a level is given, states beat countries."""
+    if asked.level == "station":
+        return [_stations_called(asked.name, stations)]
+    if asked.name == UNITED_STATES:
+        return [_Place("country", "US", "United States", F.col("country_code") == "US")]
+    for level in [asked.level] if asked.level else ["state", "country"]:
+        if places := [
+            _Place(level, row.region_code, row.region, F.col(f"{level}_code") == row.region_code)
+            for row in mentioned
+            if row.region_level == level
+            and (row.name == asked.name.lower() or row.region_code == asked.name)
+        ]:
+            return places
+    raise UnsupportedQuestion(f"No {asked.level or 'state or country'} is called {asked.name!r}")
 
 
 def _stations_called(name: str, stations: DataFrame) -> _Place:
-    """The stations with this id, or with these words in their name, such as a town's."""
-    holds = (F.col("station_id") == name) | F.col("station_name").rlike(rf"(?iU)\b{name}\b")
-    if stations.where(holds).isEmpty():
-        raise UnsupportedQuestion(f"No state, country or station is called {name!r}")
-    return _Place("station", name, name, holds)
+    """The station with this id, else in any case, else those named after it, such as a town's."""
+    station_id = F.col("station_id")
+    in_name = F.col("station_name").rlike(rf"(?iU)(?<!\w){re.escape(name)}(?!\w)")
+    for holds in (station_id == name, (F.lower(station_id) == name.lower()) | in_name):
+        if not stations.where(holds).isEmpty():
+            return _Place("station", name, name, holds)
+    raise UnsupportedQuestion(f"No state, country or station is called {name!r}")

@@ -1,30 +1,35 @@
 """Picking the topic and the details out of an English question.
 
-This is keyword spotting, not a language model. It knows a few topics, and refuses other questions
-instead of guessing. Place names are not handled here: they are looked up in the tables.
+This is keyword spotting, not a language model, so it refuses rather than guesses: every word must
+be understood by a rule, name a place, or be one that changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime
 import math
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from typing import Any
 
-from skyledger.functions.units import MM_PER_INCH, feet_to_metres
+from skyledger.questions import wording
+from skyledger.questions.place_names import PlaceMarks
+from skyledger.questions.question import ANY_TEMPERATURE, DAILY_MEAN, Question, UnsupportedQuestion
+from skyledger.questions.wording import ABOVE, BELOW, NUMBER, Words
 
-_HIGHEST = r"(?:hott|warm|wett|raini|snowi|deep|high|heavi|fast|larg)est|most|best"
-_LOWEST = r"(?:cold|cool|dri|low|few|slow|small)est|(?<!at )least|worst"
+_HIGHEST = r"(?:hott|warm|wett|raini|snowi|deep|high|heavi|fast|larg|great)est|most|best"
+_LOWEST = r"(?:cold|cool|dri|low|few|slow|small)est|least"
 _SUPERLATIVE = rf"(?:{_HIGHEST}|{_LOWEST})"
+_BY_WARMTH = "(hott|warm|cold|cool)est"
 _EACH = rf"(?:by|each|every|which|what|{_SUPERLATIVE})"
-_EACH_PLACE = r"\b(by|per|each|every)( u\.?s\.?)? (state|country|station)\b"
+_MEAN = r"average|mean|typical(ly)?|normal(ly)?|usual(ly)?"
+_AMOUNTS = ("PRCP", "SNOW", "SNWD")
 
 # In each of these, the first pattern that occurs in the question decides.
 _TOPICS = {
     "coverage": r"complete(ness)?|coverage",
-    "station_count": r"(how many|number of|count of|most|fewest)( \w+){0,2} stations",
-    "station_list": r"list( \w+)? stations|(highest|lowest) (stations?|elevations?)",
+    "day_count": r"(on )?how many days did|days (of|with)(?= \w+ readings)",
+    "station_count": r"(how many|number of|count of|most|fewest) +stations",
+    "station_list": r"list(?=( \w+)? +stations)|(highest|lowest) (stations?|elevations?)",
     "travel": (
         r"vacations?|holidays?|travel|trip|visit|destinations?|recommend|ski(ing)?"
         r"|(where|when) \w+ (i|we) go"
@@ -32,45 +37,31 @@ _TOPICS = {
     "rate": r"how (fast|quickly)|fastest|slowest|rates?",
     "trend": (
         rf"trends?|chang(e|ed|es|ing)|over (time|the years)|{_EACH} (year|decade)s?"
-        r"|warming|(getting|got|gotten|become|becoming) \w+er"
+        r"|warming|(getting|got|gotten|become|becoming) (warm|hott|cold|cool)er"
     ),
-    "record": r"records?|recorded|ever|\w+est (day|night|temperatures?)",
-    "average": r"average|mean|typical(ly)?|normal(ly)?|usual(ly)?|total|compare|how much",
+    "record": (
+        rf"records?|recorded|ever|{_SUPERLATIVE} (day|night|temperatures?)"
+        r"|(high|low)est(?=( daily)? (highs?|lows?)\b)"
+    ),
+    "average": rf"{_MEAN}|compare|how much",
 }
 _ELEMENTS = {
-    "SNWD": r"snow ?pack|snow (depths?|cover)|deep(est)?|ski(ing)?",
-    "SNOW": r"snow\w*",
-    "PRCP": r"rain\w*|precipitation|wet(test)?|dry|driest",
-    "TMAX": r"highs?|maximum",
-    "TMIN": r"lows?|minimum|nights?|frosts?|freezing",
+    "SNWD": r"snow ?pack|snow (depths?|cover)|deep(est)?( snow)?|ski(ing)?",
+    "SNOW": r"snow(fall|y|iest|s|ed)?",
+    "PRCP": r"rain(fall|y|iest|s|ed)?|precipitation|wet(test)?|dry|driest",
+    "TMAX": r"highs?|(daily|mean|average) maximum",
+    "TMIN": r"lows?|(daily|mean|average) minimum|nights?|(frosts?|freezing)(?= days| nights)",
+    DAILY_MEAN: rf"({_MEAN})( daily)? temperatures?",
 }
 _BREAKDOWNS = {
-    "state": rf"({_EACH}|per)( u\.?s\.?)? state|(?<!united )states",
+    "state": rf"({_EACH}|per) state|(50 |fifty )?states",
     "country": rf"({_EACH}|per) country|countries",
-    "station": rf"({_EACH}|per|complete|\d+)( weather)? (station|place|location)s?",
+    "station": rf"({_EACH}|per|complete|top|rank( all)?( the)?) +(station|place|location)s?",
 }
 _PERIODS = {
     "decade": rf"{_EACH} decades?",
     "month": rf"({_EACH}|per) months?|monthly|best time|when \w+ (i|we)",
 }
-_EXTREMES = {"lowest": _LOWEST, "highest": rf"{_HIGHEST}|top|rank"}
-# Words that change what is asked so much that passing over them would give a wrong answer.
-_BEYOND_REACH = (
-    r"\b(wind(s|y|iest)?|humid\w*|pressure|sun(shine|ny|niest)|cloud\w*|storms?"
-    r"|tomorrow|today|yesterday|oldest|earliest|latest|longest|median|except|excluding)\b"
-)
-
-MONTH_NAMES = (
-    "january february march april may june july august september october november december"
-).split()
-# The meteorological seasons of the northern hemisphere.
-SEASONS = {
-    "winter": (12, 1, 2),
-    "spring": (3, 4, 5),
-    "summer": (6, 7, 8),
-    "autumn": (9, 10, 11),
-    "the fall": (9, 10, 11),
-}
 # The usual limits of a frost day, a wet day and a snow day, in degrees Celsius or millimetres.
 _KINDS_OF_DAY = {
     "frosts?|freezing": ("<", 0.0),
@@ -78,213 +69,158 @@ _KINDS_OF_DAY = {
     r"rain\w*|wet": (">=", 1.0),
     r"snow\w*": (">", 0.0),
 }
-
-_MONTH = f"({'|'.join(MONTH_NAMES)})"
-_MONTH_SPAN = rf"\b(?!may (?:i|we)\b){_MONTH}(?: (?:to|through) {_MONTH})?\b"
-_SEASON = rf"\b({'|'.join(SEASONS)})\b"
-_SIDE = r"\b(?:(above|over|more than)|below|under|less than) (-?\d+(?:\.\d+)?) ?"
-_ELEVATION = rf"{_SIDE}(feet|foot|ft|met(?:er|re)s?|m)\b"
-_THRESHOLD = rf"{_SIDE}(?:°|degrees)? ?(c(?:elsius)?|f(?:ahrenheit)?|mm|inch(?:es)?|)\b"
-_TEMPERATURES = (
-    r"(?<![\d.])(-?\d{1,3}(?:\.\d+)?) ?°?[cf]? ?(?:-|–|to|and) ?(-?\d{1,3}(?:\.\d+)?)(?!\d)"
-    r" ?(?:°|degrees)? ?(c(?:elsius)?\b)?"
-)
-_DAY = rf"\b(?:(\d{{4}}-\d\d-\d\d)|{_MONTH} (\d\d?)(?:st|nd|rd|th)?,? (\d{{4}}))\b"
-_YEAR = r"\b(?:(since|after|before|until) (?:the )?)?(1[6-9]\d\d|2\d\d\d)(s?)\b"
-_LIMIT = rf"\b(?:top|which) (\d{{1,3}})\b|\b(\d{{1,3}}) {_SUPERLATIVE}\b"
-
-
-class UnsupportedQuestion(ValueError):
-    """The question is about something that can't be answered from the tables."""
-
-
-@dataclass(frozen=True)
-class Question:
-    """A question's topic and the details that it gives; None, False and empty mean none given.
-
-    `breakdown` and `period` say what the answer has a row for, `extreme` which end of a ranking
-    comes first, `limit` how long it is, and `ranks_per_place` that each place gets its own.
-    `days_with` is a comparison in degrees Celsius or millimetres whose days are to be counted,
-    and `total` asks for sums in place of daily means.
-    """
-
-    text: str
-    topic: str
-    element: str | None = None
-    breakdown: str | None = None
-    period: str | None = None
-    extreme: str | None = None
-    limit: int | None = None
-    ranks_per_place: bool = False
-    months: tuple[int, ...] = ()
-    first_year: int | None = None
-    last_year: int | None = None
-    day: datetime.date | None = None
-    above_m: float | None = None
-    below_m: float | None = None
-    highs_f: tuple[float, float] | None = None
-    days_with: tuple[str, float] | None = None
-    total: bool = False
-    imperial: bool = False
+# What travellers mean by these words, as daily highs in degrees Fahrenheit.
+_WISHES = {"cold": (-math.inf, 50), "cool": (50, 65), "mild|warm": (65, 80), "hot": (80, math.inf)}
+_DRY_MM_PER_DAY = 1.0
+# Remarks that only confirm what every answer does.
+_IDLE_REMARKS = ("(zeros?|dry days) included", "that (month|year)", "thank you", "(?<=st )first")
+
+
+def read_question(text: str, listed_names: Iterable[str] = ()) -> Question:
+    """Understand a question, given the names of the states and countries that occur in it."""
+    marks = PlaceMarks(text, listed_names)
+    words = Words(marks.text)
+    for remark in _IDLE_REMARKS:
+        words.take(remark)
+    details = {"text": text, **_station_details(words), "day": wording.day(words)}
+    details.update(_amounts_and_bounds(words))
+    count = words.take(rf"(?:(?<=top )|(?<=which )|(?<=rank the ))\d+|\d+(?= {_SUPERLATIVE})")
+    details["first_year"], details["last_year"] = wording.years(words)
+    details.update(
+        limit=count and int(count[0]),
+        months=wording.months(words),
+        topic=words.choose(_TOPICS),
+        element=words.choose(_ELEMENTS),
+        breakdown=words.choose(_BREAKDOWNS),
+        period=words.choose(_PERIODS),
+        extreme=words.choose({"lowest": _LOWEST, "highest": f"{_HIGHEST}|top|rank"}),
+    )
+    words.note(r"rank|top|(?<=rain |snow |tion )(fell|falls?)")
+    if details["element"] not in _AMOUNTS:
+        if words.note("temperatures?|how (hot|warm|cold|cool)") or words.sees(_BY_WARMTH):
+            details["element"] = details["element"] or ANY_TEMPERATURE
+    elif words.sees(_BY_WARMTH):
+        raise UnsupportedQuestion("Ask about temperature and about rain or snow one at a time")
+    is_wish = details["topic"] == "travel" or (words.sees("where") and details["highs_f"])
+    (_complete_wish if is_wish else _complete)(details, details.pop("threshold"), words)
+    return Question(**details, places=marks.places(words))
+
+
+def _station_details(words: Words) -> dict[str, Any]:
+    network = words.take("gsn|hcn|crn")
+    hemisphere = words.take("(north|south)(?: of the equator|ern hemisphere)")
+    return {
+        "network": network and network[0].upper(),
+        "hemisphere": hemisphere and hemisphere[1],
+        "above_m": wording.elevation(words, ABOVE),
+        "below_m": wording.elevation(words, BELOW),
+        "lacking": words.note(r"(no|without)(?=( \w+){0,2} (data|readings))"),
+    }
 
 
-def read_question(text: str) -> Question:
-    """Understand a question about stations, coverage, averages, trends, records or travel."""
-    words = _spelled_out(text)
-    if unknown := re.search(_BEYOND_REACH, words):
-        raise UnsupportedQuestion(f"Questions with {unknown[0]!r} can't be answered")
+def _amounts_and_bounds(words: Words) -> dict[str, Any]:
+    """Bare degrees are Fahrenheit."""
+    skipped = "(?:skip|ignore) stations with (?:fewer|less) than"
+    enough = words.take(rf"(?:at least|{skipped}) (\d+)(?: days|(?= (?:\w+ )?(?:highs|lows)))")
+    length = "(mm|inch(?:es)?)"
+    rain = words.take(rf"(?:{BELOW}) {NUMBER}{length} of (?:rain|precipitation) (?:a|per) day")
+    degrees = r"(?:°|degrees)? ?(c(?:elsius)?|f(?:ahrenheit)?|)"
+    bound, to = r"(-?\d{1,3}(?:\.\d+)?) ?", "°?[cf]? ?(?:-|–|to|and) ?"
+    highs = words.take(rf"(?:from |between |(?<![/.-])){bound}{to}{bound}{degrees}")
+    return {
+        "min_days": enough and int(enough[1]),
+        "max_rain_mm": rain and math.nextafter(wording.metric(*rain.groups()), -math.inf),
+        "highs_f": highs and tuple(sorted(_fahrenheit(n, highs[3]) for n in highs.group(1, 2))),
+        "threshold": words.take(rf"(?:({ABOVE})|{BELOW}) {NUMBER}(?:{length}|{degrees})"),
+    }
 
-    # Numbers that have been understood are taken out, so that they aren't read again as years.
-    heights, day = _elevations(words), _day(words)
-    words = re.sub(f"{_ELEVATION}|{_DAY}", "", words)
-    threshold = re.search(_THRESHOLD, words)
-    first_year, last_year = _years(re.sub(_THRESHOLD, "", words))
-    limit = re.search(_LIMIT, words)
-    question = Question(
-        text,
-        topic=_first_match(_TOPICS, words),
-        element=_first_match(_ELEMENTS, words),
-        breakdown=_first_match(_BREAKDOWNS, words),
-        period=_first_match(_PERIODS, words),
-        extreme=_first_match(_EXTREMES, words),
-        limit=limit and int(limit[1] or limit[2]),
-        months=_months(words),
-        first_year=first_year,
-        last_year=last_year,
-        day=day,
-        above_m=heights.get("above"),
-        below_m=heights.get("below"),
-        highs_f=_temperature_range(words),
-    )
-    asks_where = "where" in words
-    if question.topic == "travel" or (asks_where and question.highs_f):
-        return _as_travel_wish(question, threshold)
 
-    topic = question.topic or _implied_topic(question, words)
-    if topic == "record" and question.extreme == "lowest":
-        question = replace(question, element=question.element or "TMIN")
-    if topic != "record" and asks_where:
-        question = replace(question, breakdown=question.breakdown or "station")
-    is_amount = question.element in ("PRCP", "SNOW") and topic != "record"
-    return replace(
-        question,
+def _complete(details: dict[str, Any], threshold: re.Match | None, words: Words) -> None:
+    """Fill in what follows from the words of a question that is no travel wish."""
+    topic, element, extreme = details["topic"], details["element"], details["extreme"]
+    compares = details["breakdown"] or details["period"] or words.sees("where")
+    if topic in (None, "record") and not extreme and words.sees("(which|what) +stations"):
+        topic = "station_list"
+    elif topic is None and (element or threshold):
+        topic = "record" if extreme and not compares else "average"
+    elif topic is None or topic == "average" and not (element or threshold):
+        raise UnsupportedQuestion("Ask about stations, coverage, means, trends, records or travel")
+
+    if topic == "station_count" and extreme and (not compares or words.sees(r"(?!few)\w+est")):
+        raise UnsupportedQuestion("Stations can be counted by place, or places ranked by them")
+    if details["limit"] is not None and not extreme:
+        raise UnsupportedQuestion("Say which come first, such as the highest or the coldest")
+    is_mean = topic in ("average", "trend", "rate")
+    if element == ANY_TEMPERATURE and not topic.startswith("station"):
+        element = None
+    if topic == "record" and extreme == "lowest":
+        element = element or "TMIN"
+    if is_mean:
+        words.note(_MEAN + (f"|{_TOPICS['trend']}" if topic == "rate" else ""))
+        details["breakdown"] = details["breakdown"] or (words.sees("where") and "station")
+        if element in ("PRCP", "SNOW"):
+            wants_sum = words.note("total|annual") or words.sees(f"much|{_SUPERLATIVE}")
+            details["total"] = bool(wants_sum) and not words.sees(rf"({_MEAN}) daily")
+    if topic == "day_count" and details["highs_f"] and words.note("(zero|no) (rain|precipitation)"):
+        details["max_rain_mm"], element = 0.0, words.choose({"TMAX": _ELEMENTS["TMAX"]})
+    details.update(
         topic=topic,
-        ranks_per_place=bool(question.extreme and re.search(_EACH_PLACE, words)),
-        days_with=_days_with(words, threshold, question.element),
-        total=is_amount and bool(re.search(rf"\b(total|annual|much|{_SUPERLATIVE})\b", words)),
-        imperial=bool(re.search(r"fahrenheit|°f|inch", words)),
+        element=element,
+        ranks_per_place=bool(extreme and words.sees("(by|per|each|every) (state|country|station)")),
+        days_with=_days_with(words, threshold, element, is_mean),
+        imperial=words.note("fahrenheit|°f" if element not in _AMOUNTS else "inch(es)?"),
     )
 
 
-def _spelled_out(text: str) -> str:
-    """In lower case, with plain numbers, full month names and years in place of "last 10 years"."""
-    words = re.sub(r"(?<=\d),(?=\d{3})", "", " ".join(text.lower().split()))
-    for month in MONTH_NAMES:
-        words = re.sub(rf"\b{month[:3]}\b", month, words)
-    now = datetime.date.today().year
-    words = re.sub(r"\b[lp]ast (\d{1,3}) years", lambda span: f"after {now - int(span[1])}", words)
-    return words.replace("last year", str(now - 1)).replace("this year", str(now))
-
-
-def _implied_topic(question: Question, words: str) -> str:
-    """A superlative ranks what the question compares; with nothing to compare, it is a record."""
-    if question.extreme and not (question.breakdown or question.period or "where" in words):
-        topic = "record"
-    else:
-        topic = "average"
-    if question.element or re.search(r"\b(temperatures?|degrees|days|hot|warm|cold|cool)", words):
-        return topic
-    raise UnsupportedQuestion(
-        f"Ask about stations, coverage, averages, trends, records or travel: {question.text!r}"
+def _complete_wish(details: dict[str, Any], threshold: re.Match | None, words: Words) -> None:
+    """Wishes for snow, rain or dry weather alone rank the places; others are a range of highs."""
+    words.note(f"{_MEAN}|places?")
+    wish = words.choose({pattern: pattern for pattern in _WISHES})
+    highs_f, element = details["highs_f"], details["element"]
+    if threshold and (highs_f or threshold[3] or element in ("SNOW", "SNWD")) or element == "TMIN":
+        raise UnsupportedQuestion("Travel advice goes by one range of highs, dryness or snow")
+    if threshold:
+        bound = _fahrenheit(threshold[2], threshold[4])
+        highs_f = (bound + 1e-9, math.inf) if threshold[1] else (-math.inf, bound - 1e-9)
+    is_dry = words.note("dry|driest|(no|without|little) (rain|precipitation)")
+    is_dry |= details["max_rain_mm"] is not None
+    has_bounds = highs_f or wish or details["max_rain_mm"] is not None
+    if not has_bounds and (element == "PRCP" or element in _AMOUNTS and not is_dry):
+        extreme = "lowest" if is_dry else details["extreme"] or "highest"
+        breakdown = details["breakdown"] or "station"
+        details.update(topic="average", breakdown=breakdown, extreme=extreme, is_advice=True)
+        return
+    if element in (*_AMOUNTS, DAILY_MEAN) and not (is_dry and element == "PRCP"):
+        raise UnsupportedQuestion("Travel advice can combine a range of highs only with dryness")
+    if details["breakdown"] in ("state", "country") or words.sees(rf"(?!best){_SUPERLATIVE}"):
+        raise UnsupportedQuestion("Travel advice names the stations that suit a wish most reliably")
+    words.note(_ELEMENTS["TMAX"])
+    if is_dry and details["max_rain_mm"] is None:
+        details["max_rain_mm"] = _DRY_MM_PER_DAY
+    details.update(
+        topic="travel",
+        element="TMAX" if element else None,
+        highs_f=highs_f or _WISHES.get(wish),
+        extreme="highest" if details["period"] == "month" else None,
+        imperial=words.note("fahrenheit"),
     )
 
 
-def _as_travel_wish(question: Question, threshold: re.Match | None) -> Question:
-    """Wishes for snow or dry weather rank the stations; any other wish is a range of highs."""
-    if question.element == "TMIN":
-        raise UnsupportedQuestion("Travel advice goes by daily highs, rain or snow")
-    if not question.highs_f and question.element in ("PRCP", "SNOW", "SNWD"):
-        best = "lowest" if question.element == "PRCP" else question.extreme or "highest"
-        return replace(question, topic="average", breakdown="station", extreme=best)
-    highs_f = question.highs_f
-    if threshold and not highs_f:
-        is_above, number, unit = threshold.groups()
-        bound = _to_fahrenheit(float(number)) if unit.startswith("c") else float(number)
-        highs_f = (bound, math.inf) if is_above else (-math.inf, bound)
-    extreme = "highest" if question.period == "month" else None
-    return replace(question, topic="travel", highs_f=highs_f, extreme=extreme)
-
-
-def _first_match(patterns: Mapping[str, str], words: str) -> str | None:
-    found = (name for name, pattern in patterns.items() if re.search(rf"\b({pattern})\b", words))
-    return next(found, None)
-
-
-def _months(words: str) -> tuple[int, ...]:
-    """The months that are named, where "November to February" names four and a season three."""
-    months = {month for season in re.findall(_SEASON, words) for month in SEASONS[season]}
-    for first, last in re.findall(_MONTH_SPAN, words):
-        start, end = MONTH_NAMES.index(first), MONTH_NAMES.index(last or first)
-        months.update((start + step) % 12 + 1 for step in range((end - start) % 12 + 1))
-    return tuple(sorted(months))
-
-
-def _day(words: str) -> datetime.date | None:
-    match = re.search(_DAY, words)
-    if match is None:
-        return None
-    iso, month, day, year = match.groups()
-    try:
-        if iso:
-            return datetime.date.fromisoformat(iso)
-        return datetime.date(int(year), MONTH_NAMES.index(month) + 1, int(day))
-    except ValueError:
-        raise UnsupportedQuestion(f"There is no such day as {match[0]!r}") from None
-
-
-def _years(words: str) -> tuple[int | None, int | None]:
-    starts, ends = [], []
-    for word, digits, is_decade in re.findall(_YEAR, words):
-        first, last = int(digits), int(digits) + (9 if is_decade else 0)
-        starts += {"": [first], "since": [first], "after": [last + 1]}.get(word, [])
-        ends += {"": [last], "until": [last], "before": [first - 1]}.get(word, [])
-    return min(starts, default=None), max(ends, default=None)
-
-
-def _elevations(words: str) -> dict[str, float]:
-    return {
-        "above" if is_above else "below": (
-            feet_to_metres(float(number)) if unit.startswith("f") else float(number)
-        )
-        for is_above, number, unit in re.findall(_ELEVATION, words)
-    }
-
-
-def _temperature_range(words: str) -> tuple[float, float] | None:
-    match = re.search(_TEMPERATURES, words)
-    if match is None:
-        return None
-    low, high = sorted(map(float, match.group(1, 2)))
-    return (_to_fahrenheit(low), _to_fahrenheit(high)) if match[3] else (low, high)
-
-
 def _days_with(
-    words: str, threshold: re.Match | None, element: str | None
+    words: Words, threshold: re.Match | None, element: str | None, is_mean: bool
 ) -> tuple[str, float] | None:
-    """The kind of day to count. Bare numbers are degrees Fahrenheit or millimetres."""
-    if not re.search(r"\b(days|nights|how often)\b", words):
-        return None
-    if threshold is None:
-        kinds = (kind for name, kind in _KINDS_OF_DAY.items() if re.search(rf"\b({name})\b", words))
-        return next(kinds, None)
-    is_above, number, unit = threshold.groups()
-    bound = float(number)
-    if unit.startswith("inch"):
-        bound *= MM_PER_INCH
-    elif element in (None, "TMAX", "TMIN") and not unit.startswith("c"):
-        bound = (bound - 32) * 5 / 9
-    return (">" if is_above else "<"), round(bound, 6)
-
-
-def _to_fahrenheit(celsius: float) -> float:
-    return celsius * 9 / 5 + 32
+    """What a day's reading must be. Bare numbers are degrees Fahrenheit or millimetres."""
+    kind = next((k for name, k in _KINDS_OF_DAY.items() if words.sees(name)), None)
+    counts_days = is_mean and (threshold or kind) and words.note("(how many|days|nights|how often)")
+    if not threshold:
+        return kind if counts_days and words.sees("days|nights|how often") else None
+    is_above, number, length, degrees = threshold.groups()
+    mismatched = degrees if element in _AMOUNTS else length
+    if mismatched or is_mean and not counts_days or not (is_mean or element or degrees):
+        raise UnsupportedQuestion(f"It isn't clear what is to be {threshold[0].strip()!r}")
+    unit = length or degrees or ("mm" if element in _AMOUNTS else "f")
+    return (">" if is_above else "<"), wording.metric(number, unit)
+
+
+def _fahrenheit(number: str, unit: str) -> float:
+    return float(number) * 9 / 5 + 32 if unit.startswith("c") else float(number)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from skyledger.frames import local_frame, union_all
 from skyledger.functions.text import stable_id, text_id
 from skyledger.schemas import TABLES, TableSpec, column
+from skyledger.sources import filesystem
 from skyledger.sources.tables import StoredTables
 from skyledger.warehouse.catalog import Warehouse
 
@@ -26,11 +28,12 @@ class AnsweringRules:
     n_recommendations: int = 20
 
 
-_RULE_NOTES = {
-    "default_element": "The element meant by a temperature question that names no highs or lows.",
+_SAMPLE = "sample_question"
+RULE_NOTES = {
+    "default_element": "What a question means by temperature, if not highs, lows or the average.",
     "min_coverage_percent": "A station's year counts only if it has this share of the days.",
     "fifty_states_only": "Questions about states leave out DC, territories and provinces.",
-    "n_recommendations": "Travel advice and rankings name this many places.",
+    "n_recommendations": "Travel advice names this many places unless a number is asked for.",
 }
 
 
@@ -58,7 +61,7 @@ QUESTION_SPACES = TableSpec(
         column("kind", StringType(), "space, table, sample_question or rule."),
         column("position", IntegerType(), "Order within the space, from 1."),
         column("name", StringType(), "The title, table name, question or rule."),
-        column("setting", StringType(), "A table's location, or a rule's value as JSON."),
+        column("setting", StringType(), "Created or Updated, a table's folder, or a rule as JSON."),
         column("note", StringType(), "What the entry is about."),
         column("n_rows", LongType(), "A table's size when the space was saved."),
         column("space_id", StringType(), "MD5 of the space's title."),
@@ -67,49 +70,72 @@ QUESTION_SPACES = TableSpec(
 )
 
 
-def save_space(warehouse: Warehouse, space: QuestionSpace, tables: StoredTables) -> DataFrame:
-    """Create the space, or update the one with its title, and return its stored entries.
+def save_space(
+    warehouse: Warehouse,
+    space: QuestionSpace,
+    tables: StoredTables,
+    more_questions: DataFrame | None = None,
+) -> DataFrame:
+    """Create the space, or replace the content of the one with its title; return its entries.
 
-    Each table is counted on the way, so a space over tables that can't be read is never saved.
+    Each `text` of `more_questions` follows the space's own samples. Blank ones are left out and
+    equal ones count once. Each table is counted on the way, so a space over tables that can't be
+    read is never saved.
     """
-    entries = [("space", space.title, None, space.description)]
-    entries += [("table", spec.name, tables.path(spec), spec.comment) for spec in TABLES]
-    entries += [("sample_question", text, None, None) for text in space.sample_questions]
+    is_saved = text_id(space.title) in warehouse.tables.editions(QUESTION_SPACES).parts()
+    folder = filesystem.qualified(warehouse.spark, tables.folder)
+    entries = [("space", space.title, "Updated" if is_saved else "Created", space.description)]
+    entries += [("table", spec.name, folder, spec.comment) for spec in TABLES]
     entries += [
-        ("rule", rule, json.dumps(value), _RULE_NOTES[rule])
+        ("rule", rule, json.dumps(value), RULE_NOTES[rule])
         for rule, value in asdict(space.rules).items()
     ]
+    entries += [(_SAMPLE, text, None, None) for text in space.sample_questions]
+    rows = local_frame(
+        warehouse.spark,
+        [(position, *entry) for position, entry in enumerate(entries, start=1)],
+        "position int, kind string, name string, setting string, note string",
+    )
+    if more_questions is not None:
+        last = {"position": F.lit(len(entries) + 1), "kind": F.lit(_SAMPLE)}
+        samples = more_questions.selectExpr("text AS name").withColumns(last)
+        rows = rows.unionByName(samples, allowMissingColumns=True)
     sizes = union_all(
         tables.read(spec).agg(F.lit(spec.name).alias("name"), F.count("*").alias("n_rows"))
         for spec in TABLES
     )
     rows = (
-        local_frame(
-            warehouse.spark,
-            [(position, *entry) for position, entry in enumerate(entries, start=1)],
-            "position int, kind string, name string, setting string, note string",
-        )
+        rows.where((F.col("kind") != _SAMPLE) | (F.trim("name") != ""))
+        .groupBy("kind", "name", "setting", "note")
+        .agg(F.min("position").alias("position"))
         .join(sizes.withColumn("kind", F.lit("table")), ["kind", "name"], "left")
         .withColumn("entry_id", stable_id(F.col("name")))
     )
     warehouse.replace_partition(QUESTION_SPACES, text_id(space.title), rows)
-    return _entries(warehouse, space.title)
+    return saved_entries(warehouse, space.title)
 
 
 def load_space(warehouse: Warehouse, title: str) -> QuestionSpace | None:
-    """The saved space with this title, if there is one."""
-    entries = sorted(_entries(warehouse, title).collect(), key=lambda entry: entry.position)
+    """The saved space with exactly this title, if there is one."""
+    entries = sorted(saved_entries(warehouse, title).collect(), key=attrgetter("position", "name"))
     if not entries:
         return None
     rules = {e.name: json.loads(e.setting) for e in entries if e.kind == "rule"}
     return QuestionSpace(
         title,
         description=entries[0].note,
-        sample_questions=tuple(e.name for e in entries if e.kind == "sample_question"),
+        sample_questions=tuple(e.name for e in entries if e.kind == _SAMPLE),
         rules=AnsweringRules(**rules),
     )
 
 
-def _entries(warehouse: Warehouse, title: str) -> DataFrame:
+def saved_tables(warehouse: Warehouse, title: str) -> StoredTables:
+    """The tables that a space was saved over; the warehouse's own if there is no such space."""
+    entry = saved_entries(warehouse, title).where("kind = 'table'").first()
+    return StoredTables(warehouse.spark, entry.setting) if entry else warehouse.tables
+
+
+def saved_entries(warehouse: Warehouse, title: str) -> DataFrame:
+    """The stored rows of one space."""
     warehouse.declare(QUESTION_SPACES)
     return warehouse.read(QUESTION_SPACES).where(F.col("space_id") == text_id(title))

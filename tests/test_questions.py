@@ -7,7 +7,8 @@ import pytest
 
 from skyledger.plans.questions import answer_english_question
 from skyledger.questions.answers import answer
-from skyledger.questions.reading import UnsupportedQuestion, read_question
+from skyledger.questions.question import UnsupportedQuestion
+from skyledger.questions.reading import read_question
 from skyledger.questions.space import (
     QUESTION_SPACES,
     AnsweringRules,
@@ -38,7 +39,7 @@ def tables(spark, tmp_path_factory):
             station("US-town", state_code="CO", elevation=1600.0, station_name="OLD MILL 2NW"),
             station("US-patchy", state_code="CO", elevation=-999.9),
             station("US-west", state_code="WV"),
-            station("US-isle", state_code="PR"),
+            station("US-isle", -14.0, state_code="PR", gsn_flag="GSN"),
             station("CA-lake", state_code="ON"),
         ],
         weather=[
@@ -51,6 +52,8 @@ def tables(spark, tmp_path_factory):
             *series("US-isle", "2021-01-01", "TMAX", [250] * 365),
             *series("US-west", "2021-02-01", "TMAX", [150, 250] * 14),
             *series("CA-lake", "2021-01-01", "TMAX", [40] * 365),
+            *series("US-peak", "2019-12-01", "SNOW", [2] * 91),
+            *series("US-peak", "2020-12-01", "SNOW", [100] * 31),
             *series("US-west", "2018-06-01", "PRCP", [0, 100] * 15),
             *series("US-west", "2019-06-01", "PRCP", [0, 200] * 12),
             *series("US-west", "2020-06-01", "PRCP", [0, 300] * 15),
@@ -90,7 +93,13 @@ def tables(spark, tmp_path_factory):
         ),
         (
             "Coldest night in the United States before 1950",
-            {"topic": "record", "element": "TMIN", "extreme": "lowest", "last_year": 1949},
+            {
+                "topic": "record",
+                "element": "TMIN",
+                "extreme": "lowest",
+                "places": ({"name": "the United States", "level": None, "excluded": False},),
+                "last_year": 1949,
+            },
         ),
         (
             "What were the 3 wettest states in the 1990s?",
@@ -115,7 +124,13 @@ def tables(spark, tmp_path_factory):
         ),
         (
             "Where should we go skiing?",
-            {"topic": "average", "element": "SNWD", "breakdown": "station", "extreme": "highest"},
+            {
+                "topic": "average",
+                "element": "SNWD",
+                "breakdown": "station",
+                "extreme": "highest",
+                "is_advice": True,
+            },
         ),
     ],
 )
@@ -133,6 +148,20 @@ def test_details_are_picked_out_of_the_text(text, understood):
         "How has the wind changed over the years?",
         "What was the high on 2021-02-30?",
         "What is the oldest record?",
+        "",
+        "How many stations are painted green?",
+        "How many stations per year?",
+        "How many stations are above 3000?",
+        "what is the average high in denver?",
+        "What is the average high in Colorado Springs?",
+        "What is the average high in the country of Colorado?",
+        "What was the average high in 1990 and 2000?",
+        "What was the average high in January and December 2020?",
+        "What are the average rain and temperature?",
+        "Which states have an average high above 30 C?",
+        "What is the record high of stations with at least 300 days?",
+        "How many stations are outside Canada and Colorado?",
+        "Where can I ski with highs of 20 to 30 F?",
     ],
 )
 def test_what_is_not_understood_is_refused(tables, text):
@@ -150,6 +179,16 @@ def test_what_is_not_understood_is_refused(tables, text):
         ("How many stations in Georgia and Ontario?", [("GA", 0), ("ON", 1)]),
         ("How many stations in Colorado and Canada?", [("CA", 1), ("CO", 3)]),
         ("How many stations in the USA are below 2000 m?", [("US", 3)]),
+        ("How many stations are outside the United States?", [("", 1)]),
+        ("How many stations in the US are not in Colorado?", [("US", 2)]),
+        ("how many stations are in the country of georgia?", [("GG", 0)]),
+        ("How many stations are in ON?", [("ON", 1)]),
+        ("How many stations have no temperature data?", [("", 1)]),
+        ("How many stations have no daily low readings at all?", [("", 5)]),
+        ("How many GSN stations are there?", [("", 1)]),
+        ("How many stations are above 3 km?", [("", 1)]),
+        ("How many stations recorded a high above 77 F?", [("", 1)]),
+        ("How many stations recorded a high above 100 F?", [("", 0)]),
     ],
 )
 def test_places_come_from_the_tables(tables, text, counts):
@@ -176,7 +215,17 @@ def test_a_general_trend_uses_highs_of_well_covered_stations_in_the_fifty_states
         ("What is the average high in Colorado in July?", "value n_stations", [(22.5, 2)]),
         ("How warm is it at Old Mill, in Fahrenheit?", "value unit", [(50, "degF")]),
         ("What was the high in West Virginia on 2021-02-02?", "value", [(25,)]),
-        ("Mean temperature by month in West Virginia", "month value", [(2, 20)]),
+        ("Mean high by month in West Virginia", "month value", [(2, 20)]),
+        ("What was the average temperature on 2021-01-02?", "value", [(1.5,)]),
+        ("How much snow fell in Colorado in winter 2020?", "value n_days", [(182, 91)]),
+        ("Total snowfall at station US-peak in the winter of 2020/21", "value", [(3100,)]),
+        ("Which stations lie south of the equator?", "station_id", [("US-isle",)]),
+        ("Which stations recorded a low below -6 °C in 2021?", "station_id", [("US-town",)]),
+        ("On how many days did station US-west report a high from 65 to 80 F?", "value", [(14,)]),
+        ("Mean high of stations with at least 330 days of 2021", "value n_stations", [(13, 3)]),
+        ("Where should I vacation in July if I want cold weather?", "value", [(39.2,), (50,)]),
+        ("A June trip with highs of 30 to 85 F and no rain?", "station_id", [("US-isle",)]),
+        ("A June trip with highs of 30 to 85 F, under 1 mm of rain a day?", "station_id", []),
         ("What are the 2 hottest months in Colorado?", "rank month", [(1, 7), (2, 1)]),
         ("Which state is the coldest in February?", "rank region_code", [(1, "CO"), (2, "WV")]),
         (
@@ -245,6 +294,22 @@ def test_answers_equal_those_worked_out_by_hand(tables, text, columns, expected)
     assert rows == [pytest.approx(row) for row in expected]
 
 
+def test_rankings_are_whole_unless_a_number_is_given(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ids = [f"{n % 220:03}-{n}" for n in range(1200)]
+    folder = write_tables(
+        tmp_path,
+        countries=[(f"{n:03}", f"Land {n}") for n in range(220)],
+        stations=[station(name, country_code=name[:3]) for name in ids],
+        weather=[reading(name, "2020-01-01", value=n) for n, name in enumerate(ids)],
+    )
+    tables = StoredTables(spark, folder)
+    countries = answer("Rank all countries by number of stations", tables)
+    assert rows_of(countries, "rank", "value") == [(n + 1, 6 if n < 100 else 5) for n in range(220)]
+    hottest = answer("Top 1000 hottest stations on 2020-01-01", tables)
+    assert rows_of(hottest, "rank", "station_id") == list(enumerate(ids[:199:-1], start=1))
+
+
 def test_a_state_and_a_country_with_the_same_code_stay_apart(spark, tmp_path):
     folder = write_tables(
         tmp_path,

@@ -6,25 +6,36 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.frames import local_frame, union_all
-from skyledger.jobs import gate, ingest, merge, reload, rewrite, train
+from skyledger.functions.codes import TEMPERATURES
+from skyledger.jobs import gate, ingest, merge, publish, reload, rewrite, train
 from skyledger.operators import deliveries
 from skyledger.plans import all_plans
 from skyledger.questions.answers import answer
-from skyledger.questions.reading import UnsupportedQuestion
-from skyledger.questions.space import QuestionSpace, load_space, save_space
+from skyledger.questions.question import UnsupportedQuestion
+from skyledger.questions.space import (
+    RULE_NOTES,
+    AnsweringRules,
+    QuestionSpace,
+    load_space,
+    save_space,
+    saved_tables,
+)
 from skyledger.schemas import DIMENSIONS, STATIONS, TABLES
 from skyledger.session import build_session
+from skyledger.sources import filesystem
 from skyledger.sources.delivery import PackedDelivery
+from skyledger.sources.editions import Editions
 from skyledger.sources.landing import Landing
 from skyledger.sources.observation_csv import CsvFiles
 from skyledger.sources.tables import StoredTables
 from skyledger.streaming import live_tables
 from skyledger.streaming.replay import observation_stream
-from skyledger.warehouse import documentation
+from skyledger.warehouse import documentation, sql_access
 from skyledger.warehouse.catalog import DEFAULT_CATALOG, SchemaMismatch, Tags, UnsafeName, Warehouse
 from skyledger.warehouse.weather_table import WeatherTable
 
@@ -94,18 +105,24 @@ def _load_years(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.read(reload.WEATHER_BY_YEAR).groupBy("file_year").count()
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rewrite loads of the fact table in place, as a few files clustered by station and date."""
+def _cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fold the loads of the fact table into files with consecutive ranges of station and date."""
     table = WeatherTable(_warehouse(spark, args))
-    for load in args.loads or table.loads():
-        table.compact(load)
+    table.recluster()
     return table.read_with_load().groupBy("load").count()
 
 
-def _cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write weather_by_station, a copy of the facts in order of station and date."""
+def _unused(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the superseded and abandoned folders of all tables, which you may clear between jobs."""
+    names = (n for n in filesystem.entries(spark, args.location) if n.endswith(".parquet"))
+    folders = (f for name in names for f in Editions(spark, f"{args.location}/{name}").unused())
+    return local_frame(spark, zip(folders), "folder string")
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Split the facts into weather_clean and weather_quarantine."""
     warehouse = _warehouse(spark, args)
-    return rewrite.write_clustered(WeatherTable(warehouse).read(), warehouse)
+    return rewrite.write_screened(warehouse.tables.weather, warehouse)
 
 
 def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -132,29 +149,40 @@ def _document(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args)
     for spec in TABLES:
         warehouse.declare(spec.without_comments())
-    notes = spark.read.parquet(args.notes) if args.notes else documentation.builtin_notes(spark)
-    documentation.document_tables(warehouse, notes)
+    documentation.document_tables(warehouse, _notes(spark, args))
     return documentation.data_dictionary(warehouse)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a folder of the four tables into a warehouse, with comments and declared keys."""
+    warehouse = _warehouse(spark, args)
+    publish.publish_tables(StoredTables(spark, args.tables), warehouse, _notes(spark, args))
+    return sql_access.visible_columns(sql_access.open_for_sql(spark, warehouse.location))
+
+
 def _setup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Create or update the question space over the four tables."""
+    """Create a question space over the four tables, or replace the one with the same title."""
+    rules = AnsweringRules(**{rule: getattr(args, rule) for rule in RULE_NOTES})
+    samples = tuple(args.question or QuestionSpace.sample_questions)
     warehouse = _warehouse(spark, args)
-    return save_space(warehouse, QuestionSpace(args.title), StoredTables(spark, warehouse.location))
+    space = QuestionSpace(args.title, args.description, samples, rules)
+    return save_space(warehouse, space, warehouse.tables).orderBy("position")
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer an English question, by the rules of the saved question space if there is one."""
-    space = load_space(_warehouse(spark, args), args.title) or QuestionSpace()
-    rows = answer(args.question, StoredTables(spark, args.location), space.rules)
+    warehouse = _warehouse(spark, args)
+    space = load_space(warehouse, args.title) or QuestionSpace()
+    if space.title != args.title:
+        raise UnsupportedQuestion(f"No question space is called {args.title!r}")
+    rows = answer(args.question, saved_tables(warehouse, space.title), space.rules)
     in_order = rows.orderBy("rank", "region_code", "year", "month", "station_id")
     return in_order.drop("question_id", "question")
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query on countries, states, stations and weather."""
-    StoredTables(spark, args.location).create_views()
-    return spark.sql(args.query)
+    return sql_access.open_for_sql(spark, args.location).sql(args.query)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -172,6 +200,10 @@ def _csv_files(spark: SparkSession, args: argparse.Namespace) -> CsvFiles:
     return Landing(spark, args.source).csv_files(args.years)
 
 
+def _notes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.parquet(args.notes) if args.notes else documentation.builtin_notes(spark)
+
+
 def _tags(args: argparse.Namespace) -> Tags:
     return Tags(**{tag: getattr(args, tag) for tag in documentation.TAG_NAMES})
 
@@ -181,8 +213,8 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _parser() -> argparse.ArgumentParser:
-    output, source, location, catalog, years, title = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    output, source, location, catalog, years, title, notes = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=100, help="rows to show (default: 100)")
@@ -195,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     year_range = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
     years.add_argument("--years", help="read only the files named after these", **year_range)
     title.add_argument("--title", default=QuestionSpace.title, help="title of the question space")
+    notes.add_argument("--notes", help="own comments: Parquet of table_name, column_name, note")
 
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -217,19 +250,27 @@ def _parser() -> argparse.ArgumentParser:
     add("load-years", _load_years, source, location, catalog).add_argument(
         "--years", required=True, **year_range
     )
-    add("compact", _compact, location, catalog).add_argument(
-        "loads", nargs="*", metavar="LOAD", help="names of load folders (default: all)"
-    )
     add("cluster", _cluster, location, catalog)
+    add("unused", _unused, location)
+    add("screen", _screen, location, catalog)
     add("deduplicate", _deduplicate, location, catalog)
     stream = add("stream", _stream, location)
     stream.add_argument("name", choices=_LIVE_TABLES)
     stream.add_argument("--inbox", required=True, help="folder to which files are only ever added")
     add("train", _train, location, catalog).add_argument("name", choices=_MODELS)
-    add("document", _document, location, catalog).add_argument(
-        "--notes", help="Parquet table of table_name, column_name and note (default: built in)"
-    )
-    add("setup", _setup, location, catalog, title)
+    add("document", _document, location, catalog, notes)
+    add("publish", _publish, location, catalog, notes).add_argument("tables", help="their folder")
+    setup = add("setup", _setup, location, catalog, title)
+    setup.add_argument("--description", default=QuestionSpace.description)
+    setup.add_argument("--question", action="append", help="a sample question; may be repeated")
+    kinds = {
+        str: {"choices": TEMPERATURES},
+        int: {"type": int},
+        bool: {"action": argparse.BooleanOptionalAction},
+    }
+    for rule, default in asdict(AnsweringRules()).items():
+        option = f"--{rule.replace('_', '-')}"
+        setup.add_argument(option, default=default, help=RULE_NOTES[rule], **kinds[type(default)])
     add("ask", _ask, location, catalog, title).add_argument("question")
     add("sql", _sql, location).add_argument("query")
     add("report", _report, location).add_argument("name", choices=all_plans(), metavar="NAME")

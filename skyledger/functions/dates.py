@@ -24,6 +24,11 @@ def days_in_months(months: Sequence[int], first_year: Column, last_year: Column)
     return common_days + _leap_years(first_year, last_year) if FEBRUARY in months else common_days
 
 
+def utc_date(moment: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400))
+
+
 def season_angle(date: Column) -> Column:
     """A day's place in the yearly cycle, in radians."""
     return 2 * F.pi() * F.dayofyear(date) / DAYS_PER_YEAR

@@ -1,38 +1,44 @@
-"""Derived copies of the fact table: one laid out for station lookups, one with a clean grain."""
+"""Cleaned copies of the fact table: one with a clean grain, one of readings that pass checks."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from skyledger.operators.observations import latest_versions
+from skyledger.operators.screening import CLEAN, with_verdict
 from skyledger.schemas import WEATHER, TableSpec, column
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.layout import ROWS_PER_FILE, clustered
-
-WEATHER_BY_STATION = replace(
-    WEATHER, name="weather_by_station", comment="All readings, in order of station and date."
-)
 
 WEATHER_LATEST = TableSpec(
     "weather_latest",
     "The most recently loaded reading of each station, date and element.",
     (*WEATHER.fields, column("n_versions", LongType(), "Rows that the key has in the fact table.")),
 )
-
-
-def write_clustered(
-    weather: DataFrame, warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Compact all rows into files with consecutive ranges of station and date; return the table."""
-    rows = clustered(weather, WEATHER.cluster_by, weather.count(), rows_per_file)
-    warehouse.replace(WEATHER_BY_STATION, rows)
-    return warehouse.read(WEATHER_BY_STATION)
+WEATHER_CLEAN = TableSpec("weather_clean", "The readings that pass every check.", WEATHER.fields)
+WEATHER_QUARANTINE = TableSpec(
+    "weather_quarantine",
+    "The readings that were kept out of weather_clean.",
+    (*WEATHER.fields, column("verdict", StringType(), "The first check that the reading fails.")),
+)
 
 
 def write_deduplicated(weather: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the latest row of each station, date and element whole; return the table."""
     warehouse.replace(WEATHER_LATEST, latest_versions(weather))
     return warehouse.read(WEATHER_LATEST)
+
+
+def write_screened(weather: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the clean table and its quarantine; count their rows by year, element and verdict."""
+    judged, is_clean = with_verdict(weather), F.col("verdict") == CLEAN
+    warehouse.replace(WEATHER_QUARANTINE, judged.where(~is_clean))
+    warehouse.replace(WEATHER_CLEAN, judged.where(is_clean))
+    return (
+        warehouse.read(WEATHER_CLEAN)
+        .withColumn("verdict", F.lit(CLEAN))
+        .unionByName(warehouse.read(WEATHER_QUARANTINE))
+        .groupBy(F.year("date").alias("year"), "element", "verdict")
+        .agg(F.count("*").alias("n_rows"))
+    )

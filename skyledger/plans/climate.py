@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import clipping, extremes, indices, normals, snow, travel, trends
+from skyledger.operators import (
+    clipping,
+    extremes,
+    indices,
+    normals,
+    precipitation,
+    snow,
+    travel,
+    trends,
+)
 from skyledger.sources.tables import StoredTables
 
 
@@ -126,3 +135,13 @@ def frost_free_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record highs and lows for the date set in each year, beside the number left to chance."""
     return indices.daily_record_counts(StoredTables(spark, data_dir).weather)
+
+
+def precipitation_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's 10-, 50- and 100-year daily rainfall, from the facts and the archive."""
+    return precipitation.return_levels(StoredTables(spark, data_dir).weather_with_archive)
+
+
+def drought_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dry or wet every three months of each long record were for their station and season."""
+    return precipitation.drought_index(StoredTables(spark, data_dir).weather_with_archive)

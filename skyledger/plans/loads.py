@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.frames import union_all
+from skyledger.frames import local_frame, union_all
 from skyledger.functions.aggregates import exact_sum
-from skyledger.jobs import gate, ingest, merge, reload, rewrite
+from skyledger.functions.dates import utc_date
+from skyledger.jobs import gate, ingest, merge, publish, reload, rewrite
 from skyledger.operators import deliveries
 from skyledger.operators.inventory import control_totals
 from skyledger.schemas import (
@@ -32,7 +33,7 @@ from skyledger.sources.delivery import PackedDelivery
 from skyledger.sources.landing import Landing
 from skyledger.sources.tables import StoredTables
 from skyledger.streaming.ingest import ingest_weather
-from skyledger.warehouse import documentation
+from skyledger.warehouse import documentation, sql_access
 from skyledger.warehouse.catalog import Warehouse, scratch_schema
 from skyledger.warehouse.quarantine import rejected_by
 from skyledger.warehouse.weather_table import WeatherTable
@@ -112,7 +113,8 @@ def load_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_delivered_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per year, with updated and inserted keys, after upserting the newest files."""
     csv, table = PackedDelivery(spark, data_dir).csv_files(), WeatherTable(Warehouse.scratch(spark))
-    changes = merge.merge_into_copy(csv, StoredTables(spark, data_dir).weather, table)
+    table.adopt(StoredTables(spark, data_dir).weather)
+    changes = merge.merge_delivery(csv, table)
     return (
         control_totals(table.read(), F.year("date").alias("year"))
         .drop("first_date", "last_date")
@@ -123,8 +125,29 @@ def merge_delivered_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per station and year of a compacted copy of the facts, clustered by station, date."""
-    copy = rewrite.write_clustered(StoredTables(spark, data_dir).weather, Warehouse.scratch(spark))
-    return control_totals(copy, "station_id", F.year("date").alias("year"))
+    table = WeatherTable(Warehouse.scratch(spark))
+    table.append(StoredTables(spark, data_dir).weather, "stored")
+    return control_totals(table.read(), "station_id", F.year("date").alias("year"))
+
+
+def keep_weather_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers find after each year's load, and each load's totals after the upkeep."""
+    stored, table = StoredTables(spark, data_dir).weather, WeatherTable(Warehouse.scratch(spark))
+    load_year = F.year(utc_date(F.col("ingested_at"))).alias("load_year")
+    visible = []
+    for (year,) in sorted(stored.select(load_year).distinct().collect()):
+        table.append(stored.where(load_year.eqNullSafe(year)), f"year-{year}")
+        found = table.read().agg(F.count("*"), F.count_distinct("station_id")).first()
+        visible.append((year, *found))
+    table.recluster()
+    columns = "load_year int, n_rows_visible bigint, n_stations_visible bigint"
+    totals = control_totals(table.read(), load_year)
+    return local_frame(spark, visible, columns).join(totals, "load_year")
+
+
+def screen_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per year, element and verdict after splitting the facts into clean and quarantined."""
+    return rewrite.write_screened(StoredTables(spark, data_dir).weather, Warehouse.scratch(spark))
 
 
 def deduplicate_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +206,13 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return documentation.data_dictionary(warehouse)
 
 
+def publish_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column's fill, comments and keys, as a later SQL session finds the published tables."""
+    warehouse, notes = Warehouse.scratch(spark), PackedDelivery(spark, data_dir).notes()
+    publish.publish_tables(StoredTables(spark, data_dir), warehouse, notes)
+    return sql_access.visible_columns(sql_access.open_for_sql(spark, warehouse.location))
+
+
 def _unpack(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Landing:
     return PackedDelivery(spark, data_dir).unpack(new_folder(spark, "landing"), tables)
 

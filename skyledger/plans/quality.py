@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.frames import union_all
 from skyledger.functions.codes import CLOSED_LISTS
-from skyledger.operators import constraints, suspects
+from skyledger.operators import constraints, copies, suspects
 from skyledger.schemas import DIMENSIONS, FOREIGN_KEYS, TABLES
 from skyledger.sources.tables import StoredTables
 
@@ -82,3 +82,8 @@ def neighbour_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily highs more than ten degrees from the median of nearby stations on that day."""
     tables = StoredTables(spark, data_dir)
     return suspects.neighbour_disagreements(tables.weather, tables.stations)
+
+
+def copied_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of the facts and the archive whose daily values repeat another month or station."""
+    return copies.copied_months(StoredTables(spark, data_dir).weather_with_archive)

@@ -24,6 +24,8 @@ def awkward_tables() -> dict[str, list]:
         ],
         "stations": _stations(),
         "weather": _ordinary_weather() + _odd_weather(),
+        "weather_archive": _archive(),
+        "questions": list(enumerate([None, "", "  ", "\t", " Où? ", *["How many stations?"] * 2])),
         "country_lines": ["US United States", "US United States  ", "", " ", "us\tlow\t", "É😀 Côte"]
         + ["CA Canada", "CA " + "long " * 20, "X"],
         "state_lines": ["CO COLORADO", "CO COLORADO", "   NOWHERE", "UT", "WY WYO\rMING\r"],
@@ -65,6 +67,7 @@ def extreme_tables() -> dict[str, list]:
     ]
     weather += series("USC00000001", "2010-01-01", "TMAX", [2**63 - 1, -(2**63), 7] * 500)
     weather += series("USC00000002", "2010-01-01", "TMAX", [2**63 - 1] * 1500)
+    weather += series("USC00000002", "2010-01-01", "TMIN", [-5, -(2**63)])
     lines = [f"USC00000001,{date},TMAX,{2**63 - 1}" for date in ("00010101", "99991231") * 2]
     return {
         "countries": [("US", "United States")],
@@ -154,6 +157,21 @@ def _odd_weather() -> list[dict]:
     ]
 
 
+def _archive() -> list[dict]:
+    """A record of 33 years with holes, and sheets that were keyed into months of every length."""
+    rng = random.Random(3)
+    amounts = [rng.choice([0] * 40 + [None, -1, 5, rng.randrange(900)]) for _ in range(33 * 365)]
+    amounts[4000:4000] = [None] * 90
+    rows = series("USC00000002", "1986-06-01", "PRCP", amounts)
+    sheet = [day_number % 7 for day_number in range(28)]
+    tails = {"01": [1, 2, 3], "02": [], "03": [1, 2, 4], "04": [1, 2], "06": [None, 2], "07": [1]}
+    for station_id in ("OLD", "É", "old"):
+        for month, tail in tails.items():
+            flag = rng.choice([None, "D", "X"])
+            rows += series(station_id, f"1903-{month}-01", "SNOW", sheet + tail, q_flag=flag)
+    return rows + series("OLD", "1904-02-01", "SNOW", sheet + [1]) * 2
+
+
 def _station_lines() -> list[str]:
     return [
         station_line("USC00000001", "39.5000", "-106.5000", "3048.1"),

@@ -33,8 +33,9 @@ def test_a_warehouse_is_loaded_corrected_and_questioned(tmp_path, capsys):
     assert "USC" not in shown("audit", "keys", "--source", source, *location)
     assert "n_updated" in shown("merge", "--source", fixes, "--years", 2020, 2021, *warehouse)
     assert "2020" in shown("load-years", "--source", fixes, "--years", 2020, 2020, *warehouse)
-    assert "merge-" in shown("compact", *warehouse)
-    assert "215" in shown("cluster", *warehouse)
+    assert "upkeep-" in shown("cluster", *warehouse)
+    assert "load=merge-" in shown("unused", *location)
+    assert "clean" in shown("screen", *warehouse)
     assert "215" in shown("deduplicate", *warehouse)
     inbox = tmp_path / "climate" / "weather_latest.parquet"
     assert "215" in shown("stream", "latest_readings", "--inbox", inbox, *location)
@@ -42,8 +43,15 @@ def test_a_warehouse_is_loaded_corrected_and_questioned(tmp_path, capsys):
     assert "MISSING" not in shown("document", *warehouse)
     joined = "SELECT station_name, data_value FROM weather JOIN stations USING (station_id)"
     assert "|PASS        |215       |" in shown("sql", joined, *location)
+    assert "Day that the reading describes." in shown("sql", "DESCRIBE weather", *location)
+    copy = ["--location", tmp_path / "copy", "--schema", scratch_schema()]
+    assert "stations.station_id" in shown("publish", tmp_path / "climate", *copy)
     assert "sample_question" in shown("setup", *warehouse)
     assert "21.5" in shown("ask", "What was the hottest day in Colorado?", *warehouse)
+    trend = ["ask", "What is the temperature trend?", *warehouse]
+    assert "21.5" not in shown(*trend)
+    assert "Why?" in shown("setup", "--question", "Why?", "--min-coverage-percent", 0, *warehouse)
+    assert "21.5" in shown(*trend)
 
     shown("report", "temperature_trend", *location, "--output", tmp_path / "trend")
     assert pq.read_table(tmp_path / "trend").to_pylist() == [

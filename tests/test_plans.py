@@ -12,13 +12,17 @@ from tests.comparison import assert_same_table, run_sql
 
 PLANS = all_plans()
 ROWS_WITHOUT_DATA = {
+    # The question about Colorado is refused, since no such state is listed.
+    "answer_english_question": 1,
     "data_dictionary": 25,
     "dataset_extent": 1,
     "document_tables": 4,
     "ingest_all_tables": 4,
     "null_profile": 25,
     "primary_key_check": 3,
+    "publish_sql_tables": 25,
     "setup_question_space": 14,
+    "update_question_space": 11,
 }
 
 

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
-from statistics import mean
+from statistics import NormalDist, mean
 
 import numpy as np
 import pytest
@@ -99,6 +99,30 @@ def test_seasonal_curves_equal_a_least_squares_solver(spark, data_dir):
     assert {r[0]: r[1:] for r in climate.seasonal_curve_fit(spark, data_dir).collect()} == expected
 
 
+def test_drought_index_equals_ranking_by_fractions(spark, data_dir):
+    monthly = select(
+        data_dir,
+        """SELECT station_id, year(date) * 12 + month(date) - 1, sum(amount)::BIGINT, count(*)
+           FROM (SELECT station_id, date, max(data_value) AS amount
+                 FROM (FROM weather UNION ALL BY NAME FROM weather_archive)
+                 WHERE element = 'PRCP' AND data_value >= 0 AND q_flag IS NULL
+                   AND station_id IS NOT NULL GROUP BY ALL)
+           GROUP BY ALL HAVING count(*) >= 20""",
+    )
+    months, seasons = {row[:2]: row[2:] for row in monthly}, defaultdict(dict)
+    for station_id, serial in months:
+        if all(period := [months.get((station_id, serial - back)) for back in range(3)]):
+            seasons[station_id, serial % 12 + 1][serial // 12] = Fraction(*map(sum, zip(*period)))
+    expected = {}
+    for (station_id, month), means in seasons.items():
+        for year, own in means.items() if len(means) >= 20 else ():
+            rank = sum((other < own) + (other <= own) for other in means.values()) / 2 + 0.5
+            figures = float(own / 10), len(means), NormalDist().inv_cdf(rank / (len(means) + 1))
+            expected[station_id, year, month] = pytest.approx(figures, abs=1e-8)
+    assert expected
+    assert {r[:3]: r[3:] for r in climate.drought_index(spark, data_dir).collect()} == expected
+
+
 def test_station_estimates_are_within_five_percent(spark, data_dir):
     exact = select(
         data_dir,

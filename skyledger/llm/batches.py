@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +19,7 @@ from skyledger.workspace import ship_library
 
 BATCH_BYTES = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STALL_SECONDS = 1.0
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,8 +39,10 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        for columns in function(part for batch in batches for part in _bounded(batch)):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
+        intake = _Intake(batches)
+        for columns in function(part for batch in intake for part in _bounded(batch)):
+            with intake.kept_moving():
+                yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
@@ -91,3 +99,37 @@ def _bounded(batch: pa.RecordBatch) -> Batches:
         yield from _bounded(batch.slice(batch.num_rows // 2))
     elif batch.num_rows:
         yield batch
+
+
+class _Intake:
+    """A worker's input, which is read ahead while its output is stuck.
+
+    Both share one socket. If a full receive buffer drops a packet while the worker is blocked in a
+    write, some Linux kernels never reopen the connection until the worker reads. The wait doubles
+    with every batch held, so a consumer that is merely slow costs only a few batches of memory.
+    """
+
+    def __init__(self, batches: Batches) -> None:
+        self._batches, self._held = iter(batches), deque()
+
+    def __iter__(self) -> Batches:
+        return self
+
+    def __next__(self) -> pa.RecordBatch:
+        return self._held.popleft() if self._held else next(self._batches)
+
+    @contextmanager
+    def kept_moving(self) -> Iterator[None]:
+        written = threading.Event()
+
+        def read_ahead() -> None:
+            while not written.wait(_STALL_SECONDS * 2 ** len(self._held)):
+                self._held.extend(islice(self._batches, 1))
+
+        with ThreadPoolExecutor(1) as pool:
+            reader = pool.submit(read_ahead)
+            try:
+                yield
+            finally:
+                written.set()
+        reader.result()

@@ -8,8 +8,10 @@ the result is exactly that of encoding the text in one go.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import (
-    Batches,
-    binary_cells,
-    bounds_of,
-    flat_map_rows,
-    map_batches,
-    rows_in,
-)
+from skyledger.llm.batches import Batches, bounds_of, flat_map_rows, map_batches, rows_in
 from skyledger.llm.columns import texts_of
-from skyledger.llm.ranks import load_ranks
+from skyledger.llm.ranks import load_ranks, rank_lines
 from skyledger.llm.tokens import share_tokenizer
 
 # The pre-tokens of the 50k byte-level vocabularies: contractions, letters, digits, marks, spaces.
@@ -74,16 +69,13 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     They aren't read as UTF-8, since a slice of ids may end inside a character. Null ids give no
     bytes. An id that isn't in the vocabulary is an error.
     """
-    ranks = share_tokenizer(encoded.sparkSession, ranks_path)
-    given = encoded.drop("decoded")
-
-    def spell(batches: Batches) -> Iterator[Sequence]:
-        for batch in batches:
-            data, token_bounds = load_ranks(ranks.value).spell(batch["ids"].flatten())
-            rows = bounds_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
-            yield *batch.columns, binary_cells(data, token_bounds[rows])
-
-    return map_batches(given, spell, f"{given.schema.toNullable().toDDL()}, decoded binary")
+    by_id = {rank: token for token, rank in rank_lines(Path(ranks_path).read_text("utf-8"))}
+    listed = json.dumps([by_id.get(rank) for rank in range(max(by_id) + 1)])
+    # Spark's strings hold any bytes, and only strings can be joined in one step.
+    tokens = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    unknown = F.raise_error("An id is null or isn't in the vocabulary")
+    spelled = F.transform("ids", lambda token_id: F.coalesce(F.get(tokens, token_id), unknown))
+    return encoded.withColumn("decoded", F.concat_ws("", spelled).cast("binary"))
 
 
 def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:

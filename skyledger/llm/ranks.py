@@ -1,9 +1,10 @@
-"""A byte-level BPE vocabulary given as ranks: merging pre-tokens into ids, and spelling ids."""
+"""A byte-level BPE vocabulary given as ranks, which merges pre-tokens into ids."""
 
 from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,11 +18,16 @@ _LONGEST_IN_BULK = 48
 _NO_MERGE = np.iinfo(np.int32).max
 
 
+def rank_lines(content: str) -> Iterator[tuple[str, int]]:
+    """Each token of a rank file, in base64, with its rank."""
+    lines = (line.split() for line in content.splitlines() if line.strip())
+    return ((token, int(rank)) for token, rank in lines)
+
+
 @lru_cache(maxsize=1)
 def load_ranks(content: str) -> Ranks:
-    """The vocabulary in a rank file, whose lines hold a base64 token and its rank."""
-    lines = (line.split() for line in content.splitlines() if line.strip())
-    return Ranks({base64.b64decode(token): int(rank) for token, rank in lines})
+    """The vocabulary in a rank file, kept for the later tasks of this Python worker."""
+    return Ranks({base64.b64decode(token): rank for token, rank in rank_lines(content)})
 
 
 class Ranks:
@@ -32,8 +38,6 @@ class Ranks:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
-        by_id = {rank: token for token, rank in ranks.items()}
-        self._spellings = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -45,16 +49,6 @@ class Ranks:
         self._pair_ranks = np.array([*merges.values(), _NO_MERGE])
         self.encode_pieces = PieceCache(self._encoded)
 
-    def spell(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all `ids`, and each id's bounds among them."""
-        try:
-            tokens = self._spellings.take(ids)
-        except IndexError as error:
-            raise ValueError(f"An id isn't in the vocabulary: {error}") from error
-        if tokens.null_count:
-            raise ValueError("An id is null or isn't in the vocabulary")
-        return flat_values(tokens)
-
     def _encoded(self, pieces: pa.Array) -> pa.Array:
         data, bounds = flat_values(pieces)
         starts, n_bytes = bounds[:-1], np.diff(bounds)

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from skyledger.frames import local_frame
 from skyledger.llm import byte_bpe, plans
@@ -59,8 +60,9 @@ def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, vocabulary):
     rows = [(None, 1), ([], 2), (half_a_character, 3)]
     decoded = byte_bpe.decode(local_frame(spark, rows, "ids array<int>, decoded int"), path)
     assert rows_of(decoded, "decoded") == [(b"",), (b"",), (b"\xf0\x9f\x98",)]
-    with pytest.raises(ValueError, match="vocabulary"):
-        load_ranks(Path(path).read_text()).spell(pa.array([50256]))
+    for unknown in (-1, 50256, None):
+        with pytest.raises(PySparkException, match="vocabulary"):
+            byte_bpe.decode(local_frame(spark, [([unknown],)], "ids array<int>"), path).collect()
 
 
 def test_no_documents(spark, vocabulary):

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate, count
 
 from xxhash import xxh64_intdigest
 
@@ -44,6 +45,7 @@ _FURNITURE_NAMES = set(
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![^\s_-])(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_WRAPPED_SHARE = 2 / 3
 
 
 @dataclass(slots=True)
@@ -54,19 +56,30 @@ class _Element:
     in_link: bool
     block_depth: int
     first_block: int = 0
+    number: int = -1
     content: list[str] = field(default_factory=list)
 
 
+def outline_of(html: str) -> Outline:
+    """Parse a page, and once more if the article turns out to be wrapped in supposed furniture."""
+    outline = Outline(html)
+    return Outline(html, wrappers) if (wrappers := outline.wrappers()) else outline
+
+
 class Outline(HTMLParser):
     """Reads any text, however broken; elements left open end with their parent or the page.
 
     `blocks` holds (text, zone) in page order. `subtrees` holds (hash, first, end, is_prose) for
     each block-level element with text, whose blocks are `blocks[first:end]`. The hash covers tags
-    and text but no attributes, as these often vary from page to page.
+    and text but no attributes, as these often vary from page to page. The elements numbered in
+    `wrappers` are never taken for furniture.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__()
+        self._wrappers, self._numbers = wrappers, count()
+        self._around_headline: list[tuple[_Element, int]] = []
+        self._last_headline = -1
         self.blocks: list[tuple[str, int]] = []
         self.subtrees: list[tuple[int, int, int, bool]] = []
         self._stack = [_Element("", UNMARKED, True, False, 0)]
@@ -79,6 +92,17 @@ class Outline(HTMLParser):
         self._close_down_to(1)
         self._end_block()
 
+    def wrappers(self) -> frozenset[int]:
+        """The furniture that holds a headline and most of the text, like `<div id=nav-layout>`."""
+        if any(zone > UNMARKED for _, zone in self.blocks):
+            return frozenset()
+        before = list(accumulate((len(text) for text, _ in self.blocks), initial=0))
+        return frozenset(
+            element.number
+            for element, end in self._around_headline
+            if before[end] - before[element.first_block] > _WRAPPED_SHARE * before[-1]
+        )
+
     def updatepos(self, i: int, j: int) -> int:
         """Spare the parser its counting of lines, which nothing here asks for."""
         return j
@@ -92,7 +116,9 @@ class Outline(HTMLParser):
         while is_block and (self._block.tag == "p" or self._block.tag in _CLOSES.get(tag, ())):
             self._close_down_to(self._block.block_depth)
         parent, attributes = self._stack[-1], {name: value or "" for name, value in attrs}
-        zone = _zone(tag, attributes, parent.zone)
+        zone, number = _zone(tag, attributes, parent.zone), next(self._numbers)
+        if zone == FURNITURE and number in self._wrappers:
+            zone = ARTICLE if tag == "article" else parent.zone
         is_inline_furniture = not is_block and zone == FURNITURE != parent.zone
         element = _Element(
             tag,
@@ -101,6 +127,7 @@ class Outline(HTMLParser):
             parent.in_link or tag == "a" and "href" in attributes,
             len(self._stack) if is_block else parent.block_depth,
             len(self.blocks),
+            number,
         )
         self._stack.append(element)
         self._n_open[_scope(tag, element)] += 1
@@ -144,6 +171,10 @@ class Outline(HTMLParser):
                 is_prose = element.zone == ARTICLE or element.tag in _PROSE
                 self.subtrees.append((digest, element.first_block, len(self.blocks), is_prose))
                 self._block.content.append(f"\t{digest}")
+                if element.tag == "h1":
+                    self._last_headline = element.first_block
+                elif element.zone == FURNITURE and self._last_headline >= element.first_block:
+                    self._around_headline.append((element, len(self.blocks)))
 
 
 def _scope(tag: str, top: _Element) -> tuple[str, int]:

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from skyledger.llm.batches import flat_map_rows
 from skyledger.llm.columns import let, or_empty
-from skyledger.llm.html_outline import UNMARKED, Outline
+from skyledger.llm.html_outline import UNMARKED, outline_of
 from skyledger.llm.skew import salted_lookup
 from skyledger.llm.urls import host_of
 from skyledger.workspace import materialized
@@ -85,7 +85,7 @@ def extract_main_text(
 
 
 def _outline_row(page_id: int | None, url: str | None, host: str, html: str) -> Iterator[tuple]:
-    outline = Outline(html)
+    outline = outline_of(html)
     best = max([UNMARKED, *(zone for _, zone in outline.blocks)])
     likely = [text if zone == best else "" for text, zone in outline.blocks]
     before = list(accumulate(map(len, likely), initial=0))

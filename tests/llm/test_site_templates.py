@@ -74,6 +74,10 @@ def test_markup_removes_what_differs_on_every_page(spark):
         "<ul><li><a href=/>Home</a> |<li>One<li>Two</ul><table><tr><td>x<td>y<tr><td>z": (
             "One Two x y z"
         ),
+        "<form><div class=sidebar-left><h1>Title</h1><p>Whole story<div id=ad>Buy</div></div>": (
+            "Title Whole story"
+        ),
+        "<header><h1>Site</h1></header><p>Story": "Story",
         "<nav>Only a menu</nav>": "",
         "<div>" * 20_000 + "deep": "deep",
         "<p>word</p>" * 20_000: " ".join(["word"] * 20_000),

@@ -23,8 +23,9 @@ from skyledger.llm import (
     token_files,
     url_rules,
 )
+from skyledger.llm.skew import salted_lookup
 from skyledger.llm.url_rules import ALLOW, BLOCK, ListedRule
-from skyledger.llm.urls import path_of
+from skyledger.llm.urls import host_of, path_of
 from skyledger.sources.tables import table_path
 from skyledger.workspace import new_folder
 
@@ -57,15 +58,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the curated list or else by mined rules.
 
     Labels belong to documents, and a page shows the document whose id is the first number in its
-    path. Pages of low-quality or toxic documents are the examples of what to block.
+    path. A labelled page is an example of what to block if its document is toxic or of low quality,
+    or if the curated list blocks it.
     """
-    pages = _table(spark, data_dir, "pages")
-    shown = F.regexp_extract(path_of(F.col("url")), "[0-9]+", 0).try_cast("long")
-    labels = _table(spark, data_dir, "labels").select(
-        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")
-    )
-    labelled = pages.select("url", shown.alias("doc_id")).distinct().join(labels, "doc_id")
-    return url_rules.judge_urls(pages, url_rules.mine_rules(labelled), LISTED_URL_RULES)
+    pages, url = _table(spark, data_dir, "pages"), F.col("url")
+    shown = F.regexp_extract(path_of(url), "[0-9]+", 0).try_cast("long").alias("doc_id")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
+    labelled = salted_lookup(pages.select(url, shown), labels, ["doc_id"], spread_by="url")
+    listed = url_rules.longest_fit(LISTED_URL_RULES, host_of(url), path_of(url))["verdict"]
+    blocked = (F.col("quality") == 0) | (F.col("toxic") == 1) | listed.eqNullSafe(BLOCK)
+    mined = url_rules.mine_rules(labelled.withColumn("blocked", blocked))
+    return url_rules.judge_urls(pages, mined, LISTED_URL_RULES)
 
 
 def packed_pieces(

@@ -121,14 +121,15 @@ def judge_urls(
         given.withColumn("page", F.struct("page_id", "url"))
         .join(objections, "page", "left")
         .withColumns({"host": host_of(url), "path": path_of(url)})
-        .withColumn("listed", _longest_fit(listed, F.col("host"), F.col("path")))
+        .withColumn("listed", longest_fit(listed, F.col("host"), F.col("path")))
     )
     by_mining = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     verdict = F.coalesce("listed.verdict", by_mining).alias("verdict")
     return judged.select("page_id", "host", "path", "listed.rule", verdict, "mined_rule")
 
 
-def _longest_fit(listed: Sequence[ListedRule], host: Column, path: Column) -> Column:
+def longest_fit(listed: Sequence[ListedRule], host: Column, path: Column) -> Column:
+    """The `rule` and `verdict` of the longest listed rule that fits; null if none does."""
     fit = F.when(F.lit(False), F.lit(None).cast("struct<rule:string,verdict:string>"))
     for rule in sorted(listed, key=lambda rule: -len(rule.name)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)

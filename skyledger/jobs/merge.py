@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import hinted_by_size
+from skyledger.operators.joins import join_dimension
 from skyledger.operators.observations import best_row_per_key, has_key
 from skyledger.operators.pruning import in_months_of
 from skyledger.schemas import GRAIN, WEATHER
@@ -31,15 +31,16 @@ def merge_delivery(csv: CsvFiles, table: WeatherTable) -> DataFrame:
     ranking = ("data_value", "source_file_modification_time")
     best = best_row_per_key(lines.good.select(WEATHER.columns), *ranking)
     upserts = materialized(best.select(WEATHER.columns), "upserts")
-    keys, in_their_months = hinted_by_size(upserts.select(*GRAIN)), in_months_of(upserts)
+    keys, in_their_months = upserts.select(*GRAIN), in_months_of(upserts)
 
-    stored_keys = table.read_with_load().where(in_their_months).select(*GRAIN, "load").distinct()
-    replaced = materialized(stored_keys.join(keys, list(GRAIN), "left_semi"), "replaced-keys")
+    stored_keys = table.read_with_load().where(in_their_months).select(*GRAIN, "load")
+    replaced = join_dimension(stored_keys, keys, GRAIN, "left_semi").distinct()
+    replaced = materialized(replaced, "replaced-keys")
     touched = [load for (load,) in replaced.select("load").distinct().collect()]
     merged = upserts
     if touched:
         stored = table.read_with_load(*touched).drop("load")
-        staying = stored.where(in_their_months).join(keys, list(GRAIN), "left_anti")
+        staying = join_dimension(stored.where(in_their_months), keys, GRAIN, "left_anti")
         other_months = stored.where(~in_their_months | F.isnull("date"))
         merged = upserts.unionByName(staying).unionByName(other_months)
     load = f"merge-{uuid.uuid4().hex}"

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField
 
 from skyledger.functions import codes
 from skyledger.operators.daily import per_day
-from skyledger.operators.joins import hinted_by_size
+from skyledger.operators.joins import join_dimension
 from skyledger.operators.observations import has_key
 from skyledger.schemas import GRAIN, ForeignKey, TableSpec
 from skyledger.workspace import materialized
@@ -145,4 +145,4 @@ def _rows_of_repeated_keys(weather: DataFrame) -> DataFrame:
     keyed = weather.where(has_key())
     counts = per_day(keyed, ["station_id", "element"], {"n_rows": F.lit(1)}, aggregate="sum")
     repeated = materialized(counts.where("n_rows > 1").select(*GRAIN), "repeated-keys")
-    return keyed.join(hinted_by_size(repeated), list(GRAIN), "left_semi")
+    return join_dimension(keyed, repeated, GRAIN, "left_semi")

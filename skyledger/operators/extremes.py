@@ -31,7 +31,7 @@ def us_state_records(weather: DataFrame, stations: DataFrame, states: DataFrame)
     places = stations.join(us_states_only(states), "state_code").select(
         "station_id", "station_name", "state_code", "state"
     )
-    rows = usable(skip_other_stations(weather, places), *CORE_ELEMENTS).select(
+    rows = skip_other_stations(usable(weather, *CORE_ELEMENTS), places).select(
         "station_id", "element", "date", towards_extreme(F.col("data_value")).alias("extreme")
     )
     ranking = Window.partitionBy("state_code", "element").orderBy(F.desc("extreme"))

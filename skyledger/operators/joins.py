@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from skyledger.workspace import checkpointed
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-_SALTS_PER_CORE = 16
-_COPIED_BYTES_PER_CORE = 256 * 1024 * 1024
+_SALTS_PER_PARTITION = 16
 _BYTES_PER_FIELD = 16
 
 
@@ -22,35 +22,27 @@ def join_dimension(
     how: str = "inner",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join `facts`, which may be a stream, to a much smaller `dimension`.
+    """Join `facts` to a smaller `dimension`, which is measured first.
 
-    The dimension is measured first. If it fits the limit it is broadcast and the facts aren't
-    shuffled at all. Otherwise each key's facts are dealt out among as many copies of the dimension
-    as the cluster can afford, and adaptive execution splits whatever is still large.
+    Spark would decide by file size, and a few megabytes of Parquet can hold millions of keys. If
+    the dimension fits the limit it is broadcast and the facts aren't shuffled at all. Otherwise the
+    facts of the hottest keys are dealt out among copies of just those keys' rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the copies of unmatched dimension rows")
-    size = measured_bytes(dimension)
-    if size <= broadcast_limit_bytes:
+    if measured_bytes(dimension) <= broadcast_limit_bytes:
         return facts.join(F.broadcast(dimension), list(keys), how)
 
-    cores = facts.sparkSession.sparkContext.defaultParallelism
-    n_salts = math.ceil(cores * min(_SALTS_PER_CORE, _COPIED_BYTES_PER_CORE / size))
-    # The partition number deals out exact copies too, and is the same when a task is retried.
-    salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), F.lit(n_salts))
-    salted = facts.withColumn("salt", salt.cast("int"))
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
-
+    hot, n_salts = F.broadcast(_hot_keys(facts, keys)), F.coalesce("n_salts", F.lit(1))
 
-def hinted_by_size(
-    rows: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
-    """A join side that grows with the facts, marked for a broadcast or else a sort-merge join.
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        looked_up = rows.join(hot, F.struct(*keys) == F.col("hot_key"), "left")
+        return looked_up.select(*rows.columns, salt.alias("salt"))
 
-    Spark would decide by file size, and a few megabytes of Parquet can hold millions of keys.
-    """
-    return rows.hint("broadcast" if measured_bytes(rows) <= broadcast_limit_bytes else "merge")
+    # The partition number deals out exact copies too, and is the same when a task is retried.
+    dealt = salted(facts, F.spark_partition_id() % n_salts)
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -58,6 +50,15 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(_n_bytes(F.struct("*"), rows.schema))).first()[0] or 0
 
 
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One `hot_key` per shuffle partition, with `n_salts` by its rows. No other key fills one."""
+    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.groupBy(F.struct(*keys).alias("hot_key")).count()
+    hottest = counts.orderBy(F.desc("count")).limit(n_partitions)
+    n_salts = F.ceil(F.expr("count / sum(count) OVER ()") * n_partitions * _SALTS_PER_PARTITION)
+    return checkpointed(hottest.select("hot_key", n_salts.alias("n_salts")))
+
+
 def _n_bytes(value: Column, data_type: DataType) -> Column:
     content = F.lit(0).cast("long")
     if isinstance(data_type, (StringType, BinaryType)):

@@ -47,7 +47,7 @@ def us_state_temperature_trend(
     in_states = stations.join(states.where(is_us_state(F.col("state_code"))), "state_code")
     year_before = Window.partitionBy("state_code").orderBy("year").rangeBetween(-1, -1)
     return (
-        yearly_mean_highs(skip_other_stations(weather, in_states), min_days)
+        yearly_mean_highs(skip_other_stations(usable(weather, "TMAX"), in_states), min_days)
         .join(in_states, "station_id")
         .groupBy("state_code", "year", "state")
         .agg(F.count("*").alias("n_stations"), F.avg("mean_c").alias("avg_high_c"))

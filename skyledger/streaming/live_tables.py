@@ -11,11 +11,13 @@ output, so it costs what it brings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.frames import local_frame
 from skyledger.functions.aggregates import exact_sum
 from skyledger.functions.codes import TEMPERATURES
 from skyledger.operators.daily import usable
@@ -32,17 +34,14 @@ def flagged_feed(
     observations: DataFrame, folder: str, stations: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """A review table of the readings that failed a check, with station name and country."""
-    spark, path = observations.sparkSession, _table_path(folder)
     places = stations.join(countries, "country_code", "left").select(
         "station_id", "station_name", "country"
     )
     flagged = observations.where(F.col("q_flag").isNotNull()).select(
         *GRAIN, "data_value", "q_flag", "source_file_path"
     )
-    feed = join_dimension(flagged, places, ["station_id"], "left")
-    # The file sink logs the files of each batch, which makes the append exactly-once.
-    run_available(spark, feed.writeStream.format("parquet").option("path", path), _state(folder))
-    return spark.read.schema(feed.schema).parquet(path)
+    with_places = partial(join_dimension, dimension=places, keys=["station_id"], how="left")
+    return _append_batches(flagged, folder, with_places)
 
 
 def monthly_summary(observations: DataFrame, folder: str) -> DataFrame:
@@ -98,8 +97,6 @@ def distinct_observations(observations: DataFrame, folder: str) -> DataFrame:
     them first. It notes the times of the first and the last batch that had the row; these are
     equal only in the batch that brings it, and a replayed batch keeps its time.
     """
-    spark = observations.sparkSession
-    target = Editions(spark, _table_path(folder))
     unseen = (
         observations.withColumn("batch_time", F.current_timestamp())
         .groupBy(*OBSERVATION_COLUMNS)
@@ -107,14 +104,7 @@ def distinct_observations(observations: DataFrame, folder: str) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-    def append(rows: DataFrame, batch_id: int) -> None:
-        target.publish({str(batch_id): target.stage(rows.sortWithinPartitions("date"), "batch")})
-
-    target.start()
-    writer = unseen.writeStream.outputMode("update").foreachBatch(append)
-    run_available(spark, writer, _state(folder))
-    return spark.read.schema(unseen.schema).parquet(target.location())
+    return _append_batches(unseen, folder, lambda batch: batch.sortWithinPartitions("date"))
 
 
 def reporting_periods(observations: DataFrame, folder: str, max_pause_days: int = 7) -> DataFrame:
@@ -133,6 +123,22 @@ JOBS = (
 )
 
 
+def _append_batches(
+    rows: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store what `finish` makes of each batch under the batch's number, which a replay replaces."""
+    spark = rows.sparkSession
+    table = Editions(spark, _table_path(folder))
+    table.start()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.publish({str(batch_id): table.stage(finish(batch), "batch")})
+
+    run_available(spark, rows.writeStream.outputMode("update").foreachBatch(append), _state(folder))
+    no_rows = local_frame(spark, [], rows.schema.toDDL())
+    return spark.read.schema(finish(no_rows).schema).parquet(table.location())
+
+
 def _upsert_changes(changes: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     spark = changes.sparkSession
     table = KeyedTable(spark, _table_path(folder), changes.drop("deleted").schema, keys)

@@ -33,6 +33,9 @@ def test_a_warehouse_is_loaded_corrected_and_questioned(tmp_path, capsys):
     assert "USC" not in shown("audit", "keys", "--source", source, *location)
     assert "n_updated" in shown("merge", "--source", fixes, "--years", 2020, 2021, *warehouse)
     assert "2020" in shown("load-years", "--source", fixes, "--years", 2020, 2020, *warehouse)
+    land_csv(source, "2021.csv", "USC00000001,20210101,SNOW,77,,X,,")
+    shown("ingest", "--source", source, *warehouse)
+    assert "77" in shown("report", "stream_flagged_feed", *location)
     assert "upkeep-" in shown("cluster", *warehouse)
     assert "load=merge-" in shown("unused", *location)
     assert "clean" in shown("screen", *warehouse)

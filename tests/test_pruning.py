@@ -2,7 +2,7 @@
 
 import pytest
 
-from skyledger.operators.joins import hinted_by_size
+from skyledger.operators.joins import join_dimension
 from skyledger.operators.pruning import in_months_of, skip_other_stations
 from skyledger.sources.tables import StoredTables
 from tests.builders import frame, reading, station
@@ -52,5 +52,5 @@ def test_a_small_file_of_many_keys_is_not_broadcast(spark, sample_dir):
     weather = StoredTables(spark, sample_dir).weather
     keys = weather.select("station_id", "date")
     assert "Broadcast" in explained(weather.join(keys, keys.columns, "left_anti"))
-    measured = hinted_by_size(keys, broadcast_limit_bytes=1_000_000)
-    assert "Broadcast" not in explained(weather.join(measured, keys.columns, "left_anti"))
+    plan = explained(join_dimension(weather, keys, keys.columns, "left_anti", 1_000_000))
+    assert "SortMergeJoin LeftAnti" in plan and "BroadcastHashJoin LeftAnti" not in plan

@@ -1,5 +1,6 @@
 """The properties that matter on a cluster: pushdown, bounded broadcasts and split hot keys."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -51,8 +52,10 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_dimension_over_the_limit_is_joined_without_a_broadcast(flood, dimension, how):
     salted = join_dimension(flood, dimension, ["key"], how, broadcast_limit_bytes=10)
-    assert "Broadcast" not in explained(salted)
-    assert "Broadcast" in explained(join_dimension(flood, dimension, ["key"], how))
+    # Only the bounded list of hot keys is broadcast, once to each side.
+    assert len(re.findall(r"\(\d+\) BroadcastHashJoin", explained(salted))) == 2
+    assert "SortMergeJoin" in explained(salted)
+    assert "SortMergeJoin" not in explained(join_dimension(flood, dimension, ["key"], how))
     assert rows_of(salted) == rows_of(flood.join(dimension, "key", how))
 
 

@@ -12,6 +12,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,7 @@ def map_batches(
 
     It is given about `BATCH_BYTES` at a time, since working on text takes many times its size.
     A session that sets no limit on Arrow batches gets the same one, which spares JVM buffers.
+    Bytes of a string that aren't UTF-8 arrive as U+FFFD.
     """
     spark = rows.sparkSession
     ship_library(spark)
@@ -44,7 +46,8 @@ def map_batches(
             with intake.kept_moving():
                 yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return rows.withColumns({n: F.make_valid_utf8(n) for n in texts}).mapInArrow(run, schema)
 
 
 def flat_map_rows(

@@ -45,6 +45,7 @@ _FURNITURE_NAMES = set(
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![^\s_-])(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_ABSURD_REFERENCE = re.compile("&#[0-9]{100,};?")
 _WRAPPED_SHARE = 2 / 3
 
 
@@ -86,8 +87,8 @@ class Outline(HTMLParser):
         self._n_open: Counter[tuple[str, int]] = Counter()
         self._text: list[str] = []
         self._only_links = True
-        # Some Python versions reject marked sections, which browsers read as comments.
-        self.feed(html.replace("<![", "<!?["))
+        # The parser may raise errors on marked sections and absurd references; browsers don't.
+        self.feed(_ABSURD_REFERENCE.sub("\ufffd", html).replace("<![", "<!?["))
         self.close()
         self._close_down_to(1)
         self._end_block()

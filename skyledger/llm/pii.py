@@ -75,7 +75,7 @@ def mask_personal_data(
     )
     spans = _spans_by_text(texts_of(documents), seeds, settings)
     # Only the texts that have spans are handed to Python.
-    text = masked(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans")
+    text = masked(F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")), "spans")
     return (
         rows.join(spans, ["doc_id", "text_hash"], "left")
         .select(F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row"))

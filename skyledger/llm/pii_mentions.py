@@ -16,7 +16,7 @@ _NOT_DIGIT = re.compile("[^0-9]")
 _CONTEXT_TOKEN = re.compile(r"\w+|[=:#]")
 # Digit groups such as `(030) 123 456`, or letters and digits joined by single marks.
 _IDENTIFIER = re.compile(
-    r"(?<![\w@])(?:\+?\(?[0-9]++\)?(?:[ .-]\(?[0-9]++\)?)++(?![\w@])|\w++(?:[-./+@]\w++)*+)"
+    r"(?<![\w@])(?:\+?\(?[0-9]++\)?(?:[ .-]\(?[0-9]++\)?(?![\w@]))++|\w++(?:[-./+@]\w++)*+)"
 )
 _DATE_OR_AMOUNT = re.compile(
     r"\d{4}([-./])\d\d?\1\d\d?|\d\d?([-./])\d\d?\2\d{4}|[12]\d{3}[- ][12]\d{3}|\d+\.\d+"

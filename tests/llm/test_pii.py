@@ -64,7 +64,7 @@ def test_recognisers_equal_the_plain_expressions(parts):
 def test_long_runs_take_linear_time():
     started = time.process_time()
     for unit in ("a", "1", "1 ", "1.", "a-", "+1", "key="):
-        mentions(unit * 100_000 + "x @")
+        mentions(unit * 100_000 + "1x @")
     assert time.process_time() - started < 10
 
 
@@ -114,6 +114,11 @@ def test_masking_replaces_spans_and_nothing_else(spark):
     assert rows_of(masked) == rows_of(documents(spark, [case[::2] for case in cases]))
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_the_job(spark):
+    broken = spark.sql("SELECT 1L AS doc_id, string(X'FF20') || '10.0.0.1' AS text")
+    assert rows_of(pii.mask_personal_data(broken)) == [(1, "\ufffd [IP]")]
+
+
 def test_no_documents(spark):
     assert pii.mask_personal_data(documents(spark, [])).isEmpty()
 

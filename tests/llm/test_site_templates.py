@@ -78,6 +78,7 @@ def test_markup_removes_what_differs_on_every_page(spark):
             "Title Whole story"
         ),
         "<header><h1>Site</h1></header><p>Story": "Story",
+        f"<![odd]>a&#{'9' * 5000};b": "a\ufffdb",
         "<nav>Only a menu</nav>": "",
         "<div>" * 20_000 + "deep": "deep",
         "<p>word</p>" * 20_000: " ".join(["word"] * 20_000),

@@ -17,11 +17,11 @@ _NEGATION = r"not in|outside(?: of)?|except(?: for)?|excluding"
 _INTRODUCTION = rf"(?:({_NEGATION}) )?(?:the )?(?:(state|country)(?: of)? )?"
 # Words that change nothing about what is asked.
 _IDLE_WORDS = (
-    "a all an and are at be been by can celsius could daily data degrees did do does earth for get "
-    "gets give global had has have hello hi how i ideas if in is it lie like located may me my of "
-    "on only our please readings recorded report reported reports should show spend stand station "
-    "stations tell thanks the there to using want was we weather were what where which with world "
-    "worldwide would you"
+    "a all am an and are at be been by can celsius could daily data degrees did do does during "
+    "earth for get gets give global had has have hello hi how i ideas if in is it lie like located "
+    "looking may me my of on only our please prefer readings recorded report reported reports "
+    "should show spend stand station stations tell thanks that the there to using want was we "
+    "weather were what where which with world worldwide would you"
 ).split()
 
 

@@ -73,7 +73,13 @@ _KINDS_OF_DAY = {
 _WISHES = {"cold": (-math.inf, 50), "cool": (50, 65), "mild|warm": (65, 80), "hot": (80, math.inf)}
 _DRY_MM_PER_DAY = 1.0
 # Remarks that only confirm what every answer does.
-_IDLE_REMARKS = ("(zeros?|dry days) included", "that (month|year)", "thank you", "(?<=st )first")
+_IDLE_REMARKS = (
+    "(zeros?|dry days) included",
+    "that (month|year)",
+    "thank you",
+    "how high",
+    "(?<=st )first",
+)
 
 
 def read_question(text: str, listed_names: Iterable[str] = ()) -> Question:
@@ -146,10 +152,6 @@ def _complete(details: dict[str, Any], threshold: re.Match | None, words: Words)
     elif topic is None or topic == "average" and not (element or threshold):
         raise UnsupportedQuestion("Ask about stations, coverage, means, trends, records or travel")
 
-    if topic == "station_count" and extreme and (not compares or words.sees(r"(?!few)\w+est")):
-        raise UnsupportedQuestion("Stations can be counted by place, or places ranked by them")
-    if details["limit"] is not None and not extreme:
-        raise UnsupportedQuestion("Say which come first, such as the highest or the coldest")
     is_mean = topic in ("average", "trend", "rate")
     if element == ANY_TEMPERATURE and not topic.startswith("station"):
         element = None
@@ -170,6 +172,21 @@ def _complete(details: dict[str, Any], threshold: re.Match | None, words: Words)
         days_with=_days_with(words, threshold, element, is_mean),
         imperial=words.note("fahrenheit|°f" if element not in _AMOUNTS else "inch(es)?"),
     )
+    _refuse_loose_ends(details, bool(compares), words)
+
+
+def _refuse_loose_ends(details: dict[str, Any], compares: bool, words: Words) -> None:
+    """Words can all be known and still not fit together."""
+    topic, extreme = details["topic"], details["extreme"]
+    if extreme and not compares and topic not in ("record", "trend", "station_list"):
+        raise UnsupportedQuestion("Say what to rank: stations, states, countries, months or years")
+    if details["limit"] is not None and not extreme:
+        raise UnsupportedQuestion("Say which come first, such as the highest or the coldest")
+    if topic == "station_count" and words.sees(rf"(?!most|fewest){_SUPERLATIVE}"):
+        raise UnsupportedQuestion("Places can be ranked by the most or the fewest stations")
+    is_vague = words.sees("dry|wet|rainy|snowy|deep") and not details["days_with"]
+    if is_vague and topic in ("station_count", "station_list", "day_count"):
+        raise UnsupportedQuestion("Give a bound in millimetres or inches")
 
 
 def _complete_wish(details: dict[str, Any], threshold: re.Match | None, words: Words) -> None:
@@ -211,7 +228,7 @@ def _days_with(
 ) -> tuple[str, float] | None:
     """What a day's reading must be. Bare numbers are degrees Fahrenheit or millimetres."""
     kind = next((k for name, k in _KINDS_OF_DAY.items() if words.sees(name)), None)
-    counts_days = is_mean and (threshold or kind) and words.note("(how many|days|nights|how often)")
+    counts_days = (threshold or kind) and words.note("how many|days|nights|how often")
     if not threshold:
         return kind if counts_days and words.sees("days|nights|how often") else None
     is_above, number, length, degrees = threshold.groups()

@@ -59,7 +59,8 @@ class Words:
 
 def elevation(words: Words, side: str) -> float | None:
     """The metres that stations must be `ABOVE` or `BELOW`."""
-    match = words.take(rf"(?:{side}) {NUMBER}(feet|foot|ft|km|(?:kilo)?met(?:er|re)s?|m)")
+    unit = "(feet|foot|ft|km|(?:kilo)?met(?:er|re)s?|m)"
+    match = words.take(rf"(?:{side}) {NUMBER}{unit}(?: (?:of |in )?(?:elevation|altitude))?")
     if match and match[2].startswith("f"):
         return feet_to_metres(float(match[1]))
     return match and round(float(match[1]) * (1000 if match[2].startswith("k") else 1), 6)
@@ -91,7 +92,8 @@ def years(words: Words) -> tuple[int | None, int | None]:
     span = words.take(rf"between {_YEAR} and {_YEAR}")
     if span := span or words.take(rf"(?:from )?{_YEAR} ?(?:to|through|until|-|–) ?{_YEAR}"):
         return min(map(int, span.groups())), max(map(int, span.groups()))
-    match = words.take(rf"(?:(since|from|after|before|until) )?(?:the )?{_YEAR}(s?)")
+    no_count = "(?! (?:readings|stations|highs|lows))"
+    match = words.take(rf"(?:(since|from|after|before|until) )?(?:the )?{_YEAR}(s?){no_count}")
     if not match:
         return None, None
     first, last = int(match[2]), int(match[2]) + (9 if match[3] else 0)
@@ -113,7 +115,7 @@ def months(words: Words) -> tuple[int, ...]:
 
 def _spelled_out(text: str) -> str:
     """In lower case, with plain numbers, full month names and years in place of "last 10 years"."""
-    words = re.sub(r"(?<=\d),(?=\d{3}\b)|['’]s\b|[\"“”]", "", " ".join(text.lower().split()))
+    words = re.sub(r"(?<=\d),(?=\d{3}\b)|['’](s|m|d|re)\b|[\"“”]", "", " ".join(text.lower().split()))
     words = words.replace("weather station", "station")
     for month in _MONTH_NAMES:
         words = re.sub(rf"\b{month[:3]}\b", month, words)

@@ -162,6 +162,9 @@ def test_details_are_picked_out_of_the_text(text, understood):
         "What is the record high of stations with at least 300 days?",
         "How many stations are outside Canada and Colorado?",
         "Where can I ski with highs of 20 to 30 F?",
+        "What is the highest average high?",
+        "How many stations are dry?",
+        "How many stations have 2000 readings?",
     ],
 )
 def test_what_is_not_understood_is_refused(tables, text):
@@ -275,6 +278,9 @@ def test_a_general_trend_uses_highs_of_well_covered_stations_in_the_fifty_states
             "region_code rank month",
             [("CO", 1, 7), ("CO", 2, 1), ("WV", 1, 2)],
         ),
+        ("How many stations had frost nights?", "value", [(1,)]),
+        ("Has the January snowpack above 3 km elevation changed?", "value", [(400,), (500,)]),
+        ("A February trip, if I'm looking for highs between 70–80°F?", "value", [(77,)]),
         ("How many stations report snow depth?", "value", [(2,)]),
         ("How many stations reported in Jan 2020?", "value", [(1,)]),
         (

@@ -12,7 +12,7 @@ from skyledger.questions.wording import Words
 UNITED_STATES = "the United States"
 
 # Each listed name becomes one private-use character, so that no rule reads into it.
-_FIRST_MARK, _MARK = 0xE000, "[-]"
+_FIRST_MARK, _MARK = 0xE000, "[\ue000-\uf8ff]"
 _NEGATION = r"not in|outside(?: of)?|except(?: for)?|excluding"
 _INTRODUCTION = rf"(?:({_NEGATION}) )?(?:the )?(?:(state|country)(?: of)? )?"
 # Words that change nothing about what is asked.
@@ -31,7 +31,8 @@ class PlaceMarks:
     def __init__(self, question: str, listed_names: Iterable[str]) -> None:
         self._question = " ".join(question.split())
         self._names: list[str] = []
-        text = re.sub(r"(?i)\bu\.?s\.? (?=states?\b)", "", re.sub(_MARK, "�", self._question))
+        text = re.sub(_MARK, "\ufffd", self._question)
+        text = re.sub(r"(?i)\bu\.?s\.? (?=states?\b)", "", text)
         for name in sorted(listed_names, key=len, reverse=True):
             text = self._marked(text, f"(?i:{re.escape(name)})")
         text = self._marked(text, r"(?i:united states|u\.s\.(a\.)?|usa|(?<=the )us)", UNITED_STATES)

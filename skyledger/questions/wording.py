@@ -115,8 +115,8 @@ def months(words: Words) -> tuple[int, ...]:
 
 def _spelled_out(text: str) -> str:
     """In lower case, with plain numbers, full month names and years in place of "last 10 years"."""
-    words = re.sub(r"(?<=\d),(?=\d{3}\b)|['’](s|m|d|re)\b|[\"“”]", "", " ".join(text.lower().split()))
-    words = words.replace("weather station", "station")
+    words = " ".join(text.lower().split()).replace("weather station", "station")
+    words = re.sub(r"(?<=\d),(?=\d{3}\b)|['’](s|m|d|re)\b|[\"“”]", "", words)
     for month in _MONTH_NAMES:
         words = re.sub(rf"\b{month[:3]}\b", month, words)
     for number, word in enumerate(_NUMBER_WORDS, start=2):

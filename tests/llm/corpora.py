@@ -22,9 +22,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "One two  THREE",
-    "İSTANBUL Straße ÉCOLE ΟΔΟΣ ǅ ﬁn é ≮",
-    "no break  space  and\u0085 more　 \x1c kinds  ",
-    "😀 emoji 👩‍👩‍👧 and 漢字かな交じり文、句読点。",
+    "İSTANBUL Straße ÉCOLE ΟΔΟΣ ǅ ﬁn e\u0301 <\u0338",
+    "no\u00a0break\u2003 space\u2028 and\u0085 more\u3000 \x1c kinds \u00a0",
+    "😀 emoji 👩\u200d👩\u200d👧 and 漢字かな交じり文、句読点。",
     "it's we'll !'s 'l ''ll 'S 12345 1,5 a.b,c;d!?",
     "<|endoftext|> is <|startoftext|> plain text",
     "nul\x00byte \n\n\n  trailing   \n",

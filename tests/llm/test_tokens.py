@@ -12,7 +12,8 @@ from skyledger.llm.tokens import TextEncoder
 from tests.llm.corpora import ODD_TEXTS
 from tests.llm.encoding import library_encoder
 
-TRICKY = " \n\t\r\x1c \u0085 ᠎  　aZsl'.,!#*9é×ÀİıŉſẞßΣЖй̸́"
+SPACES = " \n\t\r\x1c\u0085\u00a0\u1680\u180e\u2009\u205f\u3000"
+TRICKY = SPACES + "aZsl'.,!#*9é×ÀİıŉſẞßΣЖй\u0301\u0338"
 
 
 def encoded(encoder, texts):

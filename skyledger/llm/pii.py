@@ -3,8 +3,8 @@
 After Agichtein and Gravano, "Snowball" (2000). Validated e-mail addresses, IP addresses, card and
 phone numbers and credentials are the seeds. Every identifier-like token of the corpus is an
 instance, linked to the lexical patterns that it occurs in. A pattern whose instances are mostly
-known is trusted; its other instances become known, and vouch for further patterns in turn. Texts
-are read once and never shuffled; the iterations see only the graph.
+known is trusted; its other instances become known, and vouch for further patterns in turn. The
+search reads the texts once and never shuffles them; the iterations see only the graph.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ from skyledger.workspace import materialized
 DISCOVERED = "identifier"
 KINDS = (*(recogniser.kind for recogniser in pii_mentions.RECOGNISERS), DISCOVERED)
 
+_TEXT = ["doc_id", "text_hash"]
+_MENTIONS = (
+    "doc_id long, text_hash long, start int, end int, kind string, instance string, "
+    "patterns array<string>"
+)
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -52,9 +57,9 @@ def find_personal_data(
     case, counts once however often it is repeated, and once known is reported wherever it occurs.
     A null or empty text has no spans, and a repeated row gets the same ones each time.
     """
-    texts = texts_of(documents)
-    rows = texts.select("doc_id", _text_hash().alias("text_hash"))
-    found = rows.join(_spans_by_text(texts, seeds, settings), ["doc_id", "text_hash"], "left")
+    mentions = _mentions(documents)
+    rows = mentions.where("start IS NULL").select(*_TEXT)
+    found = rows.join(_spans_by_text(mentions, seeds, settings), _TEXT, "left")
     return found.select("doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
@@ -73,11 +78,11 @@ def mask_personal_data(
     rows = documents.where(F.col("doc_id").isNotNull()).select(
         "doc_id", _text_hash().alias("text_hash"), F.struct("*").alias("row")
     )
-    spans = _spans_by_text(texts_of(documents), seeds, settings)
+    spans = _spans_by_text(_mentions(documents), seeds, settings)
     # Only the texts that have spans are handed to Python.
     text = masked(F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")), "spans")
     return (
-        rows.join(spans, ["doc_id", "text_hash"], "left")
+        rows.join(spans, _TEXT, "left")
         .select(F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row"))
         .select("row.*")
     )
@@ -120,17 +125,15 @@ def _text_hash() -> Column:
     return F.xxhash64(or_empty("text"))
 
 
-def _spans_by_text(texts: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
+def _mentions(documents: DataFrame) -> DataFrame:
+    """A row per mention, and per document one without `start` that stands for the document."""
+    texts = texts_of(documents).withColumn("text_hash", _text_hash())
+    return materialized(flat_map_rows(texts, _mention_rows, _MENTIONS), "mentions")
+
+
+def _spans_by_text(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
     """`doc_id`, `text_hash` and `spans` of the texts that have any."""
-    mentions = materialized(
-        flat_map_rows(
-            texts.withColumn("text_hash", _text_hash()),
-            _mention_rows,
-            "doc_id long, text_hash long, start int, end int, kind string, instance string, "
-            "patterns array<string>",
-        ),
-        "mentions",
-    )
+    mentions = mentions.where("start IS NOT NULL")
     recognised, candidates = mentions.where("kind IS NOT NULL"), mentions.where("kind IS NULL")
     sure = recognised.select("instance")
     if seeds is not None:
@@ -143,12 +146,13 @@ def _spans_by_text(texts: DataFrame, seeds: DataFrame | None, settings: Bootstra
     ordered = F.sort_array(F.collect_set(F.struct(order.alias("order"), "kind", "start", "end")))
     return (
         recognised.unionByName(discovered.withColumn("kind", F.lit(DISCOVERED)))
-        .groupBy("doc_id", "text_hash")
+        .groupBy(*_TEXT)
         .agg(F.transform(ordered, lambda span: span.dropFields("order")).alias("spans"))
     )
 
 
 def _mention_rows(doc_id: int, text: str, text_hash: int) -> Iterator[tuple]:
+    yield doc_id, text_hash, *[None] * 5
     for mention in pii_mentions.mentions(text):
         instance = text[mention.start : mention.end].lower()
         yield doc_id, text_hash, *mention, instance, pii_mentions.patterns_around(text, mention)

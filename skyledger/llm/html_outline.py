@@ -36,17 +36,18 @@ _CLOSES = {
 }
 # The words of roles, classes and ids by which sites name what surrounds their articles.
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe toolbar".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot "
+    "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply search share side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
 # Classes that describe a state or a topic, such as `has-sidebar` or `tag-cookies`.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![^\s_-])(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ABSURD_REFERENCE = re.compile("&#[0-9]{100,};?")
-_WRAPPED_SHARE = 2 / 3
+_STORY_SHARE = 2 / 3
 
 
 @dataclass(slots=True)
@@ -64,7 +65,10 @@ class _Element:
 def outline_of(html: str) -> Outline:
     """Parse a page, and once more if the article turns out to be wrapped in supposed furniture."""
     outline = Outline(html)
-    return Outline(html, wrappers) if (wrappers := outline.wrappers()) else outline
+    if wrappers := outline.wrappers():
+        outline = Outline(html, wrappers)
+    outline.mark_story()
+    return outline
 
 
 class Outline(HTMLParser):
@@ -95,14 +99,14 @@ class Outline(HTMLParser):
 
     def wrappers(self) -> frozenset[int]:
         """The furniture that holds a headline and most of the text, like `<div id=nav-layout>`."""
-        if any(zone > UNMARKED for _, zone in self.blocks):
-            return frozenset()
-        before = list(accumulate((len(text) for text, _ in self.blocks), initial=0))
-        return frozenset(
-            element.number
-            for element, end in self._around_headline
-            if before[end] - before[element.first_block] > _WRAPPED_SHARE * before[-1]
-        )
+        holders = self._story_holders(FURNITURE)
+        return frozenset(element.number for element, _ in holders if element.zone == FURNITURE)
+
+    def mark_story(self) -> None:
+        """Let the smallest element with a headline and most of the text stand in for `<main>`."""
+        for element, end in self._story_holders(UNMARKED)[:1]:
+            own = slice(element.first_block, end)
+            self.blocks[own] = [(t, MAIN if z == UNMARKED else z) for t, z in self.blocks[own]]
 
     def updatepos(self, i: int, j: int) -> int:
         """Spare the parser its counting of lines, which nothing here asks for."""
@@ -152,6 +156,18 @@ class Outline(HTMLParser):
     def _block(self) -> _Element:
         return self._stack[self._stack[-1].block_depth]
 
+    def _story_holders(self, from_zone: int) -> list[tuple[_Element, int]]:
+        """Innermost first, with the end of their blocks; none if the markup names a main area."""
+        if any(zone > UNMARKED for _, zone in self.blocks):
+            return []
+        before = list(accumulate((len(t) * (z >= from_zone) for t, z in self.blocks), initial=0))
+        return [
+            (element, end)
+            for element, end in self._around_headline
+            if end > element.first_block + 1
+            and before[end] - before[element.first_block] > _STORY_SHARE * before[-1]
+        ]
+
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             block = self._block
@@ -174,7 +190,7 @@ class Outline(HTMLParser):
                 self._block.content.append(f"\t{digest}")
                 if element.tag == "h1":
                     self._last_headline = element.first_block
-                elif element.zone == FURNITURE and self._last_headline >= element.first_block:
+                elif self._last_headline >= element.first_block:
                     self._around_headline.append((element, len(self.blocks)))
 
 

@@ -79,6 +79,10 @@ def test_markup_removes_what_differs_on_every_page(spark):
         ),
         "<header><h1>Site</h1></header><p>Story": "Story",
         f"<![odd]>a&#{'9' * 5000};b": "a\ufffdb",
+        "<div>Sale</div><div><h1>Title</h1><p>The story goes<p>on and on</div><div><p>Nice!": (
+            "Title The story goes on and on"
+        ),
+        "<div><h1>A very long title</h1></div><p>Short": "A very long title Short",
         "<nav>Only a menu</nav>": "",
         "<div>" * 20_000 + "deep": "deep",
         "<p>word</p>" * 20_000: " ".join(["word"] * 20_000),

@@ -29,6 +29,12 @@ def utc_date(moment: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400))
 
 
+def in_utc_year(moment: Column, year: int) -> Column:
+    """Whether a timestamp lies in a UTC year, as a range that Parquet statistics can answer."""
+    start, end = (F.expr(f"make_timestamp({y}, 1, 1, 0, 0, 0, 'UTC')") for y in (year, year + 1))
+    return (moment >= start) & (moment < end)
+
+
 def season_angle(date: Column) -> Column:
     """A day's place in the yearly cycle, in radians."""
     return 2 * F.pi() * F.dayofyear(date) / DAYS_PER_YEAR

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.frames import local_frame, union_all
 from skyledger.functions.aggregates import exact_sum
-from skyledger.functions.dates import utc_date
+from skyledger.functions.dates import in_utc_year, utc_date
 from skyledger.jobs import gate, ingest, merge, publish, reload, rewrite
 from skyledger.operators import deliveries
 from skyledger.operators.inventory import control_totals
@@ -136,7 +136,7 @@ def keep_weather_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     load_year = F.year(utc_date(F.col("ingested_at"))).alias("load_year")
     visible = []
     for (year,) in sorted(stored.select(load_year).distinct().collect()):
-        table.append(stored.where(load_year.eqNullSafe(year)), f"year-{year}")
+        table.append(stored.where(in_utc_year(F.col("ingested_at"), year)), f"year-{year}")
         found = table.read().agg(F.count("*"), F.count_distinct("station_id")).first()
         visible.append((year, *found))
     table.recluster()

@@ -6,7 +6,7 @@ whose results it uses. A row of role `tool` is the result of the call with its `
 
 Agents log asynchronously, so results and dependent calls may be out of order. Here calls and
 results are hash-joined by id and put in topological order: a result directly after its call, and a
-call after the results it depends on. No step gathers a whole conversation in one task.
+call after the results it depends on. Long conversations are handled in bounded parts.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from skyledger.llm.columns import or_empty
 from skyledger.llm.skew import salted_lookup
 from skyledger.llm.tool_schemas import Schema, argument_problems
+from skyledger.operators.joins import join_dimension
 from skyledger.workspace import materialized
 
 CALL, RESULT = "tool_call", "tool"
 ROLES = ("system", "user", "assistant", CALL, RESULT)
+PART_MESSAGES = 1024
 
 _TOOL_COLUMNS = {"call_id": "string", "tool": "string", "depends_on": "array<string>"}
 _CALL_KEY = ["conv_id", "call_id"]
@@ -30,65 +32,74 @@ _LAST_TURN = 2**63 - 1
 _TURN_BLOCK_BITS = 8
 
 
-def link_tool_calls(log: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
-    """Per message: `conv_id`, `position` from 0, `turn`, `role`, `json` and its `problems`.
+def link_tool_calls(
+    log: DataFrame, schemas: Mapping[str, Schema], part_messages: int = PART_MESSAGES
+) -> DataFrame:
+    """Per message: `conv_id`, `part`, `position` in it, `turn`, `role`, `json` and `problems`.
 
     `schemas` has the JSON Schema of each tool's arguments. `json` has sorted keys and no spaces
     between tokens. A faulty message stays, and its problems say why: `missing_turn` (it goes
     last), `unknown_role`, `unanswered_call`, `orphan_result`, `repeated_call_id`,
     `repeated_result`, `unknown_dependency`, `cyclic_dependency`, or a fault of its arguments.
 
+    A conversation is part 0 up to about `part_messages` rows, and then goes on in further parts.
     Repeated rows count once, messages of one turn are ordered by role and content, a null text is
     empty, and rows without `conv_id` are left out. The three tool columns may be absent.
     """
-    messages = materialized(_messages(log), "messages")
-    calls = messages.where(F.col("role") == CALL).dropna(subset="call_id")
-    results = messages.where(F.col("role") == RESULT).groupBy(*_CALL_KEY)
-    answers = results.agg(F.count("*").alias("n_results")).hint("shuffle_hash")
-    links = _scheduled(calls).join(answers, _CALL_KEY, "left")
-    linked = salted_lookup(
-        messages.where("call_id IS NOT NULL"), links, _CALL_KEY, "row_hash", "left"
-    ).unionByName(messages.where("call_id IS NULL"), allowMissingColumns=True)
-
-    is_result = F.col("role") == RESULT
-    order = F.struct(
-        F.coalesce("anchor", "sort_turn").alias("anchor"),
-        F.coalesce(F.array_size("pushed_by"), F.lit(0)).alias("depth"),
-        F.coalesce("call_turn", "sort_turn").alias("turn"),
-        "call_id",
-        F.array_position(F.lit(list(ROLES)), F.col("role")).alias("role"),
-    )
-    payload = F.when(is_result | (F.col("role") == CALL), F.try_parse_json("text"))
-    formatted = linked.withColumn("payload", payload).select(
-        "conv_id",
-        "turn",
-        "role",
-        order.alias("order"),
-        _canonical_json().alias("json"),
-        _problems(schemas).alias("problems"),
+    return (
+        _ordered_parts(log, schemas, part_messages)
+        .select("conv_id", "part", F.posexplode("messages").alias("position", "m"))
+        .select("conv_id", "part", "position", "m.turn", "m.role", "m.json", "m.problems")
     )
-    numbered = _with_position(materialized(formatted, "formatted"))
-    return numbered.select("conv_id", "position", "turn", "role", "json", "problems")
 
 
 def format_conversations(
-    log: DataFrame, schemas: Mapping[str, Schema], part_messages: int = 1024
+    log: DataFrame, schemas: Mapping[str, Schema], part_messages: int = PART_MESSAGES
 ) -> DataFrame:
-    """Per conversation: `conv_id`, `part`, `n_messages`, `n_calls`, `problems` and its `json`.
+    """Per `conv_id` and `part`: `n_messages`, `n_calls`, the distinct `problems`, and `json`.
 
-    The JSON is `{"messages":[...]}` with the messages of `link_tool_calls`. A conversation of over
-    `part_messages` continues in further parts, numbered from 0, so every row is bounded.
+    The JSON is `{"messages":[...]}` with the messages of `link_tool_calls`.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
+    calls = F.filter("messages.role", lambda role: role == CALL)
+    listed = F.array_join("messages.json", ",")
+    return _ordered_parts(log, schemas, part_messages).select(
+        "conv_id",
+        "part",
+        F.size("messages").cast("long").alias("n_messages"),
+        F.size(calls).cast("long").alias("n_calls"),
+        F.sort_array(F.array_distinct(F.flatten("messages.problems"))).alias("problems"),
+        F.concat(F.lit('{"messages":['), listed, F.lit("]}")).alias("json"),
+    )
+
+
+def _ordered_parts(log: DataFrame, schemas: Mapping[str, Schema], part_messages: int) -> DataFrame:
+    """The sorted `messages` of each part. Links and parts are worked out without the texts."""
+    if part_messages < 1:
+        raise ValueError("part_messages must be positive")
+    messages = _messages(log)
+    with_id = messages.where("call_id IS NOT NULL")
+    linked = salted_lookup(with_id, _links(with_id), _CALL_KEY, "turn", "left").unionByName(
+        messages.where("call_id IS NULL"), allowMissingColumns=True
+    )
+    message = F.struct(
+        "anchor",
+        F.coalesce(F.array_size("pushed_by"), F.lit(0)).alias("depth"),
+        F.coalesce("call_turn", "sort_turn").alias("call_turn"),
+        "call_id",
+        F.array_position(F.lit(list(ROLES)), F.col("role")).alias("role_order"),
+        _canonical_json().alias("json"),
+        "turn",
+        "role",
+        _problems(schemas).alias("problems"),
+    )
+    payload = F.when(F.col("role").isin(CALL, RESULT), F.try_parse_json("text"))
+    anchored = linked.withColumn("anchor", F.coalesce("anchor", "sort_turn"))
     return (
-        link_tool_calls(log, schemas)
-        .groupBy("conv_id", F.floor(F.col("position") / part_messages).alias("part"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(F.col("role") == CALL).alias("n_calls"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
-            F.concat(F.lit('{"messages":['), F.array_join(ordered, ","), F.lit("]}")).alias("json"),
-        )
+        _with_part(anchored, messages, part_messages)
+        .withColumn("payload", payload)
+        .withColumn("message", message)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_set("message")).alias("messages"))
     )
 
 
@@ -101,12 +112,20 @@ def _messages(log: DataFrame) -> DataFrame:
     return (
         log.where("conv_id IS NOT NULL")
         .select("conv_id", F.col("turn").cast("long"), "role", or_empty("text"), *tool_columns)
-        .distinct()
         .withColumn("sort_turn", F.coalesce("turn", F.lit(_LAST_TURN)))
-        .withColumn("row_hash", F.xxhash64("turn", "text"))
     )
 
 
+def _links(calls_and_results: DataFrame) -> DataFrame:
+    """Per call id that was called: its place, and its `n_calls` and `n_results`."""
+    identity = F.xxhash64("turn", "tool", "text").alias("row_hash")
+    slim = calls_and_results.select(*_CALL_KEY, "role", "sort_turn", "depends_on", identity)
+    slim = materialized(slim.distinct(), "tool-rows")
+    results = slim.where(F.col("role") == RESULT).groupBy(*_CALL_KEY)
+    answers = results.agg(F.count("*").alias("n_results")).hint("shuffle_hash")
+    return _scheduled(slim.where(F.col("role") == CALL)).join(answers, _CALL_KEY, "left")
+
+
 def _scheduled(calls: DataFrame) -> DataFrame:
     """Per call id: the turn that it is `anchor`ed at, and the chain of calls it was `pushed_by`.
 
@@ -189,13 +208,33 @@ def _problems(schemas: Mapping[str, Schema]) -> Column:
     return F.concat(of_links, F.coalesce(of_arguments, F.array()))
 
 
-def _with_position(messages: DataFrame) -> DataFrame:
-    """Number messages inside blocks of turns, and add the sizes of the blocks before."""
-    blocked = messages.withColumn("block", F.shiftright("order.anchor", _TURN_BLOCK_BITS))
-    size = F.col("count")
-    earlier = F.sum(size).over(Window.partitionBy("conv_id").orderBy("block")) - size
-    firsts = blocked.groupBy("conv_id", "block").count().withColumn("first", earlier)
-    in_block = Window.partitionBy("conv_id", "block").orderBy("order", "json", "turn")
-    return blocked.join(firsts, ["conv_id", "block"]).withColumn(
-        "position", F.col("first") + F.row_number().over(in_block) - 1
+def _with_part(anchored: DataFrame, messages: DataFrame, part_messages: int) -> DataFrame:
+    """Add the `part` that follows from the number of rows logged before a message's anchor.
+
+    Rows are counted inside blocks of turns and then across blocks, and only the turns beyond a
+    first part are looked up. A turn that alone overfills a part is dealt out among several.
+    """
+    size, before = F.col("size"), F.col("before")
+
+    def earlier(order: str, *within: str) -> Column:
+        return F.sum(size).over(Window.partitionBy("conv_id", *within).orderBy(order)) - size
+
+    logged = messages.withColumn("block", F.shiftright("sort_turn", _TURN_BLOCK_BITS))
+    late_blocks = (
+        logged.groupBy("conv_id", "block")
+        .agg(F.count("*").alias("size"))
+        .withColumn("before", earlier("block"))
+        .where(before + size > part_messages)
+        .drop("size")
+    )
+    late_turns = (
+        logged.groupBy("conv_id", "block", F.col("sort_turn").alias("anchor"))
+        .agg(F.count("*").alias("size"))
+        .join(late_blocks, ["conv_id", "block"])
+        .select("conv_id", "anchor", size, (before + earlier("anchor", "block")).alias("before"))
     )
+    is_dealt = (size > part_messages) & F.col("call_id").isNull()
+    place = before + F.when(is_dealt, F.pmod(F.xxhash64("text"), size)).otherwise(0)
+    late_turns = materialized(late_turns, "turns")
+    placed = join_dimension(anchored, late_turns, ["conv_id", "anchor"], "left")
+    return placed.withColumn("part", F.zeroifnull(F.floor(place / part_messages)))

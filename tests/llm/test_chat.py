@@ -145,5 +145,11 @@ def test_a_long_conversation_without_tools_continues_in_parts(spark):
     assert contents == [list(range(300)), list(range(300, 600)), list(range(600, 700))]
 
 
+def test_a_flood_of_messages_without_turns_is_spread_over_parts(spark):
+    turns = local_frame(spark, [(1, None, "user", str(i)) for i in range(1000)], PLAIN)
+    sizes = [n for (n,) in rows_of(chat.format_conversations(turns, {}, 100), "n_messages")]
+    assert sum(sizes) == 1000 and max(sizes) < 150
+
+
 def test_no_messages(spark):
     assert chat.format_conversations(log(spark, []), SCHEMAS).isEmpty()

@@ -37,14 +37,15 @@ def merge_delivery(csv: CsvFiles, table: WeatherTable) -> DataFrame:
     replaced = join_dimension(stored_keys, keys, GRAIN, "left_semi").distinct()
     replaced = materialized(replaced, "replaced-keys")
     touched = [load for (load,) in replaced.select("load").distinct().collect()]
-    merged = upserts
+    merged, n_rows = upserts, lines.n_good
     if touched:
         stored = table.read_with_load(*touched).drop("load")
         staying = join_dimension(stored.where(in_their_months), keys, GRAIN, "left_anti")
         other_months = stored.where(~in_their_months | F.isnull("date"))
         merged = upserts.unionByName(staying).unionByName(other_months)
+        n_rows += stored.count()
     load = f"merge-{uuid.uuid4().hex}"
-    table.publish({**dict.fromkeys(touched), load: table.stage(merged, load)})
+    table.publish({**dict.fromkeys(touched), load: table.stage(merged, load, n_rows)})
     return _count_changes(upserts, replaced)
 
 

@@ -17,7 +17,6 @@ from skyledger.operators.daily import (
     usable,
 )
 from skyledger.operators.joins import join_dimension
-from skyledger.operators.pruning import skip_other_stations
 from skyledger.operators.stations import us_states_only
 from skyledger.workspace import checkpointed
 
@@ -31,7 +30,8 @@ def us_state_records(weather: DataFrame, stations: DataFrame, states: DataFrame)
     places = stations.join(us_states_only(states), "state_code").select(
         "station_id", "station_name", "state_code", "state"
     )
-    rows = skip_other_stations(usable(weather, *CORE_ELEMENTS), places).select(
+    core, ids = usable(weather, *CORE_ELEMENTS), places.select("station_id")
+    rows = join_dimension(core, ids, ["station_id"], "left_semi").select(
         "station_id", "element", "date", towards_extreme(F.col("data_value")).alias("extreme")
     )
     ranking = Window.partitionBy("state_code", "element").orderBy(F.desc("extreme"))

@@ -17,7 +17,7 @@ from skyledger.operators.daily import (
     usable,
     yearly_mean_highs,
 )
-from skyledger.operators.pruning import skip_other_stations
+from skyledger.operators.joins import join_dimension
 from skyledger.workspace import checkpointed
 
 _TREND_COLUMNS = {"TMAX": "avg_high_c", "TMIN": "avg_low_c"}
@@ -46,8 +46,10 @@ def us_state_temperature_trend(
     """The mean daily high per U.S. state and year from well-covered stations, and last year's."""
     in_states = stations.join(states.where(is_us_state(F.col("state_code"))), "state_code")
     year_before = Window.partitionBy("state_code").orderBy("year").rangeBetween(-1, -1)
+    ids = in_states.select("station_id")
+    highs = join_dimension(usable(weather, "TMAX"), ids, ["station_id"], "left_semi")
     return (
-        yearly_mean_highs(skip_other_stations(usable(weather, "TMAX"), in_states), min_days)
+        yearly_mean_highs(highs, min_days)
         .join(in_states, "station_id")
         .groupBy("state_code", "year", "state")
         .agg(F.count("*").alias("n_stations"), F.avg("mean_c").alias("avg_high_c"))

@@ -75,10 +75,13 @@ class WeatherTable:
         self.publish({**dict.fromkeys(loads), folded: self.stage(self.read(), folded)})
         return True
 
-    def stage(self, rows: DataFrame, load: str) -> str:
-        """Write the rows of a load in clustered files, and return their folder for `publish`."""
-        in_order = clustered(rows, self.spec.cluster_by, rows.count(), self._rows_per_file)
-        return self._write(in_order, load)
+    def stage(self, rows: DataFrame, load: str, n_rows: int | None = None) -> str:
+        """Write the rows of a load in clustered files, and return their folder for `publish`.
+
+        An estimate of `n_rows` spares counting them.
+        """
+        n_rows = rows.count() if n_rows is None else n_rows
+        return self._write(clustered(rows, self.spec.cluster_by, n_rows, self._rows_per_file), load)
 
     def read_staged(self, *folders: str) -> DataFrame:
         """The rows in some of the table's folders, published or not."""

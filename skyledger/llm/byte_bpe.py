@@ -15,13 +15,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, bounds_of, flat_map_rows, map_batches, rows_in
 from skyledger.llm.columns import texts_of
+from skyledger.llm.pre_tokens import Splitter
 from skyledger.llm.ranks import load_ranks, rank_lines
 from skyledger.llm.tokens import share_tokenizer
 
@@ -48,11 +48,11 @@ def encode(
     if not _LOOKAHEAD < overlap <= chunk_chars:
         raise ValueError(f"overlap must be above {_LOOKAHEAD} and at most chunk_chars")
     ranks = share_tokenizer(documents.sparkSession, ranks_path)
-    splitter = regex.compile(pattern)
+    splitter = Splitter(pattern)
 
     def encode_whole(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
-            pieces = (splitter.findall(text) for text in batch["text"].to_pylist())
+            pieces = (splitter.split(text) for text in batch["text"].to_pylist())
             yield batch["doc_id"], _ids_of(pieces, ranks)
 
     # A text of one chunk has no seam, and so needs no shuffle.
@@ -97,12 +97,12 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     )
 
 
-def _pre_tokenised(chunks: DataFrame, splitter: regex.Pattern, overlap: int) -> DataFrame:
+def _pre_tokenised(chunks: DataFrame, splitter: Splitter, overlap: int) -> DataFrame:
     """Add the packed `lengths` of all pre-tokens, and the sure boundaries in `head` and `tail`."""
 
     def split(*row) -> Iterator[tuple]:
         text = row[-1]
-        boundaries = np.fromiter(accumulate(map(len, splitter.findall(text)), initial=0), "<i4")
+        boundaries = np.fromiter(accumulate(map(len, splitter.split(text)), initial=0), "<i4")
         sure = boundaries[boundaries <= len(text) - _LOOKAHEAD]
         head, tail = sure[sure < overlap], sure[sure >= len(text) - overlap]
         yield *row, np.diff(boundaries).tobytes(), head.tolist(), tail.tolist()
@@ -140,12 +140,12 @@ def _stitched(chunks: DataFrame, chunk_chars: int) -> DataFrame:
     )
 
 
-def _encoded(segments: DataFrame, splitter: regex.Pattern, ranks: Broadcast[str]) -> DataFrame:
+def _encoded(segments: DataFrame, splitter: Splitter, ranks: Broadcast[str]) -> DataFrame:
     keys = [*_TEXT, "segment"]
 
     def own_pieces(text: str, lengths: bytes | None, start: int, end: int | None) -> list[str]:
         if lengths is None:
-            return splitter.findall(text, start)
+            return splitter.split(text, start)
         cuts = bounds_of(np.frombuffer(lengths, "<i4"))
         cuts = cuts[(cuts >= start) & (cuts <= (end or len(text)))]
         return [text[first:last] for first, last in pairwise(cuts.tolist())]

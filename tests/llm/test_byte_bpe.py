@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 
 from skyledger.frames import local_frame
 from skyledger.llm import byte_bpe, plans
+from skyledger.llm.pre_tokens import Splitter, disputed_characters
 from skyledger.llm.ranks import load_ranks
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, identified, odd_rows
@@ -54,6 +55,24 @@ def test_stitched_chunks_equal_whole_texts_and_decode_back(spark, vocabulary, ch
     ]
 
 
+def test_every_character_is_split_as_in_the_library(vocabulary):
+    encode = library_encoding(vocabulary(RANKS)).encode_ordinary
+    unsplit = library_encoding(vocabulary(RANKS), "(?s).+").encode_ordinary
+    splitter = Splitter(byte_bpe.SPLIT_PATTERN)
+    # The apostrophe opens a contraction after a letter or a digit, and joins any other character.
+    for first in (*range(0, 0xD800, 0x800), *range(0xE000, 0x40000, 0x800)):
+        text = "".join(f"{chr(code)}'s " for code in range(first, first + 0x800))
+        assert [i for piece in splitter.split(text) for i in unsplit(piece)] == encode(text)
+
+
+def test_recently_added_characters_are_stitched_as_in_the_library(spark, vocabulary):
+    text = "".join(f"a{chr(code)}'s 1" for code in sorted(disputed_characters())[::40])
+    rows, path = [(1, text), (2, text[:30])], vocabulary(RANKS)
+    encoded = byte_bpe.encode(documents(spark, rows), path, chunk_chars=31, overlap=12)
+    encode = library_encoding(path).encode_ordinary
+    assert rows_of(encoded) == [(doc_id, encode(text)) for doc_id, text in rows]
+
+
 def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, vocabulary):
     path = vocabulary(RANKS)
     half_a_character = library_encoding(path).encode_ordinary("😀")[:1]

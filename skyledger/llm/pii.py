@@ -2,9 +2,10 @@
 
 After Agichtein and Gravano, "Snowball" (2000). Validated e-mail addresses, IP addresses, card and
 phone numbers and credentials are the seeds. Every identifier-like token of the corpus is an
-instance, linked to the lexical patterns that it occurs in. A pattern whose instances are mostly
+instance, linked to the lexical patterns that it occurs in. Everyday wording, such as "the ...",
+says nothing about what follows and is set aside. Of the rest, a pattern whose instances are mostly
 known is trusted; its other instances become known, and vouch for further patterns in turn. The
-search reads the texts once and never shuffles them; the iterations see only the graph.
+search reads the texts twice and never shuffles them; the iterations see only the graph.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import pii_mentions
 from skyledger.llm.batches import flat_map_rows
 from skyledger.llm.columns import or_empty, texts_of
+from skyledger.llm.pii_wording import with_uses
 from skyledger.llm.skew import salted_lookup
 from skyledger.workspace import materialized
 
@@ -40,11 +42,15 @@ class Bootstrap:
     A pattern needs `min_support` distinct known instances. Its confidence is the sum of its
     instances' scores over their number plus one. Seeds score 1, and a discovered instance scores
     the confidence of the best pattern that found it, so trust fades with every step.
+
+    A pattern's selectivity is the number of its distinct instances over that number plus all other
+    uses of its wording in the corpus. Below `min_selectivity` it is never trusted.
     """
 
     min_support: int = 3
     min_confidence: float = 0.6
     max_steps: int = 3
+    min_selectivity: float = 0.02
 
 
 def find_personal_data(
@@ -59,7 +65,7 @@ def find_personal_data(
     """
     mentions = _mentions(documents)
     rows = mentions.where("start IS NULL").select(*_TEXT)
-    found = rows.join(_spans_by_text(mentions, seeds, settings), _TEXT, "left")
+    found = rows.join(_spans_by_text(documents, mentions, seeds, settings), _TEXT, "left")
     return found.select("doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
@@ -78,7 +84,7 @@ def mask_personal_data(
     rows = documents.where(F.col("doc_id").isNotNull()).select(
         "doc_id", _text_hash().alias("text_hash"), F.struct("*").alias("row")
     )
-    spans = _spans_by_text(_mentions(documents), seeds, settings)
+    spans = _spans_by_text(documents, _mentions(documents), seeds, settings)
     # Only the texts that have spans are handed to Python.
     text = masked(F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")), "spans")
     return (
@@ -131,15 +137,34 @@ def _mentions(documents: DataFrame) -> DataFrame:
     return materialized(flat_map_rows(texts, _mention_rows, _MENTIONS), "mentions")
 
 
-def _spans_by_text(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
+def _selective_graph(documents: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The distinct `pattern` and `instance` of those patterns that could come to be trusted."""
+    fits = mentions.select(F.explode("patterns").alias("pattern"), "instance")
+    edges = materialized(fits.groupBy("pattern", "instance").count(), "graph")
+    n_instances = F.col("n_instances")
+    supported = (
+        edges.groupBy("pattern")
+        .agg(F.count("*").alias("n_instances"), F.sum("count").alias("n_mentions"))
+        .where(n_instances >= settings.min_support)
+    )
+    other_uses = F.greatest(F.col("n_uses") - F.col("n_mentions"), F.lit(0))
+    selective = with_uses(supported, texts_of(documents)).where(
+        n_instances >= settings.min_selectivity * (n_instances + other_uses)
+    )
+    graph = salted_lookup(edges, selective.select("pattern"), ["pattern"], spread_by="instance")
+    return materialized(graph.select("pattern", "instance"), "graph")
+
+
+def _spans_by_text(
+    documents: DataFrame, mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap
+) -> DataFrame:
     """`doc_id`, `text_hash` and `spans` of the texts that have any."""
     mentions = mentions.where("start IS NOT NULL")
     recognised, candidates = mentions.where("kind IS NOT NULL"), mentions.where("kind IS NULL")
     sure = recognised.select("instance")
     if seeds is not None:
         sure = sure.union(seeds.select(F.lower("value")).dropna())
-    graph = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
-    known = bootstrap(materialized(graph, "graph"), sure.distinct(), settings)
+    known = bootstrap(_selective_graph(documents, mentions, settings), sure.distinct(), settings)
     discovered = salted_lookup(candidates, known.select("instance"), ["instance"], "doc_id")
 
     order = F.array_position(F.lit(list(KINDS)), F.col("kind"))

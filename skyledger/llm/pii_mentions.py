@@ -9,6 +9,9 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
+# How many tokens before and after its slot a pattern may have.
+CONTEXT_SHAPES = ((1, 0), (2, 0), (1, 1), (0, 2))
+
 _CONTEXT_CHARS = 64
 _MIN_CANDIDATE_CHARS, _MIN_CANDIDATE_DIGITS = 6, 4
 
@@ -105,15 +108,20 @@ def mentions(text: str) -> list[Mention]:
     ]
 
 
+def context_tokens(text: str) -> list[str]:
+    """The lower-case words and the marks that patterns are made of."""
+    return _CONTEXT_TOKEN.findall(text.lower())
+
+
 def patterns_around(text: str, mention: Mention) -> list[str]:
     """The lexical patterns that a mention fits, such as `account : <number>`."""
     value = text[mention.start : mention.end]
     slot = "<address>" if "@" in value else "<code>" if any(map(str.isalpha, value)) else "<number>"
-    left = _CONTEXT_TOKEN.findall(text, max(mention.start - _CONTEXT_CHARS, 0), mention.start)
-    right = _CONTEXT_TOKEN.findall(text, mention.end, mention.end + _CONTEXT_CHARS)
+    left = context_tokens(text[max(mention.start - _CONTEXT_CHARS, 0) : mention.start])
+    right = context_tokens(text[mention.end : mention.end + _CONTEXT_CHARS])
     return [
-        " ".join([*left[len(left) - before :], slot, *right[:after]]).lower()
-        for before, after in ((1, 0), (2, 0), (1, 1), (0, 2))
+        " ".join([*left[len(left) - before :], slot, *right[:after]])
+        for before, after in CONTEXT_SHAPES
         if len(left) >= before and len(right) >= after
     ]
 

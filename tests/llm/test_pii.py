@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from skyledger.frames import local_frame
 from skyledger.llm import pii, plans
 from skyledger.llm.pii_mentions import mentions
+from skyledger.llm.pii_wording import with_uses
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, identified, odd_rows
 
@@ -94,6 +95,22 @@ def test_given_seeds_teach_a_new_kind_of_identifier(spark):
     assert discovered(spark, texts, seeds=seeds) == [f"PX-{1000 + i}" for i in range(5)]
 
 
+def test_everyday_wording_is_not_trusted(spark):
+    texts = [f"{word} +44 20 7946 000{i}" for word in ("the", "fax") for i in range(9)]
+    texts += ["the 1234567", "fax 7654321", "The cat and the dog. " * 300]
+    texts += ["the +44 20 7946 0000"] * 600
+    assert discovered(spark, texts) == ["7654321"]
+    credulous = pii.Bootstrap(min_selectivity=0)
+    assert discovered(spark, texts, settings=credulous) == ["1234567", "7654321"]
+
+
+def test_wordings_are_counted_whatever_fills_their_slots(spark):
+    uses = {"a <code>": 4, "a b <code>": 2, "a <number> c": 2, "<code> b c": 1, "c <code> a": 0}
+    patterns = local_frame(spark, [(pattern,) for pattern in uses], "pattern string")
+    texts = documents(spark, enumerate(["A b c, a x c", "", "a b", "a"]), n_partitions=1)
+    assert dict(with_uses(patterns, texts).collect()) == uses
+
+
 def test_odd_rows_have_no_spans(spark):
     found = pii.find_personal_data(documents(spark, odd_rows()))
     assert rows_of(found) == [(doc_id, []) for doc_id, _ in identified(odd_rows())]

@@ -70,8 +70,9 @@ def mine_rules(labelled: DataFrame, settings: Mining = Mining()) -> DataFrame:
     """Blocking rules from rows of `url` and boolean `blocked`.
 
     A rule has its `tokens`, rarest first, the blocked URLs that `support` it, and its
-    `confidence`. One that only lengthens another rule is pruned. Rows with a null are ignored, and
-    repeated rows count once. Without blocked URLs there are no rules.
+    `confidence`. One that only lengthens another rule is pruned, and so is one that owes its
+    confidence to URLs that stronger rules block anyway. Rows with a null are ignored, and repeated
+    rows count once. Without blocked URLs there are no rules.
     """
     examples = materialized(
         labelled.select("url", "blocked")
@@ -94,7 +95,8 @@ def mine_rules(labelled: DataFrame, settings: Mining = Mining()) -> DataFrame:
         "url-rules",
     )
     redundant = _fitting_rules(confident, confident).where("size(rule.tokens) < size(tokens)")
-    return materialized(confident.join(redundant.select("tokens"), "tokens", "anti"), "url-rules")
+    brief = materialized(confident.join(redundant.select("tokens"), "tokens", "anti"), "url-rules")
+    return materialized(_confident_on_their_own(brief, examples, settings), "url-rules")
 
 
 def judge_urls(
@@ -163,6 +165,20 @@ def _frequent_combinations(examples: DataFrame, min_urls: int, settings: Mining)
     return itemsets.where(F.size("items") <= settings.max_tokens).select(tokens.alias("tokens"))
 
 
+def _confident_on_their_own(rules: DataFrame, examples: DataFrame, settings: Mining) -> DataFrame:
+    """The rules that are confident on the examples that no stronger rule fits, and have some."""
+    strongest = F.max(F.struct("rule.confidence", "rule.support", "rule.tokens"))["tokens"]
+    proven = (
+        _fitting_rules(examples, rules)
+        .groupBy("url", "blocked")
+        .agg(strongest.alias("tokens"))
+        .groupBy("tokens")
+        .agg((F.count_if("blocked") / F.count("*")).alias("own_confidence"))
+        .where(F.col("own_confidence") >= settings.min_confidence)
+    )
+    return rules.join(proven, "tokens", "left_semi")
+
+
 def _fitting_rules(
     rows: DataFrame, rules: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

@@ -108,6 +108,13 @@ def test_a_long_shared_path_does_not_blow_up_mining(spark):
     assert rows_of(url_rules.mine_rules(labelled(spark, rows))) == [(["host:bad"], 20, 1.0)]
 
 
+def test_a_rule_that_rides_on_a_stronger_one_is_pruned(spark):
+    rows = [(f"http://casino.example/{w}/{i}", True) for w in ("tips", "maps") for i in range(40)]
+    rows += [(f"http://wiki.example/tips/{i}", i == 0) for i in range(6)]
+    rows += [(f"http://wiki.example/maps/{i}", False) for i in range(60)]
+    assert rows_of(url_rules.mine_rules(labelled(spark, rows))) == [(["host:casino"], 80, 1.0)]
+
+
 def test_no_pages(spark, no_rules):
     assert no_rules.isEmpty() and url_rules.judge_urls(pages(spark, []), no_rules).isEmpty()
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import ascii_lower, let, texts_of
+from skyledger.llm.row_keys import chosen_rows, text_hash
 from skyledger.llm.skew import salted_lookup
 from skyledger.workspace import materialized
 
@@ -45,7 +46,8 @@ def find_copies(
     """Per row: `doc_id`, `keep_id`, `group_size`, `kept` and the `digest` of its normalised text.
 
     Of equal texts the smallest id stays, or the largest with `keep_largest_id`. Null and empty
-    texts are equal. A repeated row counts each time and gets the same verdict each time.
+    texts are equal. A repeated row counts each time and gets the same verdict each time. Two hashes
+    follow: `text_hash` tells apart rows that share an id, and `witness` texts that share a digest.
 
     `compare_texts` ends with a byte-for-byte check of every group, which raises `DigestCollision`
     rather than lose a text; it is the only step that shuffles texts. `run_entries` is the mean
@@ -57,8 +59,9 @@ def find_copies(
     ranked = F.bitwise_not if keep_largest_id else F.col
     texts = texts_of(documents)
     digests = materialized(
-        texts.withColumn("text", normalise(F.col("text"))).select(
+        texts.select("doc_id", text_hash(), normalise(F.col("text")).alias("text")).select(
             "doc_id",
+            "text_hash",
             digest(F.col("text")).alias("digest"),
             F.octet_length("text").alias("n_bytes"),
             F.xxhash64("text").alias("witness"),
@@ -76,19 +79,22 @@ def find_copies(
         "group_size",
         (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         "digest",
+        "text_hash",
         "witness",
     )
     if compare_texts:
         verdicts = materialized(verdicts, "copies")
         _require_equal_texts(verdicts, texts, normalise)
-    return verdicts.drop("witness")
+    return verdicts
 
 
 def drop_copies(documents: DataFrame, **options) -> DataFrame:
-    """The rows whose id `find_copies` keeps, given the same options; a repeated row stays once."""
-    kept = find_copies(documents, **options).where("kept").select("doc_id")
-    survivors = documents.join(kept, documents["doc_id"] == kept["doc_id"], "left_semi")
-    return survivors.dropDuplicates(["doc_id", "text"])
+    """Exactly one row of each text: the one that `find_copies` keeps, given the same options.
+
+    If several copies have the id that stays, a hash picks one. Rows without an id are left out.
+    """
+    kept = find_copies(documents, **options).where("kept").groupBy("doc_id", "digest", "witness")
+    return chosen_rows(documents, kept.agg(F.min("text_hash").alias("text_hash")))
 
 
 def _tree_merge(entries: DataFrame, rounds_per_shuffle: int, run_entries: int) -> DataFrame:

@@ -14,20 +14,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import pii_mentions
 from skyledger.llm.batches import flat_map_rows
-from skyledger.llm.columns import or_empty, texts_of
+from skyledger.llm.columns import texts_of
 from skyledger.llm.pii_wording import with_uses
+from skyledger.llm.row_keys import ROW_KEY, keyed_rows, text_hash
 from skyledger.llm.skew import salted_lookup
 from skyledger.workspace import materialized
 
 DISCOVERED = "identifier"
 KINDS = (*(recogniser.kind for recogniser in pii_mentions.RECOGNISERS), DISCOVERED)
 
-_TEXT = ["doc_id", "text_hash"]
 _MENTIONS = (
     "doc_id long, text_hash long, start int, end int, kind string, instance string, "
     "patterns array<string>"
@@ -64,8 +64,8 @@ def find_personal_data(
     A null or empty text has no spans, and a repeated row gets the same ones each time.
     """
     mentions = _mentions(documents)
-    rows = mentions.where("start IS NULL").select(*_TEXT)
-    found = rows.join(_spans_by_text(documents, mentions, seeds, settings), _TEXT, "left")
+    rows = mentions.where("start IS NULL").select(*ROW_KEY)
+    found = rows.join(_spans_by_text(documents, mentions, seeds, settings), ROW_KEY, "left")
     return found.select("doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
@@ -81,14 +81,12 @@ def mask_personal_data(
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t and _masked(t, own) for t, own in zip(texts, spans)], dtype=object)
 
-    rows = documents.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", _text_hash().alias("text_hash"), F.struct("*").alias("row")
-    )
     spans = _spans_by_text(documents, _mentions(documents), seeds, settings)
     # Only the texts that have spans are handed to Python.
     text = masked(F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")), "spans")
     return (
-        rows.join(spans, _TEXT, "left")
+        keyed_rows(documents)
+        .join(spans, ROW_KEY, "left")
         .select(F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row"))
         .select("row.*")
     )
@@ -126,14 +124,9 @@ def bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap = Bootstra
     return known
 
 
-def _text_hash() -> Column:
-    """Tells apart the texts of rows that share an id."""
-    return F.xxhash64(or_empty("text"))
-
-
 def _mentions(documents: DataFrame) -> DataFrame:
     """A row per mention, and per document one without `start` that stands for the document."""
-    texts = texts_of(documents).withColumn("text_hash", _text_hash())
+    texts = texts_of(documents).select("*", text_hash())
     return materialized(flat_map_rows(texts, _mention_rows, _MENTIONS), "mentions")
 
 
@@ -171,7 +164,7 @@ def _spans_by_text(
     ordered = F.sort_array(F.collect_set(F.struct(order.alias("order"), "kind", "start", "end")))
     return (
         recognised.unionByName(discovered.withColumn("kind", F.lit(DISCOVERED)))
-        .groupBy(*_TEXT)
+        .groupBy(*ROW_KEY)
         .agg(F.transform(ordered, lambda span: span.dropFields("order")).alias("spans"))
     )
 

@@ -130,7 +130,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts equal but for the case of A to Z; the largest id stays."""
     copies = exact_dedup.find_copies(_table(spark, data_dir, "documents"), keep_largest_id=True)
-    return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return copies.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def token_file_contents(

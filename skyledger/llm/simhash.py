@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 from skyledger.llm import vantage_tree
 from skyledger.llm.batches import Batches, flat_map_rows, map_batches, rows_in
 from skyledger.llm.columns import texts_of
+from skyledger.llm.row_keys import ROW_KEY, chosen_rows, text_hash
 from skyledger.llm.skew import salted_lookup
 from skyledger.llm.vantage_tree import Probes
 from skyledger.operators.components import component_roots
@@ -53,13 +54,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """`doc_id` and `fingerprint` of every row."""
+    """`doc_id`, `text_hash` and `fingerprint` of every row."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
     return flat_map_rows(
-        texts_of(documents).withColumn("text", F.col("text").cast("binary")),
-        lambda doc_id, text: [(doc_id, fingerprint(text, shingle_words))],
-        "doc_id long, fingerprint long",
+        texts_of(documents).select("doc_id", text_hash(), F.col("text").cast("binary")),
+        lambda doc_id, hashed, text: [(doc_id, hashed, fingerprint(text, shingle_words))],
+        "doc_id long, text_hash long, fingerprint long",
     )
 
 
@@ -83,30 +84,38 @@ def near_duplicate_groups(
     have fingerprint 0 and link like any other. A repeated row gets the same answer each time.
     """
     prints = materialized(fingerprints(documents, shingle_words), "fingerprints")
-    classes = materialized(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes"
-    )
-    links = _search(classes.select("fingerprint"), max_distance, shard_size, _spanning_stars)
-    roots = component_roots(materialized(links, "links")).withColumnRenamed("node", "fingerprint")
-    rooted = materialized(
-        classes.join(roots, "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        ),
-        "components",
-    )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted_classes(prints, max_distance, shard_size)
+    names = rooted.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
     named = salted_lookup(rooted, names, ["root"], spread_by="fingerprint")
     return salted_lookup(prints, named, ["fingerprint"], spread_by="doc_id").select(
         "doc_id", "fingerprint", "component_id"
     )
 
 
-def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """The row with the smallest id of each of the `near_duplicate_groups`; if repeated, once."""
-    groups = near_duplicate_groups(documents, **options)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("component_id")
-    survivors = documents.join(kept, documents["doc_id"] == kept["component_id"], "left_semi")
-    return survivors.dropDuplicates(["doc_id", "text"])
+def drop_near_duplicates(
+    documents: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    shard_size: int = SHARD_SIZE,
+) -> DataFrame:
+    """Exactly one row of each of the `near_duplicate_groups`: the one with the smallest id.
+
+    If several of a group's texts have that id, a hash picks one. Rows without an id are left out.
+    """
+    rooted = _rooted_classes(fingerprints(documents, shingle_words), max_distance, shard_size)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return chosen_rows(documents, firsts.select("first.*"))
+
+
+def _rooted_classes(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Per distinct `fingerprint`: the key of its `first` row, and the `root` of its component."""
+    classes = materialized(
+        prints.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY)).alias("first")), "classes"
+    )
+    links = _search(classes.select("fingerprint"), max_distance, shard_size, _spanning_stars)
+    roots = component_roots(materialized(links, "links")).withColumnRenamed("node", "fingerprint")
+    rooted = classes.join(roots, "fingerprint", "left")
+    return materialized(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "components")
 
 
 def _search(

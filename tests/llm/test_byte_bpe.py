@@ -59,7 +59,7 @@ def test_every_character_is_split_as_in_the_library(vocabulary):
     encode = library_encoding(vocabulary(RANKS)).encode_ordinary
     unsplit = library_encoding(vocabulary(RANKS), "(?s).+").encode_ordinary
     splitter = Splitter(byte_bpe.SPLIT_PATTERN)
-    # The apostrophe opens a contraction after a letter or a digit, and joins any other character.
+    # The apostrophe opens a contraction after a letter or digit, and joins any other character.
     for first in (*range(0, 0xD800, 0x800), *range(0xE000, 0x40000, 0x800)):
         text = "".join(f"{chr(code)}'s " for code in range(first, first + 0x800))
         assert [i for piece in splitter.split(text) for i in unsplit(piece)] == encode(text)

@@ -65,6 +65,13 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     assert rows_of(kept) == rows_of(corpus.where("doc_id IN (2, 4)").distinct())
 
 
+def test_ids_that_several_texts_share_let_no_copy_through(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (3, "c"), (3, "C"), (4, None), (4, "")]
+    kept = exact_dedup.drop_copies(documents(spark, rows), keep_largest_id=True, digest=F.length)
+    texts = [(i, text.lower()) for i, text in identified(rows_of(kept, "doc_id", "text"))]
+    assert texts == [(1, "b"), (2, "a"), (3, "c"), (4, "")]
+
+
 def test_no_documents(spark):
     assert exact_dedup.drop_copies(documents(spark, [])).isEmpty()
 

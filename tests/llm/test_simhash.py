@@ -96,6 +96,15 @@ def test_dropping_keeps_one_whole_row_per_group(spark):
     assert rows_of(simhash.drop_near_duplicates(corpus)) == expected
 
 
+def test_ids_that_several_texts_share_let_no_near_copy_through(spark):
+    one, two, three = (prose(seed, 80) for seed in range(3))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three + " ")]
+    kept = rows_of(simhash.drop_near_duplicates(documents(spark, rows)), "doc_id", "text")
+    assert [(i, text.split()) for i, text in kept] == [
+        (i, text.split()) for i, text in enumerate([one, two, three], start=1)
+    ]
+
+
 def test_no_documents(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
 

@@ -12,10 +12,12 @@ call after the results it depends on. Long conversations are handled in bounded
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.frames import union_all
 from skyledger.llm.columns import or_empty
 from skyledger.llm.skew import salted_lookup
 from skyledger.llm.tool_schemas import Schema, argument_problems
@@ -30,6 +32,7 @@ _TOOL_COLUMNS = {"call_id": "string", "tool": "string", "depends_on": "array<str
 _CALL_KEY = ["conv_id", "call_id"]
 _LAST_TURN = 2**63 - 1
 _TURN_BLOCK_BITS = 8
+_SET_ASIDE_INTERVAL = 6
 
 
 def link_tool_calls(
@@ -132,6 +135,9 @@ def _scheduled(calls: DataFrame) -> DataFrame:
     Calls sort by anchor, then by the length of that chain. A call that isn't after one it depends
     on is pushed behind it, until none moves; a log that is in order settles at once. A push that
     comes back to a call in its own chain closes a cycle, and is left undone.
+
+    Conversations that have settled are set aside at growing intervals, so one long chain doesn't
+    make every pass read all calls.
     """
     places = materialized(
         calls.groupBy(*_CALL_KEY)
@@ -141,13 +147,23 @@ def _scheduled(calls: DataFrame) -> DataFrame:
     )
     needs = calls.select(*_CALL_KEY, F.explode("depends_on").alias("needed")).dropna().distinct()
     needs = materialized(needs, "dependencies")
-    while True:
+    settled = []
+    for n_passes in count(1):
         checked = materialized(_with_pushes(places, needs), "calls")
-        if checked.where("push IS NOT NULL").isEmpty():
-            return checked.drop("push")
+        pushed = checked.where("push IS NOT NULL")
+        if pushed.isEmpty():
+            break
+        if n_passes == _SET_ASIDE_INTERVAL ** len(settled):
+            moving = pushed.select("conv_id").distinct()
+            settled.append(join_dimension(checked, moving, ["conv_id"], "left_anti"))
+            checked, needs = (
+                materialized(join_dimension(rows, moving, ["conv_id"], "left_semi"), "moving")
+                for rows in (checked, needs)
+            )
         places = checked.withColumns(
             {name: F.coalesce(f"push.{name}", name) for name in ("anchor", "pushed_by")}
         ).select(*places.columns)
+    return union_all([*settled, checked]).drop("push")
 
 
 def _with_pushes(places: DataFrame, needs: DataFrame) -> DataFrame:

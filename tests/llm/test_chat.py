@@ -95,6 +95,15 @@ def test_shuffled_logs_are_put_in_topological_order(spark):
         assert all(position[conv_id, other, chat.RESULT] < own for other in needed)
 
 
+def test_chains_logged_backwards_settle_whatever_their_length(spark):
+    lengths = (1, 2, 4, 9)
+    rows = [call(n, -i, f"c{i}", *[f"c{i - 1}"][:i]) for n in lengths for i in range(n)]
+    linked = chat.link_tool_calls(log(spark, rows), SCHEMAS)
+    assert rows_of(linked, "conv_id", "position", "turn", "problems") == [
+        (n, i, -i, ["unanswered_call"]) for n in lengths for i in range(n)
+    ]
+
+
 def test_faulty_messages_stay_and_are_named(spark):
     cases = {
         "cyclic_dependency": [call(0, 0, "a", "b"), call(0, 1, "b", "a"), call(0, 2, "c", "c")]

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from skyledger.llm import pii_mentions
 from skyledger.llm.batches import flat_map_rows
 from skyledger.llm.columns import texts_of
+from skyledger.llm.pii_mentions import DISCOVERED
 from skyledger.llm.pii_wording import with_uses
 from skyledger.llm.row_keys import ROW_KEY, keyed_rows, text_hash
 from skyledger.llm.skew import salted_lookup
 from skyledger.workspace import materialized
 
-DISCOVERED = "identifier"
 KINDS = (*(recogniser.kind for recogniser in pii_mentions.RECOGNISERS), DISCOVERED)
 
 _MENTIONS = (
@@ -59,6 +59,7 @@ def find_personal_data(
     """Per row: `doc_id` and its `spans` of `kind`, `start` and `end`, in code points.
 
     Spans are ordered by `KINDS`, then by start; recognised ones of different kinds may overlap.
+    A card or phone number that runs into a neighbouring number is reported as an `identifier`.
     `seeds` may name further known identifiers in a column `value`. An instance is the same in any
     case, counts once however often it is repeated, and once known is reported wherever it occurs.
     A null or empty text has no spans, and a repeated row gets the same ones each time.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 # How many tokens before and after its slot a pattern may have.
 CONTEXT_SHAPES = ((1, 0), (2, 0), (1, 1), (0, 2))
+# The kind of whatever is found beyond the `RECOGNISERS`.
+DISCOVERED = "identifier"
 
 _CONTEXT_CHARS = 64
 _MIN_CANDIDATE_CHARS, _MIN_CANDIDATE_DIGITS = 6, 4
@@ -92,15 +94,31 @@ RECOGNISERS = (
         lambda text: len(_digits(text)) >= 2,
     ),
 )
+# Next to another number, a card or phone number is part of one match that is too long to be valid.
+# These patterns stop where the usual layouts do. So that lists of years or measurements don't fit,
+# a spaced card needs a bank's leading digit, and a phone number a group of three digits.
+_BESIDE_OTHER_NUMBERS = (
+    Recogniser(
+        DISCOVERED,
+        _DIGITS,
+        re.compile(r"(?a)\b(?=(\d{16,19}|\d{4}(?:-\d{4}){3}|[3-6]\d{3}(?: \d{4}){3})\b)"),
+        _is_card,
+    ),
+    Recogniser(
+        DISCOVERED,
+        "+",
+        re.compile(r"(?a)(\+\d(?:[ ()-]{0,3}\d){7,14}|\+\d{1,3}(?:\.\d{3,4}){3})(?=[).-]{0,2} )"),
+        lambda text: re.search("[0-9]{3}", text) is not None,
+    ),
+)
 
 
 def mentions(text: str) -> list[Mention]:
     """The recognised spans, and the tokens outside them that look like some identifier."""
     if not any(clue in text for clue in _DIGITS + "@"):
         return []
-    sure = sorted(found for recogniser in RECOGNISERS for found in recogniser.find(text))
-    starts = [mention.start for mention in sure]
-    reach = list(accumulate((mention.end for mention in sure), max, initial=0))
+    sure = _sure_mentions(text)
+    starts, reach = _starts_and_reach(sure)
     return sure + [
         Mention(*match.span(), None)
         for match in _IDENTIFIER.finditer(text)
@@ -126,6 +144,19 @@ def patterns_around(text: str, mention: Mention) -> list[str]:
     ]
 
 
+def _sure_mentions(text: str) -> list[Mention]:
+    """In order, the recognised spans and the valid numbers that none of these covers."""
+    plain = sorted(found for recogniser in RECOGNISERS for found in recogniser.find(text))
+    starts, reach = _starts_and_reach(plain)
+    crowded = (found for recogniser in _BESIDE_OTHER_NUMBERS for found in recogniser.find(text))
+    return sorted(plain + [m for m in crowded if reach[bisect_right(starts, m.start)] < m.end])
+
+
+def _starts_and_reach(ordered: list[Mention]) -> tuple[list[int], list[int]]:
+    """Where each mention starts, and the furthest end among the first 0, 1, 2, ... of them."""
+    return [m.start for m in ordered], list(accumulate((m.end for m in ordered), max, initial=0))
+
+
 def _is_candidate(token: str) -> bool:
     if len(token) < _MIN_CANDIDATE_CHARS or token.isalpha():
         return False

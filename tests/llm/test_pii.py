@@ -4,6 +4,7 @@ import hashlib
 import re
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -69,6 +70,26 @@ def test_long_runs_take_linear_time():
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("ring +1 (843) 555-0172 10.20.30.40", ["+1 (843) 555-0172"]),
+        ("ring +1.843.555.0172. 123456 items", ["+1.843.555.0172"]),
+        ("4111111111111111 5555555555554444", ["4111111111111111", "5555555555554444"]),
+        ("3001 4111 1111 1111 1111 12 2031", ["4111 1111 1111 1111"]),
+        ("3000 4111 1111 1111 1111 12 2031", ["3000 4111 1111 1111", "4111 1111 1111 1111"]),
+        ("no 7 4111-1111-1111-1111", ["4111-1111-1111-1111"]),
+        ("+1 (843) 555-0172 and 4111111111111111 stand alone", []),
+        ("1234567890123456 1234567890123457", []),
+        (" ".join(map(str, range(1900, 2030))), []),
+        ("+12.5 13.75 14.25 15.5 16.75 11.25", []),
+        ("+1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", []),
+    ],
+)
+def test_valid_numbers_are_found_beside_other_numbers(text, expected):
+    assert [text[m.start : m.end] for m in mentions(text) if m.kind == pii.DISCOVERED] == expected
+
+
 CHAIN = [
     *(f"please ring +44 20 7946 000{i}" for i in range(9)),
     *(f"please ring 555-010{i}" for i in range(3)),
@@ -126,6 +147,7 @@ def test_masking_replaces_spans_and_nothing_else(spark):
         (4, "version 1.2.3.400 of 2024", "version 1.2.3.400 of 2024"),
         (5, None, None),
         (6, "", ""),
+        (7, "ring +1 (843) 555-0172 10.20.30.40", "ring [IDENTIFIER] [IP]"),
     ]
     masked = pii.mask_personal_data(documents(spark, [case[:2] for case in cases]))
     assert rows_of(masked) == rows_of(documents(spark, [case[::2] for case in cases]))

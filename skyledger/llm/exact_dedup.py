@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import ascii_lower, let, texts_of
-from skyledger.llm.row_keys import chosen_rows, text_hash
+from skyledger.llm.row_keys import ROW_KEY, keyed_rows, text_hash
 from skyledger.llm.skew import salted_lookup
 from skyledger.workspace import materialized
 
@@ -88,13 +88,31 @@ def find_copies(
     return verdicts
 
 
-def drop_copies(documents: DataFrame, **options) -> DataFrame:
+def drop_copies(
+    documents: DataFrame,
+    normalise: Callable[[Column], Column] = ascii_lower,
+    compare_texts: bool = True,
+    **options,
+) -> DataFrame:
     """Exactly one row of each text: the one that `find_copies` keeps, given the same options.
 
     If several copies have the id that stays, a hash picks one. Rows without an id are left out.
+
+    All rows are shuffled once, to meet their verdicts. Only the members of groups go on to be
+    compared, and the job fails if one's text differs from that of the row that stays.
     """
-    kept = find_copies(documents, **options).where("kept").groupBy("doc_id", "digest", "witness")
-    return chosen_rows(documents, kept.agg(F.min("text_hash").alias("text_hash")))
+    found = find_copies(documents, normalise, compare_texts=False, **options)
+    judged = keyed_rows(documents).join(materialized(found.distinct(), "copies"), ROW_KEY)
+    text = normalise(F.coalesce("row.text", F.lit(""))) if compare_texts else F.lit("")
+    collision = F.format_string("Document %d shares its digest with a different text", "keep_id")
+    kept_row = F.min_by(F.when(F.col("kept"), F.col("row")), F.struct(~F.col("kept"), "text_hash"))
+    survivors = (
+        judged.where("group_size > 1")
+        .groupBy("keep_id", "digest", "witness", text.alias("text"))
+        .agg(kept_row.alias("row"))
+        .select(F.coalesce("row", F.raise_error(collision)).alias("row"))
+    )
+    return judged.where("group_size = 1").select("row").union(survivors).select("row.*")
 
 
 def _tree_merge(entries: DataFrame, rounds_per_shuffle: int, run_entries: int) -> DataFrame:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -57,6 +58,8 @@ def test_a_collision_of_both_hashes_is_an_error_not_a_loss(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0).cast("long"))
     with pytest.raises(exact_dedup.DigestCollision):
         exact_dedup.find_copies(documents(spark, [(1, "ab"), (2, "cd")]), digest=F.length)
+    with pytest.raises(Exception, match="Document 1 shares its digest"):
+        exact_dedup.drop_copies(documents(spark, [(1, "ab"), (2, "cd")]), digest=F.length).collect()
 
 
 def test_dropping_keeps_one_whole_row_per_text(spark):
@@ -72,6 +75,17 @@ def test_ids_that_several_texts_share_let_no_copy_through(spark):
     assert texts == [(1, "b"), (2, "a"), (3, "c"), (4, "")]
 
 
+def test_dropping_reads_and_shuffles_the_rows_once(spark, rows, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents(spark, rows).write.parquet(str(tmp_path / "corpus"))
+    kept = exact_dedup.drop_copies(spark.read.parquet(str(tmp_path / "corpus")))
+    expected = {(keep_id, digest) for _, keep_id, _, _, digest in grouped_by_hand(rows, min)}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(i for i, _ in expected)
+
+    plan = kept._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#", plan)) == 1
+
+
 def test_no_documents(spark):
     assert exact_dedup.drop_copies(documents(spark, [])).isEmpty()
 

@@ -9,13 +9,14 @@ rules that a URL has to be tested against. Everything runs in the JVM.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.frames import union_all
 from skyledger.llm.columns import ascii_lower
 from skyledger.llm.skew import salted_lookup
 from skyledger.llm.urls import host_of, path_of, query_of
@@ -44,8 +45,8 @@ class Mining:
 
     A rule has up to `max_tokens` tokens. It must fit `min_urls` blocked URLs and the share
     `min_support` of them all, and `min_confidence` of the labelled URLs it fits must be blocked.
-    FP-growth lists every subset of a frequent basket, so a URL proposes combinations only from its
-    `basket_tokens` most incriminating tokens. Rules are counted and applied on all tokens.
+    FP-growth lists every subset of a frequent basket, so URLs with more than `basket_tokens`
+    frequent tokens are mined level by level instead. That choice never changes the rules.
     """
 
     min_support: float = 0.002
@@ -141,7 +142,7 @@ def longest_fit(listed: Sequence[ListedRule], host: Column, path: Column) -> Col
 
 
 def _frequent_combinations(examples: DataFrame, min_urls: int, settings: Mining) -> DataFrame:
-    """The `tokens`, rarest first, that at least `min_urls` blocked URLs have in common."""
+    """The `tokens`, rarest first, that `min_urls` blocked URLs share and that may be a rule."""
     occurrences = examples.select("url", "blocked", F.explode("tokens").alias("token"))
     frequent = (
         occurrences.groupBy("token")
@@ -150,19 +151,59 @@ def _frequent_combinations(examples: DataFrame, min_urls: int, settings: Mining)
     )
     # An item starts with its token's count, so that sorting items puts the rarest first.
     item = F.format_string("%019d %s", "n_urls", "token").alias("item")
-    ranked = F.sort_array(F.collect_list(F.struct(F.expr("n_blocked / n_urls"), item)), asc=False)
     baskets = materialized(
-        salted_lookup(occurrences.where("blocked"), frequent, ["token"], spread_by="url")
-        .groupBy("url")
-        .agg(F.slice(ranked["item"], 1, settings.basket_tokens).alias("items"))
-        .select("items"),
+        salted_lookup(occurrences, frequent, ["token"], spread_by="url")
+        .groupBy("url", "blocked")
+        .agg(F.sort_array(F.collect_list(item)).alias("items"))
+        .select("items", "blocked", (F.size("items") > settings.basket_tokens).alias("is_long")),
         "url-baskets",
     )
+    short = baskets.where("blocked AND NOT is_long")
     n_partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    support = (min_urls - 0.5) / max(baskets.count(), min_urls)
-    itemsets = FPGrowth(minSupport=support, numPartitions=n_partitions).fit(baskets).freqItemsets
+    support = (min_urls - 0.5) / max(short.count(), min_urls)
+    grown = FPGrowth(minSupport=support, numPartitions=n_partitions).fit(short).freqItemsets
+    # An itemset that no long basket holds has all its support in the short ones, so none is missed.
+    itemsets = [grown.where(F.size("items") <= settings.max_tokens).select("items")]
+    if not baskets.where("blocked AND is_long").isEmpty():
+        itemsets += _itemsets_of_long_baskets(baskets, min_urls, settings)
     tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
-    return itemsets.where(F.size("items") <= settings.max_tokens).select(tokens.alias("tokens"))
+    return union_all(itemsets).select(tokens.alias("tokens")).distinct()
+
+
+def _itemsets_of_long_baskets(
+    baskets: DataFrame, min_urls: int, settings: Mining
+) -> Iterator[DataFrame]:
+    """Size by size, the `items` that `min_urls` blocked baskets hold, at least one of them long.
+
+    Each level extends the itemsets of the one before by a later item of the same basket. Whatever
+    contains a confident itemset, or an item that rules out no further URL, could only lengthen
+    another rule, and so is left out.
+    """
+    distinct = materialized(
+        baskets.groupBy(F.col("items").alias("tokens"), "blocked", "is_long").count(), "url-baskets"
+    )
+    nothing = F.struct(F.array(), F.lit(None)).cast("struct<tokens:array<string>,n_urls:long>")
+    stems = distinct.withColumn("rule", nothing)
+    last = F.coalesce(F.array_max("rule.tokens"), F.lit(""))
+    for size in range(1, settings.max_tokens + 1):
+        level = materialized(
+            stems.withColumn("item", F.explode(F.filter("tokens", lambda item: item > last)))
+            .groupBy(F.array_append("rule.tokens", F.col("item")).alias("items"))
+            .agg(
+                F.sum("count").alias("n_urls"),
+                F.sum(F.when(F.col("blocked"), F.col("count"))).alias("support"),
+                F.max("rule.n_urls").alias("stem_urls"),
+                F.bool_or(F.col("blocked") & F.col("is_long")).alias("in_long"),
+            )
+            .where(F.col("in_long") & (F.col("support") >= min_urls))
+            .where("n_urls IS DISTINCT FROM stem_urls"),
+            "url-itemsets",
+        )
+        yield level.select("items")
+        unsure = level.where(F.col("support") / F.col("n_urls") < settings.min_confidence)
+        if size == settings.max_tokens or unsure.isEmpty():
+            return
+        stems = _fitting_rules(distinct, unsure.select(F.col("items").alias("tokens"), "n_urls"))
 
 
 def _confident_on_their_own(rules: DataFrame, examples: DataFrame, settings: Mining) -> DataFrame:

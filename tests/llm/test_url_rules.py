@@ -108,6 +108,40 @@ def test_a_long_shared_path_does_not_blow_up_mining(spark):
     assert rows_of(url_rules.mine_rules(labelled(spark, rows))) == [(["host:bad"], 20, 1.0)]
 
 
+def test_long_urls_give_the_rules_that_brute_force_finds(spark):
+    # Made-up URLs. Each word of the slug is more often blocked than `free` or `pills` alone.
+    slug = [letter * 3 for letter in "abcdefghijklmn"]
+    groups = [
+        ("free", ["pills", *slug], True, 5),
+        ("free", ["pills"], True, 4),
+        ("shop", ["tips", "deals", *slug], True, 8),
+        ("casino", ["maps"], True, 8),
+        ("shop", ["tips", *slug], False, 3),
+        ("shop", ["deals", *slug], False, 3),
+        ("wiki", ["tips", "deals", *slug], False, 3),
+        ("free", ["tips", "deals"], False, 20),
+        ("shop", ["pills", "tips"], False, 20),
+        ("shop", ["maps", "deals"], False, 20),
+    ]
+    rows, fits, supports = [], Counter(), Counter()
+    for host, words, blocked, n in groups:
+        rows += [(f"http://{host}.example/{'-'.join(words)}/{i}", blocked) for i in range(n)]
+        tokens = [f"host:{host}", "host:example", *(f"path:{word}" for word in words)]
+        subsets = [frozenset(c) for size in (1, 2, 3) for c in combinations(tokens, size)] * n
+        fits.update(subsets)
+        supports.update(subsets * blocked)
+    confident = {rule for rule, n in supports.items() if n >= 8 and n >= 0.8 * fits[rule]}
+    expected = {
+        rule: (supports[rule], supports[rule] / fits[rule])
+        for rule in confident
+        if not any(other < rule for other in confident)
+    }
+    assert sorted(map(len, expected)) == [1, 2, 3]
+    assert expected[frozenset(["host:free", "path:pills"])] == (9, 1.0)
+    mined = url_rules.mine_rules(labelled(spark, rows))
+    assert {frozenset(row.tokens): row[1:] for row in mined.collect()} == expected
+
+
 def test_a_rule_that_rides_on_a_stronger_one_is_pruned(spark):
     rows = [(f"http://casino.example/{w}/{i}", True) for w in ("tips", "maps") for i in range(40)]
     rows += [(f"http://wiki.example/tips/{i}", i == 0) for i in range(6)]

@@ -1,10 +1,11 @@
 """Packing related documents into the same training sequence, by lexical retrieval.
 
 Documents are tokenised once and dealt to index shards by the min-hash of their words, so two
-documents are routed alike with a chance equal to the overlap of their vocabularies. Each shard
-builds a BM25 inverted index, weighted by the statistics of the whole corpus. A seed document opens
-a window, and its best-scoring unused neighbours fill it. The one that overflows is cut and seeds
-the next window, so only a shard's last sequence has padding.
+documents are routed alike with a chance equal to the overlap of their vocabularies. Further
+min-hashes split the routes that are wider than a shard. Each shard builds a BM25 inverted index,
+weighted by the statistics of the whole corpus. A seed document opens a window, and its best-scoring
+unused neighbours in the shard fill it. The one that overflows is cut and seeds the next window, so
+only a shard's last sequence has padding.
 """
 
 from __future__ import annotations
@@ -22,7 +23,13 @@ from skyledger.llm.columns import texts_of
 from skyledger.llm.tokens import share_tokenizer, text_encoder
 from skyledger.workspace import materialized
 
-_ENCODED = "doc_id long, ids binary, n_tokens long, n_words long, route long"
+# Each odd factor puts the terms in another order, and so gives another min-hash.
+_FORKS = {"fork_1": 0x9E3779B1, "fork_2": 0x85EBCA77, "fork_3": 0xC2B2AE3D, "fork_4": 0x27D4EB2F}
+_BRANCHES_PER_SHARD = 16
+
+_ENCODED = "doc_id long, ids binary, n_tokens long, n_words long, route long, " + ", ".join(
+    f"{fork} long" for fork in _FORKS
+)
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -55,9 +62,11 @@ def pack_by_retrieval(
             encoder = text_encoder(tokenizer.value)
             ids, bounds = encoder.encode(batch["text"], end_id)
             terms, term_bounds = word_terms(encoder, ids, bounds)
-            route = np.minimum.reduceat(terms, term_bounds[:-1])
+            starts = term_bounds[:-1]
+            route = np.minimum.reduceat(terms, starts)
+            forks = [np.minimum.reduceat(~terms * np.uint32(k), starts) for k in _FORKS.values()]
             sizes = np.diff(bounds), np.diff(term_bounds)
-            yield batch["doc_id"], binary_cells(ids, bounds), *sizes, route
+            yield batch["doc_id"], binary_cells(ids, bounds), *sizes, route, *forks
 
     encoded = materialized(map_batches(texts_of(documents), encode, _ENCODED), "encoded")
     statistics = spark.sparkContext.broadcast(corpus_statistics(encoded, tokenizer))
@@ -125,9 +134,10 @@ def fill_windows(
 def _sharded(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     """`doc_id`, `ids` and a `shard` of about `shard_tokens`, however uneven the routes are.
 
-    Routes are laid end to end, each as wide as its tokens, and the line is cut evenly. A document
-    takes a pseudo-random place in its route, so a crowded route spreads over many shards. A route
-    is a term, so the window and the broadcast here hold at most `bm25.N_TERMS` rows.
+    Routes are laid end to end, each as wide as its tokens, and the line is cut evenly. A crowded
+    route is split by one further min-hash after another. A document takes a pseudo-random place in
+    what remains, so even a crowd of copies spreads over many shards. A route is a term, so the
+    window and the broadcast here hold at most `bm25.N_TERMS` rows.
     """
     width = F.col("width")
     routes = (
@@ -135,7 +145,30 @@ def _sharded(encoded: DataFrame, shard_tokens: int) -> DataFrame:
         .agg(F.sum("n_tokens").alias("width"))
         .withColumn("first", F.sum(width).over(Window.orderBy("route")) - width)
     )
+    routed = encoded.join(F.broadcast(materialized(routes, "routes")), "route")
+    for fork in _FORKS:
+        routed = _split_crowded(routed, fork, shard_tokens)
     place = F.col("first") + F.pmod(F.xxhash64("doc_id"), width)
-    return encoded.join(F.broadcast(routes), "route").select(
-        F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids"
+    return routed.select(F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids")
+
+
+def _split_crowded(routed: DataFrame, fork: str, shard_tokens: int) -> DataFrame:
+    """In routes wider than a shard, narrow `first` and `width` to the branch of min-hash `fork`.
+
+    Min-hashes share branches, so the broadcast holds about `_BRANCHES_PER_SHARD` rows per shard.
+    """
+    width, own = F.col("width"), F.col("branch_width")
+    branch = F.pmod(F.xxhash64(fork), F.ceil(_BRANCHES_PER_SHARD * width / shard_tokens))
+    routed = routed.withColumn("branch", F.when(width > shard_tokens, branch))
+    before = F.sum(own).over(Window.partitionBy("first").orderBy("branch")) - own
+    branches = (
+        routed.where("branch IS NOT NULL")
+        .groupBy("first", "branch")
+        .agg(F.sum("n_tokens").alias("branch_width"))
+        .withColumn("branch_first", F.col("first") + before)
+    )
+    return (
+        routed.join(F.broadcast(materialized(branches, "routes")), ["first", "branch"], "left")
+        .withColumns({name: F.coalesce(f"branch_{name}", name) for name in ("first", "width")})
+        .drop("branch", "branch_first", "branch_width")
     )

@@ -1,13 +1,15 @@
 import math
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import bm25, packing, plans
 from skyledger.llm.batches import bounds_of
+from skyledger.llm.tokens import share_tokenizer, text_encoder
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, identified, odd_rows, prose
 from tests.llm.encoding import as_uint32, library_encoder
@@ -82,6 +84,22 @@ def test_sequences_hold_documents_of_one_topic(spark, vocabulary):
     assert len(sequences) == math.ceil(n_ids / 512)
 
 
+def test_a_crowded_route_keeps_documents_of_one_vocabulary_together(spark, vocabulary):
+    # Made-up words. The one with the smallest term gives all documents the same first min-hash.
+    words = list(map("".join, product("bdgkmnst", "aeiou", "lmnprst")))
+    path = vocabulary(VOCABULARY)
+    encoder = text_encoder(share_tokenizer(spark, path).value)
+    terms, bounds = bm25.word_terms(encoder, *encoder.encode(pa.array(words), 2))
+    common = words.pop(terms[bounds[:-1]].argmin())
+    rows = [(i, " ".join([common] * (1 + i // 24) + words[i % 24 :: 24])) for i in range(240)]
+    pieces = packing.pack_by_retrieval(documents(spark, rows), path, 2, 64, shard_tokens=1000)
+    shards = defaultdict(set)
+    for piece in pieces.collect():
+        shards[piece.doc_id % 24].add(piece.sequence_id >> 32)
+    assert len(set().union(*shards.values())) > 4
+    assert max(map(len, shards.values())) <= 2
+
+
 def test_no_documents(spark, vocabulary):
     assert packing.pack_by_retrieval(documents(spark, []), vocabulary(VOCABULARY), 2).isEmpty()
 

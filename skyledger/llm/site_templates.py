@@ -1,9 +1,9 @@
 """Extracting the main text of web pages by removing each site's template.
 
 Every page is parsed once into text blocks and hashed element subtrees. Spark counts the subtrees
-per host, and those that recur across many of its pages are deleted from all of them. What differs
-on every page, such as adverts and reader comments, can't be found by counting; it is left to the
-markup: tags, roles and class names.
+per host and per section, which is the first folder of a host's paths. Those that recur across many
+pages of either are deleted from all its pages. What differs on every page, such as adverts and
+reader comments, can't be found by counting; it is left to the markup: tags, roles and class names.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from skyledger.llm.batches import flat_map_rows
 from skyledger.llm.columns import let, or_empty
 from skyledger.llm.html_outline import UNMARKED, outline_of
 from skyledger.llm.skew import salted_lookup
-from skyledger.llm.urls import host_of
+from skyledger.llm.urls import host_of, path_of
 from skyledger.workspace import materialized
 
 BROADCAST_BYTES = 32 << 20
 
+_SCOPES = ("host", "section")
 _OUTLINES = (
-    "page_id long, url string, host string, content long, "
+    "page_id long, url string, host string, section string, content long, "
     "blocks array<struct<text:string,zone:byte>>, "
     "subtrees array<struct<hash:long,first:int,end:int,is_prose:boolean>>"
 )
@@ -34,14 +35,14 @@ _OUTLINES = (
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's different pages a subtree must occur to be part of its template."""
+    """On how many different pages of a host or section a subtree must occur to be template."""
 
     min_pages: int
     min_share: float
 
     def holds(self) -> Column:
         n_pages = F.col("n_pages")
-        return (n_pages >= self.min_pages) & (n_pages >= self.min_share * F.col("host_pages"))
+        return (n_pages >= self.min_pages) & (n_pages >= self.min_share * F.col("scope_pages"))
 
 
 def extract_main_text(
@@ -61,16 +62,13 @@ def extract_main_text(
     Null HTML gives an empty text. A page without a host has no template. Every row is returned,
     with or without an id. Templates are broadcast up to `broadcast_bytes`, else joined by salt.
     """
+    url = F.col("url")
     located = pages.select(
-        F.col("page_id").cast("long"), "url", host_of(F.col("url")), or_empty("html")
+        F.col("page_id").cast("long"), url, host_of(url), _section_of(url), or_empty("html")
     )
     outlines = materialized(flat_map_rows(located, _outline_row, _OUTLINES), "outlines", "zstd")
     templates = materialized(_templates(outlines, layout, prose), "templates")
-    row_bytes = F.octet_length("host") + 8 * (F.size("layout") + F.size("prose")) + 64
-    if (templates.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
-        matched = outlines.join(F.broadcast(templates), "host", "left")
-    else:
-        matched = salted_lookup(outlines, templates, ["host"], "page_id", "left")
+    matched = _with_templates(outlines, templates, broadcast_bytes)
 
     blocks, deleted = F.col("blocks"), F.col("deleted")
     numbers = F.array_except(F.transform(blocks, lambda _, i: i), deleted)
@@ -84,7 +82,14 @@ def extract_main_text(
     )
 
 
-def _outline_row(page_id: int | None, url: str | None, host: str, html: str) -> Iterator[tuple]:
+def _section_of(url: Column) -> Column:
+    """The host and the path's first folder. A host's pages outside any folder are one section."""
+    return F.concat_ws("/", host_of(url), F.regexp_extract(path_of(url), "^/([^/]*)/", 1))
+
+
+def _outline_row(
+    page_id: int | None, url: str | None, host: str, section: str, html: str
+) -> Iterator[tuple]:
     outline = outline_of(html)
     best = max([UNMARKED, *(zone for _, zone in outline.blocks)])
     likely = [text if zone == best else "" for text, zone in outline.blocks]
@@ -94,31 +99,33 @@ def _outline_row(page_id: int | None, url: str | None, host: str, html: str) ->
         for digest, first, end, is_prose in outline.subtrees
     ]
     content = xxh64_intdigest("".join(likely).encode()) >> 1
-    yield page_id, url, host, content, outline.blocks, subtrees
+    yield page_id, url, host, section, content, outline.blocks, subtrees
 
 
 def _templates(outlines: DataFrame, layout: Recurrence, prose: Recurrence) -> DataFrame:
-    """Per `host`, the hashes that recur enough for `layout` and for `prose`.
+    """Per `scope`, a host or a section, the hashes that recur enough for `layout` and for `prose`.
 
-    A hash needs a fixed share of the pages, so a host has at most its mean number of subtrees per
+    A hash needs a fixed share of the pages, so a scope has at most its mean number of subtrees per
     page divided by that share, however many pages it has.
     """
     distinct_pages = (
         outlines.where(F.col("host") != "")
-        .groupBy("host", "content")
-        .agg(F.min(F.array_distinct("subtrees.hash")).alias("hashes"))
+        .select(*_SCOPES, "content", F.array_distinct("subtrees.hash").alias("hashes"))
+        .withColumn("scope", F.explode(F.array(*_SCOPES)))
+        .groupBy("scope", "content")
+        .agg(F.min("hashes").alias("hashes"))
     )
-    sizes = distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    sizes = distinct_pages.groupBy("scope").agg(F.count("*").alias("scope_pages"))
     recurring = (
-        distinct_pages.select("host", F.explode("hashes").alias("hash"))
-        .groupBy("host", "hash")
+        distinct_pages.select("scope", F.explode("hashes").alias("hash"))
+        .groupBy("scope", "hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min(layout.min_pages, prose.min_pages))
     )
     return (
-        salted_lookup(materialized(recurring, "subtrees"), sizes, ["host"], spread_by="hash")
+        salted_lookup(materialized(recurring, "subtrees"), sizes, ["scope"], spread_by="hash")
         .where(layout.holds() | prose.holds())
-        .groupBy("host")
+        .groupBy("scope")
         .agg(
             F.collect_list(F.when(layout.holds(), F.col("hash"))).alias("layout"),
             F.collect_list(F.when(prose.holds(), F.col("hash"))).alias("prose"),
@@ -126,12 +133,30 @@ def _templates(outlines: DataFrame, layout: Recurrence, prose: Recurrence) -> Da
     )
 
 
+def _with_templates(outlines: DataFrame, templates: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The outlines with the templates `of_host` and `of_section`, null where there is none."""
+    hashes = F.struct("layout", "prose")
+    of_host, of_section = (templates.select("scope", hashes).toDF(s, f"of_{s}") for s in _SCOPES)
+    row_bytes = F.octet_length("scope") + 8 * (F.size("layout") + F.size("prose")) + 64
+    if len(_SCOPES) * (templates.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
+        matched = outlines.join(F.broadcast(of_host), "host", "left")
+        return matched.join(F.broadcast(of_section), "section", "left")
+    # Pairing the templates first shuffles the pages once instead of twice.
+    sections = materialized(outlines.select(*_SCOPES).distinct(), "sections")
+    paired = salted_lookup(sections, of_host, ["host"], "section", "left")
+    paired = paired.drop("host").join(of_section, "section", "left")
+    return salted_lookup(outlines, paired, ["section"], "page_id", "left")
+
+
 def _template_blocks() -> Column:
-    """The numbers of a page's blocks that lie in a subtree of its host's template."""
+    """The numbers of a page's blocks that lie in a subtree of its host's or section's template."""
 
     def is_template(subtree: Column) -> Column:
-        hashes = F.when(subtree["is_prose"], F.col("prose")).otherwise(F.col("layout"))
-        return F.array_contains(hashes, subtree["hash"])
+        def is_in(template: Column) -> Column:
+            hashes = F.when(subtree["is_prose"], template["prose"]).otherwise(template["layout"])
+            return F.array_contains(hashes, subtree["hash"])
+
+        return is_in(F.col("of_host")) | is_in(F.col("of_section"))
 
     covered = F.transform(
         F.filter("subtrees", is_template), lambda tree: F.sequence(tree["first"], tree["end"] - 1)

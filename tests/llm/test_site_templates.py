@@ -42,6 +42,19 @@ def test_recurring_subtrees_go_on_their_own_host_only(spark, broadcast_bytes):
     assert texts == [*map(story, range(8)), alone, alone, alone]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_each_section_of_a_host_has_a_template_of_its_own(spark, broadcast_bytes):
+    # The notices are made up for the test.
+    notices = {"": "Prices may change.", "de/": "Ohne Gewähr.", "sport/": "Scores are unofficial."}
+    bodies = [(folder, notice) for folder, notice in notices.items() for _ in range(6)]
+    pages = [
+        (f"http://a.example/{folder}{i}", unmarked_page(i, f"<p>{story(i)}</p><p>{notice}</p>"))
+        for i, (folder, notice) in enumerate([*bodies, ("blog/", notices["de/"])])
+    ]
+    texts = extracted(spark, pages, trust_markup=False, broadcast_bytes=broadcast_bytes)
+    assert texts == [*map(story, range(18)), f"{story(18)} Ohne Gewähr."]
+
+
 def test_copied_articles_and_shared_quotes_are_no_template(spark):
     bodies = [[story(0)]] * 12 + [[story(i), "A famous line."] for i in range(1, 5)]
     bodies += [[story(i)] for i in range(5, 12)]

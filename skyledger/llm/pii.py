@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,7 +42,8 @@ class Bootstrap:
 
     A pattern needs `min_support` distinct known instances. Its confidence is the sum of its
     instances' scores over their number plus one. Seeds score 1, and a discovered instance scores
-    the confidence of the best pattern that found it, so trust fades with every step.
+    the confidence of the best pattern that found it, so trust fades with every step. The search
+    goes on until a step discovers nothing, unless `max_steps` is given.
 
     A pattern's selectivity is the number of its distinct instances over that number plus all other
     uses of its wording in the corpus. Below `min_selectivity` it is never trusted.
@@ -49,7 +51,7 @@ class Bootstrap:
 
     min_support: int = 3
     min_confidence: float = 0.6
-    max_steps: int = 3
+    max_steps: int | None = None
     min_selectivity: float = 0.02
 
 
@@ -100,7 +102,7 @@ def bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap = Bootstra
     """
     certain = seeds.selectExpr("instance", "1D AS score", "string(NULL) AS pattern")
     known = materialized(certain, "known")
-    for _ in range(settings.max_steps):
+    for _ in count() if settings.max_steps is None else range(settings.max_steps):
         scores = known.select("instance", "score")
         edges = materialized(salted_lookup(graph, scores, ["instance"], "pattern", "left"), "edges")
         trusted = (

@@ -110,6 +110,16 @@ def test_trust_spreads_from_seeds_step_by_step(spark):
     assert further == first_step + ["77-88-99"] * 2
 
 
+def test_an_identifier_five_patterns_away_is_found(spark):
+    # Three seeds give too little confidence, so each wording needs the previous one's find.
+    numbers = ["+44 20 7946 0009", *(f"555-010{i}" for i in range(5))]
+    texts = []
+    for step, wording in enumerate(["ring", "pager", "fax", "dial", "telex"]):
+        texts += [f"{wording} +44 20 7946 00{step + 1}{i}" for i in range(3)]
+        texts += [f"{wording} {number}" for number in numbers[step : step + 2]]
+    assert sorted(set(discovered(spark, texts))) == numbers[1:]
+
+
 def test_given_seeds_teach_a_new_kind_of_identifier(spark):
     texts = [f"patient no: PX-{1000 + i} was seen" for i in range(5)] + ["model ZR-2000 is out"]
     seeds = local_frame(spark, [(f"px-{1000 + i}",) for i in range(4)] + [(None,)], "value string")

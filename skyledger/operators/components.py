@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.workspace import checkpointed
+from skyledger.workspace import checkpointed, materialized
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -65,18 +65,21 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and all its smaller neighbours to the smallest of them."""
+    """Link each node and all its smaller neighbours to the smallest of them.
+
+    Stored as Parquet, which has a real size. A checkpoint would keep the estimate, a number whose
+    digits double with every join of the loop.
+    """
     moved = F.when(F.col("lower") == F.col("smallest"), F.col("upper")).otherwise(F.col("lower"))
-    return checkpointed(
-        edges.join(_smallest_neighbours(edges), "upper")
-        .select(moved.alias("upper"), F.col("smallest").alias("lower"))
-        .distinct()
+    linked = edges.join(_smallest_neighbours(edges), "upper").select(
+        moved.alias("upper"), F.col("smallest").alias("lower")
     )
+    return materialized(linked.distinct(), "edges")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     """Checkpointed, so that the join on a hub has shuffles that adaptive execution can split."""
-    return checkpointed(edges.groupBy("upper").agg(F.min("lower").alias("smallest")))
+    return checkpointed(edges.groupBy("upper").agg(F.min("lower").alias("smallest"))).hint("merge")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

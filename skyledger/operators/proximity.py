@@ -4,6 +4,9 @@ Targets are sorted into a grid of cubes, and each cube is summed up by its bound
 first target. A search looks only at these summaries: the first target gives a real candidate, and
 the box tells whether the cube can hold a better one. If it can, a cube of a few targets is
 compared in full, and a crowded one is cut into smaller cubes that are treated the same way.
+
+Spark takes exploded rows to be no larger than their source, and a checkpoint keeps that estimate.
+It would broadcast dozens of rows per station, so the joins of a search ask to be merged instead.
 """
 
 from __future__ import annotations
@@ -80,7 +83,7 @@ def best_targets(
     members = targets.select("target_id", position.alias("spot")).withColumns(
         {"cube": geo.cube_of(spot, edge_m), "piece": F.lit(0)}
     )
-    visits = probes.join(summarise(members, *cell), "cube")
+    visits = probes.join(summarise(members, *cell).hint("merge"), "cube")
     matches = []
     while True:
         promising = checkpointed(
@@ -94,7 +97,7 @@ def best_targets(
         crowded = (F.col("n_targets") > _FEW_TARGETS) & F.lit(edge_m > _FINEST_EDGE_M)
         to_compare = promising.where(F.col("open") & ~crowded)
         to_cut = promising.where(F.col("open") & crowded)
-        better = to_compare.join(members, cell).where(match < F.col("leader"))
+        better = to_compare.join(members.hint("merge"), cell).where(match < F.col("leader"))
         matches.append(promising.select(*search, F.col("leader").alias("match")))
         matches.append(better.select(*search, match.alias("match")))
         if to_cut.isEmpty():
@@ -102,13 +105,14 @@ def best_targets(
 
         # Two pieces with the same hash would merely be searched as one.
         edge_m /= _CUTS_PER_AXIS
+        crowded_cells = to_cut.select(cell).distinct().hint("merge")
         members = checkpointed(
-            members.join(to_cut.select(cell).distinct(), cell, "left_semi").withColumns(
+            members.join(crowded_cells, cell, "left_semi").withColumns(
                 {"parent": F.col("piece"), "piece": F.xxhash64(*geo.grid_indices(spot, edge_m))}
             )
         )
         visits = to_cut.selectExpr(*search, "position", "cube", "piece AS parent").join(
-            summarise(members, "parent", *cell), ["cube", "parent"]
+            summarise(members, "parent", *cell).hint("merge"), ["cube", "parent"]
         )
 
     return (

@@ -35,7 +35,7 @@ def nearest_reporting_station(
         cost=lambda distance_m: F.floor(distance_m + 0.5),
         max_cost=within_m,
     )
-    return seekers.join(nearest, "station_id", "left").selectExpr(
+    return seekers.join(nearest.hint("merge"), "station_id", "left").selectExpr(
         "station_id", "target_id AS donor_id", "cost AS distance_m"
     )
 
@@ -61,7 +61,7 @@ def colocated_station_groups(stations: DataFrame, within_m: float = 500) -> Data
     doubtful = checkpointed(doubtful.where("home_site <> other_site").select("home", "other"))
     if not doubtful.isEmpty():
         links = best_targets(
-            located.join(doubtful, "home").withColumn("cube", F.col("other")),
+            located.join(doubtful.hint("merge"), "home").withColumn("cube", F.col("other")),
             located.selectExpr("station_id AS target_id", "position"),
             search=["station_id", "home", "other"],
             edge_m=edge_m,
@@ -76,12 +76,15 @@ def colocated_station_groups(stations: DataFrame, within_m: float = 500) -> Data
             F.min("target_id").alias("site_id"), F.sum("n_targets").alias("site_size")
         )
     )
-    homes = cubes.select("home", "home_site").join(sites, "home_site")
-    return located.join(homes, "home").select("station_id", "site_id", "site_size")
+    homes = cubes.select("home", "home_site").join(sites.hint("merge"), "home_site")
+    return located.join(homes.hint("merge"), "home").select("station_id", "site_id", "site_size")
 
 
 def _nearby_cubes(cubes: DataFrame, within_m: float, edge_m: float) -> DataFrame:
-    """Each pair of cubes whose boxes are near enough; `linked` if their first stations are."""
+    """Each pair of cubes whose boxes are near enough; `linked` if their first stations are.
+
+    Most cubes in reach are empty, so only their numbers travel until those are ruled out.
+    """
     box = F.col("low"), F.col("high")
     others = cubes.selectExpr("home AS cube", "struct(spot, low, high) AS far")
     gap = geo.great_circle_between_boxes_m(box, (F.col("far.low"), F.col("far.high")))
@@ -89,7 +92,9 @@ def _nearby_cubes(cubes: DataFrame, within_m: float, edge_m: float) -> DataFrame
     return (
         cubes_in_reach(cubes, box, within_m, edge_m)
         .where("cube > home")
-        .join(others, "cube")
+        .select("home", "cube")
+        .join(others.hint("merge"), "cube")
+        .join(cubes.hint("merge"), "home")
         .where(gap <= within_m)
         .select("home", F.col("cube").alias("other"), linked.alias("linked"))
     )
@@ -97,7 +102,7 @@ def _nearby_cubes(cubes: DataFrame, within_m: float, edge_m: float) -> DataFrame
 
 def _with_site(rows: DataFrame, cube: str, roots: DataFrame) -> DataFrame:
     """Add `<cube>_site`, the root of the component that the column `cube` belongs to."""
-    rooted = rows.join(roots.withColumnRenamed("node", cube), cube, "left")
+    rooted = rows.join(roots.withColumnRenamed("node", cube).hint("merge"), cube, "left")
     return rooted.withColumn(f"{cube}_site", F.coalesce("root", cube)).drop("root")
 
 

@@ -8,7 +8,7 @@ import pytest
 from skyledger.operators.components import component_roots
 from skyledger.operators.sites import colocated_station_groups, nearest_reporting_station
 from tests.builders import frame, reading, station
-from tests.comparison import rows_of
+from tests.comparison import explained, rows_of
 
 METRES_PER_DEGREE = 111_195
 
@@ -124,3 +124,23 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, configure, edg
     roots = component_roots(spark.createDataFrame(links, "a int, b int"))
     labels = enumerate(smallest_reachable(linked))
     assert rows_of(roots) == [(node, root) for node, root in labels if node != root]
+
+
+def test_grouping_broadcasts_nothing_that_grows_with_the_stations(spark, stations, monkeypatch):
+    listed, plans = frame(spark, "stations", stations[:200]), []
+    checkpoint = type(listed).checkpoint
+
+    def noting_plan(rows):
+        plans.append(explained(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(listed), "checkpoint", noting_plan)
+    plans.append(explained(colocated_station_groups(listed)))
+    assert any("Generate" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_the_estimated_size_of_a_graph_does_not_compound(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    roots = component_roots(spark.range(6).selectExpr("id", "id + 1 AS next"))
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000

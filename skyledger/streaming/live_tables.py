@@ -4,25 +4,26 @@ Each function processes what is new in `observations`, keeps its table and its c
 `folder`, and returns the table. Calling it again, also after a crash, carries on from there.
 
 Readings arrive decades late, so there are no watermarks and no result depends on arrival order.
-Rows are always combined before a shuffle: a key that floods the stream reaches its partition once
-per task, not once per row. A batch looks up only its own keys in the state and reads no earlier
-output, so it costs what it brings.
+A key that floods the stream is combined before the shuffle, and so reaches its partition once per
+task, not once per row. Aggregations keep their state in the checkpoint. A table that holds all that
+later batches need to know is its own state, and a batch reads only the part that it can affect.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.frames import local_frame
+from skyledger.frames import local_frame, union_all
 from skyledger.functions.aggregates import exact_sum
 from skyledger.functions.codes import TEMPERATURES
 from skyledger.operators.daily import usable
 from skyledger.operators.joins import join_dimension
 from skyledger.operators.observations import side_by_side
+from skyledger.operators.partitioning import split_by_station
+from skyledger.operators.pruning import in_months_of
 from skyledger.schemas import GRAIN, OBSERVATION_COLUMNS
 from skyledger.sources.editions import Editions
 from skyledger.streaming.keyed_table import KeyedTable
@@ -40,7 +41,10 @@ def flagged_feed(
     flagged = observations.where(F.col("q_flag").isNotNull()).select(
         *GRAIN, "data_value", "q_flag", "source_file_path"
     )
-    with_places = partial(join_dimension, dimension=places, keys=["station_id"], how="left")
+
+    def with_places(batch: DataFrame, _: DataFrame) -> DataFrame:
+        return join_dimension(batch, places, ["station_id"], "left")
+
     return _append_batches(flagged, folder, with_places)
 
 
@@ -93,18 +97,10 @@ def daily_range(observations: DataFrame, folder: str) -> DataFrame:
 def distinct_observations(observations: DataFrame, folder: str) -> DataFrame:
     """Every observation once, appended when first seen, whichever files repeat it later.
 
-    `dropDuplicates` would shuffle all copies of a row to one task, whereas an aggregation combines
-    them first. It notes the times of the first and the last batch that had the row; these are
-    equal only in the batch that brings it, and a replayed batch keeps its time.
+    A state store would hold a second copy of the table, many times its size. So a batch is compared
+    with what the table already has in the same months.
     """
-    unseen = (
-        observations.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*OBSERVATION_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    return _append_batches(unseen, folder, lambda batch: batch.sortWithinPartitions("date"))
+    return _append_batches(observations.select(*OBSERVATION_COLUMNS), folder, _unseen)
 
 
 def reporting_periods(observations: DataFrame, folder: str, max_pause_days: int = 7) -> DataFrame:
@@ -123,20 +119,35 @@ JOBS = (
 )
 
 
+def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Sorted so that later batches can skip other years, and neighbouring rows compress well."""
+    known = earlier.where(in_months_of(batch)).withColumn("is_new", F.lit(False))
+    parts = split_by_station(batch.withColumn("is_new", F.lit(True)).unionByName(known))
+    is_new = F.bool_and("is_new").alias("is_new")
+    distinct = union_all(part.groupBy(*batch.columns).agg(is_new) for part in parts)
+    unseen = distinct.where("is_new").drop("is_new")
+    return unseen.sortWithinPartitions(F.year("date"), "station_id", "element", "date")
+
+
 def _append_batches(
-    rows: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, folder: str, finish: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Store what `finish` makes of each batch under the batch's number, which a replay replaces."""
+    """Store what `finish` makes of each batch under the batch's number, which a replay replaces.
+
+    `finish` is also given what earlier batches stored, with the columns of `rows`.
+    """
     spark = rows.sparkSession
     table = Editions(spark, _table_path(folder))
     table.start()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.publish({str(batch_id): table.stage(finish(batch), "batch")})
+        paths = (f"{table.path}/{part}" for n, part in table.parts().items() if int(n) < batch_id)
+        earlier = spark.read.schema(rows.schema).parquet(*paths)
+        table.publish({str(batch_id): table.stage(finish(batch, earlier), "batch")})
 
-    run_available(spark, rows.writeStream.outputMode("update").foreachBatch(append), _state(folder))
+    run_available(spark, rows.writeStream.foreachBatch(append), _state(folder))
     no_rows = local_frame(spark, [], rows.schema.toDDL())
-    return spark.read.schema(finish(no_rows).schema).parquet(table.location())
+    return spark.read.schema(finish(no_rows, no_rows).schema).parquet(table.location())
 
 
 def _upsert_changes(changes: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:

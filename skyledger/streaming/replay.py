@@ -19,13 +19,13 @@ def observation_stream(
 ) -> DataFrame:
     """The rows of each Parquet file in `folder`, once, under the fact table's declared schema.
 
-    Batches are sized to the cluster unless `files_per_batch` asks for smaller ones. The folder
+    Batches are sized to the cluster unless `files_per_batch` asks for another size. The folder
     must only grow: rows that are rewritten into a new file arrive a second time.
     """
     full_batch = spark.sparkContext.defaultParallelism * _MAX_FILES_PER_CORE
     return (
         spark.readStream.schema(WEATHER.without_comments().schema)
-        .option("maxFilesPerTrigger", min(files_per_batch or full_batch, full_batch))
+        .option("maxFilesPerTrigger", files_per_batch or full_batch)
         .options(recursiveFileLookup=True, maxFileAge="36500d")
         .parquet(folder)
     )

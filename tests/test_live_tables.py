@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from skyledger.operators import partitioning
 from skyledger.plans import sql
 from skyledger.sources.tables import StoredTables
 from skyledger.streaming import live_tables
 from skyledger.streaming.keyed_table import KeyedTable
 from skyledger.streaming.replay import observation_stream, replay
 from skyledger.streaming.runner import run_available
-from tests.builders import arrow_table, day, reading, station, write_tables
+from tests.builders import arrow_table, day, frame, reading, station, write_tables
 from tests.comparison import assert_same_table, rows_of, run_sql
 
 JOBS = (
@@ -146,3 +147,17 @@ def test_a_one_file_table_is_replayed_whole_in_several_batches(spark, awkward_di
     assert len(sizes) >= 3
     assert sum(sizes) == tables.weather.count()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_distinct_observations_are_stored_only_in_their_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 20)
+    once = [reading("A", "2020-01-01"), reading("A", None), reading("B", "1900-05-01", None, None)]
+    floods = [reading("HOT", "2020-01-01"), reading(None, "2020-01-01")]
+    correction = reading("A", "2020-01-01", value=1)
+    arrive(tmp_path / "inbox", once + floods * 30)
+    arrive(tmp_path / "inbox", [*once, correction, *floods * 30])
+    stream = observation_stream(spark, str(tmp_path / "inbox"), files_per_batch=1)
+    table = live_tables.distinct_observations(stream, str(tmp_path / "job"))
+    expected = frame(spark, "weather", [*once, *floods, correction])
+    assert rows_of(table) == rows_of(expected, *table.columns)
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.frames import local_frame, union_all
 from skyledger.functions.aggregates import exact_sum
@@ -27,7 +28,7 @@ from skyledger.operators.pruning import in_months_of
 from skyledger.schemas import GRAIN, OBSERVATION_COLUMNS
 from skyledger.sources.editions import Editions
 from skyledger.streaming.keyed_table import KeyedTable
-from skyledger.streaming.periods import period_changes
+from skyledger.streaming.periods import PERIODS, period_changes
 from skyledger.streaming.runner import run_available
 
 
@@ -105,8 +106,15 @@ def distinct_observations(observations: DataFrame, folder: str) -> DataFrame:
 
 def reporting_periods(observations: DataFrame, folder: str, max_pause_days: int = 7) -> DataFrame:
     """Each station's periods in which neighbouring dates are at most `max_pause_days` apart."""
-    changes = period_changes(observations, max_pause_days)
-    return _upsert_changes(changes, folder, ["station_id", "start_date"])
+    spark, keys = observations.sparkSession, ["station_id", "start_date"]
+    table = KeyedTable(spark, _table_path(folder), StructType.fromDDL(PERIODS), keys)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(period_changes(batch, table.read(), max_pause_days), batch_id)
+
+    writer = observations.select("station_id", "date").writeStream.foreachBatch(upsert)
+    run_available(spark, writer, _state(folder))
+    return table.read()
 
 
 JOBS = (

@@ -1,83 +1,62 @@
-"""Periods of steady reporting as the state of a stream."""
+"""Periods of steady reporting, and how new observations change them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from skyledger.workspace import ship_library
+from skyledger.operators.pruning import skip_other_stations
+from skyledger.workspace import checkpointed
 
-_FRAGMENTS = "station_id string, first long, last long, n_rows long"
+PERIODS = "station_id string, start_date date, end_date date, n_rows long"
 
 
-def period_changes(observations: DataFrame, max_pause_days: int) -> DataFrame:
-    """A stream of the periods that each batch opens or extends, and as `deleted` those it absorbs.
+def period_changes(observations: DataFrame, periods: DataFrame, max_pause_days: int) -> DataFrame:
+    """The `periods` that new `observations` open or extend, and as `deleted` those they absorb.
 
-    Spark's session windows can be updated only under a watermark, which would drop late rows. So a
-    station's periods are its state; the calendar bounds their number. A stream can't aggregate
-    before such a step, so each task combines its own rows, lest one station flood the shuffle.
+    Spark's session windows can be updated only under a watermark, which would drop late rows. So
+    the rows are combined into fragments, which are joined with their station's stored periods. The
+    calendar bounds the number of both, however many rows a station sends.
     """
-    ship_library(observations.sparkSession)
-    day = F.unix_date("date").cast("long")
-    stretch = F.floor(day / (max_pause_days + 1))
+    dated = observations.dropna(subset=["station_id", "date"])
+    stored = skip_other_stations(periods, checkpointed(dated.select("station_id").distinct()))
+    pieces = (
+        _fragments(dated, max_pause_days)
+        .withColumn("is_new", F.lit(True))
+        .unionByName(stored.withColumn("is_new", F.lit(False)))
+    )
+    start, in_order = F.col("start_date"), Window.partitionBy("station_id").orderBy("start_date")
+    reach = F.max(_day("end_date")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(_day("start_date") - reach > max_pause_days, F.lit(True))
+    absorbed = F.when(~F.col("is_new") & (start > F.col("opening")), start)
     return (
-        observations.dropna(subset=["station_id", "date"])
-        .select("station_id", day.alias("day"), stretch.alias("stretch"))
-        .mapInArrow(_fragments, _FRAGMENTS)
-        .groupBy("station_id")
-        .applyInPandasWithState(
-            partial(_joined_with_state, max_pause_days),
-            f"{_FRAGMENTS}, deleted boolean",
-            "periods binary",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-        .select(
-            "station_id",
-            F.date_from_unix_date("first").alias("start_date"),
-            F.date_from_unix_date("last").alias("end_date"),
-            "n_rows",
-            "deleted",
+        pieces.withColumn("opening", F.when(opens, start))
+        .withColumn("opening", F.max("opening").over(in_order))
+        .groupBy("station_id", "opening")
+        .agg(
+            F.max("end_date").alias("end_date"),
+            F.sum("n_rows").alias("n_rows"),
+            F.bool_or("is_new").alias("changed"),
+            F.collect_list(absorbed).alias("absorbed"),
         )
+        .where("changed")
+        .withColumn("start_date", F.explode(F.array_append("absorbed", F.col("opening"))))
+        .select(*periods.columns, (start > F.col("opening")).alias("deleted"))
     )
 
 
-def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fragments(dated: DataFrame, max_pause_days: int) -> DataFrame:
     """Short periods, from stretches of the calendar that are too narrow to hold a pause."""
-    for batch in batches:
-        stretches = pa.table(batch).group_by(["station_id", "stretch"], use_threads=False)
-        found = stretches.aggregate([("day", "min"), ("day", "max"), ("day", "count")])
-        names = {"day_min": "first", "day_max": "last", "day_count": "n_rows"}
-        yield from found.select(["station_id", *names]).rename_columns(names).to_batches()
-
-
-def _joined_with_state(
-    max_pause_days: int, key: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Periods are rows of first day, last day and number of rows."""
-    before = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, 3)
-    fragments = (np.column_stack([f["first"], f["last"], f["n_rows"]]) for f in arrived)
-    pieces = np.concatenate([before, *fragments])
-    first, last, n_rows = pieces[pieces[:, 0].argsort()].T
-    pauses = first[1:] - np.maximum.accumulate(last)[:-1]
-    opening = np.flatnonzero(np.append(True, pauses > max_pause_days))
-    after = np.column_stack(
-        [first[opening], np.maximum.reduceat(last, opening), np.add.reduceat(n_rows, opening)]
+    return (
+        dated.groupBy("station_id", F.floor(_day("date") / (max_pause_days + 1)).alias("stretch"))
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").alias("n_rows"),
+        )
+        .drop("stretch")
     )
-    state.update((after.astype("<i8").tobytes(),))
 
-    successors = np.searchsorted(after[:, 0], before[:, 0], "right") - 1
-    changed = np.delete(after, successors[after[successors, 2] == before[:, 2]], axis=0)
-    absorbed = before[after[successors, 0] != before[:, 0]]
-    first, last, n_rows = np.concatenate([changed, absorbed]).T
-    deleted = np.arange(len(first)) >= len(changed)
-    yield pd.DataFrame(
-        {"station_id": key[0], "first": first, "last": last, "n_rows": n_rows, "deleted": deleted}
-    )
+
+def _day(date: str) -> Column:
+    return F.unix_date(date).cast("long")

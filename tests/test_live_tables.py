@@ -11,10 +11,11 @@ from skyledger.plans import sql
 from skyledger.sources.tables import StoredTables
 from skyledger.streaming import live_tables
 from skyledger.streaming.keyed_table import KeyedTable
+from skyledger.streaming.periods import PERIODS, period_changes
 from skyledger.streaming.replay import observation_stream, replay
 from skyledger.streaming.runner import run_available
 from tests.builders import arrow_table, day, frame, reading, station, write_tables
-from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.comparison import assert_same_table, explained, rows_of, run_sql
 
 JOBS = (
     "flagged_feed",
@@ -161,3 +162,19 @@ def test_distinct_observations_are_stored_only_in_their_table(spark, tmp_path, m
     expected = frame(spark, "weather", [*once, *floods, correction])
     assert rows_of(table) == rows_of(expected, *table.columns)
     assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def test_only_changed_periods_are_upserted_and_no_python_runs_per_station(spark):
+    def on(offset):
+        return day("2020-01-01", offset)
+
+    stored = [("A", on(0), on(3), 4), ("A", on(17), on(17), 2), ("A", on(40), on(50), 9)]
+    stored += [("B", on(0), on(30), 5), ("C", on(0), on(0), 1)]
+    batch = frame(spark, "weather", [reading("A", on(10)), reading("B", on(0))])
+    changes = period_changes(batch, spark.createDataFrame(stored, PERIODS), 7)
+    assert "Pandas" not in explained(changes) and "InArrow" not in explained(changes)
+    assert rows_of(changes.where("deleted"), "station_id", "start_date") == [("A", on(17))]
+    assert rows_of(changes.where("NOT deleted").drop("deleted")) == [
+        ("A", on(0), on(17), 7),
+        ("B", on(0), on(30), 6),
+    ]

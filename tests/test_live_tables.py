@@ -1,6 +1,7 @@
 """Streaming tables across restarts, crashes and rows in any order."""
 
 import random
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from skyledger.streaming import live_tables
 from skyledger.streaming.keyed_table import KeyedTable
 from skyledger.streaming.periods import PERIODS, period_changes
 from skyledger.streaming.replay import observation_stream, replay
-from skyledger.streaming.runner import run_available
+from skyledger.streaming.runner import run_available, state_partitions
 from tests.builders import arrow_table, day, frame, reading, station, write_tables
 from tests.comparison import assert_same_table, explained, rows_of, run_sql
 
@@ -178,3 +179,13 @@ def test_only_changed_periods_are_upserted_and_no_python_runs_per_station(spark)
         ("A", on(0), on(17), 7),
         ("B", on(0), on(30), 6),
     ]
+
+
+@pytest.mark.parametrize(
+    ("cores", "setting", "expected"),
+    [(12, None, 64), (12, "600", 64), (12, "8", 8), (50, None, 200)],
+)
+def test_state_partitions_follow_the_cluster_and_not_the_input(cores, setting, expected):
+    context = SimpleNamespace(master="yarn", defaultParallelism=cores)
+    session = SimpleNamespace(conf={"spark.sql.shuffle.partitions": setting}, sparkContext=context)
+    assert state_partitions(session) == expected

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from skyledger.operators import partitioning
-from skyledger.plans import sql
+from skyledger.plans import sql, streams
 from skyledger.sources.tables import StoredTables
 from skyledger.streaming import live_tables
 from skyledger.streaming.keyed_table import KeyedTable
@@ -189,3 +189,12 @@ def test_state_partitions_follow_the_cluster_and_not_the_input(cores, setting, e
     context = SimpleNamespace(master="yarn", defaultParallelism=cores)
     session = SimpleNamespace(conf={"spark.sql.shuffle.partitions": setting}, sparkContext=context)
     assert state_partitions(session) == expected
+
+
+def test_more_stored_files_make_larger_batches_and_not_more(spark, tmp_path):
+    n_files = 7 * spark.sparkContext.defaultParallelism
+    for _ in range(n_files):
+        arrive(tmp_path / "weather.parquet", [reading("A", "2020-01-01")])
+    summary = streams.stream_monthly_summary(spark, str(tmp_path))
+    assert rows_of(summary, "n_obs") == [(n_files,)]
+    assert len({file.rpartition("/")[0] for file in summary.inputFiles()}) == 3

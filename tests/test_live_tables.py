@@ -198,3 +198,15 @@ def test_more_stored_files_make_larger_batches_and_not_more(spark, tmp_path):
     summary = streams.stream_monthly_summary(spark, str(tmp_path))
     assert rows_of(summary, "n_obs") == [(n_files,)]
     assert len({file.rpartition("/")[0] for file in summary.inputFiles()}) == 3
+
+
+def test_a_session_tuned_for_large_shuffles_does_not_multiply_the_state(spark, tmp_path, configure):
+    many = str(4 * spark.sparkContext.defaultParallelism + 100)
+    configure("spark.sql.shuffle.partitions", many)
+    arrive(tmp_path / "inbox", [reading("A", "2020-01-01"), reading("A", "2020-01-02", value=7)])
+    stream = observation_stream(spark, str(tmp_path / "inbox"))
+    latest = live_tables.latest_readings(stream, str(tmp_path / "job"))
+    assert rows_of(latest, "data_value") == [(7,)]
+    stores = list((tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]*"))
+    assert len(stores) == state_partitions(spark) < int(many)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == many

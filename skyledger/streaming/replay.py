@@ -11,7 +11,8 @@ from skyledger.schemas import WEATHER
 from skyledger.sources.tables import StoredTables
 from skyledger.workspace import new_folder
 
-_MAX_FILES_PER_CORE = 2
+_FILES_PER_CORE = 2
+_MAX_BATCHES = 8
 
 
 def observation_stream(
@@ -19,13 +20,18 @@ def observation_stream(
 ) -> DataFrame:
     """The rows of each Parquet file in `folder`, once, under the fact table's declared schema.
 
-    Batches are sized to the cluster unless `files_per_batch` asks for another size. The folder
-    must only grow: rows that are rewritten into a new file arrive a second time.
+    Every batch has a fixed cost, such as sending out the station list. So unless `files_per_batch`
+    is given, batches fill the cluster, and a longer backlog makes them larger instead of many. The
+    folder must only grow: rows that are rewritten into a new file arrive a second time.
     """
-    full_batch = spark.sparkContext.defaultParallelism * _MAX_FILES_PER_CORE
+    schema = WEATHER.without_comments().schema
+    if not files_per_batch:
+        files = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).inputFiles()
+        full_batch = spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+        files_per_batch = max(full_batch, math.ceil(len(files) / _MAX_BATCHES))
     return (
-        spark.readStream.schema(WEATHER.without_comments().schema)
-        .option("maxFilesPerTrigger", files_per_batch or full_batch)
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
         .options(recursiveFileLookup=True, maxFileAge="36500d")
         .parquet(folder)
     )

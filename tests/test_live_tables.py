@@ -210,3 +210,17 @@ def test_a_session_tuned_for_large_shuffles_does_not_multiply_the_state(spark, t
     stores = list((tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]*"))
     assert len(stores) == state_partitions(spark) < int(many)
     assert spark.conf.get("spark.sql.shuffle.partitions") == many
+
+
+def test_a_long_backlog_is_joined_to_the_stations_in_few_batches(spark, tmp_path):
+    n_files = 17 * spark.sparkContext.defaultParallelism
+    for _ in range(n_files):
+        arrive(tmp_path / "inbox", [reading("USA", "2020-01-01", q_flag="X")])
+    feed = live_tables.flagged_feed(
+        observation_stream(spark, str(tmp_path / "inbox")),
+        str(tmp_path / "job"),
+        frame(spark, "stations", [station("USA")]),
+        frame(spark, "countries", [("US", "United States")]),
+    )
+    assert rows_of(feed, "country") == [("United States",)] * n_files
+    assert len(list((tmp_path / "job" / "table").glob("batch.*"))) <= 8

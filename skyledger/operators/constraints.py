@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from skyledger.functions import codes
-from skyledger.operators.daily import per_day
-from skyledger.operators.joins import join_dimension
 from skyledger.operators.observations import has_key
+from skyledger.operators.partitioning import split_by_station
 from skyledger.schemas import GRAIN, ForeignKey, TableSpec
-from skyledger.workspace import materialized
 
 
 def null_profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -63,6 +61,7 @@ def grain_duplicates(weather: DataFrame) -> DataFrame:
             F.min("data_value").alias("min_value"),
             F.max("data_value").alias("max_value"),
         )
+        .where("n_rows > 1")
     )
 
 
@@ -141,8 +140,10 @@ def station_id_check(weather: DataFrame, stations: DataFrame, countries: DataFra
 
 
 def _rows_of_repeated_keys(weather: DataFrame) -> DataFrame:
-    """Most keys have one row, so a cheap count spares them the costlier steps that follow."""
-    keyed = weather.where(has_key())
-    counts = per_day(keyed, ["station_id", "element"], {"n_rows": F.lit(1)}, aggregate="sum")
-    repeated = materialized(counts.where("n_rows > 1").select(*GRAIN), "repeated-keys")
-    return join_dimension(keyed, repeated, GRAIN, "left_semi")
+    """Most keys have one row, so a cheap count spares them the costlier steps that follow.
+
+    A flooding station is too large for a window. Its rows all pass, whether repeated or not.
+    """
+    ordinary, flooding = split_by_station(weather.where(has_key()))
+    counted = ordinary.withColumn("n_rows", F.count("*").over(Window.partitionBy(*GRAIN)))
+    return counted.where("n_rows > 1").drop("n_rows").unionByName(flooding)

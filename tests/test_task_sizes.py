@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger.operators import constraints, partitioning
-from tests.builders import LOADED_AT, frame, reading, series
+from tests.builders import LOADED_AT, day, frame, reading, series
 from tests.comparison import explained, rows_of
 
 LATER = LOADED_AT.replace(year=2025)
@@ -29,3 +29,12 @@ def test_corrections_are_found_without_joining_the_facts_to_their_keys(resent):
     assert "Join" not in explained(corrections)
     found = rows_of(corrections, "station_id", "old_value", "new_value")
     assert found == [("A", 1, 2), ("HOT", 1, 2)]
+
+
+def test_repeated_keys_are_found_without_joining_the_facts_to_their_keys(resent):
+    duplicates = constraints.grain_duplicates(resent)
+    assert "Join" not in explained(duplicates)
+    assert rows_of(duplicates) == [
+        ("A", day("2020-01-01"), "TMAX", 2, 2, 2, 1, 2),
+        ("HOT", day("2020-01-01"), "TMAX", 302, 2, 2, 1, 2),
+    ]

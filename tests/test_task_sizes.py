@@ -2,9 +2,12 @@
 
 import pytest
 
+from skyledger.jobs.merge import merge_delivery
 from skyledger.operators import constraints, partitioning
-from tests.builders import LOADED_AT, day, frame, reading, series
-from tests.comparison import explained, rows_of
+from skyledger.sources.landing import Landing
+from skyledger.warehouse.weather_table import WeatherTable
+from tests.builders import LOADED_AT, day, frame, land_csv, reading, series
+from tests.comparison import explained, keys_by_file, rows_of
 
 LATER = LOADED_AT.replace(year=2025)
 
@@ -24,6 +27,16 @@ def resent(spark):
     return frame(spark, "weather", rows)
 
 
+@pytest.fixture
+def records(spark):
+    """2,000 readings. Each station has a stuck run, a spike, a gap and a record a year later."""
+    rows = []
+    for name in map(str, range(200)):
+        rows += series(name, "2020-01-01", "TMAX", [1, 1, 1, 1, 1, 400, 2, None, 4, 5])
+        rows.append(reading(name, "2021-01-01", value=9))
+    return frame(spark, "weather", rows)
+
+
 def test_corrections_are_found_without_joining_the_facts_to_their_keys(resent):
     corrections = constraints.corrected_readings(resent)
     assert "Join" not in explained(corrections)
@@ -38,3 +51,13 @@ def test_repeated_keys_are_found_without_joining_the_facts_to_their_keys(resent)
         ("A", day("2020-01-01"), "TMAX", 2, 2, 2, 1, 2),
         ("HOT", day("2020-01-01"), "TMAX", 302, 2, 2, 1, 2),
     ]
+
+
+def test_a_merge_sorts_the_rewritten_loads_in_small_tasks(spark, records, warehouse, tmp_path):
+    table = WeatherTable(warehouse)
+    table.adopt(records)
+    land_csv(tmp_path, "fixes.csv", "0,20200101,TMAX,7", "NEW,20200101,TMAX,7")
+    changes = merge_delivery(Landing(spark, str(tmp_path)).csv_files(), table)
+    assert rows_of(changes) == [(2020, 1, 1)]
+    sizes = list(map(len, keys_by_file(table.read())))
+    assert sum(sizes) == 2001 and max(sizes) <= 400

@@ -61,3 +61,12 @@ def test_a_merge_sorts_the_rewritten_loads_in_small_tasks(spark, records, wareho
     assert rows_of(changes) == [(2020, 1, 1)]
     sizes = list(map(len, keys_by_file(table.read())))
     assert sum(sizes) == 2001 and max(sizes) <= 400
+
+
+def test_upkeep_sorts_a_growing_table_in_more_tasks(records, warehouse):
+    table = WeatherTable(warehouse)
+    table.append(records, "first")
+    table.append(records, "second")
+    table.recluster()
+    sizes = list(map(len, keys_by_file(table.read())))
+    assert sum(sizes) == 4000 and max(sizes) <= 400

@@ -70,3 +70,11 @@ def test_upkeep_sorts_a_growing_table_in_more_tasks(records, warehouse):
     table.recluster()
     sizes = list(map(len, keys_by_file(table.read())))
     assert sum(sizes) == 4000 and max(sizes) <= 400
+
+
+def test_no_task_of_a_clustered_load_reads_much_more_than_its_share(records, warehouse):
+    table = WeatherTable(warehouse)
+    table.append(records, "stored")
+    files = keys_by_file(table.read())
+    keys = sum(files, [])
+    assert len(keys) == 2000 and keys == sorted(keys) and max(map(len, files)) <= 400

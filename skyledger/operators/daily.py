@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.partitioning import n_tasks
+
 MIN_DAYS_PER_MONTH = 20
 MIN_DAYS_PER_YEAR = 300
 # A day is wet from one millimetre of precipitation on.
@@ -45,7 +47,8 @@ def per_day(
     so a following aggregation by month or year combines well too.
 
     Ask for the days `in_sequence` if a window over each record follows. They are then gathered and
-    sorted while still packed, and the window needs no shuffle of its own.
+    sorted while still packed, and the window needs no shuffle of its own. The rows are counted
+    first, since Spark would size those tasks by the packed days, not by what the window must sort.
     """
     offset = f"pmod(unix_date(date), {_BLOCK_DAYS})"
     slots = range(_BLOCK_DAYS)
@@ -62,7 +65,8 @@ def per_day(
         )
     )
     if in_sequence:
-        blocks = blocks.repartition(*record).sortWithinPartitions(*record, "block_start")
+        gathered = blocks.repartition(n_tasks(rows.sparkSession, rows.count()), *record)
+        blocks = gathered.sortWithinPartitions(*record, "block_start")
     cells = ", ".join(f"{slot}, " + ", ".join(f"{n}_{slot}" for n in values) for slot in slots)
     unpacked = f"stack({_BLOCK_DAYS}, {cells}) AS (slot, {', '.join(values)})"
     return (

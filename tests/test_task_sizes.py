@@ -1,9 +1,11 @@
 """Shuffles of the facts: how often rows move, and how many of them one task gets."""
 
+import re
+
 import pytest
 
 from skyledger.jobs.merge import merge_delivery
-from skyledger.operators import constraints, partitioning
+from skyledger.operators import constraints, indices, partitioning
 from skyledger.sources.landing import Landing
 from skyledger.warehouse.weather_table import WeatherTable
 from tests.builders import LOADED_AT, day, frame, land_csv, reading, series
@@ -78,3 +80,9 @@ def test_no_task_of_a_clustered_load_reads_much_more_than_its_share(records, war
     files = keys_by_file(table.read())
     keys = sum(files, [])
     assert len(keys) == 2000 and keys == sorted(keys) and max(map(len, files)) <= 400
+
+
+def test_daily_records_are_contested_in_tasks_sized_by_rows(records):
+    counts = indices.daily_record_counts(records)
+    assert re.search(r"hashpartitioning\(station_id#\d+, element#\d+, 10\)", explained(counts))
+    assert rows_of(counts) == [(2021, "TMAX", 200, 200, 100.0)]

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs.merge import merge_delivery
-from skyledger.operators import constraints, indices, partitioning
+from skyledger.operators import constraints, coverage, indices, partitioning
 from skyledger.sources.landing import Landing
 from skyledger.warehouse.weather_table import WeatherTable
 from tests.builders import LOADED_AT, day, frame, land_csv, reading, series
@@ -39,6 +40,10 @@ def records(spark):
     return frame(spark, "weather", rows)
 
 
+def task_sizes(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_corrections_are_found_without_joining_the_facts_to_their_keys(resent):
     corrections = constraints.corrected_readings(resent)
     assert "Join" not in explained(corrections)
@@ -86,3 +91,8 @@ def test_daily_records_are_contested_in_tasks_sized_by_rows(records):
     counts = indices.daily_record_counts(records)
     assert re.search(r"hashpartitioning\(station_id#\d+, element#\d+, 10\)", explained(counts))
     assert rows_of(counts) == [(2021, "TMAX", 200, 200, 100.0)]
+
+
+def test_gaps_are_filled_in_tasks_sized_by_rows(records):
+    stations = task_sizes(coverage.fill_short_gaps(records))
+    assert sum(stations) == 200 and max(stations) <= 40

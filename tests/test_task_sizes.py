@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.jobs.merge import merge_delivery
-from skyledger.operators import constraints, coverage, indices, partitioning
+from skyledger.operators import constraints, coverage, indices, partitioning, suspects
 from skyledger.sources.landing import Landing
 from skyledger.warehouse.weather_table import WeatherTable
 from tests.builders import LOADED_AT, day, frame, land_csv, reading, series
@@ -96,3 +96,8 @@ def test_daily_records_are_contested_in_tasks_sized_by_rows(records):
 def test_gaps_are_filled_in_tasks_sized_by_rows(records):
     stations = task_sizes(coverage.fill_short_gaps(records))
     assert sum(stations) == 200 and max(stations) <= 40
+
+
+def test_spikes_are_sought_in_tasks_sized_by_rows(records):
+    stations = task_sizes(suspects.temperature_spikes(records))
+    assert sum(stations) == 200 and max(stations) <= 40

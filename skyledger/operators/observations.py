@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.frames import union_all
 from skyledger.functions.codes import CORE_ELEMENTS
 from skyledger.functions.text import stable_id
 from skyledger.functions.units import in_real_units, unit_of
 from skyledger.operators.daily import marked_days, observed_months, usable
 from skyledger.operators.joins import join_dimension
+from skyledger.operators.partitioning import split_by_station
 from skyledger.schemas import GRAIN
 
 
@@ -80,16 +82,15 @@ def best_row_per_key(rows: DataFrame, *ranking: str) -> DataFrame:
     """For each station, date and element, the whole row that is largest in `ranking`.
 
     Nulls rank lowest, the other columns break ties, and `n_versions` counts the key's rows. As an
-    aggregation it thins out a much-repeated key before the shuffle, which a window would not.
+    aggregation it thins out a flooding station before the shuffle, which a window would not.
     """
     others = [name for name in rows.columns if name not in (*GRAIN, *ranking)]
-    return (
-        rows.where(has_key())
-        .groupBy(*GRAIN)
-        .agg(F.max(F.struct(*ranking, *others)).alias("best"), F.count("*").alias("n_versions"))
-        .select(*GRAIN, "best.*", "n_versions")
-        .select(*rows.columns, "n_versions")
+    best = F.max(F.struct(*ranking, *others)).alias("best")
+    keys = union_all(
+        part.groupBy(*GRAIN).agg(best, F.count("*").alias("n_versions"))
+        for part in split_by_station(rows.where(has_key()))
     )
+    return keys.select(*GRAIN, "best.*", "n_versions").select(*rows.columns, "n_versions")
 
 
 def latest_versions(weather: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.merge import merge_delivery
 from skyledger.operators import constraints, coverage, indices, partitioning, suspects
+from skyledger.operators.observations import latest_versions
 from skyledger.sources.landing import Landing
 from skyledger.warehouse.weather_table import WeatherTable
 from tests.builders import LOADED_AT, day, frame, land_csv, reading, series
@@ -101,3 +102,15 @@ def test_gaps_are_filled_in_tasks_sized_by_rows(records):
 def test_spikes_are_sought_in_tasks_sized_by_rows(records):
     stations = task_sizes(suspects.temperature_spikes(records))
     assert sum(stations) == 200 and max(stations) <= 40
+
+
+def test_deduplication_moves_a_station_together_unless_it_floods(records, resent, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    homes = latest_versions(records).select("station_id", F.spark_partition_id())
+    assert len(set(rows_of(homes))) == 200
+    assert rows_of(latest_versions(resent), "station_id", "data_value", "n_versions") == [
+        ("A", 2, 2),
+        ("A", 5, 1),
+        ("HOT", 2, 302),
+        ("HOT", 5, 1),
+    ]

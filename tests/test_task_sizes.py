@@ -114,3 +114,8 @@ def test_deduplication_moves_a_station_together_unless_it_floods(records, resent
         ("HOT", 2, 302),
         ("HOT", 5, 1),
     ]
+
+
+def test_stuck_runs_are_sought_in_tasks_sized_by_rows(records):
+    stations = task_sizes(suspects.stuck_sensor_runs(records))
+    assert sum(stations) == 200 and max(stations) <= 40

@@ -22,6 +22,9 @@ from skyledger.llm.tokens import TextEncoder, text_encoder
 _TERM_BITS = 20
 N_TERMS = 1 << _TERM_BITS
 K1, B = 1.2, 0.75
+_WORDS_PER_TASK = 1 << 24
+# Adding up a whole row of weights is cheaper than following a list that fills this share of it.
+_COMMON_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -58,11 +61,14 @@ def corpus_statistics(encoded: DataFrame, tokenizer: Broadcast[str]) -> CorpusSt
             terms, _, _ = _postings(*word_terms(encoder, *flat_values(batch["ids"], encoder.dtype)))
             n_documents += np.bincount(terms, minlength=N_TERMS)
         seen = np.flatnonzero(n_documents)
-        yield seen, n_documents[seen]
+        yield seen.astype(np.int32), n_documents[seen]
 
-    partial_counts = map_batches(encoded.select("ids"), count, "term long, n long")
-    counts = partial_counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     n_documents, mean_words = encoded.agg(F.count("*"), F.avg("n_words")).first()
+    # Each task sends a count for every term it saw, so fewer and longer tasks send less.
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, int(n_documents * (mean_words or 0) / _WORDS_PER_TASK))
+    partial_counts = map_batches(encoded.select("ids").coalesce(n_tasks), count, "term int, n long")
+    counts = partial_counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(N_TERMS)
     frequency[counts["term"].to_numpy()] = counts["n"].to_numpy()
     idf = np.log1p((n_documents - frequency + 0.5) / (frequency + 0.5))
@@ -70,7 +76,10 @@ def corpus_statistics(encoded: DataFrame, tokenizer: Broadcast[str]) -> CorpusSt
 
 
 class InvertedIndex:
-    """The posting lists of a shard's documents, which are numbered from 0."""
+    """The posting lists of a shard's documents, which are numbered from 0.
+
+    The few common terms would take most of a search, so each is a row of weights instead of a list.
+    """
 
     def __init__(self, terms: np.ndarray, bounds: np.ndarray, statistics: CorpusStatistics) -> None:
         self._terms, self._bounds = terms, bounds
@@ -78,15 +87,29 @@ class InvertedIndex:
         damping = K1 * (1 - B + B * np.diff(bounds) / statistics.mean_words)
         saturated = frequency * (K1 + 1) / (frequency + damping[self._documents])
         self._weights = statistics.idf[posted] * saturated
-        self._list_bounds = bounds_of(np.bincount(posted, minlength=N_TERMS))
+        self._starts = np.flatnonzero(np.diff(posted, prepend=-1) > 0)
+        self._lengths = np.diff(self._starts, append=len(posted))
+        self._list_of = np.zeros(N_TERMS, np.int32)
+        self._list_of[posted[self._starts]] = np.arange(len(self._starts))
+
+        common = np.flatnonzero(self._lengths > _COMMON_SHARE * len(damping))
+        self._row_of = np.full(len(self._starts), -1, np.int32)
+        self._row_of[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), len(damping)))
+        documents, weights = self._entries(common)
+        self._rows[self._row_of[common].repeat(self._lengths[common]), documents] = weights
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's score for a query made of all distinct terms of document `seed`."""
         terms = np.sort(self._terms[self._bounds[seed] : self._bounds[seed + 1]])
-        query = terms[np.flatnonzero(np.diff(terms, append=N_TERMS))]
-        starts = self._list_bounds[query]
-        hits = ranges(starts, self._list_bounds[query + 1] - starts)
-        return np.bincount(self._documents[hits], self._weights[hits], len(self._bounds) - 1)
+        query = self._list_of.take(np.concatenate([terms[:1], terms[1:][terms[1:] > terms[:-1]]]))
+        rows = self._row_of.take(query)
+        common = self._rows.take(rows[rows >= 0], axis=0).sum(axis=0)
+        return common + np.bincount(*self._entries(query[rows < 0]), len(common))
+
+    def _entries(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hits = ranges(self._starts.take(lists), self._lengths.take(lists))
+        return self._documents.take(hits), self._weights.take(hits)
 
 
 def _postings(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -155,20 +155,20 @@ def _sharded(encoded: DataFrame, shard_tokens: int) -> DataFrame:
 def _split_crowded(routed: DataFrame, fork: str, shard_tokens: int) -> DataFrame:
     """In routes wider than a shard, narrow `first` and `width` to the branch of min-hash `fork`.
 
-    Min-hashes share branches, so the broadcast holds about `_BRANCHES_PER_SHARD` rows per shard.
+    A narrower route is its own only branch, so each document finds exactly one. Min-hashes share
+    branches, so a split adds about `_BRANCHES_PER_SHARD` rows per shard to the broadcast.
     """
     width, own = F.col("width"), F.col("branch_width")
     branch = F.pmod(F.xxhash64(fork), F.ceil(_BRANCHES_PER_SHARD * width / shard_tokens))
-    routed = routed.withColumn("branch", F.when(width > shard_tokens, branch))
+    routed = routed.withColumn("branch", F.when(width > shard_tokens, branch).otherwise(0))
     before = F.sum(own).over(Window.partitionBy("first").orderBy("branch")) - own
     branches = (
-        routed.where("branch IS NOT NULL")
-        .groupBy("first", "branch")
+        routed.groupBy("first", "branch")
         .agg(F.sum("n_tokens").alias("branch_width"))
         .withColumn("branch_first", F.col("first") + before)
     )
     return (
-        routed.join(F.broadcast(materialized(branches, "routes")), ["first", "branch"], "left")
-        .withColumns({name: F.coalesce(f"branch_{name}", name) for name in ("first", "width")})
-        .drop("branch", "branch_first", "branch_width")
+        routed.join(F.broadcast(materialized(branches, "routes")), ["first", "branch"])
+        .drop("first", "width", "branch")
+        .withColumnsRenamed({"branch_first": "first", "branch_width": "width"})
     )

@@ -8,6 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from skyledger.llm.batches import flat_values
+
+_TAG_BITS = 22
+
 
 class PieceCache:
     """Encodes arrays of binary pieces, calling `encode` only for distinct pieces not seen lately.
@@ -18,7 +22,7 @@ class PieceCache:
     def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20) -> None:
         self._encode, self._max_bytes = encode, max_bytes
         self._pieces = pa.array([], pa.binary())
-        self._ids = encode(self._pieces)
+        self._ids, self._tags = encode(self._pieces), _tags_of(self._pieces)
 
     def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `pieces`, and each piece's bounds among them."""
@@ -31,14 +35,30 @@ class PieceCache:
             # Frequent pieces turn up early, so the older half is the one worth keeping.
             half = len(self._pieces) // 2
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        wanted_as = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+            self._tags = self._tags[:half]
+        # Most cached pieces are rare, and their tags rule them out without comparing any text.
+        tags, is_wanted = _tags_of(distinct), np.zeros(1 << _TAG_BITS, bool)
+        is_wanted[tags] = True
+        candidates = np.flatnonzero(is_wanted.take(self._tags))
+        wanted_as = pc.index_in(self._pieces.take(candidates), distinct).fill_null(-1).to_numpy()
         hits = np.flatnonzero(wanted_as >= 0)
         slots = np.full(len(distinct), -1)
-        slots[wanted_as[hits]] = hits
+        slots[wanted_as[hits]] = candidates[hits]
         unknown = distinct.filter(slots < 0)
         slots[slots < 0] = len(self._pieces) + np.arange(len(unknown))
-        self._pieces, self._ids = (
+        self._pieces, self._ids, self._tags = (
             pa.concat_arrays([self._pieces, unknown]),
             pa.concat_arrays([self._ids, self._encode(unknown)]),
+            np.concatenate([self._tags, tags[slots >= len(self._pieces)]]),
         )
         return self._ids.take(slots)
+
+
+def _tags_of(pieces: pa.Array) -> np.ndarray:
+    """A short hash of each piece's length and last eight bytes."""
+    data, bounds = flat_values(pieces)
+    padded = np.concatenate([np.zeros(8, np.uint8), data])
+    endings = np.ndarray(len(data) + 1, "<u8", padded, strides=1)[bounds[1:]]
+    lengths = np.diff(bounds).astype(np.uint64)
+    own = endings >> 8 * (8 - np.minimum(lengths, 8))
+    return ((own + lengths) * np.uint64(0x9E3779B97F4A7C15) >> 64 - _TAG_BITS).astype(np.int32)

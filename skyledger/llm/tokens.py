@@ -69,10 +69,12 @@ class TextEncoder:
         self.n_ids = max(self.tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
 
-        self._spelling = {ord(letter): self._model_input(letter) for letter in _PLAIN_LETTERS}
+        self._spelling = list(map(chr, range(ord(max(_PLAIN_LETTERS)) + 1)))
+        for letter in _PLAIN_LETTERS:
+            self._spelling[ord(letter)] = self._model_input(letter)
         self._spelling[ord(" ")] = self._model_input(" a")[:-1]
-        self._cache = PieceCache(self._tokenised)
         self.cuts_words = True
+        self._cache = PieceCache(self._tokenised)
         self.cuts_words = self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() == self._whole(_PROBE)
         self._cache = PieceCache(self._tokenised)
 
@@ -87,16 +89,21 @@ class TextEncoder:
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
 
     def _tokenised(self, pieces: pa.Array) -> pa.Array:
-        is_plain = pc.match_substring_regex(pieces.view(pa.string()), f"^ ?[{_PLAIN_LETTERS}]+$")
+        is_word = pc.match_substring_regex(pieces.view(pa.string()), f"^ ?[{_PLAIN_LETTERS}]+$")
+        is_plain = is_word.to_numpy(zero_copy_only=False) & self.cuts_words
+        words, others = (pieces.filter(mask).to_numpy(False) for mask in (is_plain, ~is_plain))
+        spelled = b"\0".join(words).decode().translate(self._spelling).split("\0")[: len(words)]
         tokenize, ids, bounds = self.tokenizer.model.tokenize, [], [0]
-        for piece, plain in zip(*(a.to_numpy(zero_copy_only=False) for a in (pieces, is_plain))):
-            text = piece.decode(errors="replace")
-            if plain and self.cuts_words:
-                ids += [token.id for token in tokenize(text.translate(self._spelling))]
-            else:
-                ids += self._whole(text)
+        for word in spelled:
+            for token in tokenize(word):
+                ids.append(token.id)
+            bounds.append(len(ids))
+        for piece in others:
+            ids += self._whole(piece.decode(errors="replace"))
             bounds.append(len(ids))
-        return pa.ListArray.from_arrays(bounds, np.array(ids, self.dtype))
+        words_first = pa.ListArray.from_arrays(np.int32(bounds), np.array(ids, self.dtype))
+        places = np.where(is_plain, is_plain.cumsum(), len(words) + (~is_plain).cumsum()) - 1
+        return words_first.take(places)
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -5,12 +5,13 @@ from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from skyledger.llm import bm25, packing, plans
+from skyledger.llm import bm25, packing, piece_cache, plans
 from skyledger.llm.batches import bounds_of
 from skyledger.llm.tokens import share_tokenizer, text_encoder
-from tests.comparison import rows_of
+from tests.comparison import explained, rows_of
 from tests.llm.corpora import documents, identified, odd_rows, prose
 from tests.llm.encoding import as_uint32, library_encoder
 
@@ -41,6 +42,40 @@ def test_index_scores_equal_the_formula():
         assert index.scores(seed) == pytest.approx([score(query, text) for text in texts])
 
 
+def test_a_search_follows_only_the_lists_of_rare_terms(monkeypatch):
+    texts = [[0, 1 + number // 2] for number in range(64)]
+    statistics = bm25.CorpusStatistics(np.ones(bm25.N_TERMS), mean_words=2)
+    index = bm25.InvertedIndex(np.concatenate(texts), bounds_of([2] * 64), statistics)
+    followed, ranges = [], bm25.ranges
+    monkeypatch.setattr(bm25, "ranges", lambda at, n: followed.extend(n) or ranges(at, n))
+    assert index.scores(0) == pytest.approx([2, 2] + [1] * 62)
+    assert followed == [2]
+
+
+@pytest.mark.parametrize("max_bytes", [500, 1 << 20])
+def test_a_lookup_compares_only_likely_cached_pieces(monkeypatch, max_bytes):
+    def as_bytes(pieces):
+        return pa.array(map(list, pieces.to_pylist()), pa.list_(pa.uint8()))
+
+    pieces = [b"", b"a-same-ending", b"b-same-ending", *(b"%d" % n for n in range(1000))]
+    cache, compared, index_in = piece_cache.PieceCache(as_bytes, max_bytes), [], pc.index_in
+    cache(pa.array(pieces))
+    monkeypatch.setattr(pc, "index_in", lambda a, b: compared.append(len(a)) or index_in(a, b))
+    for wanted in ([b"b-same-ending", b"999", b"", b"7"], [b"c-same-ending", b"7", b"999"]):
+        assert cache(pa.array(wanted))[0].tobytes() == b"".join(wanted)
+    assert 0 < min(compared) <= max(compared) < 10
+
+
+def test_every_document_finds_exactly_one_branch_at_each_split(spark):
+    forks = (f"id % {7 + n} AS {fork}" for n, fork in enumerate(packing._FORKS))
+    encoded = spark.range(500).selectExpr(
+        "id AS doc_id", "X'' AS ids", "10L AS n_tokens", "greatest(id, 400) AS route", *forks
+    )
+    sharded = packing._sharded(encoded, shard_tokens=50)
+    assert "LeftOuter" not in explained(sharded)
+    assert rows_of(sharded, "doc_id") == list(zip(range(500)))
+
+
 def test_neighbours_fill_a_window_and_the_cut_one_seeds_the_next():
     class Scores:
         def scores(self, seed):
